@@ -1,0 +1,91 @@
+"""How good the predictions for the stored reviews are, and where they go wrong."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from guestlex.methods import ALL_METHODS, LABEL_METHODS, POLARITY, STARS, Method
+from guestlex.operators import comparison, evaluation, histograms, rank_statistics, sampling, thresholds, word_influence
+from guestlex.operators.layout import attach_reviews
+from guestlex.operators.scoring import score_by_method, score_reviews
+from guestlex.sources.tables import Tables
+
+
+def score_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """The unrounded scores of each method in thirty bins."""
+    return histograms.score_histogram(_scores_by_method(spark, folder, ALL_METHODS))
+
+
+def error_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """The signed label errors and the absolute star errors in thirty bins."""
+    return histograms.error_histogram(_scores_by_method(spark, folder, ALL_METHODS))
+
+
+def star_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Which star estimates the reviews of each rating receive."""
+    return evaluation.confusion_matrix(_scores(spark, folder, STARS))
+
+
+def accuracy_by_length(spark: SparkSession, folder: str) -> DataFrame:
+    """How reliable the polarity prediction is for short and for long reviews."""
+    return evaluation.accuracy_by_length(_scores(spark, folder, POLARITY))
+
+
+def misclassified_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The reviews that the polarity lexicon gets wrong, each with the cause and the word most to blame."""
+    return word_influence.misclassified_reviews(*Tables(spark, folder).inputs(POLARITY))
+
+
+def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """All methods against each other and against always answering positive."""
+    return comparison.compare_classifiers(*Tables(spark, folder).inputs(*ALL_METHODS))
+
+
+def classifier_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each pair of lexicons agrees, and whether one is right significantly more often."""
+    return comparison.classifier_agreement(*Tables(spark, folder).inputs(*LABEL_METHODS))
+
+
+def compare_text_preparation(spark: SparkSession, folder: str) -> DataFrame:
+    """What dropping stop words and numbers does to the votes and the accuracy."""
+    return comparison.compare_text_preparation(*Tables(spark, folder).inputs(POLARITY))
+
+
+def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy and both kinds of error at every cut-off between negative and positive."""
+    return thresholds.threshold_sweep(*Tables(spark, folder).inputs(*LABEL_METHODS))
+
+
+def cross_validated_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """Each lexicon's best cut-off by five-fold cross-validation, and what it gains on unseen reviews."""
+    return thresholds.cross_validated_threshold(*Tables(spark, folder).inputs(*LABEL_METHODS))
+
+
+def score_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each score ranks positive reviews above negative ones."""
+    return rank_statistics.score_auc(*Tables(spark, folder).inputs(*ALL_METHODS))
+
+
+def rating_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely each score, and the length of a review, follows the rating."""
+    return rank_statistics.rating_correlations(*Tables(spark, folder).inputs(*ALL_METHODS))
+
+
+def bootstrap_accuracy_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """A 95% bootstrap interval for the accuracy of each lexicon."""
+    return sampling.bootstrap_accuracy(_scores_by_method(spark, folder, LABEL_METHODS))
+
+
+def stratified_review_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A repeatable sample of each kind of right and wrong prediction, with the text, for checking by eye."""
+    reviews, word_lists = Tables(spark, folder).inputs(POLARITY)
+    sample = attach_reviews(sampling.stratified_sample(score_reviews(reviews, word_lists, POLARITY)), reviews, ["review"])
+    return sample.select("review_id", "label", "prediction", "score", "review", "n_group", "weight")
+
+
+def _scores(spark: SparkSession, folder: str, method: Method) -> DataFrame:
+    return score_reviews(*Tables(spark, folder).inputs(method), method)
+
+
+def _scores_by_method(spark: SparkSession, folder: str, methods: Sequence[Method]) -> DataFrame:
+    return score_by_method(*Tables(spark, folder).inputs(*methods), methods)
