@@ -27,10 +27,10 @@ HASHTAG_SEPARATOR = r"[^\p{L}\p{M}\p{Nd}#@']"
 def word_pieces(text: Column | str) -> Column:
     """The words of :func:`words` in order, with stray empty strings between them.
 
-    Blanking the punctuation and splitting at spaces is about twice as fast as extracting every
-    word with a pattern, since the pattern then matches only once in ten words.
+    Blanking the punctuation and splitting at spaces is much faster than extracting every word
+    with a pattern, since punctuation is rare next to words.
     """
-    return F.split(F.regexp_replace(F.lower(text), _WORD_BREAK, " "), " ")
+    return F.split(_blank_punctuation(text), " ")
 
 
 def words(text: Column | str) -> Column:
@@ -42,6 +42,15 @@ def words(text: Column | str) -> Column:
     return F.array_remove(word_pieces(text), "")
 
 
+def words_marking_negated(text: Column | str) -> Column:
+    """The words of :func:`words`, with "¬" put before each one that directly follows a negation."""
+    whole, endings = "|".join(NEGATIONS), "|".join(NEGATING_ENDINGS)
+    # Looking for a first letter spares most positions the slower alternatives.
+    first_letters = "".join(sorted({negation[0] for negation in NEGATIONS + NEGATING_ENDINGS}))
+    negation = rf"(?=[{first_letters}])(?:(?<!\S)(?:{whole})|{endings}) ++(?=\S)"
+    return F.array_remove(F.split(F.regexp_replace(_blank_punctuation(text), negation, "$0¬"), " "), "")
+
+
 def has_word(text: Column) -> Column:
     """Whether :func:`words` would find any word in ``text``."""
     return text.rlike(r"[\p{L}\p{M}\p{Nd}_]")
@@ -54,7 +63,8 @@ def split_at(text: Column | str, separator: str) -> Column:
 
 def is_number(word: Column) -> Column:
     """Whether ``word`` is all decimal digits, of any script: "101" is, "4th" and "3.5" are not."""
-    return word.rlike(r"^\p{Nd}+\z")
+    # Most words sort among those that begin with a to z, which is quicker to see than a failed match.
+    return ~word.between("a", "{") & word.rlike(r"^\p{Nd}+\z")
 
 
 def is_negation(word: Column) -> Column:
@@ -75,3 +85,7 @@ def link_pattern(prefix: str) -> str:
 def without_leading_apostrophe(word: Column) -> Column:
     """``word`` with at most one ASCII apostrophe taken off its front."""
     return F.when(word.startswith("'"), F.substr(word, F.lit(2))).otherwise(word)
+
+
+def _blank_punctuation(text: Column | str) -> Column:
+    return F.regexp_replace(F.lower(text), _WORD_BREAK, " ")

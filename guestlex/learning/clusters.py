@@ -45,7 +45,9 @@ def cluster_centres(clustered: DataFrame) -> DataFrame:
 
 
 def _fit(points: DataFrame, n_clusters: int, seed: int) -> KMeansModel:
-    k_means = KMeans(k=n_clusters, weightCol="n", predictionCol="cluster", maxIter=_MAX_ITERATIONS, tol=_CENTRE_TOLERANCE)
+    k_means = KMeans(
+        k=n_clusters, weightCol="n", predictionCol="cluster", maxIter=_MAX_ITERATIONS, tol=_CENTRE_TOLERANCE
+    )
     for attempt, start in enumerate(_STARTS):
         model = k_means.setInitMode(start).setSeed(seed + attempt).fit(points)
         if all(model.summary.clusterSizes):

@@ -1,11 +1,17 @@
 """Learning a polarity lexicon from the ratings."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guestlex.functions.columns import total
-from guestlex.operators.scoring import with_label
-from guestlex.operators.tokens import keep_content, word_bag_marking_firsts
+from guestlex.learning.holdout import is_held_out
+from guestlex.methods import POLARITY
+from guestlex.operators.evaluation import is_correct
+from guestlex.operators.reports import aggregate_to_rows, union_all
+from guestlex.operators.scoring import score_reviews, with_label
+from guestlex.operators.tokens import keep_content, look_up, word_bag_marking_firsts
 from guestlex.sources.word_lists import WordLists
 from guestlex.storage import checkpoint
 
@@ -35,7 +41,8 @@ def word_odds(reviews: DataFrame, word_lists: WordLists, min_reviews: int = MIN_
     all_positive, all_negative = counts.agg(total("n_positive"), total("n_negative")).first()
 
     n_positive, n_negative = F.col("n_positive"), F.col("n_negative")
-    cells = [count + PRIOR_COUNT for count in (n_positive, all_positive - n_positive, n_negative, all_negative - n_negative)]
+    observed = n_positive, all_positive - n_positive, n_negative, all_negative - n_negative
+    cells = [count + PRIOR_COUNT for count in observed]
     in_positive, rest_of_positive, in_negative, rest_of_negative = cells
     log_odds = F.log(in_positive * rest_of_negative / (rest_of_positive * in_negative))
     z = log_odds / F.sqrt(sum(1 / cell for cell in cells))
@@ -43,3 +50,35 @@ def word_odds(reviews: DataFrame, word_lists: WordLists, min_reviews: int = MIN_
     return counts.where(F.col("n_reviews") >= min_reviews).select(
         "word", n_positive, n_negative, log_odds.alias("log_odds"), z.alias("z"), sentiment.alias("sentiment")
     )
+
+
+def as_lexicon(odds: DataFrame) -> DataFrame:
+    """The words that :func:`word_odds` classed, in the shape of a polarity lexicon."""
+    return odds.select("word", "sentiment").dropna()
+
+
+def compare_on_held_out(reviews: DataFrame, word_lists: WordLists) -> DataFrame:
+    """Test three polarity lexicons on the rated, held-out reviews.
+
+    They are the "given" one, one "learned" from the other reviews, and the given one "extended" by
+    the learned words that it lacks. ``balanced_accuracy`` weighs both labels equally.
+    """
+    given = word_lists.lexicon(POLARITY)
+    learned = checkpoint(as_lexicon(word_odds(reviews.where(~is_held_out()), word_lists)))
+    extended = given.union(look_up(learned, given.select("word"), "left_anti"))
+    unseen = reviews.where(is_held_out()).dropna(subset="rating")
+
+    right = is_correct().cast("int")
+    recalls = [F.avg(F.when(F.col("label") == label, right)) for label in (0, 1)]
+    measures = {
+        "n_scored": F.count("*"),
+        "n_no_votes": F.count_if(F.col("n_votes") == 0),
+        "accuracy": F.avg(right),
+        "balanced_accuracy": sum(recalls) / len(recalls),
+    }
+    return union_all(
+        aggregate_to_rows(
+            score_reviews(unseen, replace(word_lists, polarity=lexicon), POLARITY), [{"lexicon": name, **measures}]
+        )
+        for name, lexicon in {"given": given, "learned": learned, "extended": extended}.items()
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from guestlex.functions.columns import ratio, rows_of
 from guestlex.methods import POLARITY
-from guestlex.operators.layout import MAX_BROADCAST_ROWS
+from guestlex.operators.layout import by_review, fits_broadcast
 from guestlex.operators.scoring import voting_words
 from guestlex.operators.tokens import keep_content, look_up, tokenize
 from guestlex.sources.word_lists import WordLists
@@ -18,8 +18,7 @@ _PASSES_PER_CHECKPOINT = 5
 def word_links(reviews: DataFrame, word_lists: WordLists) -> DataFrame:
     """How often (``weight``) two different content words, ``low`` before ``high`` in the alphabet, are consecutive."""
     word, following = F.col("word"), F.col("following")
-    # The text is a fraction of the size of its word rows, so it is what crosses the network.
-    content = keep_content(tokenize(reviews.repartition("review_id")), word_lists.stop_words)
+    content = keep_content(tokenize(by_review(reviews)), word_lists.stop_words)
     return (
         content.withColumn("following", F.lead(word).over(Window.partitionBy("review_id").orderBy("pos")))
         .where(word != following)
@@ -35,25 +34,10 @@ def propagate_polarity(reviews: DataFrame, word_lists: WordLists, n_passes: int
     neutral and in each pass take the weighted mean of their neighbours.
     """
     links = stage(word_links(reviews, word_lists))
-    seeds = voting_words(word_lists, POLARITY).select("word", ratio("points", "n_votes").alias("seed"))
-    degrees = links.select(F.explode(F.array("low", "high")).alias("word"), "weight").groupBy("word")
-    # The passes join and group on these numbers, which is several times cheaper than on the words.
-    nodes = checkpoint(
-        look_up(degrees.agg(F.sum("weight").alias("link_weight")), seeds).withColumn("node", F.monotonically_increasing_id())
-    )
-    per_node = F.broadcast if nodes.count() <= MAX_BROADCAST_ROWS else lambda frame: frame
-
-    for end in ("low", "high"):
-        links = links.join(per_node(nodes.select("word", "node", "seed").toDF(end, f"{end}_node", f"{end}_seed")), end)
-    directions = rows_of(
-        {
-            "node": F.when(F.col(f"{to}_seed").isNull(), F.col(f"{to}_node")),
-            "source": F.col(f"{source}_node"),
-            "source_seed": F.col(f"{source}_seed"),
-        }
-        for to, source in (("low", "high"), ("high", "low"))
-    )
-    inflows = stage(links.select(F.inline(directions), "weight").dropna(subset="node"))
+    nodes = checkpoint(_number_words(links, word_lists))
+    # Every table with a row per word is joined in the same way, so the size is checked only once.
+    per_node = F.broadcast if fits_broadcast(nodes) else lambda frame: frame
+    inflows = stage(_inflows(links, per_node(nodes)))
 
     weight = F.col("weight")
     estimates = nodes.select("node", F.lit(POLARITY.neutral).alias("estimate"))
@@ -66,5 +50,31 @@ def propagate_polarity(reviews: DataFrame, word_lists: WordLists, n_passes: int
         if done % _PASSES_PER_CHECKPOINT == 0:
             estimates = checkpoint(estimates)
     return nodes.join(per_node(estimates), "node", "left").select(
-        "word", F.col("seed").isNotNull().alias("is_seed"), "link_weight", F.coalesce("seed", "estimate").alias("polarity")
+        "word",
+        F.col("seed").isNotNull().alias("is_seed"),
+        "link_weight",
+        F.coalesce("seed", "estimate").alias("polarity"),
+    )
+
+
+def _number_words(links: DataFrame, word_lists: WordLists) -> DataFrame:
+    """Each linked word with its ``seed`` value, if any, and a number ``node`` that is cheaper to join on."""
+    seeds = voting_words(word_lists, POLARITY).select("word", ratio("points", "n_votes").alias("seed"))
+    ends = links.select(F.explode(F.array("low", "high")).alias("word"), "weight")
+    words = ends.groupBy("word").agg(F.sum("weight").alias("link_weight"))
+    return look_up(words, seeds).withColumn("node", F.monotonically_increasing_id())
+
+
+def _inflows(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Both directions of each link, from ``source`` to ``node``, but none into a seed, which never changes."""
+    for end in ("low", "high"):
+        links = links.join(nodes.select("word", "node", "seed").toDF(end, f"{end}_node", f"{end}_seed"), end)
+    directions = rows_of(
+        {
+            "node": F.when(F.col(f"{to}_seed").isNull(), F.col(f"{to}_node")),
+            "source": F.col(f"{source}_node"),
+            "source_seed": F.col(f"{source}_seed"),
+        }
+        for to, source in (("low", "high"), ("high", "low"))
     )
+    return links.select(F.inline(directions), "weight").dropna(subset="node")

@@ -75,7 +75,8 @@ def _context_counts(reviews: DataFrame, word_lists: WordLists, opinions: DataFra
     pairs = look_up(tokens, opinions, "left_semi").select(
         F.col("word").alias("context"), F.explode_outer("neighbours").alias("word")
     )
-    return count_by(keep_content(pairs, word_lists.stop_words).where(F.col("word") != F.col("context")), "word", "context")
+    content = keep_content(pairs, word_lists.stop_words)
+    return count_by(content.where(F.col("word") != F.col("context")), "word", "context")
 
 
 def _as_unit_vectors(counts: DataFrame, owner: str) -> DataFrame:
@@ -85,11 +86,13 @@ def _as_unit_vectors(counts: DataFrame, owner: str) -> DataFrame:
 
 
 def _nearest_exemplars(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Both the candidates and the exemplars are a fixed number of words, whatever the size of the data."""
     known = profiles.dropna(subset="sentiment").select("word", "sentiment", "n_contexts").distinct()
     exemplars = top_per_group(known, ["sentiment"], [F.desc("n_contexts"), "word"], EXEMPLARS_PER_CLASS)
 
     def vectors(words: DataFrame) -> DataFrame:
-        return profiles.select("word", "context", "component").join(F.broadcast(words.select("word", "sentiment")), "word")
+        chosen = F.broadcast(words.select("word", "sentiment"))
+        return profiles.select("word", "context", "component").join(chosen, "word")
 
     others = vectors(exemplars).withColumnsRenamed({"word": "nearest_word", "component": "other"})
     overlaps = (

@@ -10,6 +10,8 @@ from guestlex.operators.reports import small_table
 from guestlex.operators.scoring import category_counts
 from guestlex.sources.word_lists import WordLists
 
+_SCHEMA = "valence int, n_matches bigint, given_value double, fitted_value double"
+
 
 def fit_star_scale(reviews: DataFrame, word_lists: WordLists) -> DataFrame:
     """The star values whose mean over a review's words comes closest to its rating, by least squares.
@@ -37,4 +39,4 @@ def fit_star_scale(reviews: DataFrame, word_lists: WordLists) -> DataFrame:
         left[index] += with_others
         right[index] += with_rating
     rows = zip(valences, matches, given, np.linalg.solve(left, right), strict=True)
-    return small_table(reviews.sparkSession, rows, "valence int, n_matches bigint, given_value double, fitted_value double")
+    return small_table(reviews.sparkSession, rows, _SCHEMA)

@@ -11,13 +11,13 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from guestlex.functions.text import is_negation, words
+from guestlex.functions.text import words_marking_negated
 from guestlex.functions.votes import RATING_SCALE, on_rating_scale, predict_label
+from guestlex.learning.holdout import is_held_out
 from guestlex.operators.layout import spread
 from guestlex.operators.scoring import REVIEW_COLUMNS, with_label
 
 N_FEATURES = 1 << 16
-HOLD_OUT_ONE_IN = 5
 
 # Ridge penalties on the summed loss, so that they fade as the training set grows.
 _LABEL_PENALTY = 0.1
@@ -31,17 +31,11 @@ def text_features(reviews: DataFrame) -> DataFrame:
     The features say which words occur, scaled to unit length. A word after a negation counts as a
     word of its own.
     """
-    marked = F.transform(
-        "words", lambda word, pos: F.when(is_negation(F.get("words", pos - 1)), F.concat(F.lit("not "), word)).otherwise(word)
-    )
-    terms = (
-        spread(reviews)
-        .withColumn("words", words(F.coalesce("review", F.lit(""))))
-        .select(*REVIEW_COLUMNS, marked.alias("terms"))
-    )
+    marked = words_marking_negated(F.coalesce("review", F.lit("")))
+    terms = spread(reviews).select(*REVIEW_COLUMNS, marked.alias("terms"))
     hashed = HashingTF(inputCol="terms", outputCol="present", numFeatures=N_FEATURES, binary=True).transform(terms)
     scaled = Normalizer(inputCol="present", outputCol="features").transform(hashed)
-    return with_label(scaled.select(*REVIEW_COLUMNS, (F.col("review_id") % HOLD_OUT_ONE_IN == 0).alias("held_out"), "features"))
+    return with_label(scaled.select(*REVIEW_COLUMNS, is_held_out().alias("held_out"), "features"))
 
 
 def fit_label_model(features: DataFrame) -> LogisticRegressionModel:

@@ -30,7 +30,9 @@ _SCHEMA = (
 )
 
 
-def complaint_topics(reviews: DataFrame, word_lists: WordLists, n_topics: int = N_TOPICS, seed: int = SEED) -> DataFrame:
+def complaint_topics(
+    reviews: DataFrame, word_lists: WordLists, n_topics: int = N_TOPICS, seed: int = SEED
+) -> DataFrame:
     """The topics of the reviews classified negative, numbered from the largest.
 
     Opinion words are left out, so a topic says what guests complain about and not how bitterly.
@@ -49,7 +51,8 @@ def complaint_topics(reviews: DataFrame, word_lists: WordLists, n_topics: int =
     counted = checkpoint(counter.transform(complaints).drop("words"))
     # However many reviews there are, the updates together draw at least that many.
     share_per_update = min(1.0, max(1 / _N_UPDATES, _MIN_REVIEWS_PER_UPDATE / counted.count()))
-    model = LDA(k=n_topics, maxIter=_N_UPDATES, subsamplingRate=share_per_update, learningOffset=1.0, seed=seed).fit(counted)
+    lda = LDA(k=n_topics, maxIter=_N_UPDATES, subsamplingRate=share_per_update, learningOffset=1.0, seed=seed)
+    model = lda.fit(counted)
 
     mixture, strength = F.col("mixture"), F.col("strength")
     sizes = (
@@ -64,8 +67,8 @@ def complaint_topics(reviews: DataFrame, word_lists: WordLists, n_topics: int =
             F.max_by("review_id", strength).alias("example_review_id"),
         )
     )
-    names = small_table(spark, enumerate(_name_topics(model.topicsMatrix().toArray(), vocabulary)), "index int, top_words string")
-    return sizes.join(names, "index").select(
+    names = _name_topics(model.topicsMatrix().toArray(), vocabulary)
+    return sizes.join(small_table(spark, enumerate(names), "index int, top_words string"), "index").select(
         F.row_number().over(Window.orderBy(F.desc("n_reviews"), "index")).alias("topic"),
         "top_words",
         "n_reviews",
@@ -80,7 +83,8 @@ def _complaint_words(reviews: DataFrame, word_lists: WordLists) -> DataFrame:
     negative = score_reviews(reviews, word_lists, POLARITY).where(F.col("prediction") == 0).select("review_id", "score")
     ignored = word_lists.stop_words.union(word_lists.lexicon(POLARITY).select("word"))
     texts = attach_reviews(negative, reviews, ["rating", "review"])
-    return keep_content(word_bag(texts), ignored).groupBy("review_id", "rating", "score").agg(F.collect_list("word").alias("words"))
+    content = keep_content(word_bag(texts), ignored)
+    return content.groupBy("review_id", "rating", "score").agg(F.collect_list("word").alias("words"))
 
 
 def _name_topics(weights: np.ndarray, vocabulary: list[str]) -> list[str]:

@@ -6,13 +6,13 @@ Positions count stop words and ignore punctuation.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guestlex.functions.columns import ratio, total
 from guestlex.functions.text import is_negation, neighbours
 from guestlex.methods import POLARITY
-from guestlex.operators.scoring import listed_votes, voting_words
+from guestlex.operators.scoring import cast_votes, mean_vote, voting_words
 from guestlex.operators.tokens import look_up, tokenize_in_context
 from guestlex.sources.word_lists import WordLists
 
@@ -26,20 +26,17 @@ def negation_aware_scores(reviews: DataFrame, word_lists: WordLists) -> DataFram
     Returns the usual ``plain_score``, the number of votes reversed, and the new score and prediction.
     """
     negated, n_votes, points = F.col("negated"), F.col("polarity_votes"), F.col("polarity_points")
-    tokens = tokenize_in_context(reviews).select("review_id", "word", F.get("words", F.col("pos") - 1).alias("previous"))
-
-    def mean_vote(points_cast: Column) -> Column:
-        return F.coalesce(ratio(F.sum(points_cast), F.sum(n_votes)), F.lit(POLARITY.neutral))
-
+    previous = F.get("words", F.col("pos") - 1)
+    tokens = tokenize_in_context(reviews).select("review_id", "word", previous.alias("previous"))
+    points_in_context = F.when(negated, n_votes - points).otherwise(points)
     return (
-        look_up(tokens, listed_votes(word_lists, [POLARITY]))
-        .where(~F.col("is_stop").eqNullSafe(True))
+        cast_votes(tokens, word_lists, [POLARITY])
         .withColumn("negated", n_votes.isNotNull() & is_negation(F.col("previous")))
         .groupBy("review_id")
         .agg(
-            mean_vote(points).alias("plain_score"),
+            mean_vote(F.sum(points), F.sum(n_votes), POLARITY).alias("plain_score"),
             total(n_votes, negated).alias("n_flipped"),
-            mean_vote(F.when(negated, n_votes - points).otherwise(points)).alias("score"),
+            mean_vote(F.sum(points_in_context), F.sum(n_votes), POLARITY).alias("score"),
         )
         .withColumn("prediction", POLARITY.predict(F.col("score")))
     )

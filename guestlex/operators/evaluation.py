@@ -41,9 +41,9 @@ def accuracy(scores: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def misclassifications(scores: DataFrame) -> DataFrame:
-    """The number of wrong predictions per rating, label and prediction."""
-    return count_by(select_by_outcome(scores, correct=False), "rating", "label", "prediction")
+def misclassifications(scores: DataFrame, *by: str) -> DataFrame:
+    """The number of wrong predictions per rating, label and prediction, overall or per group."""
+    return count_by(select_by_outcome(scores, correct=False), *by, "rating", "label", "prediction")
 
 
 def accuracy_by_length(scores: DataFrame) -> DataFrame:
@@ -63,7 +63,8 @@ def accuracy_by_length(scores: DataFrame) -> DataFrame:
 
 def mae_by_rating(scores: DataFrame) -> DataFrame:
     """The number of reviews ``n`` and their mean absolute error ``mae`` per rating."""
-    return scores.groupBy("rating").agg(F.count("*").alias("n"), F.avg(F.abs(F.col("error").cast("double"))).alias("mae"))
+    absolute_error = F.abs(F.col("error").cast("double"))
+    return scores.groupBy("rating").agg(F.count("*").alias("n"), F.avg(absolute_error).alias("mae"))
 
 
 def error_shares(scores: DataFrame, above: float = MIN_ERROR_SHARE) -> DataFrame:

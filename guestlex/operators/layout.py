@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from guestlex.functions.columns import or_zero
 from guestlex.storage import checkpoint
 
-MAX_BROADCAST_BYTES = 8 << 20
+MAX_BROADCAST_BYTES = 2 << 20
 MAX_BROADCAST_ROWS = 1_000_000
 
 # Spark does not cut files into splits smaller than this.
@@ -30,16 +30,23 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
-def spread(reviews: DataFrame, key: str = "review_id") -> DataFrame:
+def by_review(reviews: DataFrame) -> DataFrame:
+    """Partition the text by review before it is split, for work that needs all word rows of a review together.
+
+    The text is a fraction of the size of its word rows, so it is the cheaper thing to shuffle.
+    """
+    return reviews.repartition("review_id")
+
+
+def spread(reviews: DataFrame) -> DataFrame:
     """Hand the text to all cores if its files are too small to give most of them a split.
 
-    A later grouping by ``key`` reuses this partitioning. Large inputs are left where they are, so
+    A later grouping by review reuses this partitioning. Large inputs are left where they are, so
     their text is never shuffled.
     """
     cores = reviews.sparkSession.sparkContext.defaultParallelism
-    size = _estimated_bytes(reviews)
-    if key in reviews.columns and _WORTH_SPREADING_BYTES < size < cores * _SMALLEST_SPLIT_BYTES / 2:
-        return reviews.repartition(cores, key)
+    if _WORTH_SPREADING_BYTES < _estimated_bytes(reviews) < cores * _SMALLEST_SPLIT_BYTES / 2:
+        return reviews.repartition(cores, "review_id")
     return reviews
 
 

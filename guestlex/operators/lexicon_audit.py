@@ -1,6 +1,7 @@
 """What the word lists hold, and how well they fit the words that guests use."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ def lexicon_coverage(reviews: DataFrame, word_lists: WordLists, methods: Sequenc
 
     ``n_neutral_reviews`` have content words but none that the lexicon knows, and so get the neutral score.
     """
-    known = listed_votes(word_lists, methods).select(
+    known = _all_votes(word_lists, methods).select(
         "word",
         F.col("word").alias("listed_word"),
         *((F.col(f"{method.name}_votes") > 0).alias(method.name) for method in methods),
@@ -108,7 +109,7 @@ def lexicon_conflicts(
     n_votes = sum(F.col(f"{method.name}_votes") for method in methods)
     n_positive = sum(F.col(f"{method.name}_points") for method in methods)
     conflicts = (
-        listed_votes(word_lists, methods)
+        _all_votes(word_lists, methods)
         .where((n_positive > 0) & (n_positive < n_votes))
         .select("word", *(ratio(f"{m.name}_points", f"{m.name}_votes").alias(f"{m.name}_mean") for m in methods))
     )
@@ -138,7 +139,9 @@ def emotion_profile_by_rating(reviews: DataFrame, word_lists: WordLists) -> Data
     """Per rating and emotion: its share of all matches, and the share of all reviews that express it."""
     entries = keep_content(word_lists.lexicon(EMOTION).dropna(subset="sentiment"), word_lists.stop_words)
     per_review = count_by(look_up(word_bag(reviews), entries, "inner"), "review_id", "rating", "sentiment")
-    profile = per_review.groupBy("rating", "sentiment").agg(F.sum("n").alias("n_matches"), F.count("*").alias("n_reviews"))
+    profile = per_review.groupBy("rating", "sentiment").agg(
+        F.sum("n").alias("n_matches"), F.count("*").alias("n_reviews")
+    )
     per_rating = count_by(reviews, F.col("rating").alias("counted_rating"))
     return profile.join(per_rating, F.col("rating").eqNullSafe(F.col("counted_rating"))).select(
         *profile.columns,
@@ -147,6 +150,11 @@ def emotion_profile_by_rating(reviews: DataFrame, word_lists: WordLists) -> Data
     )
 
 
+def _all_votes(word_lists: WordLists, methods: Sequence[Method]) -> DataFrame:
+    """An audit counts what a lexicon lists, including numbers that its method would never look up."""
+    return listed_votes(word_lists, [replace(method, drop_numbers=False) for method in methods])
+
+
 def _entries(word_lists: WordLists, methods: Sequence[Method]) -> DataFrame:
     return union_all(
         word_lists.recoded(method).select(

@@ -51,8 +51,8 @@ def flag_problems(reviews: DataFrame, word_lists: WordLists) -> DataFrame:
 
 def count_problems(flags: DataFrame, n_reviews: int) -> DataFrame:
     """How many of ``n_reviews`` have each problem, and their ``share``; problems that none has included."""
-    counts = aggregate_to_rows(flags, ({"problem": name, "n": F.count_if(F.col("problem") == name)} for name in PROBLEMS))
-    return counts.withColumn("share", ratio("n", F.lit(n_reviews)))
+    counts = ({"problem": name, "n": F.count_if(F.col("problem") == name)} for name in PROBLEMS)
+    return aggregate_to_rows(flags, counts).withColumn("share", ratio("n", F.lit(n_reviews)))
 
 
 def content_lengths(reviews: DataFrame, word_lists: WordLists) -> DataFrame:
@@ -63,7 +63,9 @@ def content_lengths(reviews: DataFrame, word_lists: WordLists) -> DataFrame:
 
 def rating_distribution(lengths: DataFrame) -> DataFrame:
     """Per rating, all reviews ``n`` and those with a ``word_count``, beside the totals of its label and overall."""
-    per_rating = lengths.groupBy("rating", "label").agg(F.count("*").alias("n"), F.count("word_count").alias("n_scored"))
+    per_rating = lengths.groupBy("rating", "label").agg(
+        F.count("*").alias("n"), F.count("word_count").alias("n_scored")
+    )
     return per_rating.withColumns(
         {
             "n_label": F.sum("n").over(Window.partitionBy("label")),

@@ -29,14 +29,16 @@ def with_label(reviews: DataFrame) -> DataFrame:
 def listed_votes(word_lists: WordLists, methods: Sequence[Method]) -> DataFrame:
     """One row per listed word: ``is_stop``, and per method the number and the sum of its entries' votes.
 
-    These are the columns ``<method>_votes`` and ``<method>_points``.
+    These are the columns ``<method>_votes`` and ``<method>_points``. A number has no votes under a
+    method that drops numbers.
     """
-    entries = union_all(
-        [
-            word_lists.stop_words.withColumn("stop", F.lit(1)),
-            *(word_lists.recoded(method).select("word", F.col("vote").alias(method.name)) for method in methods),
-        ]
-    )
+
+    def votes_of(method: Method) -> DataFrame:
+        vote = method.vote(F.col(method.category))
+        counted = F.when(~is_number(F.col("word")), vote) if method.drop_numbers else vote
+        return word_lists.lexicon(method).select("word", counted.alias(method.name))
+
+    entries = union_all([word_lists.stop_words.withColumn("stop", F.lit(1)), *map(votes_of, methods)])
     return entries.groupBy("word").agg(
         (F.count("stop") > 0).alias("is_stop"),
         *(F.count(method.name).alias(f"{method.name}_votes") for method in methods),
@@ -49,11 +51,16 @@ def voting_words(word_lists: WordLists, method: Method) -> DataFrame:
     n_votes, points = (F.col(name) for name in _tally_columns(method))
     return (
         listed_votes(word_lists, [method])
-        .where(_may_vote(method) & (n_votes > 0))
+        .where(~F.col("is_stop") & (n_votes > 0))
         .select("word", n_votes.alias("n_votes"), points.alias("points"))
     )
 
 
+def cast_votes(tokens: DataFrame, word_lists: WordLists, methods: Sequence[Method]) -> DataFrame:
+    """Drop the stop words and give the other tokens the vote columns of :func:`listed_votes`, null if unlisted."""
+    return look_up(tokens, listed_votes(word_lists, methods)).where(~F.col("is_stop").eqNullSafe(True))
+
+
 def tally(
     reviews: DataFrame, word_lists: WordLists, methods: Sequence[Method] = (), keep: Sequence[str] = REVIEW_COLUMNS
 ) -> DataFrame:
@@ -63,22 +70,22 @@ def tally(
     outside the stop list; ``content_count``, those that are not numbers either; and per method
     ``<method>_votes`` and ``<method>_points``. No count is null.
     """
-    votes = listed_votes(word_lists, methods).withColumns(
-        {name: F.when(_may_vote(method), F.col(name)) for method in methods for name in _tally_columns(method)}
-    )
-    word = F.col("word")
-    kept = word.isNotNull() & ~F.col("is_stop").eqNullSafe(True)
     return (
-        look_up(word_bag(reviews), votes)
+        cast_votes(word_bag(reviews), word_lists, methods)
         .groupBy(*keep)
         .agg(
-            F.count_if(kept).alias("word_count"),
-            F.count_if(kept & ~is_number(word)).alias("content_count"),
+            F.count("word").alias("word_count"),
+            F.count_if(~is_number(F.col("word"))).alias("content_count"),
             *(total(name).alias(name) for method in methods for name in _tally_columns(method)),
         )
     )
 
 
+def mean_vote(points: Column, n_votes: Column, method: Method) -> Column:
+    """The score that votes add up to; ``method``'s neutral score if there are none."""
+    return F.coalesce(ratio(points, n_votes), F.lit(method.neutral))
+
+
 def outcome(method: Method) -> dict[str, Column]:
     """Expressions over a labelled :func:`tally` for what ``method`` makes of a review.
 
@@ -88,7 +95,7 @@ def outcome(method: Method) -> dict[str, Column]:
     n_words = F.col("content_count" if method.drop_numbers else "word_count")
     n_votes, points = (F.col(name) for name in _tally_columns(method))
     has_words = n_words > 0
-    score = F.when(has_words, F.coalesce(ratio(points, n_votes), F.lit(method.neutral)))
+    score = F.when(has_words, mean_vote(points, n_votes, method))
     prediction = method.predict(score)
     return {
         "word_count": F.when(has_words, n_words),
@@ -147,7 +154,9 @@ def word_counts(reviews: DataFrame, word_lists: WordLists) -> DataFrame:
     return tally(reviews, word_lists).withColumns(counts)
 
 
-def category_counts(reviews: DataFrame, word_lists: WordLists, method: Method, categories: Sequence[object]) -> DataFrame:
+def category_counts(
+    reviews: DataFrame, word_lists: WordLists, method: Method, categories: Sequence[object]
+) -> DataFrame:
     """Count each review's matches with the lexicon rows of the given categories, such as emotions.
 
     Returns ``review_id``, ``rating``, the array ``counts`` in the order of ``categories``, and their
@@ -155,8 +164,9 @@ def category_counts(reviews: DataFrame, word_lists: WordLists, method: Method, c
     """
     category = F.col(method.category)
     names = [f"in_{index}" for index in range(len(categories))]
+    counted = word_lists.lexicon(method).where(category.isin(*categories))
     entries = (
-        keep_content(word_lists.lexicon(method).where(category.isin(*categories)), word_lists.stop_words, method.drop_numbers)
+        keep_content(counted, word_lists.stop_words, method.drop_numbers)
         .groupBy("word")
         .agg(*(F.count_if(category == value).alias(name) for value, name in zip(categories, names, strict=True)))
     )
@@ -172,8 +182,3 @@ def only_scored(scores: DataFrame) -> DataFrame:
 
 def _tally_columns(method: Method) -> tuple[str, str]:
     return f"{method.name}_votes", f"{method.name}_points"
-
-
-def _may_vote(method: Method) -> Column:
-    not_stopped = ~F.col("is_stop")
-    return not_stopped & ~is_number(F.col("word")) if method.drop_numbers else not_stopped

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from guestlex.functions.votes import RATING_SCALE, on_rating_scale
 from guestlex.methods import Method
+from guestlex.operators.layout import by_review
 from guestlex.operators.reports import count_by, top
 from guestlex.operators.tokens import keep_content, look_up, tokenize, word_bag
 from guestlex.sources.word_lists import WordLists
@@ -29,8 +30,7 @@ def impute_token_values(reviews: DataFrame, word_lists: WordLists, method: Metho
     value if there are none. Filling with the mean leaves the mean as it was, which is why scoring
     itself skips this step.
     """
-    # The text is a fraction of the size of its word rows, so it is what crosses the network.
-    matches = match_tokens(tokenize(reviews.repartition("review_id")), word_lists, method)
+    matches = match_tokens(tokenize(by_review(reviews)), word_lists, method)
     value, review_mean = F.col("value"), F.col("review_mean")
     origin = F.when(value.isNotNull(), "lexicon").when(review_mean.isNotNull(), "review_mean").otherwise("neutral")
     return (

@@ -41,10 +41,10 @@ def tokenize_in_context(reviews: DataFrame) -> DataFrame:
 def word_bag(reviews: DataFrame) -> DataFrame:
     """One row per word, for counting where order does not matter.
 
-    Rows whose ``word`` is null are padding. A review without words has at least one, so grouping
-    the bag by review loses no review.
+    Rows whose ``word`` is null are padding. Every review has at least one, so grouping the bag by
+    review loses no review, whichever words have been filtered out.
     """
-    pieces = _unnest(reviews, F.explode_outer(text.word_pieces("review")).alias("word"))
+    pieces = _unnest(reviews, F.explode_outer(text.word_pieces(F.concat("review", F.lit("  ")))).alias("word"))
     return pieces.withColumn("word", F.when(F.col("word") != "", F.col("word")))
 
 
@@ -81,8 +81,8 @@ def keep_content(tokens: DataFrame, stop_words: DataFrame, drop_numbers: bool =
 def look_up(tokens: DataFrame, entries: DataFrame, how: str = "left") -> DataFrame:
     """Join tokens with the entries of a word list that have exactly their ``word``.
 
-    The join key is a 64-bit hash, which Spark probes about three times as fast as a string. The
-    range test compares the words themselves without becoming part of that key.
+    The join key is a 64-bit hash, which Spark probes much faster than a string. The range test
+    compares the words themselves without becoming part of that key.
     """
     word, entry = F.col("word"), F.col("entry")
     same_word = (F.xxhash64(word) == F.xxhash64(entry)) & word.between(entry, entry)

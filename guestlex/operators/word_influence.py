@@ -8,11 +8,12 @@ is a subtraction and never needs the text again.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from guestlex.functions.columns import total
+from guestlex.functions.columns import or_zero, total
 from guestlex.methods import POLARITY
+from guestlex.operators.layout import by_review
 from guestlex.operators.reports import small_table
-from guestlex.operators.scoring import REVIEW_COLUMNS, listed_votes, with_label
-from guestlex.operators.tokens import look_up, word_bag
+from guestlex.operators.scoring import REVIEW_COLUMNS, cast_votes, with_label
+from guestlex.operators.tokens import word_bag
 from guestlex.sources.word_lists import WordLists
 from guestlex.storage import stage
 
@@ -25,9 +26,9 @@ def votes_by_review_and_word(reviews: DataFrame, word_lists: WordLists) -> DataF
     The words that do not vote share one row with a null ``word``, so a review without votes is kept.
     """
     word, n_votes, points = F.col("word"), F.col("polarity_votes"), F.col("polarity_points")
-    tokens = look_up(word_bag(reviews.dropna(subset="rating")), listed_votes(word_lists, [POLARITY]))
     return with_label(
-        tokens.where(word.isNotNull() & ~F.col("is_stop").eqNullSafe(True))
+        cast_votes(word_bag(by_review(reviews.dropna(subset="rating"))), word_lists, [POLARITY])
+        .where(word.isNotNull())
         .groupBy(*REVIEW_COLUMNS, F.when(n_votes > 0, word).alias("word"))
         .agg(total(points).alias("positive_votes"), total(n_votes - points).alias("negative_votes"))
     )
@@ -70,23 +71,24 @@ def greedy_removals(reviews: DataFrame, word_lists: WordLists, max_removals: int
         votes_by_review_and_word(reviews, word_lists)
         .withColumn("pull", _pull())
         .groupBy("review_id", "label")
-        .agg(F.sum(pull).alias("margin"), F.collect_list(F.when(pull != 0, F.struct("word", pull))).alias("pulls"))
-        .drop("review_id")
+        .agg(
+            F.sum(pull).alias("margin"),
+            F.max(F.abs(pull)).alias("strongest_pull"),
+            F.map_from_entries(F.collect_list(F.when(pull != 0, F.struct("word", pull)))).alias("pulls"),
+        )
     )
     n_correct = ballots.where(_is_right(F.col("margin"))).count()
     removed, steps = [], []
     while len(removed) < max_removals:
-        lost = F.aggregate(
-            "pulls",
-            F.lit(0).cast("bigint"),
-            lambda so_far, entry: so_far + F.when(entry["word"].isin(removed), entry["pull"]).otherwise(0),
-        )
-        remaining = (
-            ballots.withColumn("margin", F.col("margin") - lost)
-            .select("label", "margin", F.inline("pulls"))
+        margin = F.col("margin") - sum(or_zero(F.col("pulls")[word]) for word in removed)
+        # No single word can turn a review whose margin exceeds its strongest pull.
+        contested = (
+            ballots.where(F.abs(margin) <= F.col("strongest_pull"))
+            .select("label", margin.alias("margin"), "pulls")
+            .select("label", "margin", F.explode("pulls").alias("word", "pull"))
             .where(~F.col("word").isin(removed))
         )
-        best = _removal_effects(remaining).where(F.col("gain") > 0).orderBy(F.desc("gain"), "word").first()
+        best = _removal_effects(contested).where(F.col("gain") > 0).orderBy(F.desc("gain"), "word").first()
         if best is None:
             break
         removed.append(best.word)

@@ -14,11 +14,12 @@ from guestlex.methods import POLARITY, STARS, Method
 from guestlex.operators import evaluation, histograms, profiling
 from guestlex.operators.lexicon_audit import lexicon_distribution
 from guestlex.operators.reports import count_by, union_all
-from guestlex.operators.scoring import only_scored, score_reviews
+from guestlex.operators.scoring import only_scored
 from guestlex.operators.smoothing import rating_trends
 from guestlex.operators.summary import summarize_columns
 from guestlex.operators.token_values import preview_token_values
-from guestlex.plans.ingest import read_reviews
+from guestlex.plans.ingest import read_reviews, score_records
+from guestlex.sources.exports import number_records, read_records, with_serial
 from guestlex.sources.sinks import TableSource, write_lines, write_tables
 from guestlex.sources.word_lists import WordLists
 from guestlex.storage import stage
@@ -28,7 +29,7 @@ def label_analysis(
     spark: SparkSession, locations: Sequence[str], word_lists: WordLists, output: str, method: Method = POLARITY
 ) -> dict[str, DataFrame]:
     """Predict positive or negative with ``method``, and report the accuracy and where it goes wrong."""
-    outcomes = _outcomes(read_reviews(spark, locations), word_lists, method)
+    outcomes = _outcomes(_records(spark, locations), word_lists, method)
     return write_tables(_label_tables(outcomes, word_lists, method, length_by="label"), output)
 
 
@@ -36,7 +37,7 @@ def star_analysis(
     spark: SparkSession, locations: Sequence[str], word_lists: WordLists, output: str
 ) -> dict[str, DataFrame]:
     """Estimate stars from word valences, and report the mean error per rating and the common errors."""
-    outcomes = _outcomes(read_reviews(spark, locations), word_lists, STARS)
+    outcomes = _outcomes(_records(spark, locations), word_lists, STARS)
     tables = {
         **_common_tables(outcomes, word_lists, STARS, length_by="rating"),
         "smoothed_trends": rating_trends(outcomes),
@@ -50,8 +51,9 @@ def sentiment_report(
     spark: SparkSession, locations: Sequence[str], word_lists: WordLists, output: str
 ) -> dict[str, DataFrame]:
     """The polarity analysis for a reader new to the data: also previews, a column summary and a closing line."""
-    reviews = read_reviews(spark, locations).select("review_id", "review", "rating", "label")
-    outcomes = _outcomes(reviews, word_lists, POLARITY)
+    records = read_reviews(spark, locations)
+    outcomes = _outcomes(records, word_lists, POLARITY)
+    reviews = records.select("review_id", "review", "rating", "label")
     tables = {
         "column_summary": lambda: summarize_columns(reviews),
         "first_words": lambda: preview_token_values(reviews, word_lists, POLARITY),
@@ -102,19 +104,22 @@ def report_figures(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _outcomes(reviews: DataFrame, word_lists: WordLists, method: Method) -> DataFrame:
-    return stage(score_reviews(reviews, word_lists, method, keep_unscored=True))
+def _records(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    return with_serial(read_records(spark, locations))
+
+
+def _outcomes(records: DataFrame, word_lists: WordLists, method: Method) -> DataFrame:
+    return stage(score_records(records, word_lists, method))
 
 
 def _common_tables(
     outcomes: DataFrame, word_lists: WordLists, method: Method, length_by: str
 ) -> dict[str, TableSource]:
-    scores = only_scored(outcomes)
-    by_method = scores.withColumn("method", F.lit(method.name))
+    by_method = only_scored(outcomes).withColumn("method", F.lit(method.name))
     return {
+        "scored_reviews": lambda: only_scored(number_records(outcomes)),
         "score_histogram": lambda: histograms.score_histogram(by_method),
         "error_histogram": lambda: histograms.error_histogram(by_method),
-        "scored_reviews": scores,
         "lexicon_counts": lexicon_distribution(word_lists, [method]),
         "rating_counts": profiling.rating_distribution(outcomes).select("rating", "n", "n_scored"),
         "mean_words": profiling.mean_words_by_class(outcomes, length_by),

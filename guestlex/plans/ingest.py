@@ -5,18 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guestlex.operators.scoring import with_label
+from guestlex.methods import Method
+from guestlex.operators.layout import by_review
+from guestlex.operators.scoring import score_reviews, with_label
 from guestlex.sources import exports
 from guestlex.sources.archive import mark_used_copies, restore_files
 from guestlex.sources.sinks import write_tables
-from guestlex.storage import scratch_folder
+from guestlex.sources.word_lists import WordLists
+from guestlex.storage import checkpoint, scratch_folder, stage
 
 _PROBLEM_COLUMNS = ("record_number", "problem", "review", "rating_field")
 
 
 def read_reviews(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     """Read each export from the first of ``locations`` that has it, and give every record an id and a label."""
-    return with_label(exports.number_records(exports.read_records(spark, locations)))
+    return with_label(exports.number_records(stage(exports.with_serial(exports.read_records(spark, locations)))))
+
+
+def score_records(records: DataFrame, word_lists: WordLists, method: Method) -> DataFrame:
+    """Score records of exports, keeping the unscored ones and each one's ``file_name``.
+
+    Quoted line breaks force one task to parse a whole file. The records are shared out before their
+    text is split, which is most of the work, so that a huge file does not hold the job up.
+    """
+    return score_reviews(by_review(records), word_lists, method, carry=["file_name"], keep_unscored=True)
 
 
 def load_reviews(spark: SparkSession, locations: Sequence[str], output: str) -> dict[str, DataFrame]:
@@ -39,15 +51,27 @@ def audit_archive(archive: DataFrame, output: str) -> dict[str, DataFrame]:
     restore_files(archive.withColumn("file_name", F.col("file_id").cast("string")), folder)
     problem = F.col("problem")
     # The text of clean records is of no further use, so it is not staged.
-    parsed = exports.read_records(spark, [folder]).withColumn("review", F.when(problem.isNotNull(), F.col("review")))
-    records = exports.number_records(parsed).withColumn("file_id", F.col("file_name").cast("bigint"))
-    counts = records.groupBy("file_id").agg(
-        F.count("*").alias("n_records"),
-        *(F.count_if(problem == name).alias(f"n_{name}") for name in exports.PROBLEMS),
-        F.count_if(problem.isNull()).alias("n_clean"),
+    records = stage(
+        exports.with_serial(exports.read_records(spark, [folder])).withColumns(
+            {"file_id": F.col("file_name").cast("bigint"), "review": F.when(problem.isNotNull(), F.col("review"))}
+        )
+    )
+    files = checkpoint(
+        records.groupBy("file_id").agg(
+            F.min("review_id").alias("first_id"),
+            F.count("*").alias("n_records"),
+            *(F.count_if(problem == name).alias(f"n_{name}") for name in exports.PROBLEMS),
+            F.count_if(problem.isNull()).alias("n_clean"),
+        )
+    )
+    copies = mark_used_copies(archive).select("file_id", "used")
+    problem_records = (
+        records.dropna(subset="problem")
+        .join(files, "file_id")
+        .withColumn("record_number", F.col("review_id") - F.col("first_id") + 1)
     )
     tables = {
-        "file_audit": mark_used_copies(archive).select("file_id", "used").join(counts, "file_id", "left").fillna(0),
-        "problem_records": records.dropna(subset="problem").select("file_id", *_PROBLEM_COLUMNS),
+        "file_audit": copies.join(files.drop("first_id"), "file_id", "left").fillna(0),
+        "problem_records": problem_records.select("file_id", *_PROBLEM_COLUMNS),
     }
     return write_tables(tables, output)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from guestlex.learning import clusters, text_models
 from guestlex.learning.blend import blend_coefficients
 from guestlex.learning.calibration import calibration_table
-from guestlex.learning.lexicon import word_odds
+from guestlex.learning.lexicon import as_lexicon, word_odds
 from guestlex.learning.star_scale import fit_star_scale
 from guestlex.methods import POLARITY
 from guestlex.operators.evaluation import mae_by_rating
@@ -23,7 +23,7 @@ from guestlex.storage import checkpoint, child
 def learn_lexicon(reviews: DataFrame, word_lists: WordLists, output: str) -> DataFrame:
     """Write a ``polarity_lexicon`` learned from the ratings, and return the evidence on every word."""
     odds = word_odds(reviews, word_lists)
-    write_table(odds.select("word", "sentiment").dropna(), output, "polarity_lexicon")
+    write_table(as_lexicon(odds), output, "polarity_lexicon")
     return odds
 
 
@@ -74,7 +74,8 @@ def train_star_regressor(reviews: DataFrame, output: str) -> DataFrame:
     model = _save_and_reload(text_models.fit_star_model(features), output)
     estimates = write_table(text_models.estimate_ratings(model, features), output, "estimates")
     tested = estimates.where(F.col("held_out") & F.col("rating").isNotNull())
-    write_table(mae_by_rating(tested.withColumn("error", F.col("estimate") - F.col("rating"))), output, "held_out_errors")
+    errors = tested.withColumn("error", F.col("estimate") - F.col("rating"))
+    write_table(mae_by_rating(errors), output, "held_out_errors")
     return estimates
 
 

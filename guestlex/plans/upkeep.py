@@ -9,15 +9,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guestlex.functions.columns import ratio
 from guestlex.methods import POLARITY
-from guestlex.operators.reports import top_per_group
-from guestlex.operators.scoring import only_scored, score_reviews, voting_words
+from guestlex.operators.reports import top_per_group, union_all
+from guestlex.operators.scoring import mean_vote, only_scored, score_reviews, voting_words
 from guestlex.operators.tokens import look_up, word_bag
 from guestlex.sources.keyed_table import KeyedTable
 from guestlex.sources.sinks import write_table
 from guestlex.sources.word_lists import WordLists
-from guestlex.storage import child, stage
+from guestlex.storage import checkpoint, child, stage
 
 # A row from the feed names the message behind it. A deleted or unscorable review keeps such a row,
 # with a null score, so that an older message that arrives late cannot bring it back.
@@ -82,35 +81,54 @@ def correct_lexicon(lexicon: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def rescore(
-    table: KeyedTable, reviews: DataFrame, word_lists: WordLists, corrections: DataFrame, output: str
+    table: KeyedTable,
+    reviews: DataFrame,
+    word_lists: WordLists,
+    corrections: DataFrame,
+    output: str,
+    feed: DataFrame | None = None,
 ) -> DataFrame:
-    """Write the corrected ``polarity_lexicon``, update the scores that it changes, and return those changes.
+    """Update the scores that ``corrections`` change, write the ``corrected_lexicon``, and return the ``score_changes``.
 
-    ``reviews`` must hold the current text of the reviews in ``table``. The changes are also kept as
-    the table ``score_changes``.
+    ``word_lists`` must be those that the table was scored with. Once messages have been merged into
+    the table their texts are needed too, so the ``feed`` must be given.
     """
-    lexicon = write_table(correct_lexicon(word_lists.lexicon(POLARITY), corrections), output, "polarity_lexicon")
-    changes = write_table(score_changes(reviews, word_lists, replace(word_lists, polarity=lexicon)), output, "score_changes")
-    updated = table.look_up(changes).join(changes, "review_id")
-    table.upsert(only_scored(updated).withColumns({"score": F.col("new_score"), "prediction": F.col("new_prediction")}))
+    texts = reviews.select("review_id", "review", F.lit(None).cast("bigint").alias("message_id"))
+    merged = table.read().select("message_id").dropna()
+    if feed is not None:
+        messages = top_per_group(feed.select(*texts.columns), ["message_id"], ["review_id"], 1).drop("place")
+        texts = texts.unionByName(messages.join(merged, "message_id", "left_semi"))
+    elif not merged.isEmpty():
+        raise ValueError("the table holds reviews from the feed, so rescoring needs the feed as well")
+
+    lexicon = checkpoint(correct_lexicon(word_lists.lexicon(POLARITY), corrections))
+    rescored = stage(_score_changes(texts, word_lists, replace(word_lists, polarity=lexicon)))
+    # A review may have had several texts; only the one behind its stored row counts.
+    updated = (
+        only_scored(table.look_up(rescored))
+        .join(rescored.withColumnRenamed("message_id", "source"), "review_id")
+        .where(F.col("message_id").eqNullSafe(F.col("source")))
+    )
+    changes = write_table(updated.select(rescored.drop("message_id").columns), output, "score_changes")
+    table.upsert(updated.withColumns({"score": F.col("new_score"), "prediction": F.col("new_prediction")}))
+    # Written last, since it may replace the lexicon that a rerun would have to start from.
+    write_table(lexicon, output, "corrected_lexicon")
     return changes
 
 
-def score_changes(reviews: DataFrame, old: WordLists, new: WordLists) -> DataFrame:
-    """The reviews whose polarity score differs between two lexicons, found in one pass over the text."""
+def _score_changes(texts: DataFrame, old: WordLists, new: WordLists) -> DataFrame:
+    """The texts whose polarity score differs between two lexicons, found in one pass."""
     editions = {"old": old, "new": new}
-    old_votes, new_votes = (
+    votes = union_all(
         voting_words(word_lists, POLARITY).toDF("word", f"{name}_votes", f"{name}_points")
         for name, word_lists in editions.items()
     )
-    votes = old_votes.unionByName(new_votes, allowMissingColumns=True)
     scores = (
-        F.coalesce(ratio(F.sum(f"{name}_points"), F.sum(f"{name}_votes")), F.lit(POLARITY.neutral)).alias(f"{name}_score")
-        for name in editions
+        mean_vote(F.sum(f"{name}_points"), F.sum(f"{name}_votes"), POLARITY).alias(f"{name}_score") for name in editions
     )
     return (
-        look_up(word_bag(reviews), votes, "inner")
-        .groupBy("review_id")
+        look_up(word_bag(texts), votes, "inner")
+        .groupBy("review_id", "message_id")
         .agg(*scores)
         .where(F.col("old_score") != F.col("new_score"))
         .withColumns({f"{name}_prediction": POLARITY.predict(F.col(f"{name}_score")) for name in editions})

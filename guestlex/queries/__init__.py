@@ -6,3 +6,20 @@ it a new output folder below ``spark.checkpoint.dir``; to choose the folder, cal
 Beside each module, one named ``..._sql`` states the same results in DuckDB's SQL, as plainly as
 possible and with no thought for scale. The tests hold the two against each other.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from guestlex.queries import exports, hotels, lexicons, models, predictions, profile, scores, streams, words
+
+
+def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name."""
+    return {
+        name: function
+        for module in (exports, scores, words, profile, predictions, lexicons, hotels, streams, models)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

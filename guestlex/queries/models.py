@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from guestlex.learning import propagation, similarity, topics
+from guestlex.learning import lexicon, propagation, similarity, topics
 from guestlex.methods import ALL_METHODS, EMOTION, POLARITY, STARS
 from guestlex.plans import training
 from guestlex.sources.tables import Tables
@@ -14,6 +14,11 @@ def learn_polarity_lexicon(spark: SparkSession, folder: str) -> DataFrame:
     return training.learn_lexicon(*Tables(spark, folder).inputs(), new_folder(spark, "learned_lexicon"))
 
 
+def learned_lexicon_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a learned lexicon, alone or added to the given one, predicts unseen reviews better."""
+    return lexicon.compare_on_held_out(*Tables(spark, folder).inputs(POLARITY))
+
+
 def prune_lexicon_greedily(spark: SparkSession, folder: str) -> DataFrame:
     """Drop up to ten words from the polarity lexicon, each time the one that misleads most."""
     return training.prune_lexicon(*Tables(spark, folder).inputs(POLARITY), new_folder(spark, "pruned_lexicon"))

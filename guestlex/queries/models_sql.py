@@ -2,19 +2,42 @@
 
 from guestlex.queries.shared_sql import statement
 
-LEARN_POLARITY_LEXICON = statement("""
-    WITH counts AS (
-        SELECT word, count(DISTINCT review_id) AS n_reviews,
-               count(*) FILTER (label = 1) AS n_positive, count(*) FILTER (label = 0) AS n_negative,
-               n_positive + 0.5::DOUBLE AS a, sum(n_positive) OVER () - n_positive + 0.5::DOUBLE AS b,
-               n_negative + 0.5::DOUBLE AS c, sum(n_negative) OVER () - n_negative + 0.5::DOUBLE AS d
-        FROM content WHERE label IS NOT NULL
-        GROUP BY word
+_WORD_ODDS = """
+WITH counts AS (
+    SELECT word, count(DISTINCT review_id) AS n_reviews,
+           count(*) FILTER (label = 1) AS n_positive, count(*) FILTER (label = 0) AS n_negative,
+           n_positive + 0.5::DOUBLE AS a, sum(n_positive) OVER () - n_positive + 0.5::DOUBLE AS b,
+           n_negative + 0.5::DOUBLE AS c, sum(n_negative) OVER () - n_negative + 0.5::DOUBLE AS d
+    FROM content WHERE label IS NOT NULL AND {training}
+    GROUP BY word
+)
+SELECT word, n_positive, n_negative, ln(a * d / (b * c)) AS log_odds,
+       log_odds / sqrt(1 / a + 1 / b + 1 / c + 1 / d) AS z,
+       CASE WHEN z >= 1.96 THEN 'positive' WHEN z <= -1.96 THEN 'negative' END AS sentiment
+FROM counts WHERE n_reviews >= 5
+"""
+
+LEARN_POLARITY_LEXICON = statement(_WORD_ODDS.format(training="true"))
+
+LEARNED_LEXICON_HOLDOUT = statement(f"""
+    WITH names(lexicon) AS (VALUES ('given'), ('learned'), ('extended')),
+    learned AS ({_WORD_ODDS.format(training="review_id % 5 <> 0")}),
+    lexicons AS (
+        SELECT unnest(['given', 'extended']) AS lexicon, word, sentiment FROM polarity_lexicon
+        UNION ALL SELECT 'learned', word, sentiment FROM learned
+        UNION ALL SELECT 'extended', word, sentiment FROM learned ANTI JOIN polarity_lexicon USING (word)
+    ),
+    tested AS (
+        SELECT lexicon, label, count(sentiment) AS n_votes,
+               ((count(*) FILTER (sentiment <> 'negative') * 2 > n_votes)::INT = label)::INT AS is_right
+        FROM tokens JOIN names ON NOT is_stop AND label IS NOT NULL AND review_id % 5 = 0
+        LEFT JOIN lexicons USING (lexicon, word)
+        GROUP BY lexicon, review_id, label
     )
-    SELECT word, n_positive, n_negative, ln(a * d / (b * c)) AS log_odds,
-           log_odds / sqrt(1 / a + 1 / b + 1 / c + 1 / d) AS z,
-           CASE WHEN z >= 1.96 THEN 'positive' WHEN z <= -1.96 THEN 'negative' END AS sentiment
-    FROM counts WHERE n_reviews >= 5
+    SELECT lexicon, count(label) AS n_scored, count(*) FILTER (n_votes = 0) AS n_no_votes, avg(is_right) AS accuracy,
+           (avg(is_right) FILTER (label = 0) + avg(is_right) FILTER (label = 1)) / 2 AS balanced_accuracy
+    FROM names LEFT JOIN tested USING (lexicon)
+    GROUP BY lexicon
 """)
 
 PROPAGATE_WORD_POLARITY = statement("""

@@ -7,10 +7,36 @@ from pyspark.sql import DataFrame, SparkSession
 from guestlex.methods import ALL_METHODS, LABEL_METHODS, POLARITY, STARS, Method
 from guestlex.operators import comparison, evaluation, histograms, rank_statistics, sampling, thresholds, word_influence
 from guestlex.operators.layout import attach_reviews
+from guestlex.operators.reports import count_by
 from guestlex.operators.scoring import score_by_method, score_reviews
 from guestlex.sources.tables import Tables
 
 
+def accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each lexicon's prediction agrees with the guest's rating."""
+    return evaluation.accuracy(_scores_by_method(spark, folder, LABEL_METHODS), "method").drop("n_reviews")
+
+
+def prediction_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How many reviews each method gives each label or number of stars."""
+    return count_by(_scores_by_method(spark, folder, ALL_METHODS), "method", "prediction")
+
+
+def misclassifications(spark: SparkSession, folder: str) -> DataFrame:
+    """At which ratings each lexicon goes wrong, and in which direction."""
+    return evaluation.misclassifications(_scores_by_method(spark, folder, LABEL_METHODS), "method")
+
+
+def mae_by_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """How many stars the estimate is off on average at each rating."""
+    return evaluation.mae_by_rating(_scores(spark, folder, STARS))
+
+
+def error_share(spark: SparkSession, folder: str) -> DataFrame:
+    """The signed star errors that more than one review in a hundred has."""
+    return evaluation.error_shares(_scores(spark, folder, STARS))
+
+
 def score_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """The unrounded scores of each method in thirty bins."""
     return histograms.score_histogram(_scores_by_method(spark, folder, ALL_METHODS))
@@ -79,8 +105,9 @@ def bootstrap_accuracy_interval(spark: SparkSession, folder: str) -> DataFrame:
 def stratified_review_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable sample of each kind of right and wrong prediction, with the text, for checking by eye."""
     reviews, word_lists = Tables(spark, folder).inputs(POLARITY)
-    sample = attach_reviews(sampling.stratified_sample(score_reviews(reviews, word_lists, POLARITY)), reviews, ["review"])
-    return sample.select("review_id", "label", "prediction", "score", "review", "n_group", "weight")
+    drawn = sampling.stratified_sample(score_reviews(reviews, word_lists, POLARITY))
+    with_text = attach_reviews(drawn, reviews, ["review"])
+    return with_text.select("review_id", "label", "prediction", "score", "review", "n_group", "weight")
 
 
 def _scores(spark: SparkSession, folder: str, method: Method) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The exact results of ``accuracy`` in DuckDB's SQL."""
+"""The exact results of ``predictions`` in DuckDB's SQL."""
 
 from guestlex.queries.scores_sql import SIDE_BY_SIDE
 from guestlex.queries.shared_sql import histogram_of, statement
@@ -15,6 +15,31 @@ count(*) FILTER (answer = 0 AND label = 0) AS tn, count(*) FILTER (answer = 0 AN
 (tp + tn) / nullif(count(answer), 0) AS accuracy
 """
 
+ACCURACY = statement("""
+    SELECT method, count(*) AS n_scored, count(*) FILTER (prediction = 1) AS n_positive,
+           count(*) FILTER (error = 0) AS n_correct, count(*) FILTER (error <> 0) AS n_wrong,
+           n_correct / n_scored AS accuracy
+    FROM scores WHERE method <> 'stars'
+    GROUP BY method
+""")
+
+PREDICTION_DISTRIBUTION = statement("SELECT method, prediction, count(*) AS n FROM scores GROUP BY ALL")
+
+MISCLASSIFICATIONS = statement("""
+    SELECT method, rating, label, prediction, count(*) AS n FROM scores WHERE method <> 'stars' AND error <> 0
+    GROUP BY ALL
+""")
+
+MAE_BY_RATING = statement(
+    "SELECT rating, count(*) AS n, avg(abs(error)) AS mae FROM scores WHERE method = 'stars' GROUP BY rating"
+)
+
+ERROR_SHARE = statement("""
+    SELECT error, count(*) AS n, n / sum(n) OVER () AS share FROM scores WHERE method = 'stars'
+    GROUP BY error
+    QUALIFY share > 0.01
+""")
+
 SCORE_HISTOGRAM = statement(histogram_of("score"))
 
 ERROR_HISTOGRAM = statement(histogram_of("if(method = 'stars', abs(error), error)"))

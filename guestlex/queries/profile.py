@@ -18,7 +18,8 @@ def preview_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values, extremes, exact quartiles and mean of the id, rating, label and text."""
-    return summarize_columns(with_label(Tables(spark, folder).reviews()).select("review_id", "rating", "label", "review"))
+    reviews = with_label(Tables(spark, folder).reviews())
+    return summarize_columns(reviews.select("review_id", "rating", "label", "review"))
 
 
 def review_quality_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,4 +75,5 @@ def rescore_after_lexicon_change(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _store_scores(spark: SparkSession, folder: str, method: Method) -> DataFrame:
-    return scoring.store_scores(*Tables(spark, folder).inputs(method), new_folder(spark, f"{method.name}_scores"), method)
+    reviews, word_lists = Tables(spark, folder).inputs(method)
+    return scoring.store_scores(reviews, word_lists, new_folder(spark, f"{method.name}_scores"), method)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from guestlex.methods import POLARITY, STARS, Method
+from guestlex.methods import POLARITY
 from guestlex.sources.tables import Tables
 from guestlex.storage import new_folder
 from guestlex.streaming.csv_folder import FileScores
@@ -19,24 +19,25 @@ def stream_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_score_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Give each posted or edited text a label and a star estimate, exactly once."""
-    return _replay(MessageScores, spark, folder, POLARITY, STARS)
+    return _replay(MessageScores, spark, folder)
 
 
 def stream_hotel_standing(spark: SparkSession, folder: str) -> DataFrame:
     """Each hotel's live sentiment, with edited, moved and deleted reviews taken back."""
-    return _replay(HotelStanding, spark, folder, POLARITY)
+    return _replay(HotelStanding, spark, folder)
 
 
 def stream_daily_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy and lexicon coverage by the day a text was written, to notice when the lexicon stops fitting."""
-    return _replay(DailyAccuracy, spark, folder, POLARITY)
+    return _replay(DailyAccuracy, spark, folder)
 
 
 def stream_hotel_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Each hotel's new reviews per seven-day window, with an alert on bursts of negative ones."""
-    return _replay(HotelAlerts, spark, folder, POLARITY)
+    return _replay(HotelAlerts, spark, folder)
 
 
-def _replay(job_type: type[FeedJob], spark: SparkSession, folder: str, *methods: Method) -> DataFrame:
+def _replay(job_type: type[FeedJob], spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
-    return replay_feed(job_type(spark, tables.word_lists(*methods), new_folder(spark, job_type.__name__)), tables.feed())
+    job = job_type(spark, tables.word_lists(*job_type.METHODS), new_folder(spark, job_type.__name__))
+    return replay_feed(job, tables.feed())

@@ -20,6 +20,13 @@ def tokenize_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return tokens.tokenize(Tables(spark, folder).reviews()).select("review_id", "pos", "word", "rating")
 
 
+def remove_stop_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that the polarity method works on: all but the stop words, so numbers stay."""
+    reviews, word_lists = Tables(spark, folder).inputs()
+    kept = tokens.keep_content(tokens.tokenize(reviews), word_lists.stop_words, drop_numbers=False)
+    return kept.select("review_id", "pos", "word")
+
+
 def content_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The words that carry content: those that are neither stop words nor plain numbers."""
     reviews, word_lists = Tables(spark, folder).inputs()
@@ -51,6 +58,13 @@ def preview_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return preview.select("place", "review_id", "label", "value", "word")
 
 
+def lexicon_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every content word with its valence and what that is worth in stars, or with nulls if it is not listed."""
+    reviews, word_lists = Tables(spark, folder).inputs(STARS)
+    matches = token_values.match_tokens(tokens.tokenize(reviews), word_lists, STARS)
+    return matches.select("review_id", "pos", "word", "valence", "value")
+
+
 def emotion_token_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Every content word with each of its emotion categories, or with none."""
     reviews, word_lists = Tables(spark, folder).inputs(EMOTION)

@@ -20,6 +20,8 @@ FROM guest_reviews
 
 TOKENIZE_REVIEWS = statement("SELECT review_id, pos, word, rating FROM tokens")
 
+REMOVE_STOP_WORDS = statement("SELECT review_id, pos, word FROM tokens WHERE NOT is_stop")
+
 CONTENT_TOKENS = statement("SELECT review_id, pos, word, rating, label FROM content")
 
 TOKENIZE_BY_SEPARATOR = r"""
@@ -46,6 +48,10 @@ PREVIEW_TOKENS = statement(f"""
     QUALIFY place <= 6
 """)
 
+LEXICON_JOIN = statement(
+    "SELECT review_id, pos, word, category::INT AS valence, vote::DOUBLE AS value FROM matches WHERE method = 'stars'"
+)
+
 EMOTION_TOKEN_MATCHES = statement(
     "SELECT review_id, pos, word, category AS sentiment, vote::DOUBLE AS value FROM matches WHERE method = 'emotion'"
 )

@@ -6,6 +6,7 @@ and the reason in ``problem``.
 
 import re
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from guestlex import storage
 from guestlex.functions.votes import on_rating_scale
 from guestlex.operators.layout import broadcast_if_small, with_total_before
+from guestlex.session import default_setting
 
 # What can be wrong with a record. It is reported under the first of these that applies.
 PROBLEMS = ("bad_shape", "missing_rating", "unreadable_rating", "out_of_range", "missing_review")
@@ -61,7 +63,8 @@ def read_records(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     Returns ``file_name``, ``review``, ``rating``, the ``rating_field`` as written, and ``problem``.
     """
     literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in choose_copies(spark, locations)]
-    return _interpret(spark.read.schema(_RAW_SCHEMA).options(**_CSV_OPTIONS).csv(literal_paths))
+    with few_listing_tasks(spark):
+        return _interpret(spark.read.schema(_RAW_SCHEMA).options(**_CSV_OPTIONS).csv(literal_paths))
 
 
 def stream_records(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -74,30 +77,35 @@ def stream_records(spark: SparkSession, folder: str, max_files_per_batch: int |
 
 
 def with_serial(records: DataFrame) -> DataFrame:
-    """Add a unique ``serial`` to records as they come from the reader.
+    """Give records, as they come from the reader, a ``review_id`` that is unique but has gaps between files.
 
-    One task reads a file from start to end, so the serials of a file are consecutive and in order.
+    One task reads a file from start to end, so the ids within a file are consecutive and in order.
     """
-    return records.withColumn("serial", F.monotonically_increasing_id())
+    return records.withColumn("review_id", F.monotonically_increasing_id())
 
 
-def number_records(records: DataFrame) -> DataFrame:
-    """Add ``record_number``, from 1 in each file, and ``review_id``, 1..N by file name and position.
+def number_records(staged: DataFrame) -> DataFrame:
+    """Close the gaps: make ``review_id`` 1..N by file name and position, and add ``record_number`` within the file.
 
-    The files are parsed once into a staged table. That fixes the serials, and lets many tasks
-    share the records of a huge file, which quoted line breaks make impossible in CSV.
+    ``staged`` needs a row with ``file_name`` for every record of :func:`with_serial`. It is read
+    twice, and must be a stored table so that both reads see the same ids.
     """
-    staged = storage.stage(with_serial(records))
-    files = staged.groupBy("file_name").agg(F.count("*").alias("n_records"), F.min("serial").alias("first_serial"))
+    files = staged.groupBy("file_name").agg(F.count("*").alias("n_records"), F.min("review_id").alias("first_id"))
     files = storage.checkpoint(with_total_before(files, "n_records", "file_name"))
-    record_number = F.col("serial") - F.col("first_serial") + 1
-    return staged.join(broadcast_if_small(files), "file_name").select(
-        (F.col("total_before") + record_number).alias("review_id"),
-        record_number.alias("record_number"),
-        *records.columns,
+    record_number = F.col("review_id") - F.col("first_id") + 1
+    return (
+        staged.join(broadcast_if_small(files), "file_name")
+        .withColumns({"review_id": F.col("total_before") + record_number, "record_number": record_number})
+        .select(*staged.columns, "record_number")
     )
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark look up a list of single files with a task per core, where it would start one per file."""
+    cores = spark.sparkContext.defaultParallelism
+    return default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(cores))
+
+
 def _interpret(raw: DataFrame) -> DataFrame:
     # Spark reports names as parts of a URI, and a name that a file system would refuse or hide is
     # itself stored percent-encoded.

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from guestlex.methods import POLARITY, Method
 from guestlex.operators.evaluation import accuracy
-from guestlex.operators.scoring import score_reviews
+from guestlex.plans.ingest import score_records
 from guestlex.sources.exports import with_serial
 from guestlex.sources.word_lists import WordLists
 from guestlex.streaming.runner import append_batch, read_batches, start_batches
@@ -41,10 +41,7 @@ class FileScores:
 
     def process(self, batch: DataFrame, number: int) -> None:
         """Score the files of one micro-batch."""
-        # One task has to parse a whole file, but all can share the splitting of its text.
-        cores = self.spark.sparkContext.defaultParallelism
-        reviews = with_serial(batch).withColumnRenamed("serial", "review_id").repartition(cores, "review_id")
-        scores = score_reviews(reviews, self.word_lists, self.method, carry=["file_name"], keep_unscored=True)
+        scores = score_records(with_serial(batch), self.word_lists, self.method)
         stored = append_batch(scores.withColumnRenamed("review_id", "serial"), self.output, "scored_records", number)
         files = accuracy(stored, "file_name").withColumnRenamed("n_reviews", "n_records")
         append_batch(files.select(*_FILE_SCHEMA), self.output, "file_accuracy", number)

@@ -41,6 +41,9 @@ def read_feed(spark: SparkSession, folder: str, max_files_per_batch: int | None
 class FeedJob(ABC):
     """A streaming job that keeps its tables and its progress in the folder ``output``."""
 
+    # The methods whose lexicons ``word_lists`` must hold.
+    METHODS = (POLARITY,)
+
     spark: SparkSession
     word_lists: WordLists
     output: str
@@ -65,11 +68,12 @@ class FeedJob(ABC):
 class MessageScores(FeedJob):
     """Appends each posted or edited text to ``scored_messages``, with its polarity and a star estimate."""
 
+    METHODS = (POLARITY, STARS)
     SCHEMA = {"message_id": "bigint", "review_id": "bigint", "score": "double", "prediction": "int", "stars": "int"}
 
     def process(self, batch: DataFrame, number: int) -> None:
         polarity = outcome(POLARITY)
-        scored = tally(batch, self.word_lists, [POLARITY, STARS], keep=["message_id", "review_id"]).withColumns(
+        scored = tally(batch, self.word_lists, self.METHODS, keep=["message_id", "review_id"]).withColumns(
             {"score": polarity["score"], "prediction": polarity["prediction"], "stars": outcome(STARS)["prediction"]}
         )
         append_batch(scored.select(*self.SCHEMA), self.output, "scored_messages", number)

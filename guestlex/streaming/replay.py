@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guestlex.sources.archive import restore_files, used_copies
-from guestlex.sources.exports import stream_records
+from guestlex.sources.exports import few_listing_tasks, stream_records
 from guestlex.storage import scratch_folder
 from guestlex.streaming.csv_folder import FileScores
 from guestlex.streaming.feed import FeedJob, read_feed
@@ -31,7 +31,8 @@ def replay_archive(job: FileScores, archive: DataFrame, n_deliveries: int = 2) -
     inbox = scratch_folder(job.spark, "inbox")
     for delivery in _consecutive_parts(used_copies(archive), F.col("file_id"), n_deliveries):
         restore_files(delivery, inbox)
-        job.start(stream_records(job.spark, inbox)).awaitTermination()
+        with few_listing_tasks(job.spark):
+            job.start(stream_records(job.spark, inbox)).awaitTermination()
     return job.result()
 
 

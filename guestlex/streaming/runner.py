@@ -10,9 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from guestlex import storage
+from guestlex.session import default_setting
 from guestlex.sources.schemas import Schema, ddl
 from guestlex.sources.sinks import write_table
 
+# Spark's default keeps all state on the executors' heaps, which a long feed would outgrow.
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start_batches(
     stream: DataFrame, process: Callable[[DataFrame, int], None], output: str, every: str | None = None
@@ -24,7 +28,8 @@ def start_batches(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(process).trigger(**trigger)
-    return writer.option("checkpointLocation", storage.child(output, "progress")).start()
+    with default_setting(stream.sparkSession, "spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK):
+        return writer.option("checkpointLocation", storage.child(output, "progress")).start()
 
 
 def append_batch(rows: DataFrame, output: str, table: str, number: int) -> DataFrame:

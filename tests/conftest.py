@@ -42,6 +42,12 @@ def empty_folder(tmp_path_factory):
     return samples.write_folder(tmp_path_factory.mktemp("empty"), samples.WORD_LISTS)
 
 
+@pytest.fixture(params=["stored_folder", "awkward_folder", "empty_folder"])
+def folder(request):
+    """Each of the folders above in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def plain_tables(spark, tmp_path_factory):
     return Tables(spark, samples.write_folder(tmp_path_factory.mktemp("plain"), samples.PLAIN_TABLES))

@@ -144,7 +144,7 @@ AWKWARD_TABLES = {
     + [("rude", "negative"), ("100", "positive"), ("meh", None), ("vile", "Negative"), ("top-notch", "positive")]
     + [("", "negative"), ("DIRTY", "positive")],
     "valence_lexicon": WORD_LISTS["valence_lexicon"]
-    + [("rude", -4), ("100", 2), ("meh", None), ("vile", -7), ("sublime", 6), (" clean", -5)],
+    + [("rude", -4), ("100", -2), ("meh", None), ("vile", -7), ("sublime", 6), (" clean", -5)],
     "emotion_lexicon": WORD_LISTS["emotion_lexicon"]
     + [("rude", "anger"), ("100", "trust"), ("meh", None), ("vile", "Anger"), ("bland", "calm"), ("good", "fear")],
     "polarity_changes": entries({"negative": "cheap cheap floor noisy", "positive": "noisy the", None: "rude cheap"}),

@@ -1,29 +1,23 @@
 """Every query that is also stated in SQL returns the same columns, types and rows as DuckDB does."""
 
 import importlib
-import pkgutil
 
 import pytest
 
-from guestlex import queries
+from guestlex.queries import catalogue
 from tests.helpers import assert_same_rows, duckdb_over, rows
 
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
 
 def stated_queries():
-    names = {module.name for module in pkgutil.iter_modules(queries.__path__)}
-    for name in sorted(name for name in names if f"{name}_sql" in names):
-        code, sql = (importlib.import_module(f"{queries.__name__}.{module}") for module in (name, f"{name}_sql"))
-        for attribute, query in vars(code).items():
-            if attribute.islower() and not attribute.startswith("_") and hasattr(sql, attribute.upper()):
-                yield pytest.param(query, getattr(sql, attribute.upper()), id=attribute)
+    for name, query in catalogue().items():
+        if sql := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None):
+            yield pytest.param(query, sql, id=name)
 
 
-@pytest.mark.parametrize("tables", ["stored_folder", "awkward_folder", "empty_folder"])
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_its_sql(spark, request, query, sql, tables):
-    folder = request.getfixturevalue(tables)
+def test_query_matches_its_sql(spark, query, sql, folder):
     with duckdb_over(folder) as connection:
         answer = connection.execute(sql)
         columns = [(name, SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in answer.description]
