@@ -15,7 +15,9 @@ from guestlex.functions.text import words_marking_negated
 from guestlex.functions.votes import RATING_SCALE, on_rating_scale, predict_label
 from guestlex.learning.holdout import is_held_out
 from guestlex.operators.layout import spread
+from guestlex.operators.reports import small_table
 from guestlex.operators.scoring import REVIEW_COLUMNS, with_label
+from guestlex.sources.schemas import RATED_TEXT, ddl
 
 N_FEATURES = 1 << 16
 
@@ -40,8 +42,8 @@ def text_features(reviews: DataFrame) -> DataFrame:
 
 def fit_label_model(features: DataFrame) -> LogisticRegressionModel:
     """Train on the rated reviews that are not held out."""
-    training = features.where(~F.col("held_out") & F.col("label").isNotNull())
-    penalty = _LABEL_PENALTY / _size_of(training)
+    training = _training_set(features.dropna(subset="label"))
+    penalty = _LABEL_PENALTY / training.count()
     return LogisticRegression(regParam=penalty, standardization=False, maxIter=_MAX_ITERATIONS).fit(training)
 
 
@@ -54,10 +56,10 @@ def predict_labels(model: LogisticRegressionModel, features: DataFrame) -> DataF
 
 def fit_star_model(features: DataFrame) -> LinearRegressionModel:
     """Train on the reviews that have a possible rating and are not held out."""
-    training = features.where(~F.col("held_out") & on_rating_scale(F.col("rating")))
+    training = _training_set(features.where(on_rating_scale(F.col("rating"))))
     regression = LinearRegression(
         labelCol="rating",
-        regParam=_STAR_PENALTY / _size_of(training),
+        regParam=_STAR_PENALTY / training.count(),
         standardization=False,
         solver="l-bfgs",
         maxIter=_MAX_ITERATIONS,
@@ -71,7 +73,11 @@ def estimate_ratings(model: LinearRegressionModel, features: DataFrame) -> DataF
     return model.transform(features).select("review_id", "held_out", "rating", estimate.alias("estimate"))
 
 
-def _size_of(training: DataFrame) -> int:
-    if (n_reviews := training.count()) == 0:
-        raise ValueError("there are no rated reviews to train on")
-    return n_reviews
+def _training_set(rated: DataFrame) -> DataFrame:
+    """The reviews that are not held out, with add-one smoothing: one wordless count for each end of the scale.
+
+    That keeps a model finite if all reviews agree, and neutral if there are none.
+    """
+    ends = [(1, None, RATING_SCALE[0]), (2, None, RATING_SCALE[-1])]
+    prior = text_features(small_table(rated.sparkSession, ends, ddl(RATED_TEXT)))
+    return rated.where(~F.col("held_out")).unionByName(prior.coalesce(1))

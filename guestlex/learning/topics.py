@@ -48,7 +48,9 @@ def complaint_topics(
     if not vocabulary:
         return small_table(spark, [], _SCHEMA)
 
-    counted = checkpoint(counter.transform(complaints).drop("words"))
+    # Inference costs far more per byte than Spark assumes when it sizes partitions.
+    n_tasks = max(spark.sparkContext.defaultParallelism, complaints.rdd.getNumPartitions())
+    counted = checkpoint(counter.transform(complaints).drop("words").repartition(n_tasks, "review_id"))
     # However many reviews there are, the updates together draw at least that many.
     share_per_update = min(1.0, max(1 / _N_UPDATES, _MIN_REVIEWS_PER_UPDATE / counted.count()))
     lda = LDA(k=n_topics, maxIter=_N_UPDATES, subsamplingRate=share_per_update, learningOffset=1.0, seed=seed)

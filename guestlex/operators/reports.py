@@ -31,8 +31,8 @@ def for_every(frame: DataFrame, key: str, values: Sequence[object]) -> DataFrame
 def top_per_group(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, numbered by ``place`` from 1.
 
-    Spark cuts each task's share of a group down to ``limit`` rows before the shuffle, so a huge
-    group costs no more than a small one.
+    For a limit of up to a thousand, Spark cuts each task's share of a group down to that many rows
+    before the shuffle, so a huge group costs no more than a small one.
     """
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return frame.withColumn("place", place).where(F.col("place") <= limit)

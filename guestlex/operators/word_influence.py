@@ -8,7 +8,7 @@ is a subtraction and never needs the text again.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from guestlex.functions.columns import or_zero, total
+from guestlex.functions.columns import total
 from guestlex.methods import POLARITY
 from guestlex.operators.layout import by_review
 from guestlex.operators.reports import small_table
@@ -74,18 +74,19 @@ def greedy_removals(reviews: DataFrame, word_lists: WordLists, max_removals: int
         .agg(
             F.sum(pull).alias("margin"),
             F.max(F.abs(pull)).alias("strongest_pull"),
-            F.map_from_entries(F.collect_list(F.when(pull != 0, F.struct("word", pull)))).alias("pulls"),
+            F.collect_list(F.when(pull != 0, F.struct("word", pull))).alias("pulls"),
         )
     )
     n_correct = ballots.where(_is_right(F.col("margin"))).count()
     removed, steps = [], []
     while len(removed) < max_removals:
-        margin = F.col("margin") - sum(or_zero(F.col("pulls")[word]) for word in removed)
+        lost = F.filter("pulls", lambda entry: entry["word"].isin(removed))
+        margin = F.aggregate(lost, "margin", lambda so_far, entry: so_far - entry["pull"])
         # No single word can turn a review whose margin exceeds its strongest pull.
         contested = (
             ballots.where(F.abs(margin) <= F.col("strongest_pull"))
             .select("label", margin.alias("margin"), "pulls")
-            .select("label", "margin", F.explode("pulls").alias("word", "pull"))
+            .select("label", "margin", F.inline("pulls"))
             .where(~F.col("word").isin(removed))
         )
         best = _removal_effects(contested).where(F.col("gain") > 0).orderBy(F.desc("gain"), "word").first()

@@ -102,10 +102,10 @@ def rescore(
         raise ValueError("the table holds reviews from the feed, so rescoring needs the feed as well")
 
     lexicon = checkpoint(correct_lexicon(word_lists.lexicon(POLARITY), corrections))
-    rescored = stage(_score_changes(texts, word_lists, replace(word_lists, polarity=lexicon)))
+    rescored = _score_changes(texts, word_lists, replace(word_lists, polarity=lexicon))
     # A review may have had several texts; only the one behind its stored row counts.
-    updated = (
-        only_scored(table.look_up(rescored))
+    updated = stage(
+        only_scored(table.read())
         .join(rescored.withColumnRenamed("message_id", "source"), "review_id")
         .where(F.col("message_id").eqNullSafe(F.col("source")))
     )

@@ -2,7 +2,6 @@
 
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from guestlex import storage
 from guestlex.operators.layout import broadcast_if_small
+from guestlex.sources.exports import stored_name
 
 PRIMARY, MIRROR = "primary", "mirror"
 
@@ -47,7 +47,7 @@ def restore_files(copies: DataFrame, folder: str, subfolder: Column | None = Non
     """Have the executors write each row's ``content`` to a file in ``folder`` named by its ``file_name``.
 
     A file is written under a hidden name and then renamed, so a reader never sees half of one and
-    a repeated task does no harm. Unusual characters in a name are percent-encoded.
+    a repeated task does no harm.
     """
     spark = copies.sparkSession
     # Arrow knows S3 by its plain scheme only.
@@ -56,18 +56,14 @@ def restore_files(copies: DataFrame, folder: str, subfolder: Column | None = Non
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
         for batch in batches:
-            for below, name, content in zip(*batch.columns, strict=True):
-                parent = f"{root}/{below.as_py()}" if below.is_valid else root
-                safe_name = quote(name.as_py(), safe="")
-                if safe_name.startswith((".", "_")):
-                    safe_name = f"%{ord(safe_name[0]):X}{safe_name[1:]}"
-                unfinished = f"{parent}/.{uuid.uuid4().hex}"
-                with file_system.open_output_stream(unfinished, compression=None) as stream:
+            for path, content in zip(*batch.columns, strict=True):
+                unfinished = f"{root}/.{uuid.uuid4().hex}"
+                with file_system.open_output_stream(unfinished) as stream:
                     stream.write(content.as_buffer())
-                file_system.move(unfinished, f"{parent}/{safe_name}")
+                file_system.move(unfinished, f"{root}/{path.as_py()}")
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
-    files = copies.select(F.lit(subfolder).cast("string").alias("subfolder"), "file_name", "content")
+    files = copies.select(F.concat_ws("/", F.lit(subfolder), stored_name(F.col("file_name"))).alias("path"), "content")
     files.mapInArrow(write, "n_files bigint").write.format("noop").mode("append").save()
 
 

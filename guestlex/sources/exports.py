@@ -100,6 +100,18 @@ def number_records(staged: DataFrame) -> DataFrame:
     )
 
 
+def stored_name(file_name: Column) -> Column:
+    """The name to store an export under; the readers here turn it back.
+
+    Whatever a file system might refuse is percent-encoded. So is a first character that would make
+    Spark hide the file, and the dot of any ending but ".csv", which might be taken for a compression.
+    """
+    encoded = F.url_encode(file_name)
+    for pattern, replacement in ((r"\+", "%20"), (r"\*", "%2A"), ("^_", "%5F"), (r"^\.|\.(?!csv$)", "%2E")):
+        encoded = F.regexp_replace(encoded, pattern, replacement)
+    return encoded
+
+
 def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark look up a list of single files with a task per core, where it would start one per file."""
     cores = spark.sparkContext.defaultParallelism
@@ -107,8 +119,7 @@ def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def _interpret(raw: DataFrame) -> DataFrame:
-    # Spark reports names as parts of a URI, and a name that a file system would refuse or hide is
-    # itself stored percent-encoded.
+    # Spark reports a name as part of a URI, which encodes the stored name a second time.
     fields = raw.select(
         _percent_decode(_percent_decode(F.col("_metadata.file_name"))).alias("file_name"),
         _field("review").alias("review"),

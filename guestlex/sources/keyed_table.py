@@ -94,7 +94,9 @@ class KeyedTable:
         return rows.select(*columns, F.lit(version).cast("bigint").alias("_version"), deleted.alias("_deleted"))
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        rows.write.mode("overwrite").parquet(storage.child(self.path, f"{version:012d}-{kind}"))
+        # Some clusters turn off the marker that tells a complete version from an unfinished one.
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.mode("overwrite").parquet(storage.child(self.path, f"{version:012d}-{kind}"))
 
 
 def _version_of(folder_name: str) -> int:

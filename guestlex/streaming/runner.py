@@ -28,7 +28,12 @@ def start_batches(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(process).trigger(**trigger)
-    with default_setting(stream.sparkSession, "spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK):
+    spark = stream.sparkSession
+    with (
+        default_setting(spark, "spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK),
+        # Partitions of state are never merged, and each one is committed in every batch.
+        default_setting(spark, "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism)),
+    ):
         return writer.option("checkpointLocation", storage.child(output, "progress")).start()
 
 

@@ -108,6 +108,7 @@ AWKWARD_FILES = [
     (7, "a.csv", "mirror", 'Review,Rating\n\ndirty,five\ndirty,3.5\nlovely\nlovely,4,phone\n,2\n"",+3\nawful \\,-1\n'),
     (6, "empty.csv", "primary", ""),
     (5, "empty.csv", "mirror", "Review,Rating\nhidden by the empty copy,5\n"),
+    (1, ".plain*.csv.gz", "mirror", "Review,Rating\nnot compressed,3\n"),
     (4, "header.csv", "primary", "Review,Rating"),
     (3, "Z [1] 100%+é/x:y.csv", "tape", "Review,Rating\nsuperb,99999999999\nsuperb,\n2008,5\nnoisy,5\nnoisy,5\n"),
     (13, "Z [1] 100%+é/x:y.csv", "mirror", "Review,Rating\nhigher id,1\n"),

@@ -146,11 +146,16 @@ def test_held_out_reviews_teach_the_models_nothing(spark, awkward_folder):
         np.testing.assert_allclose(honest, other, atol=1e-9)
 
 
-@pytest.mark.parametrize("train", [training.train_label_classifier, training.train_star_regressor])
-def test_training_copes_with_one_rating_but_not_with_none(spark, output, train):
-    assert train(rated_texts(spark, [(1, "fine", 4), (2, None, 4), (5, "new", None)]), output).count() == 3
-    with pytest.raises(ValueError, match="no rated reviews"):
-        train(rated_texts(spark, [(1, "fine", None), (5, "held out", 4)]), output)
+@pytest.mark.parametrize(
+    ("train", "column", "neutral", "highest"),
+    [(training.train_label_classifier, "probability", 0.5, 1), (training.train_star_regressor, "estimate", 3, 5)],
+)
+def test_training_copes_with_a_single_rating_and_with_none(spark, output, train, column, neutral, highest):
+    all_positive = rated_texts(spark, [(1, "fine", 4), (2, None, 4), (5, "new", None)])
+    assert all(neutral < value < highest for (value,) in rows(train(all_positive, output), column))
+    none_to_train_on = rated_texts(spark, [(1, "fine", None), (5, "held out", 4)])
+    assert rows(train(none_to_train_on, output), column) == [(pytest.approx(neutral),)] * 2
+    assert train(rated_texts(spark, []), output).isEmpty()
 
 
 def test_topics_recover_planted_complaints_and_ignore_praise(spark, word_lists):
