@@ -12,7 +12,6 @@ from guestlex.sources.word_lists import WordLists
 from guestlex.storage import checkpoint, stage
 
 N_PASSES = 10
-_PASSES_PER_CHECKPOINT = 5
 
 
 def word_links(reviews: DataFrame, word_lists: WordLists) -> DataFrame:
@@ -41,14 +40,12 @@ def propagate_polarity(reviews: DataFrame, word_lists: WordLists, n_passes: int
 
     weight = F.col("weight")
     estimates = nodes.select("node", F.lit(POLARITY.neutral).alias("estimate"))
-    for done in range(1, n_passes + 1):
-        estimates = (
+    for _ in range(n_passes):
+        estimates = checkpoint(
             inflows.join(per_node(estimates.withColumnRenamed("node", "source")), "source", "left")
             .groupBy("node")
             .agg((F.sum(weight * F.coalesce("source_seed", "estimate")) / F.sum(weight)).alias("estimate"))
         )
-        if done % _PASSES_PER_CHECKPOINT == 0:
-            estimates = checkpoint(estimates)
     return nodes.join(per_node(estimates), "node", "left").select(
         "word",
         F.col("seed").isNotNull().alias("is_seed"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from guestlex.functions.columns import or_zero
@@ -45,13 +45,12 @@ def spread(reviews: DataFrame) -> DataFrame:
     their text is never shuffled.
     """
     cores = reviews.sparkSession.sparkContext.defaultParallelism
-    if _WORTH_SPREADING_BYTES < _estimated_bytes(reviews) < cores * _SMALLEST_SPLIT_BYTES / 2:
-        return reviews.repartition(cores, "review_id")
-    return reviews
+    has_few_splits = _WORTH_SPREADING_BYTES < _estimated_bytes(reviews) < cores * _SMALLEST_SPLIT_BYTES / 2
+    return reviews.repartition(cores, "review_id") if has_few_splits and reviews.inputFiles() else reviews
 
 
 def attach_reviews(picked: DataFrame, reviews: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add review columns to a selection of reviews, without shuffling the text of all the others."""
+    """Add review columns to a selection of reviews. If the selection is small, no text is shuffled for it."""
     picked = checkpoint(picked)
     return reviews.select("review_id", *columns).join(broadcast_if_small(picked), "review_id")
 
@@ -60,10 +59,11 @@ def with_total_before(frame: DataFrame, amount: str, order: str, by: Sequence[st
     """Add ``total_before``: the sum of ``amount`` over the group's rows that come earlier in ``order``.
 
     The rows are cut into ordered blocks, each block is summed by its own task, and only the block
-    totals meet in one place. ``order`` must be unique within a group and ``by`` never null.
+    totals meet in one place. ``order`` must be unique within a group; the groups must be few and
+    ``by`` never null.
     """
 
-    def before(column: str, group: Sequence[str], position: str):
+    def before(column: str, group: Sequence[str], position: str) -> Column:
         earlier = Window.partitionBy(*group).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
         return or_zero(F.sum(column).over(earlier))
 
@@ -75,6 +75,7 @@ def with_total_before(frame: DataFrame, amount: str, order: str, by: Sequence[st
         .agg(F.sum(amount).alias("block_total"))
         .select(*block, before("block_total", by, "block").alias("block_offset"))
     )
+    # There is one offset per partition and group, however many rows there are.
     return (
         blocks.join(F.broadcast(offsets), block)
         .withColumn("total_before", F.col("block_offset") + before(amount, block, order))

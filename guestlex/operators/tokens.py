@@ -44,7 +44,8 @@ def word_bag(reviews: DataFrame) -> DataFrame:
     Rows whose ``word`` is null are padding. Every review has at least one, so grouping the bag by
     review loses no review, whichever words have been filtered out.
     """
-    pieces = _unnest(reviews, F.explode_outer(text.word_pieces(F.concat("review", F.lit("  ")))).alias("word"))
+    ending_in_empty_piece = text.word_pieces(F.concat("review", F.lit(" ")))
+    pieces = _unnest(reviews, F.explode_outer(ending_in_empty_piece).alias("word"))
     return pieces.withColumn("word", F.when(F.col("word") != "", F.col("word")))
 
 

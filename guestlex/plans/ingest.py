@@ -64,14 +64,13 @@ def audit_archive(archive: DataFrame, output: str) -> dict[str, DataFrame]:
             F.count_if(problem.isNull()).alias("n_clean"),
         )
     )
-    copies = mark_used_copies(archive).select("file_id", "used")
     problem_records = (
         records.dropna(subset="problem")
         .join(files, "file_id")
         .withColumn("record_number", F.col("review_id") - F.col("first_id") + 1)
     )
     tables = {
-        "file_audit": copies.join(files.drop("first_id"), "file_id", "left").fillna(0),
+        "file_audit": mark_used_copies(archive).join(files.drop("first_id"), "file_id", "left").fillna(0),
         "problem_records": problem_records.select("file_id", *_PROBLEM_COLUMNS),
     }
     return write_tables(tables, output)

@@ -58,7 +58,7 @@ def newer_versions(table: KeyedTable, messages: DataFrame, word_lists: WordLists
     latest = top_per_group(messages, ["review_id"], [F.desc("changed_at"), F.desc("message_id")], 1)
     texts = latest.withColumn("review", F.when(F.col("change_type") != "delete", F.col("review")))
     carry = ["hotel_id", "changed_at", "message_id"]
-    versions = stage(score_reviews(texts, word_lists, POLARITY, carry, keep_unscored=True).select(*SCORE_SCHEMA))
+    versions = checkpoint(score_reviews(texts, word_lists, POLARITY, carry, keep_unscored=True).select(*SCORE_SCHEMA))
     stored = table.look_up(versions, before).select("review_id", F.struct(*SCORE_SCHEMA).alias("replaced"))
     is_later = F.struct("changed_at", "message_id") > F.struct("replaced.changed_at", "replaced.message_id")
     return versions.join(stored, "review_id", "left").where(F.col("replaced.message_id").isNull() | is_later)

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guestlex import storage
@@ -16,17 +16,14 @@ PRIMARY, MIRROR = "primary", "mirror"
 
 
 def mark_used_copies(archive: DataFrame) -> DataFrame:
-    """List the copies without their content, with ``used`` true for the one to read of each name.
-
-    That is a primary copy if there is one, and among equals the one with the lowest ``file_id``.
-    """
-    by_preference = Window.partitionBy("file_name").orderBy(F.col("location") != PRIMARY, "file_id")
-    return archive.select("file_id", "file_name", "location", (F.row_number().over(by_preference) == 1).alias("used"))
+    """Every ``file_id``, with ``used`` true for those of :func:`used_copies`."""
+    used = _preferred_ids(archive, "file_name").withColumn("used", F.lit(True))
+    return archive.select("file_id").join(used, "file_id", "left").fillna(False)
 
 
 def used_copies(archive: DataFrame) -> DataFrame:
-    """The archive's rows for the copies to read."""
-    return _without(archive, mark_used_copies(archive).where(~F.col("used")))
+    """The copy to read of each name: a primary one if there is one, and among equals the lowest ``file_id``."""
+    return _preferred_copies(archive, "file_name")
 
 
 def restore_locations(archive: DataFrame, folder: str) -> list[str]:
@@ -36,10 +33,8 @@ def restore_locations(archive: DataFrame, folder: str) -> list[str]:
     copy with the lowest ``file_id``.
     """
     side = F.when(F.col("location") == PRIMARY, PRIMARY).otherwise(MIRROR)
-    place = F.row_number().over(Window.partitionBy("file_name", side).orderBy("file_id"))
-    superseded = archive.select("file_id", place.alias("place")).where(F.col("place") > 1)
     locations = [storage.make_folder(archive.sparkSession, storage.child(folder, name)) for name in (PRIMARY, MIRROR)]
-    restore_files(_without(archive, superseded), folder, subfolder=side)
+    restore_files(_preferred_copies(archive, "file_name", side), folder, subfolder=side)
     return locations
 
 
@@ -67,6 +62,11 @@ def restore_files(copies: DataFrame, folder: str, subfolder: Column | None = Non
     files.mapInArrow(write, "n_files bigint").write.format("noop").mode("append").save()
 
 
-def _without(archive: DataFrame, copies: DataFrame) -> DataFrame:
-    """Copies are picked by their names and ids alone, so the content is not shuffled for it."""
-    return archive.join(broadcast_if_small(copies.select("file_id")), "file_id", "left_anti")
+def _preferred_copies(archive: DataFrame, *by: Column | str) -> DataFrame:
+    """Copies are picked by their names and ids alone, so the content stays out of the grouping."""
+    return archive.join(broadcast_if_small(_preferred_ids(archive, *by)), "file_id", "left_semi")
+
+
+def _preferred_ids(archive: DataFrame, *by: Column | str) -> DataFrame:
+    lowest_primary = F.min(F.when(F.col("location") == PRIMARY, F.col("file_id")))
+    return archive.groupBy(*by).agg(F.coalesce(lowest_primary, F.min("file_id")).alias("file_id")).select("file_id")

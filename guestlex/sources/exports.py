@@ -1,7 +1,7 @@
 """Reading CSV exports of reviews: headed files with the two fields review and rating.
 
-A record that cannot be read cleanly never fails a job. It is kept, with null for what is missing
-and the reason in ``problem``.
+A record that cannot be read cleanly does not fail a job. It is kept, with null for what is
+missing and the reason in ``problem``.
 """
 
 import re
@@ -33,6 +33,8 @@ _CSV_OPTIONS = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": True,
     "ignoreTrailingWhiteSpace": True,
+    # The parser gives up on a record with more fields, as a long review that lost its quotes can have.
+    "maxColumns": 250_000,
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "malformed",
 }

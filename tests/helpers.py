@@ -35,13 +35,13 @@ def in_order(unordered) -> list[tuple]:
     return sorted(unordered, key=key)
 
 
-def assert_same_rows(actual, expected) -> None:
+def assert_same_rows(actual, expected, where: str = "") -> None:
     actual, expected = in_order(actual), in_order(expected)
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), where
     for found, wanted in zip(actual, expected, strict=True):
         assert found == wanted or found == tuple(
             pytest.approx(value, rel=1e-9, abs=1e-11) if isinstance(value, float) else value for value in wanted
-        )
+        ), where
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:

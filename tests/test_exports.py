@@ -62,6 +62,13 @@ def test_faulty_records_are_kept_and_reported(spark, tmp_path, output):
     ]
 
 
+def test_lost_and_broken_quotes_harm_no_other_file(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Review,Rating\n" + "word, " * 50_000 + "5\nnext,4\n")
+    (tmp_path / "b.csv").write_text('Review,Rating\n"a "b" c,5\n5" screen,4\n"never closed,1\nmore,2\n')
+    records = ingest.read_reviews(spark, [str(tmp_path)])
+    assert rows(records, "review_id", "rating", "problem")[:2] == [(1, None, "bad_shape"), (2, 4, None)]
+
+
 def test_each_file_comes_from_the_first_location_that_has_it(spark, tmp_path):
     for location, names in {"first": ["a"], "second": ["a", "b [*]", "empty"], "third": ["b [*]", "c"]}.items():
         for name in names:

@@ -1,10 +1,12 @@
 """Every query that is also stated in SQL returns the same columns, types and rows as DuckDB does."""
 
 import importlib
+from functools import partial
 
 import pytest
 
 from guestlex.queries import catalogue
+from guestlex.session import run_concurrently
 from tests.helpers import assert_same_rows, duckdb_over, rows
 
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
@@ -17,11 +19,15 @@ def stated_queries():
 
 
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_its_sql(spark, query, sql, folder):
-    with duckdb_over(folder) as connection:
-        answer = connection.execute(sql)
-        columns = [(name, SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in answer.description]
-        expected = answer.fetchall()
-    result = query(spark, folder)
-    assert result.dtypes == columns
-    assert_same_rows(rows(result), expected)
+def test_query_matches_its_sql(spark, query, sql, stored_folder, awkward_folder, empty_folder):
+    def compare(folder):
+        with duckdb_over(folder) as connection:
+            answer = connection.execute(sql)
+            types = [(name, SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in answer.description]
+            expected = answer.fetchall()
+        result = query(spark, folder)
+        assert result.dtypes == types
+        assert_same_rows(rows(result), expected, f"in {folder}")
+
+    folders = stored_folder, awkward_folder, empty_folder
+    run_concurrently(spark, {folder: partial(compare, folder) for folder in folders})
