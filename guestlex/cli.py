@@ -11,6 +11,7 @@ from guestlex.plans import analyses, monthly, upkeep
 from guestlex.queries import catalogue
 from guestlex.session import build_session
 from guestlex.sources.exports import few_listing_tasks, stream_records
+from guestlex.sources.schemas import SchemaError
 from guestlex.sources.sinks import write_csv, write_table
 from guestlex.sources.tables import Tables
 from guestlex.sources.word_lists import WordLists
@@ -32,7 +33,11 @@ _WRITERS = {"parquet": write_table, "csv": write_csv}
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv`` names."""
     arguments = _parser().parse_args(argv)
-    if (result := arguments.run(arguments)) is not None:
+    try:
+        result = arguments.run(arguments)
+    except (FileNotFoundError, SchemaError) as error:
+        raise SystemExit(f"guestlex: {error}") from error
+    if result is not None:
         result.show(ROWS_SHOWN, truncate=80)
 
 

@@ -20,6 +20,8 @@ _WORD_BREAK = f"{_OUTSIDE_WORDS}(?: |(?!{_JOINS_LETTERS})(?!{_JOINS_DIGITS}))"
 NEGATIONS = ("not", "no", "never")
 NEGATING_ENDINGS = ("n't", "n’t")
 
+ESCAPED_AMPERSAND = "&amp;"
+
 # Separates at everything but letters, marks, digits, #, @ and the ASCII apostrophe.
 HASHTAG_SEPARATOR = r"[^\p{L}\p{M}\p{Nd}#@']"
 
@@ -79,7 +81,7 @@ def neighbours(all_words: Column | str, pos: Column, reach: int) -> Column:
 
 def link_pattern(prefix: str) -> str:
     """A pattern for short links that begin with ``prefix``, and for escaped ampersands."""
-    return re.escape(prefix) + r"[A-Za-z\p{Nd}]+|&amp;"
+    return re.escape(prefix) + r"[A-Za-z\p{Nd}]+|" + ESCAPED_AMPERSAND
 
 
 def without_leading_apostrophe(word: Column) -> Column:

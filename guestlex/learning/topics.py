@@ -20,7 +20,9 @@ from guestlex.storage import checkpoint
 N_TOPICS = 10
 WORDS_PER_TOPIC = 10
 VOCABULARY_SIZE = 2000
-MIN_REVIEWS_PER_WORD = 3
+# Rarer words than this are noise to the model, and slow its convergence.
+MIN_SHARE_OF_REVIEWS = 0.01
+MIN_REVIEWS = 3
 
 _N_UPDATES = 20
 _MIN_REVIEWS_PER_UPDATE = 1500
@@ -41,8 +43,12 @@ def complaint_topics(
     """
     spark = reviews.sparkSession
     complaints = checkpoint(_complaint_words(reviews, word_lists))
+    n_complaints = complaints.count()
     counter = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=MIN_REVIEWS_PER_WORD
+        inputCol="words",
+        outputCol="features",
+        vocabSize=VOCABULARY_SIZE,
+        minDF=max(MIN_REVIEWS, MIN_SHARE_OF_REVIEWS * n_complaints),
     ).fit(complaints)
     vocabulary = counter.vocabulary
     if not vocabulary:
@@ -52,7 +58,7 @@ def complaint_topics(
     n_tasks = max(spark.sparkContext.defaultParallelism, complaints.rdd.getNumPartitions())
     counted = checkpoint(counter.transform(complaints).drop("words").repartition(n_tasks, "review_id"))
     # However many reviews there are, the updates together draw at least that many.
-    share_per_update = min(1.0, max(1 / _N_UPDATES, _MIN_REVIEWS_PER_UPDATE / counted.count()))
+    share_per_update = min(1.0, max(1 / _N_UPDATES, _MIN_REVIEWS_PER_UPDATE / n_complaints))
     lda = LDA(k=n_topics, maxIter=_N_UPDATES, subsamplingRate=share_per_update, learningOffset=1.0, seed=seed)
     model = lda.fit(counted)
 

@@ -138,7 +138,8 @@ def sentiment_words_by_rating(
 def emotion_profile_by_rating(reviews: DataFrame, word_lists: WordLists) -> DataFrame:
     """Per rating and emotion: its share of all matches, and the share of all reviews that express it."""
     entries = keep_content(word_lists.lexicon(EMOTION).dropna(subset="sentiment"), word_lists.stop_words)
-    per_review = count_by(look_up(word_bag(reviews), entries, "inner"), "review_id", "rating", "sentiment")
+    matches = look_up(word_bag(reviews), count_by(entries, "word", "sentiment"), "inner")
+    per_review = matches.groupBy("review_id", "rating", "sentiment").agg(F.sum("n").alias("n"))
     profile = per_review.groupBy("rating", "sentiment").agg(
         F.sum("n").alias("n_matches"), F.count("*").alias("n_reviews")
     )

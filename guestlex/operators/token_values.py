@@ -62,9 +62,13 @@ def value_rating_pivot(reviews: DataFrame, word_lists: WordLists, method: Method
     Missing and impossible ratings share the column ``rating_other``. An empty cell is null.
     """
     rating, n = F.col("rating"), F.col("n")
-    matches = match_tokens(word_bag(reviews), word_lists, method)
-    cells = count_by(matches, "value", F.when(on_rating_scale(rating), rating).alias("rating"))
-    value = F.coalesce(F.col("value").cast("int").cast("string"), F.lit("none"))
+    kept = keep_content(word_bag(reviews), word_lists.stop_words, method.drop_numbers)
+    cells = (
+        look_up(kept, count_by(word_lists.recoded(method), "word", "vote"))
+        .groupBy("vote", F.when(on_rating_scale(rating), rating).alias("rating"))
+        .agg(F.sum(F.coalesce(n, F.lit(1))).alias("n"))
+    )
+    value = F.coalesce(F.col("vote").cast("string"), F.lit("none"))
     return cells.groupBy(value.alias("value")).agg(
         *(F.sum(F.when(rating == stars, n)).alias(f"rating_{stars}") for stars in RATING_SCALE),
         F.sum(F.when(rating.isNull(), n)).alias("rating_other"),

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guestlex.functions import text
-from guestlex.functions.columns import or_zero
 from guestlex.operators.layout import broadcast_if_small, spread
 
 
@@ -16,11 +15,13 @@ def strip_links(reviews: DataFrame, prefix: str) -> DataFrame:
 
     Left in, they would be split into meaningless words such as "https" and "amp".
     """
-    pattern = text.link_pattern(prefix)
+    review, pattern = F.col("review"), text.link_pattern(prefix)
+    # Most reviews have neither, which a plain search finds out far sooner than the pattern.
+    affected = review.contains(prefix) | review.contains(text.ESCAPED_AMPERSAND)
     return reviews.withColumns(
         {
-            "review": F.regexp_replace("review", pattern, ""),
-            "n_removed": or_zero(F.regexp_count("review", F.lit(pattern))),
+            "review": F.when(affected, F.regexp_replace(review, pattern, "")).otherwise(review),
+            "n_removed": F.when(affected, F.regexp_count(review, F.lit(pattern))).otherwise(0),
         }
     )
 

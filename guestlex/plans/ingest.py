@@ -47,15 +47,15 @@ def audit_archive(archive: DataFrame, output: str) -> dict[str, DataFrame]:
     Writes ``file_audit``, each copy's records counted by problem, and the ``problem_records`` themselves.
     """
     spark = archive.sparkSession
-    folder = scratch_folder(spark, "audit")
-    restore_files(archive.withColumn("file_name", F.col("file_id").cast("string")), folder)
     problem = F.col("problem")
-    # The text of clean records is of no further use, so it is not staged.
-    records = stage(
-        exports.with_serial(exports.read_records(spark, [folder])).withColumns(
-            {"file_id": F.col("file_name").cast("bigint"), "review": F.when(problem.isNotNull(), F.col("review"))}
+    with scratch_folder(spark, "audit") as folder:
+        restore_files(archive.withColumn("file_name", F.col("file_id").cast("string")), folder)
+        # The text of clean records is of no further use, so it is not staged.
+        records = stage(
+            exports.with_serial(exports.read_records(spark, [folder])).withColumns(
+                {"file_id": F.col("file_name").cast("bigint"), "review": F.when(problem.isNotNull(), F.col("review"))}
+            )
         )
-    )
     files = checkpoint(
         records.groupBy("file_id").agg(
             F.min("review_id").alias("first_id"),

@@ -87,13 +87,8 @@ def summarize_months(monthly_scores: DataFrame) -> DataFrame:
 
 
 def _is_in(months: list[Month]) -> Column:
-    """Select ``months``, with a plain range of times that lets the scan skip the other months' row groups."""
-    posted_at = F.col("posted_at")
-    selected = posted_at.isNull() if None in months else F.lit(False)
-    if dated := [month for month in months if month]:
-        start, end = (day.cast("timestamp_ntz") for day in (F.lit(min(dated)), F.add_months(F.lit(max(dated)), 1)))
-        selected |= (posted_at >= start) & (posted_at < end) & F.col("month_start").isin(dated)
-    return selected
+    month = F.col("month_start")
+    return F.when(month.isNull(), None in months).otherwise(month.isin([day for day in months if day]))
 
 
 def _read(spark: SparkSession, output: str, table: str, schema: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """From the archived CSV exports to complete analyses. The files are restored first and then read as files."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from guestlex.methods import EMOTION, POLARITY, STARS, VALENCE, Method
@@ -11,7 +14,8 @@ from guestlex.storage import new_folder, scratch_folder
 
 def load_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Load the exports, from the mirror where the primary copy is absent, with a running id and a label."""
-    return ingest.load_reviews(spark, _restore(spark, folder), new_folder(spark, "load_reviews"))["reviews"]
+    with _restored(spark, folder) as locations:
+        return ingest.load_reviews(spark, locations, new_folder(spark, "load_reviews"))["reviews"]
 
 
 def csv_file_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,22 +41,27 @@ def emotion_analysis(spark: SparkSession, folder: str) -> DataFrame:
 def star_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole star estimation and return its mean error per rating and its common errors."""
     word_lists = Tables(spark, folder).word_lists(STARS)
-    output = new_folder(spark, "star_analysis")
-    return analyses.star_measures(analyses.star_analysis(spark, _restore(spark, folder), word_lists, output))
+    with _restored(spark, folder) as locations:
+        tables = analyses.star_analysis(spark, locations, word_lists, new_folder(spark, "star_analysis"))
+    return analyses.star_measures(tables)
 
 
 def sentiment_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write all tables of the polarity report and return their figures as one long table."""
     word_lists = Tables(spark, folder).word_lists(POLARITY)
-    output = new_folder(spark, "sentiment_report")
-    return analyses.report_figures(analyses.sentiment_report(spark, _restore(spark, folder), word_lists, output))
+    with _restored(spark, folder) as locations:
+        tables = analyses.sentiment_report(spark, locations, word_lists, new_folder(spark, "sentiment_report"))
+    return analyses.report_figures(tables)
 
 
 def _label_analysis(spark: SparkSession, folder: str, method: Method) -> dict[str, DataFrame]:
     word_lists = Tables(spark, folder).word_lists(method)
     output = new_folder(spark, f"{method.name}_analysis")
-    return analyses.label_analysis(spark, _restore(spark, folder), word_lists, output, method)
+    with _restored(spark, folder) as locations:
+        return analyses.label_analysis(spark, locations, word_lists, output, method)
 
 
-def _restore(spark: SparkSession, folder: str) -> list[str]:
-    return restore_locations(Tables(spark, folder).file_archive(), scratch_folder(spark, "exports"))
+@contextmanager
+def _restored(spark: SparkSession, folder: str) -> Iterator[list[str]]:
+    with scratch_folder(spark, "exports") as scratch:
+        yield restore_locations(Tables(spark, folder).file_archive(), scratch)

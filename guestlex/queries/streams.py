@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from guestlex.methods import POLARITY
 from guestlex.sources.tables import Tables
-from guestlex.storage import new_folder
+from guestlex.storage import new_folder, scratch_folder
 from guestlex.streaming.csv_folder import FileScores
 from guestlex.streaming.feed import DailyAccuracy, FeedJob, HotelAlerts, HotelStanding, MessageScores
 from guestlex.streaming.replay import replay_archive, replay_feed
@@ -14,7 +14,8 @@ def stream_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Score the exports as they land in a folder and return the accuracy of each file."""
     tables = Tables(spark, folder)
     job = FileScores(spark, tables.word_lists(POLARITY), new_folder(spark, "FileScores"))
-    return replay_archive(job, tables.file_archive())
+    with scratch_folder(spark, "inbox") as inbox:
+        return replay_archive(job, tables.file_archive(), inbox)
 
 
 def stream_score_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,4 +41,5 @@ def stream_hotel_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def _replay(job_type: type[FeedJob], spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     job = job_type(spark, tables.word_lists(*job_type.METHODS), new_folder(spark, job_type.__name__))
-    return replay_feed(job, tables.feed())
+    with scratch_folder(spark, "inbox") as inbox:
+        return replay_feed(job, tables.feed(), inbox)

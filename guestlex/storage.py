@@ -6,6 +6,8 @@ executors, so losing an executor costs only its running tasks.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,12 +43,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return make_folder(spark, child(shared_folder(spark), "guestlex", f"{purpose}-{uuid.uuid4().hex}"))
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder that is removed again when the application ends."""
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder, and remove it again at the end of the block."""
     folder = new_folder(spark, purpose)
     file_system, path = _locate(spark, folder)
-    file_system.deleteOnExit(path)
-    return folder
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -56,9 +61,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into a scratch Parquet table. Suits large tables that are read by column."""
+    """Compute ``frame`` once into a Parquet table that lasts until the application ends.
+
+    Suits large tables that are read by column.
+    """
     spark = frame.sparkSession
-    folder = scratch_folder(spark, "staged")
+    folder = new_folder(spark, "staged")
+    file_system, path = _locate(spark, folder)
+    file_system.deleteOnExit(path)
     frame.write.mode("append").option("parquet.block.size", STAGED_ROW_GROUP_BYTES).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 

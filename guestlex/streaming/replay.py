@@ -1,46 +1,44 @@
 """Catching a streaming job up on history that is stored in a table.
 
-The history is delivered unchanged to an inbox in a few parts. After each part the job is started,
-takes what has arrived and stops, as it would under a scheduler.
+The history is delivered unchanged to the job's inbox in a few parts. After each part the job is
+started, takes what has arrived and stops, as it would under a scheduler. It can then go on with
+whatever lands in that inbox next.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guestlex.sources.archive import restore_files, used_copies
 from guestlex.sources.exports import few_listing_tasks, stream_records
-from guestlex.storage import scratch_folder
 from guestlex.streaming.csv_folder import FileScores
 from guestlex.streaming.feed import FeedJob, read_feed
 
-N_DELIVERIES = 3
+FEED_DELIVERIES = 3
+FILE_DELIVERIES = 2
 
 
-def replay_feed(job: FeedJob, feed: DataFrame, n_deliveries: int = N_DELIVERIES) -> DataFrame:
-    """Run ``job`` over a stored feed, in the order in which it was received, and return the job's result."""
-    inbox = scratch_folder(job.spark, "inbox")
-    second_received = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "received_at")
-    for delivery in _consecutive_parts(feed, second_received, n_deliveries):
+def replay_feed(job: FeedJob, feed: DataFrame, inbox: str, n_deliveries: int = FEED_DELIVERIES) -> DataFrame:
+    """Run ``job`` over a stored feed, in the order of its message ids, and return the job's result."""
+    for delivery in _consecutive_parts(feed, "message_id", n_deliveries):
         delivery.write.mode("append").parquet(inbox)
         job.start(read_feed(job.spark, inbox)).awaitTermination()
     return job.result()
 
 
-def replay_archive(job: FileScores, archive: DataFrame, n_deliveries: int = 2) -> DataFrame:
+def replay_archive(job: FileScores, archive: DataFrame, inbox: str, n_deliveries: int = FILE_DELIVERIES) -> DataFrame:
     """Run ``job`` over one copy of each archived export and return the job's result."""
-    inbox = scratch_folder(job.spark, "inbox")
-    for delivery in _consecutive_parts(used_copies(archive), F.col("file_id"), n_deliveries):
+    for delivery in _consecutive_parts(used_copies(archive), "file_id", n_deliveries):
         restore_files(delivery, inbox)
         with few_listing_tasks(job.spark):
             job.start(stream_records(job.spark, inbox)).awaitTermination()
     return job.result()
 
 
-def _consecutive_parts(history: DataFrame, order: Column, n_parts: int) -> list[DataFrame]:
-    """Divide all rows among up to ``n_parts`` equal stretches of the whole number ``order``."""
+def _consecutive_parts(history: DataFrame, order: str, n_parts: int) -> list[DataFrame]:
+    """Divide all rows among up to ``n_parts`` equal stretches of the whole-number column ``order``."""
     first, last = history.agg(F.min(order), F.max(order)).first()
     if first is None:
         return []
     length = (last - first) // n_parts + 1
     starts = range(first, last + 1, length)
-    return [history.where(order.between(start, min(start + length - 1, last))) for start in starts]
+    return [history.where(F.col(order).between(start, min(start + length - 1, last))) for start in starts]

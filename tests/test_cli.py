@@ -24,6 +24,13 @@ def test_an_analysis_of_plain_csv_files(tmp_path, capsys, kind, printed):
     assert printed in capsys.readouterr().out
 
 
+def test_the_wrong_kind_of_lexicon_ends_with_a_plain_message(plain_tables, output):
+    folder = plain_tables.folder
+    lists = f"--stop-words {folder}/stop_words.parquet --lexicon {folder}/emotion_lexicon.parquet"
+    with pytest.raises(SystemExit, match="valence list lacks the column"):
+        main(f"analyze stars --reviews unread.csv {lists} --output {output}".split())
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()

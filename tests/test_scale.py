@@ -111,6 +111,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_scratch_folder_is_removed_and_nothing_beside_it(spark):
+    kept = storage.new_folder(spark, "test")
+    with storage.scratch_folder(spark, "test") as scratch:
+        spark.range(3).write.parquet(f"{scratch}/rows")
+    assert storage.exists(spark, kept) and not storage.exists(spark, scratch)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):

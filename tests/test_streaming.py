@@ -12,6 +12,7 @@ from guestlex.sources import schemas
 from guestlex.sources.exports import stream_records
 from guestlex.streaming.csv_folder import FileScores
 from guestlex.streaming.feed import DailyAccuracy, HotelAlerts, HotelStanding, MessageScores, read_feed
+from guestlex.streaming.replay import replay_feed
 from tests.helpers import assert_same_rows, duckdb_over, rows
 from tests.samples import AWKWARD_FEED, message, write_parquet
 
@@ -70,6 +71,13 @@ def test_order_repeats_and_a_crash_change_nothing(spark, awkward_folder, deliver
         assert_same_rows(rows(new_job().result()), connection.execute(sql).fetchall())
 
 
+def test_a_job_goes_on_with_new_messages_after_a_replay(spark, awkward_folder, word_lists, inbox, deliver, output):
+    job = MessageScores(spark, word_lists, output)
+    replayed = rows(replay_feed(job, Tables(spark, awkward_folder).feed(), str(inbox)), "message_id")
+    deliver(job, [AWKWARD_FEED[0], message(99, 1, "edit", "lovely")])
+    assert rows(job.result(), "message_id") == [*replayed, (99,)]
+
+
 def test_the_standing_follows_a_review_through_its_life(spark, word_lists, deliver, output):
     job = HotelStanding(spark, word_lists, output)
     for change, standing in [
