@@ -1,31 +1,35 @@
 """Discovering what negative reviews are about, by online latent Dirichlet allocation (Hoffman et al., 2010)."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from guestlex.functions.columns import ratio
+from guestlex.functions.text import words
 from guestlex.methods import POLARITY
 from guestlex.operators.layout import attach_reviews
-from guestlex.operators.reports import small_table
+from guestlex.operators.reports import count_by, small_table
 from guestlex.operators.sampling import SEED
 from guestlex.operators.scoring import score_reviews
-from guestlex.operators.tokens import keep_content, word_bag
+from guestlex.operators.tokens import keep_content, word_bag_marking_firsts
 from guestlex.sources.word_lists import WordLists
-from guestlex.storage import checkpoint
+from guestlex.storage import checkpoint, stage
 
 N_TOPICS = 10
 WORDS_PER_TOPIC = 10
-VOCABULARY_SIZE = 2000
 # Rarer words than this are noise to the model, and slow its convergence.
 MIN_SHARE_OF_REVIEWS = 0.01
 MIN_REVIEWS = 3
+MAX_VOCABULARY = 10_000
 
 _N_UPDATES = 20
 _MIN_REVIEWS_PER_UPDATE = 1500
+_N_MIXTURE_STEPS = 15
+_TOPIC_PRIOR = 0.1
+_SAME_TOPIC_COSINE = 0.5
 _SCHEMA = (
     "topic int, top_words string, n_reviews bigint, share double, "
     "mean_score double, mean_rating double, example_review_id bigint"
@@ -35,48 +39,40 @@ _SCHEMA = (
 def complaint_topics(
     reviews: DataFrame, word_lists: WordLists, n_topics: int = N_TOPICS, seed: int = SEED
 ) -> DataFrame:
-    """The topics of the reviews classified negative, numbered from the largest.
+    """Up to ``n_topics`` topics of the reviews classified negative, numbered from the largest.
 
     Opinion words are left out, so a topic says what guests complain about and not how bitterly.
     Each review counts under its strongest topic, and a topic that is no review's strongest has no
     row. ``example_review_id`` is the review that belongs to the topic most clearly.
     """
     spark = reviews.sparkSession
-    complaints = checkpoint(_complaint_words(reviews, word_lists))
+    negative = score_reviews(reviews, word_lists, POLARITY).where(F.col("prediction") == 0)
+    complaints = stage(attach_reviews(negative.select("review_id", "score"), reviews, ["rating", "review"]))
     n_complaints = complaints.count()
-    counter = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        vocabSize=VOCABULARY_SIZE,
-        minDF=max(MIN_REVIEWS, MIN_SHARE_OF_REVIEWS * n_complaints),
-    ).fit(complaints)
-    vocabulary = counter.vocabulary
+    vocabulary = _vocabulary(complaints, word_lists, max(MIN_REVIEWS, MIN_SHARE_OF_REVIEWS * n_complaints))
     if not vocabulary:
         return small_table(spark, [], _SCHEMA)
 
-    # Inference costs far more per byte than Spark assumes when it sizes partitions.
-    n_tasks = max(spark.sparkContext.defaultParallelism, complaints.rdd.getNumPartitions())
-    counted = checkpoint(counter.transform(complaints).drop("words").repartition(n_tasks, "review_id"))
+    counted = checkpoint(_count_words(complaints, vocabulary))
     # However many reviews there are, the updates together draw at least that many.
     share_per_update = min(1.0, max(1 / _N_UPDATES, _MIN_REVIEWS_PER_UPDATE / n_complaints))
     lda = LDA(k=n_topics, maxIter=_N_UPDATES, subsamplingRate=share_per_update, learningOffset=1.0, seed=seed)
-    model = lda.fit(counted)
+    weights = _merge_duplicates(lda.fit(counted).topicsMatrix().toArray())
 
-    mixture, strength = F.col("mixture"), F.col("strength")
+    sparse = F.unwrap_udt("features")
     sizes = (
-        model.transform(counted)
-        .withColumn("mixture", vector_to_array("topicDistribution"))
-        .withColumn("strength", F.array_max(mixture))
-        .groupBy(F.when(strength > 0, F.array_position(mixture, strength) - 1).alias("index"))
+        counted.where(F.size(sparse["indices"]) > 0)
+        .withColumn("strongest", _strongest_topic(weights, sparse["indices"], sparse["values"]))
+        .groupBy("strongest.index")
         .agg(
             F.count("*").alias("n_reviews"),
             F.avg("score").alias("mean_score"),
             F.avg("rating").alias("mean_rating"),
-            F.max_by("review_id", strength).alias("example_review_id"),
+            F.max_by("review_id", "strongest.share").alias("example_review_id"),
         )
     )
-    names = _name_topics(model.topicsMatrix().toArray(), vocabulary)
-    return sizes.join(small_table(spark, enumerate(names), "index int, top_words string"), "index").select(
+    names = small_table(spark, enumerate(_name_topics(weights, vocabulary)), "index int, top_words string")
+    return sizes.join(names, "index").select(
         F.row_number().over(Window.orderBy(F.desc("n_reviews"), "index")).alias("topic"),
         "top_words",
         "n_reviews",
@@ -87,17 +83,68 @@ def complaint_topics(
     )
 
 
-def _complaint_words(reviews: DataFrame, word_lists: WordLists) -> DataFrame:
-    negative = score_reviews(reviews, word_lists, POLARITY).where(F.col("prediction") == 0).select("review_id", "score")
+def _vocabulary(complaints: DataFrame, word_lists: WordLists, min_reviews: float) -> list[str]:
     ignored = word_lists.stop_words.union(word_lists.lexicon(POLARITY).select("word"))
-    texts = attach_reviews(negative, reviews, ["rating", "review"])
-    content = keep_content(word_bag(texts), ignored)
-    return content.groupBy("review_id", "rating", "score").agg(F.collect_list("word").alias("words"))
+    usage = count_by(keep_content(word_bag_marking_firsts(complaints).where("is_first"), ignored), "word")
+    commonest = usage.where(F.col("n") >= min_reviews).orderBy(F.desc("n"), "word").limit(MAX_VOCABULARY)
+    return [word for word, _ in commonest.collect()]
 
 
-def _name_topics(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
-    """Name each topic (a column of ``weights``) by words that are both common in it and rarer elsewhere."""
+def _count_words(complaints: DataFrame, vocabulary: list[str]) -> DataFrame:
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
+    counted = counter.transform(complaints.withColumn("words", words("review"))).drop("review", "words")
+    # Fitting costs far more per byte than Spark assumes when it sizes partitions.
+    cores = complaints.sparkSession.sparkContext.defaultParallelism
+    return counted.repartition(cores, "review_id") if complaints.rdd.getNumPartitions() < cores else counted
+
+
+def _strongest_topic(weights: np.ndarray, word_indices: Column, word_counts: Column) -> Column:
+    """The ``index`` of the topic that accounts for most of a review's words, and its ``share`` of them.
+
+    This is the model's variational inference, run for a whole batch of reviews at once, which is
+    several times faster than its own, one review at a time.
+    """
+    in_topic = weights / weights.sum(axis=0)
+
+    @F.arrow_udf("index int, share double")
+    def strongest(indices: pa.Array, counts: pa.Array) -> pa.Array:
+        lengths = indices.value_lengths().to_numpy()
+        likelihood, repeats = in_topic[indices.flatten().to_numpy()], counts.flatten().to_numpy()
+        words_per_topic = np.ones((len(lengths), in_topic.shape[1]))
+        for _ in range(_N_MIXTURE_STEPS):
+            concentration = words_per_topic + _TOPIC_PRIOR
+            # A close stand-in for exp(digamma(concentration)).
+            expected = (concentration + 0.5) * np.exp(-1 / concentration)
+            origin = likelihood * expected.repeat(lengths, axis=0)
+            origin *= (repeats / origin.sum(axis=1))[:, None]
+            words_per_topic = np.add.reduceat(origin, lengths.cumsum() - lengths)
+        # One more word in the total keeps the shortest reviews from looking the clearest.
+        share = words_per_topic.max(axis=1) / (words_per_topic.sum(axis=1) + 1)
+        return pa.StructArray.from_arrays([words_per_topic.argmax(axis=1).astype(np.int32), share], ["index", "share"])
+
+    return strongest(word_indices, word_counts)
+
+
+def _telling(weights: np.ndarray) -> np.ndarray:
+    """How telling each word (row) is of each topic (column): common in it, and rarer elsewhere."""
     in_topic = weights / weights.sum(axis=0)
     overall = weights.sum(axis=1, keepdims=True) / weights.sum()
-    telling_first = np.argsort(-in_topic * np.log(in_topic / overall), axis=0)
-    return [" ".join(vocabulary[index] for index in topic) for topic in telling_first[:WORDS_PER_TOPIC].T]
+    return in_topic * np.log(in_topic / overall)
+
+
+def _merge_duplicates(weights: np.ndarray) -> np.ndarray:
+    """Given more topics than there are themes, the model splits some. Add each to a larger one like it."""
+    cores = np.where(_telling(weights) >= 0, weights, np.finfo(float).eps)
+    cores /= np.linalg.norm(cores, axis=0)
+    merged = {}
+    for topic in np.argsort(-weights.sum(axis=0)):
+        into = next((larger for larger in merged if cores[:, larger] @ cores[:, topic] > _SAME_TOPIC_COSINE), topic)
+        merged[into] = merged.get(into, 0) + weights[:, topic]
+    return np.column_stack(list(merged.values()))
+
+
+def _name_topics(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
+    return [
+        " ".join(vocabulary[word] for word in np.argsort(-telling)[:WORDS_PER_TOPIC] if telling[word] >= 0)
+        for telling in _telling(weights).T
+    ]

@@ -16,6 +16,7 @@ from guestlex.learning.holdout import is_held_out
 from guestlex.learning.similarity import similar_word_candidates
 from guestlex.learning.topics import complaint_topics
 from guestlex.operators.reports import small_table
+from guestlex.operators.sampling import SEED
 from guestlex.plans import training
 from guestlex.queries import models
 from tests.helpers import ask_duckdb, rated_texts, rows
@@ -158,7 +159,8 @@ def test_training_copes_with_a_single_rating_and_with_none(spark, output, train,
     assert train(rated_texts(spark, []), output).isEmpty()
 
 
-def test_topics_recover_planted_complaints_and_ignore_praise(spark, word_lists):
+@pytest.mark.parametrize("seed", [SEED, 1, 2])
+def test_topics_recover_planted_complaints_and_ignore_praise(spark, word_lists, seed):
     themes = [set(theme.split()) for theme in ("tap drain tub tile", "egg toast jam tea", "bus tram taxi metro")]
     generator = random.Random(1)
 
@@ -168,7 +170,8 @@ def test_topics_recover_planted_complaints_and_ignore_praise(spark, word_lists):
     # Made-up reviews: three kinds of complaint of different sizes, and praise that is about something else.
     texts = [f"awful hotel {about(theme)}" for size, theme in zip((90, 60, 30), themes) for _ in range(size)]
     texts += ["lovely garden"] * 50 + ["awful", None]
-    topics = rows(complaint_topics(rated_texts(spark, [(n, text, 1) for n, text in enumerate(texts)]), word_lists, 6))
+    reviews = rated_texts(spark, [(n, text, 1) for n, text in enumerate(texts)])
+    topics = rows(complaint_topics(reviews, word_lists, n_topics=6, seed=seed))
     assert [(set(words.split()[:4]), n) for _, words, n, *_ in topics] == list(zip(themes, (90, 60, 30)))
     assert not any(word in words for word in ("awful", "garden") for _, words, *_ in topics)
 
