@@ -30,7 +30,7 @@ def word_pieces(text: Column | str) -> Column:
     """The words of :func:`words` in order, with stray empty strings between them.
 
     Blanking the punctuation and splitting at spaces is much faster than extracting every word
-    with a pattern, since punctuation is rare next to words.
+    with a pattern, since a text has far fewer punctuation marks than words.
     """
     return F.split(_blank_punctuation(text), " ")
 

@@ -19,7 +19,7 @@ from guestlex.operators.smoothing import rating_trends
 from guestlex.operators.summary import summarize_columns
 from guestlex.operators.token_values import preview_token_values
 from guestlex.plans.ingest import read_reviews, score_records
-from guestlex.sources.exports import number_records, read_records, with_serial
+from guestlex.sources.exports import number_records, read_records, with_provisional_id
 from guestlex.sources.sinks import TableSource, write_lines, write_tables
 from guestlex.sources.word_lists import WordLists
 from guestlex.storage import stage
@@ -105,7 +105,7 @@ def report_figures(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def _records(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    return with_serial(read_records(spark, locations))
+    return with_provisional_id(read_records(spark, locations))
 
 
 def _outcomes(records: DataFrame, word_lists: WordLists, method: Method) -> DataFrame:

@@ -19,7 +19,8 @@ _PROBLEM_COLUMNS = ("record_number", "problem", "review", "rating_field")
 
 def read_reviews(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     """Read each export from the first of ``locations`` that has it, and give every record an id and a label."""
-    return with_label(exports.number_records(stage(exports.with_serial(exports.read_records(spark, locations)))))
+    records = exports.with_provisional_id(exports.read_records(spark, locations))
+    return with_label(exports.number_records(stage(records)))
 
 
 def score_records(records: DataFrame, word_lists: WordLists, method: Method) -> DataFrame:
@@ -52,7 +53,7 @@ def audit_archive(archive: DataFrame, output: str) -> dict[str, DataFrame]:
         restore_files(archive.withColumn("file_name", F.col("file_id").cast("string")), folder)
         # The text of clean records is of no further use, so it is not staged.
         records = stage(
-            exports.with_serial(exports.read_records(spark, [folder])).withColumns(
+            exports.with_provisional_id(exports.read_records(spark, [folder])).withColumns(
                 {"file_id": F.col("file_name").cast("bigint"), "review": F.when(problem.isNotNull(), F.col("review"))}
             )
         )

@@ -43,15 +43,17 @@ _CSV_OPTIONS = {
 def choose_copies(spark: SparkSession, locations: Sequence[str]) -> list[str]:
     """The paths to read so that each file name comes from the first location that has it.
 
-    A location is a folder or a single file, and may be absent. A copy counts even if it is empty.
-    Only names are compared, so a copy that is not needed is never opened.
+    A location may be absent. If the first one present is a single file, that alone is read. A copy
+    counts even if it is empty. Only names are compared, so a copy that is not needed is never opened.
     """
     present = [location for location in locations if storage.exists(spark, location)]
     if not present:
         raise FileNotFoundError(f"none of these locations exists: {', '.join(locations)}")
     preferred, *fallbacks = present
     paths = [preferred]
-    covered = set(storage.list_entries(spark, preferred)) if fallbacks else set()
+    if not fallbacks or storage.is_file(spark, preferred):
+        return paths
+    covered = set(storage.list_entries(spark, preferred))
     for location in fallbacks:
         copies = storage.list_entries(spark, location)
         paths += [path for name, path in copies.items() if name not in covered]
@@ -78,7 +80,7 @@ def stream_records(spark: SparkSession, folder: str, max_files_per_batch: int |
     return _interpret(reader.csv(folder))
 
 
-def with_serial(records: DataFrame) -> DataFrame:
+def with_provisional_id(records: DataFrame) -> DataFrame:
     """Give records, as they come from the reader, a ``review_id`` that is unique but has gaps between files.
 
     One task reads a file from start to end, so the ids within a file are consecutive and in order.
@@ -89,7 +91,7 @@ def with_serial(records: DataFrame) -> DataFrame:
 def number_records(staged: DataFrame) -> DataFrame:
     """Close the gaps: make ``review_id`` 1..N by file name and position, and add ``record_number`` within the file.
 
-    ``staged`` needs a row with ``file_name`` for every record of :func:`with_serial`. It is read
+    ``staged`` needs a row with ``file_name`` for every record of :func:`with_provisional_id`. It is read
     twice, and must be a stored table so that both reads see the same ids.
     """
     files = staged.groupBy("file_name").agg(F.count("*").alias("n_records"), F.min("review_id").alias("first_id"))

@@ -79,6 +79,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is a single file and not a folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.getFileStatus(path).isFile()
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Make ``folder`` and its parents unless they exist, and return it."""
     file_system, path = _locate(spark, folder)

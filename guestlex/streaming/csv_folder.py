@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from guestlex.methods import POLARITY, Method
 from guestlex.operators.evaluation import accuracy
 from guestlex.plans.ingest import score_records
-from guestlex.sources.exports import with_serial
+from guestlex.sources.exports import with_provisional_id
 from guestlex.sources.word_lists import WordLists
 from guestlex.streaming.runner import append_batch, read_batches, start_batches
 
@@ -41,7 +41,7 @@ class FileScores:
 
     def process(self, batch: DataFrame, number: int) -> None:
         """Score the files of one micro-batch."""
-        scores = score_records(with_serial(batch), self.word_lists, self.method)
+        scores = score_records(with_provisional_id(batch), self.word_lists, self.method)
         stored = append_batch(scores.withColumnRenamed("review_id", "serial"), self.output, "scored_records", number)
         files = accuracy(stored, "file_name").withColumnRenamed("n_reviews", "n_records")
         append_batch(files.select(*_FILE_SCHEMA), self.output, "file_accuracy", number)

@@ -78,6 +78,14 @@ def test_each_file_comes_from_the_first_location_that_has_it(spark, tmp_path):
     assert rows(records, "file_name", "review") == [("a", "first"), ("b [*]", "second"), ("c", "third")]
 
 
+def test_a_single_file_needs_its_fallback_only_if_it_is_absent(spark, tmp_path):
+    for name in ("local", "backup"):
+        write_export(tmp_path / name, [(name, 1)])
+    for first, expected in (("local", "local"), ("absent", "backup")):
+        records = exports.read_records(spark, [str(tmp_path / first), str(tmp_path / "backup")])
+        assert rows(records, "review") == [(expected,)]
+
+
 def test_it_is_an_error_if_no_location_exists(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent"):
         exports.read_records(spark, [str(tmp_path / "absent")])
