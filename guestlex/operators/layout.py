@@ -1,35 +1,60 @@
-"""Where rows go: size-checked broadcasts, and running totals that no single task has to sort."""
+"""Where rows go: size-checked broadcasts, salted joins, and running totals that no single task has to sort."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from guestlex.functions.columns import or_zero
+from guestlex.functions.columns import or_zero, total
 from guestlex.storage import checkpoint
 
-MAX_BROADCAST_BYTES = 2 << 20
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 16 << 20
+# A table whose files are no larger than this is broadcast without running a job to measure it.
+TRUSTED_FILE_BYTES = 2 << 20
 
 # Spark does not cut files into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 # Below this size one core finishes the text sooner than a shuffle could hand it out.
 _WORTH_SPREADING_BYTES = 1 << 20
+# What a field, or the header of a row, takes in Spark's row format.
+_SLOT_BYTES = 8
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether a narrow table is small enough to send to every executor.
+def measured_bytes(frame: DataFrame) -> int:
+    """About how many bytes the rows of ``frame`` take in memory, from a pass over them."""
+    sizes = (_bytes_of(frame[field.name], field.dataType) for field in frame.schema)
+    return frame.agg(total(sum(sizes, F.lit(_SLOT_BYTES)))).first()[0]
 
-    The size of the files behind it settles most cases without running a job; otherwise it is counted.
-    """
-    return _estimated_bytes(frame) <= MAX_BROADCAST_BYTES or frame.count() <= MAX_BROADCAST_ROWS
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether a table has few enough bytes to be sent to every executor."""
+    return _estimated_bytes(frame) <= TRUSTED_FILE_BYTES or measured_bytes(frame) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Mark ``frame`` for broadcast if it fits. If not, the join shuffles and Spark splits its hot keys."""
+    """Mark ``frame`` for broadcast if it fits. If not, the join shuffles, so its keys should be even."""
     return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
+def join_skewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], by: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, of which any share may have the same keys, to a table with few rows for each key.
+
+    A small table is broadcast. Otherwise the rows of a key are dealt over all partitions by their
+    column ``by``, and a table row is copied only to the partitions that have rows of its key. Both
+    inputs are read twice.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(by), F.lit(shuffle_partitions(rows.sparkSession))))
+    copies = salted.select(*keys, "salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def by_review(reviews: DataFrame) -> DataFrame:
     """Partition the text by review before it is split, for work that needs all word rows of a review together.
 
@@ -38,15 +63,15 @@ def by_review(reviews: DataFrame) -> DataFrame:
     return reviews.repartition("review_id")
 
 
-def spread(reviews: DataFrame) -> DataFrame:
+def spread(texts: DataFrame, key: str = "review_id") -> DataFrame:
     """Hand the text to all cores if its files are too small to give most of them a split.
 
-    A later grouping by review reuses this partitioning. Large inputs are left where they are, so
+    A later grouping by ``key`` reuses this partitioning. Large inputs are left where they are, so
     their text is never shuffled.
     """
-    cores = reviews.sparkSession.sparkContext.defaultParallelism
-    has_few_splits = _WORTH_SPREADING_BYTES < _estimated_bytes(reviews) < cores * _SMALLEST_SPLIT_BYTES / 2
-    return reviews.repartition(cores, "review_id") if has_few_splits and reviews.inputFiles() else reviews
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    has_few_splits = _WORTH_SPREADING_BYTES < _estimated_bytes(texts) < cores * _SMALLEST_SPLIT_BYTES / 2
+    return texts.repartition(cores, key) if has_few_splits and texts.inputFiles() else texts
 
 
 def attach_reviews(picked: DataFrame, reviews: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -83,5 +108,19 @@ def with_total_before(frame: DataFrame, amount: str, order: str, by: Sequence[st
     )
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    slot = F.lit(_SLOT_BYTES).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        return slot + or_zero(F.octet_length(value))
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, slot, lambda size, item: size + _bytes_of(item, kind.elementType)), slot)
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _bytes_of(F.map_entries(value), ArrayType(entry))
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
+    return slot
+
+
 def _estimated_bytes(frame: DataFrame) -> int:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -45,8 +45,7 @@ def restore_files(copies: DataFrame, folder: str, subfolder: Column | None = Non
     a repeated task does no harm.
     """
     spark = copies.sparkSession
-    # Arrow knows S3 by its plain scheme only.
-    uri = storage.full_uri(spark, storage.make_folder(spark, folder)).replace("s3a://", "s3://", 1)
+    uri = storage.arrow_uri(spark, storage.make_folder(spark, folder))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)

@@ -4,6 +4,7 @@ Whatever a job reads more than once is kept under ``spark.checkpoint.dir`` and n
 executors, so losing an executor costs only its running tasks.
 """
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -25,14 +26,16 @@ def child(folder: str, *names: str) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine of the cluster can reach.
 
-    Only a session on a single machine may leave the setting out; it then gets a temporary folder.
+    Only a session that runs in a single process may leave the setting out. It then gets a temporary
+    folder, which is removed when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="guestlex-")
+        _remove_at_exit(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -43,6 +46,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return make_folder(spark, child(shared_folder(spark), "guestlex", f"{purpose}-{uuid.uuid4().hex}"))
 
 
+def session_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder that lasts until the application ends."""
+    folder = new_folder(spark, purpose)
+    _remove_at_exit(spark, folder)
+    return folder
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Make a new folder, and remove it again at the end of the block."""
@@ -66,9 +76,7 @@ def stage(frame: DataFrame) -> DataFrame:
     Suits large tables that are read by column.
     """
     spark = frame.sparkSession
-    folder = new_folder(spark, "staged")
-    file_system, path = _locate(spark, folder)
-    file_system.deleteOnExit(path)
+    folder = session_folder(spark, "staged")
     frame.write.mode("append").option("parquet.block.size", STAGED_ROW_GROUP_BYTES).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
@@ -98,6 +106,26 @@ def full_uri(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
+def arrow_uri(spark: SparkSession, location: str) -> str:
+    """``location`` as a URI for PyArrow on the executors."""
+    return for_arrow(full_uri(spark, location))
+
+
+def for_arrow(uri: str) -> str:
+    """PyArrow knows S3 by its plain scheme only."""
+    return uri.replace("s3a://", "s3://", 1)
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small new file."""
+    file_system, path = _locate(spark, location)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def list_entries(spark: SparkSession, location: str) -> dict[str, str]:
     """Map the names in a folder to their paths, leaving out those that Spark treats as hidden.
 
@@ -113,6 +141,11 @@ def list_entries(spark: SparkSession, location: str) -> dict[str, str]:
     return {name: entry for name, entry in entries.items() if not name.startswith((".", "_"))}
 
 
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = _locate(spark, own_folder)
+    file_system.deleteOnExit(path)
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

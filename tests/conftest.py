@@ -5,6 +5,8 @@ import pytest
 
 from guestlex import Tables, build_session
 from guestlex.methods import ALL_METHODS
+from guestlex.operators import layout
+from guestlex.session import default_setting
 from tests import samples
 
 
@@ -28,6 +30,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def stored_folder():
     """A few thousand generated reviews with full-size word lists."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -66,3 +70,15 @@ def word_lists(plain_tables):
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def without_broadcasts(spark, monkeypatch):
+    """Plan every join as for large inputs: by shuffle, and in many partitions."""
+    monkeypatch.setattr(layout, "TRUSTED_FILE_BYTES", -1)
+    monkeypatch.setattr(layout, "MAX_BROADCAST_BYTES", -1)
+    with (
+        default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        default_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        yield

@@ -65,9 +65,9 @@ def test_a_top_few_is_cut_down_before_the_shuffle(ten_reviews):
 
 def test_a_lexicon_too_large_to_broadcast_is_joined_by_shuffle(spark, ten_reviews, word_lists, monkeypatch):
     expected = rows(score_reviews(ten_reviews, word_lists, POLARITY))
-    monkeypatch.setattr(layout, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(layout, "TRUSTED_FILE_BYTES", 0)
     assert "Broadcast" in physical_plan(score_reviews(ten_reviews, word_lists, POLARITY))
-    monkeypatch.setattr(layout, "MAX_BROADCAST_ROWS", 5)
+    monkeypatch.setattr(layout, "MAX_BROADCAST_BYTES", 5)
     with default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         scores = score_reviews(ten_reviews, word_lists, POLARITY)
         assert rows(scores) == expected and "Broadcast" not in physical_plan(scores)
@@ -85,15 +85,27 @@ def test_a_lexicon_too_large_to_broadcast_is_joined_by_shuffle(spark, ten_review
         "calibrate_polarity_score",
     ],
 )
-def test_results_are_the_same_without_broadcasts_and_in_many_partitions(spark, stored_folder, monkeypatch, name):
+def test_results_are_the_same_without_broadcasts_and_in_many_partitions(spark, stored_folder, request, name):
     expected = rows(catalogue()[name](spark, stored_folder))
-    monkeypatch.setattr(layout, "MAX_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(layout, "MAX_BROADCAST_ROWS", -1)
-    with (
-        default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-        default_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
-    ):
-        assert_same_rows(rows(catalogue()[name](spark, stored_folder)), expected)
+    request.getfixturevalue("without_broadcasts")
+    assert_same_rows(rows(catalogue()[name](spark, stored_folder)), expected)
+
+
+@pytest.mark.parametrize("wide", ["text", "array(text)", "struct(text)", "map(1, text)"])
+def test_a_few_very_wide_rows_are_not_broadcast(spark, monkeypatch, wide):
+    monkeypatch.setattr(layout, "MAX_BROADCAST_BYTES", 3 << 20)
+    text = F.expr("array_join(transform(sequence(1, 20000), n -> sha2(concat(id, ' ', n), 256)), '')")
+    table = storage.stage(spark.range(4).withColumn("text", text).select("id", F.expr(wide).alias("wide")))
+    assert not layout.fits_broadcast(table)
+    assert layout.fits_broadcast(table.where("id < 2"))
+
+
+def test_a_skewed_join_deals_a_hot_key_over_the_partitions(spark, without_broadcasts):
+    visits = spark.range(3000).select("id", F.when(F.col("id") < 2000, 0).otherwise(F.col("id")).alias("key"))
+    names = spark.range(2500).select(F.col("id").alias("key"), (-F.col("id")).alias("name"))
+    joined = layout.join_skewed(visits, names, ["key"], by="id", how="left")
+    assert rows(joined) == rows(visits.join(names, "key", "left"))
+    assert max(n for _, n in rows(joined.groupBy(F.spark_partition_id()).count())) < 1000
 
 
 def test_running_totals_carry_across_blocks(spark):
@@ -118,8 +130,9 @@ def test_a_scratch_folder_is_removed_and_nothing_beside_it(spark):
     assert storage.exists(spark, kept) and not storage.exists(spark, scratch)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
         storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
