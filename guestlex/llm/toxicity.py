@@ -37,13 +37,13 @@ class Vocabulary:
         return sieve
 
     def features(self, texts: pa.Array) -> SparseRows:
-        """A row per text with the square root of each feature's count."""
+        """A row per text with the count of each feature."""
         hashes, rows = _feature_hashes(texts)
         likely = np.flatnonzero(self._sieve[(hashes >> 64 - _SIEVE_BITS).view(np.int64)])
         columns = np.searchsorted(self.hashes[:-1], hashes[likely])
         known = self.hashes[columns] == hashes[likely]
         entries, counts = np.unique(rows[likely[known]] << 32 | columns[known], return_counts=True)
-        return SparseRows(entries >> 32, entries & 0xFFFFFFFF, np.sqrt(counts), (len(texts), len(self.hashes)))
+        return SparseRows(entries >> 32, entries & 0xFFFFFFFF, counts.astype(float), (len(texts), len(self.hashes)))
 
 
 class ToxicityModel(NamedTuple):
@@ -57,8 +57,8 @@ def fit_toxicity(
     toxic_grades: int = 1,
     max_examples: int = 40_000,
     max_features: int = 20_000,
-    l1: float = 0.3,
-    l2: float = 0.05,
+    l1: float = 0.2,
+    l2: float = 0.005,
 ) -> ToxicityModel:
     """Learn from the texts that ``grades`` gives an integer ``grade`` by ``doc_id``.
 
