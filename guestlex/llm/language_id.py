@@ -52,8 +52,8 @@ class LanguageFilters:
             for number in range(len(self.languages)):
                 hits[rows[firsts], number] += np.add.reduceat(_bits(masks, number), firsts, dtype=np.int32)
         chance = self.false_positive_rates
-        shares = (hits / np.maximum(totals, 1)[:, None] - chance) / np.maximum(1 - chance, 1e-9)
-        return names[np.where(totals > 0, shares.argmax(axis=1), -1)], shares.max(axis=1).clip(0, 1)
+        shares = np.clip((hits / np.maximum(totals, 1)[:, None] - chance) / np.maximum(1 - chance, 1e-9), 0, 1)
+        return names[np.where(totals > 0, shares.argmax(axis=1), -1)], shares.max(axis=1)
 
 
 def fit_language_filters(
