@@ -7,15 +7,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from guestlex.methods import EMOTION, POLARITY, STARS, VALENCE
-from guestlex.plans import analyses, monthly, upkeep
+from guestlex.plans import analyses, ingest, monthly, upkeep
 from guestlex.queries import catalogue
-from guestlex.session import build_session
-from guestlex.sources.exports import few_listing_tasks, stream_records
+from guestlex.session import build_session, few_listing_tasks
 from guestlex.sources.schemas import SchemaError
 from guestlex.sources.sinks import write_csv, write_table
 from guestlex.sources.tables import Tables
 from guestlex.sources.word_lists import WordLists
-from guestlex.streaming.csv_folder import FileScores
+from guestlex.streaming.csv_folder import FileScores, landing_files
 from guestlex.streaming.feed import DailyAccuracy, HotelAlerts, HotelStanding, MessageScores, read_feed
 
 ROWS_SHOWN = 100
@@ -53,6 +52,14 @@ def _analyze(arguments: Namespace) -> DataFrame:
     return analyses.label_analysis(*inputs, method)["accuracy"]
 
 
+def _load(arguments: Namespace) -> DataFrame:
+    """Turn CSV exports into a table of reviews."""
+    inputs = _session(), arguments.reviews, arguments.output
+    if arguments.columns:
+        return ingest.load_reviews_by_header(*inputs, *arguments.columns, single_line=arguments.single_line)
+    return ingest.load_reviews(*inputs, arguments.single_line)["reviews"]
+
+
 def _query(arguments: Namespace) -> DataFrame:
     """Answer one of the ready-made questions about the stored tables."""
     result = catalogue()[arguments.name](_session(), arguments.tables)
@@ -76,6 +83,8 @@ def _maintain(arguments: Namespace) -> DataFrame:
     table = upkeep.open_score_table(tables.spark, output)
     if arguments.job == "merge-feed":
         return upkeep.merge_feed(table, tables.feed(), word_lists)
+    if arguments.job == "add-late":
+        return upkeep.add_late_reviews(table, tables.reviews(), word_lists)
     return upkeep.rescore(table, tables.reviews(), word_lists, tables.polarity_changes(), output, tables.feed())
 
 
@@ -85,7 +94,7 @@ def _stream(arguments: Namespace) -> DataFrame:
     tables = Tables(spark, arguments.tables)
     if arguments.job == "files":
         job = FileScores(spark, tables.word_lists(POLARITY), arguments.output)
-        source = stream_records(spark, arguments.inbox, arguments.max_files)
+        source = landing_files(spark, arguments.inbox, arguments.max_files)
     else:
         job_type = _FEED_JOBS[arguments.job]
         job = job_type(spark, tables.word_lists(*job_type.METHODS), arguments.output)
@@ -110,10 +119,13 @@ def _parser() -> ArgumentParser:
 
     analyze = command("analyze", _analyze)
     analyze.add_argument("kind", choices=_ANALYSES)
-    analyze.add_argument("--reviews", nargs="+", required=True, help="a CSV file or folder, then its fallbacks")
     analyze.add_argument("--stop-words", required=True, help="the stop list, as CSV or Parquet")
     analyze.add_argument("--lexicon", required=True, help="the lexicon, as CSV or Parquet")
 
+    load = command("load", _load)
+    load.add_argument("--columns", nargs=2, metavar=("REVIEW", "RATING"), help="find the fields by these header names")
+    load.add_argument("--single-line", action="store_true", help="no record spans lines, so a file can be split")
+
     command("list", _list)
     query = command("query", _query)
     query.add_argument("name", choices=catalogue(), metavar="NAME", help="one of those that 'list' names")
@@ -121,7 +133,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("--format", choices=_WRITERS, default="parquet")
 
     maintain = command("maintain", _maintain)
-    maintain.add_argument("job", choices=["build", "merge-feed", "rescore", "history"])
+    maintain.add_argument("job", choices=["build", "merge-feed", "add-late", "rescore", "history"])
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=["files", *_FEED_JOBS])
@@ -129,8 +141,10 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
     stream.add_argument("--max-files", type=int, help="the most files to take into one batch")
 
+    for subparser in (analyze, load):
+        subparser.add_argument("--reviews", nargs="+", required=True, help="a CSV file or folder, then its fallbacks")
     for subparser in (query, maintain, stream):
         subparser.add_argument("--tables", required=True, help="the folder of stored tables and word lists")
-    for subparser in (analyze, maintain, stream):
+    for subparser in (analyze, load, maintain, stream):
         subparser.add_argument("--output", required=True, help="the folder that the job keeps its tables in")
     return parser

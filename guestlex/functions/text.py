@@ -15,6 +15,8 @@ _OUTSIDE_WORDS = r"[[^ abcdefghijklmnopqrstuvwxyz]&&[^\p{L}\p{M}\p{Nd}_]]"
 _JOINS_LETTERS = r"(?=\p{L})(?<=[\p{L}\p{M}]{1,2}['’.])"
 _JOINS_DIGITS = r"(?=\p{Nd})(?<=\p{Nd}{1,2}['’.,;])"
 _WORD_BREAK = f"{_OUTSIDE_WORDS}(?: |(?!{_JOINS_LETTERS})(?!{_JOINS_DIGITS}))"
+# A full stop ends a sentence only where it does not hold a word together.
+_SENTENCE_END = rf"[\n!?…]|\.(?!{_JOINS_LETTERS})(?!{_JOINS_DIGITS})"
 
 # What reverses the meaning of the word after it.
 NEGATIONS = ("not", "no", "never")
@@ -44,6 +46,15 @@ def words(text: Column | str) -> Column:
     return F.array_remove(word_pieces(text), "")
 
 
+def sentences(text: Column | str) -> Column:
+    """The sentences of ``text`` that have words, each as its :func:`words` joined by single spaces.
+
+    A line feed, full stop, exclamation or question mark, or ellipsis between two words ends a sentence.
+    """
+    pieces = F.split(F.lower(text), _SENTENCE_END)
+    return F.array_remove(F.transform(pieces, lambda piece: F.array_join(words(piece), " ")), "")
+
+
 def words_marking_negated(text: Column | str) -> Column:
     """The words of :func:`words`, with "¬" put before each one that directly follows a negation."""
     whole, endings = "|".join(NEGATIONS), "|".join(NEGATING_ENDINGS)

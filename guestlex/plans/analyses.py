@@ -14,12 +14,12 @@ from guestlex.methods import POLARITY, STARS, Method
 from guestlex.operators import evaluation, histograms, profiling
 from guestlex.operators.lexicon_audit import lexicon_distribution
 from guestlex.operators.reports import count_by, union_all
-from guestlex.operators.scoring import only_scored
+from guestlex.operators.scoring import only_scored, score_reviews
 from guestlex.operators.smoothing import rating_trends
 from guestlex.operators.summary import summarize_columns
 from guestlex.operators.token_values import preview_token_values
-from guestlex.plans.ingest import read_reviews, score_records
-from guestlex.sources.exports import number_records, read_records, with_provisional_id
+from guestlex.plans.ingest import read_reviews, score_exports
+from guestlex.sources.exports import choose_copies, number_records
 from guestlex.sources.sinks import TableSource, write_lines, write_tables
 from guestlex.sources.word_lists import WordLists
 from guestlex.storage import stage
@@ -29,7 +29,7 @@ def label_analysis(
     spark: SparkSession, locations: Sequence[str], word_lists: WordLists, output: str, method: Method = POLARITY
 ) -> dict[str, DataFrame]:
     """Predict positive or negative with ``method``, and report the accuracy and where it goes wrong."""
-    outcomes = _outcomes(_records(spark, locations), word_lists, method)
+    outcomes = score_exports(spark, choose_copies(spark, locations), word_lists, method)
     return write_tables(_label_tables(outcomes, word_lists, method, length_by="label"), output)
 
 
@@ -37,7 +37,7 @@ def star_analysis(
     spark: SparkSession, locations: Sequence[str], word_lists: WordLists, output: str
 ) -> dict[str, DataFrame]:
     """Estimate stars from word valences, and report the mean error per rating and the common errors."""
-    outcomes = _outcomes(_records(spark, locations), word_lists, STARS)
+    outcomes = score_exports(spark, choose_copies(spark, locations), word_lists, STARS)
     tables = {
         **_common_tables(outcomes, word_lists, STARS, length_by="rating"),
         "smoothed_trends": rating_trends(outcomes),
@@ -52,13 +52,14 @@ def sentiment_report(
 ) -> dict[str, DataFrame]:
     """The polarity analysis for a reader new to the data: also previews, a column summary and a closing line."""
     records = read_reviews(spark, locations)
-    outcomes = _outcomes(records, word_lists, POLARITY)
+    outcomes = stage(score_reviews(records, word_lists, POLARITY, ["file_name", "record_number"], keep_unscored=True))
     reviews = records.select("review_id", "review", "rating", "label")
     tables = {
         "column_summary": lambda: summarize_columns(reviews),
         "first_words": lambda: preview_token_values(reviews, word_lists, POLARITY),
         "first_reviews": profiling.preview_reviews(reviews),
         **_label_tables(outcomes, word_lists, POLARITY, length_by="rating"),
+        "scored_reviews": only_scored(outcomes),
     }
     written = write_tables(tables, output)
     line = F.concat(F.lit("Accuracy = "), F.coalesce(F.col("accuracy").cast("string"), F.lit("NA")))
@@ -104,14 +105,6 @@ def report_figures(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _records(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    return with_provisional_id(read_records(spark, locations))
-
-
-def _outcomes(records: DataFrame, word_lists: WordLists, method: Method) -> DataFrame:
-    return stage(score_records(records, word_lists, method))
-
-
 def _common_tables(
     outcomes: DataFrame, word_lists: WordLists, method: Method, length_by: str
 ) -> dict[str, TableSource]:

@@ -1,40 +1,69 @@
 """Loading CSV exports into a table of reviews, and auditing the archive that they are kept in."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guestlex.methods import Method
-from guestlex.operators.layout import by_review
+from guestlex.operators.layout import join_skewed
 from guestlex.operators.scoring import score_reviews, with_label
 from guestlex.sources import exports
 from guestlex.sources.archive import mark_used_copies, restore_files
-from guestlex.sources.sinks import write_tables
+from guestlex.sources.headed_exports import read_by_header
+from guestlex.sources.sinks import write_table, write_tables
 from guestlex.sources.word_lists import WordLists
-from guestlex.storage import checkpoint, scratch_folder, stage
+from guestlex.storage import checkpoint, scratch_folder
+
+# The records of a larger file are shared out among tasks before they are scored.
+LARGE_FILE_BYTES = 128 << 20
 
 _PROBLEM_COLUMNS = ("record_number", "problem", "review", "rating_field")
 
 
-def read_reviews(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+def read_reviews(spark: SparkSession, locations: Sequence[str], single_line: bool = False) -> DataFrame:
     """Read each export from the first of ``locations`` that has it, and give every record an id and a label."""
-    records = exports.with_provisional_id(exports.read_records(spark, locations))
-    return with_label(exports.number_records(stage(records)))
+    records = exports.read_records(spark, exports.choose_copies(spark, locations), single_line=single_line)
+    return with_label(exports.number_records(records))
 
 
-def score_records(records: DataFrame, word_lists: WordLists, method: Method) -> DataFrame:
-    """Score records of exports, keeping the unscored ones and each one's ``file_name``.
+def score_exports(
+    spark: SparkSession, paths: Sequence[str], word_lists: WordLists, method: Method, staging: str | None = None
+) -> DataFrame:
+    """Stage the scores of all records at ``paths``, unscored ones too, ready for ``number_records``.
 
-    Quoted line breaks force one task to parse a whole file. The records are shared out before their
-    text is split, which is most of the work, so that a huge file does not hold the job up.
+    Records are scored by the task that parses them, so their text is not shuffled. Only those of a
+    large file, which would hold the job up, are shared out first.
     """
-    return score_reviews(by_review(records), word_lists, method, carry=["file_name"], keep_unscored=True)
+
+    def score(records: DataFrame) -> DataFrame:
+        return score_reviews(records, word_lists, method, carry=exports.SPLIT_COLUMNS, keep_unscored=True)
+
+    return exports.read_records(spark, paths, score, staging=staging, share_out_above=LARGE_FILE_BYTES)
+
+
+def load_reviews_by_header(
+    spark: SparkSession,
+    locations: Sequence[str],
+    output: str,
+    review: str = "Review",
+    rating: str = "Rating",
+    numbers: Mapping[str, str] | None = None,
+    single_line: bool = False,
+) -> DataFrame:
+    """Write the table ``reviews`` from exports of any layout, finding the columns by each file's own header."""
+    records = read_by_header(spark, exports.choose_copies(spark, locations), review, rating, numbers, single_line)
+    return write_table(with_label(records), output, "reviews")
 
 
-def load_reviews(spark: SparkSession, locations: Sequence[str], output: str) -> dict[str, DataFrame]:
-    """Write all records as the table ``reviews``, and list the unclean ones again in ``problem_records``."""
-    records = read_reviews(spark, locations).withColumnRenamed("review_id", "id")
+def load_reviews(
+    spark: SparkSession, locations: Sequence[str], output: str, single_line: bool = False
+) -> dict[str, DataFrame]:
+    """Write all records as the table ``reviews``, and list the unclean ones again in ``problem_records``.
+
+    Declaring that every record is a ``single_line`` lets several tasks read one large file.
+    """
+    records = read_reviews(spark, locations, single_line).withColumnRenamed("review_id", "id")
     tables = {
         "reviews": records.select("id", "file_name", "review", "rating", "label"),
         "problem_records": records.dropna(subset="problem").select("id", "file_name", *_PROBLEM_COLUMNS),
@@ -52,11 +81,8 @@ def audit_archive(archive: DataFrame, output: str) -> dict[str, DataFrame]:
     with scratch_folder(spark, "audit") as folder:
         restore_files(archive.withColumn("file_name", F.col("file_id").cast("string")), folder)
         # The text of clean records is of no further use, so it is not staged.
-        records = stage(
-            exports.with_provisional_id(exports.read_records(spark, [folder])).withColumns(
-                {"file_id": F.col("file_name").cast("bigint"), "review": F.when(problem.isNotNull(), F.col("review"))}
-            )
-        )
+        columns = {"file_id": F.col("file_name").cast("bigint"), "review": F.when(problem.isNotNull(), F.col("review"))}
+        records = exports.read_records(spark, [folder], lambda parsed: parsed.withColumns(columns))
     files = checkpoint(
         records.groupBy("file_id").agg(
             F.min("review_id").alias("first_id"),
@@ -65,11 +91,9 @@ def audit_archive(archive: DataFrame, output: str) -> dict[str, DataFrame]:
             F.count_if(problem.isNull()).alias("n_clean"),
         )
     )
-    problem_records = (
-        records.dropna(subset="problem")
-        .join(files, "file_id")
-        .withColumn("record_number", F.col("review_id") - F.col("first_id") + 1)
-    )
+    problem_records = join_skewed(
+        records.dropna(subset="problem"), files.select("file_id", "first_id"), ["file_id"], by="review_id"
+    ).withColumn("record_number", F.col("review_id") - F.col("first_id") + 1)
     tables = {
         "file_audit": mark_used_copies(archive).join(files.drop("first_id"), "file_id", "left").fillna(0),
         "problem_records": problem_records.select("file_id", *_PROBLEM_COLUMNS),

@@ -1,6 +1,7 @@
 """Scoring the whole history into a table kept by month, in a way that can be stopped and resumed."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,15 +10,15 @@ from guestlex import storage
 from guestlex.functions.columns import month_start
 from guestlex.methods import POLARITY, Method
 from guestlex.operators.evaluation import is_correct
-from guestlex.operators.reports import small_table
+from guestlex.operators.reports import small_table, top_per_group
 from guestlex.operators.scoring import score_reviews
 from guestlex.sources.schemas import ddl
 from guestlex.sources.word_lists import WordLists
 
-MONTHS_PER_STEP = 24
+MONTHS_PER_STEP = 6
 
 SCORES, FINISHED = "monthly_scores", "finished_months"
-_MONTH_SCHEMA = "month_start date"
+_MONTH_SCHEMA = "month_start date, n_reviews bigint, first_id bigint, last_id bigint, checksum bigint"
 _SCORE_SCHEMA = {
     "review_id": "bigint",
     "rating": "int",
@@ -27,15 +28,36 @@ _SCORE_SCHEMA = {
     "month_start": "date",
 }
 
-# The first day of a month; None stands for the reviews without a time.
-Month = date | None
+
+class Month(NamedTuple):
+    """A month by its first day, or None for the reviews without a time, and which reviews it has."""
+
+    start: date | None
+    n_reviews: int
+    first_id: int
+    last_id: int
+    checksum: int
 
 
 def pending_months(reviews: DataFrame, output: str) -> list[Month]:
-    """The months that have reviews and are not recorded as finished, oldest first and None last."""
-    finished = _read(reviews.sparkSession, output, FINISHED, _MONTH_SCHEMA)
-    months = reviews.select(month_start(F.col("posted_at"))).subtract(finished)
-    return sorted((month for (month,) in months.collect()), key=lambda month: month or date.max)
+    """The months that were never finished or have gained or lost reviews since, oldest first and None last."""
+    log = _read(reviews.sparkSession, output, FINISHED, f"{_MONTH_SCHEMA}, finished_at timestamp")
+    finished = top_per_group(log, ["month_start"], [F.desc("finished_at")], 1).drop("finished_at", "place")
+    months = reviews.groupBy(month_start(F.col("posted_at"))).agg(
+        F.count("*"), F.min("review_id"), F.max("review_id"), F.bit_xor(F.xxhash64("review_id"))
+    )
+    return sorted((Month(*row) for row in months.subtract(finished).collect()), key=lambda month: month.start or date.max)
+
+
+def reviews_of(reviews: DataFrame, months: list[Month]) -> DataFrame:
+    """The reviews of ``months``, with their ``month_start``.
+
+    Ids roughly follow time, so their range lets Parquet skip most other months' text, which a
+    condition on a time without a zone would not.
+    """
+    ids = F.col("review_id").between(min(month.first_id for month in months), max(month.last_id for month in months))
+    dated = reviews.where(ids).withColumn("month_start", month_start(F.col("posted_at")))
+    return dated.where(_is_in([month.start for month in months]))
 
 
 def score_months(
@@ -47,8 +69,7 @@ def score_months(
     """
     if not months:
         return
-    dated = reviews.withColumn("month_start", month_start(F.col("posted_at"))).where(_is_in(months))
-    scores = score_reviews(dated, word_lists, method, carry=["month_start"], keep_unscored=True)
+    scores = score_reviews(reviews_of(reviews, months), word_lists, method, carry=["month_start"], keep_unscored=True)
     (
         # Rebalancing gives a quiet month one file and a busy month as many tasks as it needs.
         scores.select(*_SCORE_SCHEMA)
@@ -58,7 +79,7 @@ def score_months(
         .option("partitionOverwriteMode", "dynamic")
         .parquet(storage.child(output, SCORES))
     )
-    finished = small_table(reviews.sparkSession, [(month,) for month in months], _MONTH_SCHEMA)
+    finished = small_table(reviews.sparkSession, months, _MONTH_SCHEMA).withColumn("finished_at", F.now())
     finished.coalesce(1).write.mode("append").parquet(storage.child(output, FINISHED))
 
 
@@ -69,7 +90,7 @@ def score_history(
     method: Method = POLARITY,
     months_per_step: int = MONTHS_PER_STEP,
 ) -> DataFrame:
-    """Score every month that is not finished yet and return the whole table. A stop loses one step at most."""
+    """Score every pending month and return the whole table. A stop loses one step at most."""
     pending = pending_months(reviews, output)
     for start in range(0, len(pending), months_per_step):
         score_months(reviews, word_lists, output, pending[start : start + months_per_step], method)
@@ -86,9 +107,9 @@ def summarize_months(monthly_scores: DataFrame) -> DataFrame:
     )
 
 
-def _is_in(months: list[Month]) -> Column:
+def _is_in(starts: list[date | None]) -> Column:
     month = F.col("month_start")
-    return F.when(month.isNull(), None in months).otherwise(month.isin([day for day in months if day]))
+    return F.when(month.isNull(), None in starts).otherwise(month.isin([day for day in starts if day]))
 
 
 def _read(spark: SparkSession, output: str, table: str, schema: str) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Keeping a stored table of polarity scores current as reviews and the lexicon change.
+"""Keeping a stored table of polarity scores equal to a full rescoring as reviews and the lexicon change.
 
-Only the rows that change are written. Each job can be repeated, or rerun after a stop, with the
-same result.
+The table is divided by month and keeps the lexicon in force, which every job uses in place of the
+one that it is given. Only the rows that change are written. The jobs can run in any order, be
+repeated, or be rerun after a stop, with the same result.
 """
 
 from dataclasses import replace
@@ -9,7 +10,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from guestlex.functions.columns import month_start
 from guestlex.methods import POLARITY
+from guestlex.operators.layout import attach_reviews
 from guestlex.operators.reports import top_per_group, union_all
 from guestlex.operators.scoring import mean_vote, only_scored, score_reviews, voting_words
 from guestlex.operators.tokens import look_up, word_bag
@@ -18,8 +21,8 @@ from guestlex.sources.sinks import write_table
 from guestlex.sources.word_lists import WordLists
 from guestlex.storage import checkpoint, child, stage
 
-# A row from the feed names the message behind it. A deleted or unscorable review keeps such a row,
-# with a null score, so that an older message that arrives late cannot bring it back.
+# A row from the feed names the message behind it. A deleted review keeps such a row, so that neither
+# an older message nor the original review can bring it back by arriving late.
 SCORE_SCHEMA = {
     "review_id": "bigint",
     "hotel_id": "bigint",
@@ -28,38 +31,65 @@ SCORE_SCHEMA = {
     "prediction": "int",
     "changed_at": "timestamp_ntz",
     "message_id": "bigint",
+    "month_start": "date",
+    "is_deleted": "boolean",
 }
 
+_LEXICON = "polarity_lexicon"
+
 
 def open_score_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table ``scores`` in ``output``; empty if nothing has been stored there."""
-    return KeyedTable(spark, child(output, "scores"), SCORE_SCHEMA, key=["review_id"])
+    return KeyedTable(spark, child(output, "scores"), SCORE_SCHEMA, ["review_id", "month_start"], part="month_start")
 
 
 def current_scores(table: KeyedTable) -> DataFrame:
     """The reviews that now exist and have a score; ``message_id`` is null for those that the feed never touched."""
-    return only_scored(table.read()).drop("changed_at")
+    return only_scored(table.read()).select("review_id", "hotel_id", "rating", "score", "prediction", "message_id")
+
+
+def current_reviews(table: KeyedTable) -> DataFrame:
+    """All reviews that now exist, unscored ones too, under the month in which they were last changed."""
+    existing = table.read().where(~F.col("is_deleted"))
+    return existing.select("review_id", "hotel_id", "rating", "message_id", "month_start", "score", "prediction")
+
+
+def lists_in_force(table: KeyedTable, word_lists: WordLists) -> WordLists:
+    """``word_lists`` with the polarity lexicon that ``table`` is scored with, if it has one."""
+    name = table.properties().get(_LEXICON)
+    return replace(word_lists, polarity=table.spark.read.parquet(child(table.path, name))) if name else word_lists
 
 
 def build_score_table(reviews: DataFrame, word_lists: WordLists, output: str) -> KeyedTable:
-    """Score all reviews and make that the content of the score table."""
+    """Score all reviews, make that the content of the score table, and put the given lexicon in force."""
     table = open_score_table(reviews.sparkSession, output)
-    scores = score_reviews(reviews, word_lists, POLARITY, carry=["hotel_id"])
-    table.replace(scores.withColumns({"changed_at": F.lit(None), "message_id": F.lit(None)}))
+    table.replace(_original_rows(reviews, word_lists), _store_lexicon(table, word_lists))
     return table
 
 
+def add_late_reviews(table: KeyedTable, reviews: DataFrame, word_lists: WordLists) -> DataFrame:
+    """Store the ``reviews`` that the table does not know of, whatever their month, and return the current scores."""
+    missing = reviews.select("review_id").join(table.read(), "review_id", "left_anti")
+    late = attach_reviews(missing, reviews, ["review", "rating", "hotel_id", "posted_at"])
+    table.upsert(_original_rows(late, lists_in_force(table, word_lists)))
+    return current_scores(table)
+
+
 def newer_versions(table: KeyedTable, messages: DataFrame, word_lists: WordLists, before: int) -> DataFrame:
     """Score each review's latest message, if it is later than what ``table`` held before the version ``before``.
 
     The latest is the one changed last, then the one with the highest id, so neither repeats nor the
     order of arrival matter. ``replaced`` is the stored row that it supersedes, null for a new review.
     """
-    latest = top_per_group(messages, ["review_id"], [F.desc("changed_at"), F.desc("message_id")], 1)
-    texts = latest.withColumn("review", F.when(F.col("change_type") != "delete", F.col("review")))
-    carry = ["hotel_id", "changed_at", "message_id"]
-    versions = checkpoint(score_reviews(texts, word_lists, POLARITY, carry, keep_unscored=True).select(*SCORE_SCHEMA))
-    stored = table.look_up(versions, before).select("review_id", F.struct(*SCORE_SCHEMA).alias("replaced"))
+    is_deleted = F.col("change_type") == "delete"
+    texts = messages.withColumns({"review": F.when(~is_deleted, F.col("review")), "is_deleted": is_deleted})
+    # All messages are scored where they lie, so that only narrow rows are shuffled to pick the latest.
+    carry = ["hotel_id", "changed_at", "message_id", "is_deleted"]
+    scores = score_reviews(texts, word_lists, POLARITY, carry, keep_unscored=True)
+    latest = top_per_group(scores, ["review_id"], [F.desc("changed_at"), F.desc("message_id")], 1)
+    versions = checkpoint(latest.withColumn("month_start", month_start(F.col("changed_at"))).select(*SCORE_SCHEMA))
+    stored = table.look_up(versions.select("review_id"), before)
+    stored = stored.select("review_id", F.struct(*SCORE_SCHEMA).alias("replaced"))
     is_later = F.struct("changed_at", "message_id") > F.struct("replaced.changed_at", "replaced.message_id")
     return versions.join(stored, "review_id", "left").where(F.col("replaced.message_id").isNull() | is_later)
 
@@ -70,7 +100,10 @@ def merge_feed(table: KeyedTable, feed: DataFrame, word_lists: WordLists) -> Dat
     The feed may be given whole or in parts, in any order.
     """
     version = table.next_version()
-    table.upsert(newer_versions(table, feed, word_lists, version), version)
+    newer = checkpoint(newer_versions(table, feed, lists_in_force(table, word_lists), version))
+    moved = newer.where(F.col("replaced").isNotNull() & ~F.col("month_start").eqNullSafe(F.col("replaced.month_start")))
+    changes = union_all([newer, moved.select("replaced.*", F.lit(True).alias("has_left"))])
+    table.upsert(changes, version, delete_where=F.col("has_left").isNotNull())
     return current_scores(table)
 
 
@@ -88,21 +121,20 @@ def rescore(
     output: str,
     feed: DataFrame | None = None,
 ) -> DataFrame:
-    """Update the scores that ``corrections`` change, write the ``corrected_lexicon``, and return the ``score_changes``.
+    """Apply ``corrections`` to the lexicon in force and update the scores that they change, in one step.
 
-    ``word_lists`` must be those that the table was scored with. Once messages have been merged into
-    the table their texts are needed too, so the ``feed`` must be given.
+    Also writes a copy of the ``corrected_lexicon``, and the ``score_changes``, which it returns. Once
+    messages have been merged into the table their texts are needed too, so the ``feed`` must be given.
     """
     texts = reviews.select("review_id", "review", F.lit(None).cast("bigint").alias("message_id"))
-    merged = table.read().select("message_id").dropna()
     if feed is not None:
-        messages = top_per_group(feed.select(*texts.columns), ["message_id"], ["review_id"], 1).drop("place")
-        texts = texts.unionByName(messages.join(merged, "message_id", "left_semi"))
-    elif not merged.isEmpty():
+        texts = texts.unionByName(feed.select(*texts.columns))
+    elif not table.read().dropna(subset="message_id").isEmpty():
         raise ValueError("the table holds reviews from the feed, so rescoring needs the feed as well")
 
-    lexicon = checkpoint(correct_lexicon(word_lists.lexicon(POLARITY), corrections))
-    rescored = _score_changes(texts, word_lists, replace(word_lists, polarity=lexicon))
+    old = lists_in_force(table, word_lists)
+    new = replace(old, polarity=checkpoint(correct_lexicon(old.lexicon(POLARITY), corrections)))
+    rescored = _score_changes(texts, old, new)
     # A review may have had several texts; only the one behind its stored row counts.
     updated = stage(
         only_scored(table.read())
@@ -110,14 +142,30 @@ def rescore(
         .where(F.col("message_id").eqNullSafe(F.col("source")))
     )
     changes = write_table(updated.select(rescored.drop("message_id").columns), output, "score_changes")
-    table.upsert(updated.withColumns({"score": F.col("new_score"), "prediction": F.col("new_prediction")}))
-    # Written last, since it may replace the lexicon that a rerun would have to start from.
-    write_table(lexicon, output, "corrected_lexicon")
+    updated = updated.withColumns({"score": F.col("new_score"), "prediction": F.col("new_prediction")})
+    table.upsert(updated, properties=_store_lexicon(table, new))
+    write_table(new.lexicon(POLARITY), output, "corrected_lexicon")
     return changes
 
 
+def _original_rows(reviews: DataFrame, word_lists: WordLists) -> DataFrame:
+    dated = reviews.withColumn("month_start", month_start(F.col("posted_at")))
+    scores = score_reviews(dated, word_lists, POLARITY, carry=["hotel_id", "month_start"], keep_unscored=True)
+    return scores.withColumns({"changed_at": F.lit(None), "message_id": F.lit(None), "is_deleted": F.lit(False)})
+
+
+def _store_lexicon(table: KeyedTable, word_lists: WordLists) -> dict[str, str]:
+    """Keep the lexicon with the table, and return the property that puts it in force with the next version."""
+    name = f"lexicons/{table.next_version()}"
+    write_table(word_lists.lexicon(POLARITY), table.path, name)
+    return {_LEXICON: name}
+
+
 def _score_changes(texts: DataFrame, old: WordLists, new: WordLists) -> DataFrame:
-    """The texts whose polarity score differs between two lexicons, found in one pass."""
+    """The texts whose polarity score differs between two lexicons, found in one pass.
+
+    A message that comes twice casts all its votes twice, which leaves their mean as it is.
+    """
     editions = {"old": old, "new": new}
     votes = union_all(
         voting_words(word_lists, POLARITY).toDF("word", f"{name}_votes", f"{name}_points")

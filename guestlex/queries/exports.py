@@ -14,7 +14,7 @@ from guestlex.storage import new_folder, scratch_folder
 
 def load_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Load the exports, from the mirror where the primary copy is absent, with a running id and a label."""
-    with _restored(spark, folder) as locations:
+    with _restored(spark, folder, only_used=False) as locations:
         return ingest.load_reviews(spark, locations, new_folder(spark, "load_reviews"))["reviews"]
 
 
@@ -62,6 +62,6 @@ def _label_analysis(spark: SparkSession, folder: str, method: Method) -> dict[st
 
 
 @contextmanager
-def _restored(spark: SparkSession, folder: str) -> Iterator[list[str]]:
+def _restored(spark: SparkSession, folder: str, only_used: bool = True) -> Iterator[list[str]]:
     with scratch_folder(spark, "exports") as scratch:
-        yield restore_locations(Tables(spark, folder).file_archive(), scratch)
+        yield restore_locations(Tables(spark, folder).file_archive(), scratch, only_used)

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guestlex.methods import ALL_METHODS, EMOTION, POLARITY, STARS, VALENCE, Method
-from guestlex.operators import context
+from guestlex.operators import context, phrases
 from guestlex.operators.reports import union_all
 from guestlex.plans import monthly, scoring, upkeep
 from guestlex.sources.tables import Tables
 from guestlex.storage import new_folder
 
+# One review in so many is held back from the first run of the history, to arrive late.
+LATE_ONE_IN = 20
+
 
 def classify_polarity(spark: SparkSession, folder: str) -> DataFrame:
     """Predict positive or negative from the share of a review's listed words that are positive."""
@@ -42,6 +45,11 @@ def negation_aware_scores(spark: SparkSession, folder: str) -> DataFrame:
     return context.negation_aware_scores(*Tables(spark, folder).inputs(POLARITY))
 
 
+def sentence_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """The polarity of every sentence, to find complaints inside positive reviews and praise inside negative ones."""
+    return phrases.sentence_sentiment(*Tables(spark, folder).inputs(POLARITY))
+
+
 def export_scored_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Export the scored reviews with their text as Parquet and as CSV, and return both as read back."""
     copies = scoring.export_scored_reviews(*Tables(spark, folder).inputs(POLARITY), new_folder(spark, "export"))
@@ -74,6 +82,19 @@ def rescore_after_lexicon_change(spark: SparkSession, folder: str) -> DataFrame:
     return upkeep.rescore(table, reviews, word_lists, tables.polarity_changes(), output)
 
 
+def maintain_score_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the scores by month, then take in lexicon corrections, the feed and late reviews in separate runs."""
+    tables = Tables(spark, folder)
+    (reviews, word_lists), feed = tables.inputs(POLARITY), tables.feed()
+    output = new_folder(spark, "score_history")
+    on_time = reviews.where(F.pmod(F.xxhash64("review_id"), F.lit(LATE_ONE_IN)) > 0)
+    table = upkeep.build_score_table(on_time, word_lists, output)
+    upkeep.rescore(table, on_time, word_lists, tables.polarity_changes(), output)
+    upkeep.merge_feed(table, feed, word_lists)
+    upkeep.add_late_reviews(table, reviews, word_lists)
+    return upkeep.current_reviews(table)
+
+
 def _store_scores(spark: SparkSession, folder: str, method: Method) -> DataFrame:
     reviews, word_lists = Tables(spark, folder).inputs(method)
     return scoring.store_scores(reviews, word_lists, new_folder(spark, f"{method.name}_scores"), method)

@@ -1,6 +1,6 @@
 """The results of ``scores`` in DuckDB's SQL."""
 
-from guestlex.queries.shared_sql import statement
+from guestlex.queries.shared_sql import WORD, statement
 
 # Each review's last message in the feed.
 LATEST_MESSAGES = """
@@ -68,7 +68,7 @@ MERGE_FEED_INTO_SCORES = statement(
     """,
 )
 
-RESCORE_AFTER_LEXICON_CHANGE = statement("""
+_RESCORED = """
     WITH corrected AS (
         SELECT word, sentiment FROM polarity_lexicon ANTI JOIN polarity_changes USING (word)
         UNION ALL
@@ -79,8 +79,47 @@ RESCORE_AFTER_LEXICON_CHANGE = statement("""
                coalesce(count(*) FILTER (sentiment <> 'negative') / nullif(count(sentiment), 0), 0.5) AS new_score
         FROM tokens LEFT JOIN corrected USING (word) WHERE NOT is_stop GROUP BY review_id
     )
+"""
+
+RESCORE_AFTER_LEXICON_CHANGE = statement(f"""{_RESCORED}
     SELECT review_id, score AS old_score, new_score,
            prediction AS old_prediction, (new_score > 0.5)::INT AS new_prediction
     FROM polarity JOIN rescored USING (review_id)
     WHERE score <> new_score
 """)
+
+MAINTAIN_SCORE_HISTORY = statement(
+    f"""{_RESCORED}
+    SELECT review_id, hotel_id, rating, message_id, date_trunc('month', changed_at)::DATE AS month_start,
+           new_score AS score, (new_score > 0.5)::INT AS prediction
+    FROM reviews LEFT JOIN rescored USING (review_id)
+    """,
+    f"""
+    SELECT review_id, review, rating, hotel_id, message_id, changed_at
+    FROM ({LATEST_MESSAGES}) WHERE change_type <> 'delete'
+    UNION ALL
+    SELECT review_id, review, rating, hotel_id, NULL, posted_at
+    FROM guest_reviews ANTI JOIN review_feed USING (review_id)
+    """,
+)
+
+SENTENCE_SENTIMENT = statement(rf"""
+    WITH marks AS (
+        SELECT review_id, generate_subscripts(found, 1) AS pos, unnest(found) AS word
+        FROM (SELECT *, regexp_extract_all(lower(review), '{WORD}|[\n.!?…]') AS found FROM reviews)
+    ),
+    placed AS (
+        SELECT *, regexp_full_match(word, '[\n.!?…]') AS is_end,
+               count(*) FILTER (is_end) OVER (PARTITION BY review_id ORDER BY pos) AS n_ends
+        FROM marks QUALIFY NOT is_end
+    ),
+    texts AS (SELECT review_id, n_ends, string_agg(word, ' ' ORDER BY pos) AS sentence FROM placed GROUP BY ALL),
+    votes AS (
+        SELECT review_id, n_ends, count(vote) AS n, avg(vote) AS mean
+        FROM placed ANTI JOIN stop_words USING (word) JOIN entries USING (word) WHERE method = 'polarity' GROUP BY ALL
+    )
+    SELECT review_id, row_number() OVER (PARTITION BY review_id ORDER BY n_ends)::INT AS sentence_no, sentence,
+           coalesce(n, 0) AS n_votes, coalesce(mean, 0.5) AS score, prediction AS review_prediction,
+           coalesce(mean < 0.5 AND prediction = 1 OR mean > 0.5 AND prediction = 0, false) AS dissents
+    FROM texts LEFT JOIN votes USING (review_id, n_ends) LEFT JOIN polarity USING (review_id)
+""")

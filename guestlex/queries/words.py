@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from guestlex.methods import EMOTION, POLARITY, STARS
-from guestlex.operators import token_values, tokens
+from guestlex.operators import phrases, token_values, tokens
 from guestlex.operators.scoring import with_label, word_counts
 from guestlex.sources.tables import Tables
 
@@ -75,3 +75,8 @@ def emotion_token_matches(spark: SparkSession, folder: str) -> DataFrame:
 def value_rating_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Content words counted by their star value and by the rating of their review."""
     return token_values.value_rating_pivot(*Tables(spark, folder).inputs(STARS), STARS)
+
+
+def recurring_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Common phrases of two or three words, with their reviews' ratings beside their words' votes."""
+    return phrases.recurring_phrases(*Tables(spark, folder).inputs(POLARITY))

@@ -67,3 +67,27 @@ VALUE_RATING_PIVOT = statement("""
     FROM matches WHERE method = 'stars'
     GROUP BY ALL
 """)
+
+RECURRING_PHRASES = statement("""
+    WITH runs AS (
+        SELECT review_id, label, n_words, list(word) OVER run AS words,
+               bool_or(NOT is_stop AND NOT is_number) OVER run AS has_content
+        FROM (SELECT *, unnest([2, 3]) AS n_words FROM tokens)
+        WINDOW run AS (PARTITION BY review_id, n_words ORDER BY pos ROWS BETWEEN CURRENT ROW AND n_words - 1 FOLLOWING)
+    ),
+    phrases AS (
+        SELECT words, n_words, count(*) AS n_reviews, sum(n)::BIGINT AS n_occurrences, avg(label) AS positive_share
+        FROM (SELECT *, count(*) AS n FROM runs WHERE has_content AND len(words) = n_words GROUP BY ALL)
+        GROUP BY ALL HAVING n_reviews >= 5
+    ),
+    shares AS (SELECT word, count(*) / (SELECT count(*) FROM tokens) AS share FROM tokens GROUP BY word),
+    votes AS (
+        SELECT word, count(vote) AS n_votes, sum(vote) AS points
+        FROM entries ANTI JOIN stop_words USING (word) WHERE method = 'polarity' GROUP BY word
+    )
+    SELECT array_to_string(words, ' ') AS phrase, n_words, n_reviews, n_occurrences,
+           n_occurrences / (SELECT count(*) FROM tokens) / product(share) AS lift, positive_share,
+           sum(points) / nullif(sum(n_votes), 0) AS lexicon_score
+    FROM (SELECT *, unnest(words) AS word FROM phrases) JOIN shares USING (word) LEFT JOIN votes USING (word)
+    GROUP BY words, n_words, n_reviews, n_occurrences, positive_share
+""")

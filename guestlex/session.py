@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,6 +44,12 @@ def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
         spark.conf.unset(key)
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark look up a list of paths with a task per core, where it would start one per path."""
+    cores = spark.sparkContext.defaultParallelism
+    return default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(cores))
+
+
 def run_concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent Spark actions at once, so that small ones do not queue up on an idle cluster."""
     in_callers_job_group = inheritable_thread_target(spark)

@@ -1,5 +1,6 @@
 """The archive of CSV exports, a table with one row per stored copy, and restoring it as files."""
 
+import json
 import uuid
 from collections.abc import Iterator
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from guestlex import storage
 from guestlex.operators.layout import broadcast_if_small
-from guestlex.sources.exports import stored_name
+from guestlex.sources.file_names import HASHED_PREFIX, LONG_NAMES_FOLDER, stored_name
 
 PRIMARY, MIRROR = "primary", "mirror"
 
@@ -26,15 +27,16 @@ def used_copies(archive: DataFrame) -> DataFrame:
     return _preferred_copies(archive, "file_name")
 
 
-def restore_locations(archive: DataFrame, folder: str) -> list[str]:
+def restore_locations(archive: DataFrame, folder: str, only_used: bool = False) -> list[str]:
     """Write the copies into a primary and a mirror folder below ``folder``, and return those two.
 
     Every location but the primary counts as the mirror. A folder holds one file of a name, the
-    copy with the lowest ``file_id``.
+    copy with the lowest ``file_id``. ``only_used`` leaves out the mirrors of files that have a primary.
     """
     side = F.when(F.col("location") == PRIMARY, PRIMARY).otherwise(MIRROR)
     locations = [storage.make_folder(archive.sparkSession, storage.child(folder, name)) for name in (PRIMARY, MIRROR)]
-    restore_files(_preferred_copies(archive, "file_name", side), folder, subfolder=side)
+    copies = used_copies(archive) if only_used else _preferred_copies(archive, "file_name", side)
+    restore_files(copies, folder, subfolder=side)
     return locations
 
 
@@ -49,15 +51,24 @@ def restore_files(copies: DataFrame, folder: str, subfolder: Column | None = Non
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
+
+        def put(path: str, content: bytes) -> None:
+            unfinished = f"{root}/.{uuid.uuid4().hex}"
+            with file_system.open_output_stream(unfinished) as stream:
+                stream.write(content)
+            file_system.move(unfinished, path)
+
         for batch in batches:
-            for path, content in zip(*batch.columns, strict=True):
-                unfinished = f"{root}/.{uuid.uuid4().hex}"
-                with file_system.open_output_stream(unfinished) as stream:
-                    stream.write(content.as_buffer())
-                file_system.move(unfinished, f"{root}/{path.as_py()}")
+            for place, name, file_name, content in zip(*batch.columns, strict=True):
+                parent = f"{root}/{place}" if place.is_valid else root
+                if str(name).startswith(HASHED_PREFIX):
+                    file_system.create_dir(f"{parent}/{LONG_NAMES_FOLDER}")
+                    put(f"{parent}/{LONG_NAMES_FOLDER}/{name}", json.dumps({"full_name": str(file_name)}).encode())
+                put(f"{parent}/{name}", content.as_buffer())
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
-    files = copies.select(F.concat_ws("/", F.lit(subfolder), stored_name(F.col("file_name"))).alias("path"), "content")
+    place, name = F.lit(subfolder).cast("string"), stored_name(F.col("file_name"))
+    files = copies.select(place.alias("place"), name.alias("name"), "file_name", "content")
     files.mapInArrow(write, "n_files bigint").write.format("noop").mode("append").save()
 
 

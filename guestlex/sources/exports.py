@@ -5,40 +5,41 @@ missing and the reason in ``problem``.
 """
 
 import re
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from guestlex import storage
 from guestlex.functions.votes import on_rating_scale
-from guestlex.operators.layout import broadcast_if_small, with_total_before
-from guestlex.session import default_setting
+from guestlex.operators.layout import broadcast_if_small, by_review, join_skewed, with_total_before
+from guestlex.session import few_listing_tasks
+from guestlex.sources import file_names
 
 # What can be wrong with a record. It is reported under the first of these that applies.
 PROBLEMS = ("bad_shape", "missing_rating", "unreadable_rating", "out_of_range", "missing_review")
+# The columns that tell which stretch of which file a record is from. One task reads each stretch.
+SPLIT_COLUMNS = ("file_name", "split_start")
 
-_MISSING_VALUES = ("", "NA")
-
-# Spark fills ``malformed`` with the raw text of a record that does not have exactly two fields.
-_RAW_SCHEMA = "review string, rating string, malformed string"
-_CSV_OPTIONS = {
+CSV_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
-    "multiLine": True,
     "escape": '"',
     # With LF as the separator, the CR of a CRLF is trimmed as white space, and line breaks inside
     # quotes are left as they are.
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": True,
     "ignoreTrailingWhiteSpace": True,
-    # The parser gives up on a record with more fields, as a long review that lost its quotes can have.
-    "maxColumns": 250_000,
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "malformed",
+    # The parser makes room for this many fields for every file, and gives up on a record with more.
+    "maxColumns": 65_536,
 }
 
+_MISSING_VALUES = ("", "NA")
+_RECORD_SCHEMA = "review string, rating string"
+_FIELD = r'(?:[\x00-\x20]*+"(?:[^"]++|"")*+")?+[^,]*+'
+
 
 def choose_copies(spark: SparkSession, locations: Sequence[str]) -> list[str]:
     """The paths to read so that each file name comes from the first location that has it.
@@ -56,100 +57,139 @@ def choose_copies(spark: SparkSession, locations: Sequence[str]) -> list[str]:
     covered = set(storage.list_entries(spark, preferred))
     for location in fallbacks:
         copies = storage.list_entries(spark, location)
-        paths += [path for name, path in copies.items() if name not in covered]
+        needed = [path for name, path in copies.items() if name not in covered]
+        paths += [location] if len(needed) == len(copies) else needed
         covered.update(copies)
     return paths
 
 
-def read_records(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    """Read exports, falling back from one location to the next for each file.
+def read_records(
+    spark: SparkSession,
+    paths: Sequence[str],
+    prepare: Callable[[DataFrame], DataFrame] = lambda records: records,
+    single_line: bool = False,
+    staging: str | None = None,
+    share_out_above: int | None = None,
+) -> DataFrame:
+    """Parse the exports at ``paths``, and stage what ``prepare`` makes of their records, below ``staging`` if given.
 
-    Returns ``file_name``, ``review``, ``rating``, the ``rating_field`` as written, and ``problem``.
+    A record has ``review``, ``rating``, the ``rating_field`` as written, ``problem``, the
+    ``SPLIT_COLUMNS``, and a provisional ``review_id`` that counts up within its split.
+
+    Quoted line breaks leave no safe place to cut a file, so one task reads it whole. A caller who
+    knows that every record is a ``single_line`` gets large files read in parallel. Otherwise the records
+    of files with over ``share_out_above`` bytes can be dealt to all tasks before ``prepare`` works on them.
+    If a record has more fields than the parser made room for, the files are measured and parsed again.
     """
-    literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in choose_copies(spark, locations)]
+    options = dict(CSV_OPTIONS)
+    while True:
+        raw = (_parse_lines if single_line else _parse_files)(spark, paths, options)
+        try:
+            records = _interpret(raw) if share_out_above is None else _shared_out(raw, share_out_above)
+            staged = storage.stage(prepare(records), staging)
+            return file_names.with_full_names(_without_headers(staged) if single_line else staged, paths)
+        except (Py4JJavaError, PySparkException) as error:
+            if f"out of bounds for length {options['maxColumns']}" not in str(error):
+                raise
+        # A record over several lines can be wider than any one of them, so the room at least quadruples.
+        options["maxColumns"] = max(_most_fields_in_a_line(spark, paths) + 1, 4 * options["maxColumns"])
+
+
+def load(reader: DataFrameReader, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Load exactly ``paths``, whose names Spark would otherwise take for patterns."""
     with few_listing_tasks(spark):
-        return _interpret(spark.read.schema(_RAW_SCHEMA).options(**_CSV_OPTIONS).csv(literal_paths))
+        return reader.load([re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths])
 
 
-def stream_records(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The rows of :func:`read_records` as a stream of the files that land in ``folder``."""
-    # By default a stream skips a file whose modification time is a week behind the newest one's.
-    reader = spark.readStream.schema(_RAW_SCHEMA).options(**_CSV_OPTIONS, maxFileAge="36500d")
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _interpret(reader.csv(folder))
+def number_records(staged: DataFrame) -> DataFrame:
+    """Make ``review_id`` 1..N by file name and position, and add ``record_number`` within the file.
 
+    ``staged`` needs a row with the ``SPLIT_COLUMNS`` and the provisional id for every record. It is read
+    more than once, and must be a stored table so that all reads see the same ids.
+    """
+    splits = staged.groupBy(*SPLIT_COLUMNS).agg(F.count("*").alias("n_records"), F.min("review_id").alias("first_id"))
+    splits = with_total_before(splits.withColumn("order", F.struct(*SPLIT_COLUMNS)), "n_records", "order")
+    splits = splits.select(
+        *SPLIT_COLUMNS,
+        (F.col("total_before") + 1 - F.col("first_id")).alias("id_shift"),
+        F.min("total_before").over(Window.partitionBy("file_name")).alias("in_earlier_files"),
+    )
+    review_id = F.col("review_id") + F.col("id_shift")
+    return (
+        join_skewed(staged, storage.checkpoint(splits), SPLIT_COLUMNS, by="review_id")
+        .withColumns({"review_id": review_id, "record_number": review_id - F.col("in_earlier_files")})
+        .select(*staged.drop("split_start").columns, "record_number")
+    )
 
-def with_provisional_id(records: DataFrame) -> DataFrame:
-    """Give records, as they come from the reader, a ``review_id`` that is unique but has gaps between files.
 
-    One task reads a file from start to end, so the ids within a file are consecutive and in order.
-    """
-    return records.withColumn("review_id", F.monotonically_increasing_id())
+def trimmed(field: Column) -> Column:
+    """A field without the spaces and tabs around it, and null if that leaves nothing or NA."""
+    value = F.btrim(field, F.lit(" \t"))
+    return F.when(~value.isin(*_MISSING_VALUES), value)
 
 
-def number_records(staged: DataFrame) -> DataFrame:
-    """Close the gaps: make ``review_id`` 1..N by file name and position, and add ``record_number`` within the file.
+def whole_number(field: Column, kind: str = "int") -> Column:
+    """The value of an optionally signed run of ASCII digits that fits ``kind``, else null."""
+    return F.when(field.rlike(r"^[+-]?[0-9]+\z"), field.try_cast(kind))
 
-    ``staged`` needs a row with ``file_name`` for every record of :func:`with_provisional_id`. It is read
-    twice, and must be a stored table so that both reads see the same ids.
-    """
-    files = staged.groupBy("file_name").agg(F.count("*").alias("n_records"), F.min("review_id").alias("first_id"))
-    files = storage.checkpoint(with_total_before(files, "n_records", "file_name"))
-    record_number = F.col("review_id") - F.col("first_id") + 1
-    return (
-        staged.join(broadcast_if_small(files), "file_name")
-        .withColumns({"review_id": F.col("total_before") + record_number, "record_number": record_number})
-        .select(*staged.columns, "record_number")
-    )
 
+def _parse_files(spark: SparkSession, paths: Sequence[str], options: dict) -> DataFrame:
+    """Spark reports the text of each record with a wrong number of fields, so one too many gets it for proper ones."""
+    reader = spark.read.format("csv").schema(f"{_RECORD_SCHEMA}, surplus string, written string")
+    return load(reader.options(**options, multiLine=True, columnNameOfCorruptRecord="written"), spark, paths)
 
-def stored_name(file_name: Column) -> Column:
-    """The name to store an export under; the readers here turn it back.
 
-    Whatever a file system might refuse is percent-encoded. So is a first character that would make
-    Spark hide the file, and the dot of any ending but ".csv", which might be taken for a compression.
-    """
-    encoded = F.url_encode(file_name)
-    for pattern, replacement in ((r"\+", "%20"), (r"\*", "%2A"), ("^_", "%5F"), (r"^\.|\.(?!csv$)", "%2E")):
-        encoded = F.regexp_replace(encoded, pattern, replacement)
-    return encoded
+def _parse_lines(spark: SparkSession, paths: Sequence[str], options: dict) -> DataFrame:
+    fields = F.from_csv("value", _RECORD_SCHEMA, {name: str(value) for name, value in options.items()})
+    lines = _lines(spark, paths).where(F.col("value").rlike(r"[^\x00-\x20]"))
+    return lines.withColumns({"review": fields["review"], "rating": fields["rating"], "written": F.col("value")})
 
 
-def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
-    """Have Spark look up a list of single files with a task per core, where it would start one per file."""
-    cores = spark.sparkContext.defaultParallelism
-    return default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(cores))
+def _without_headers(lines: DataFrame) -> DataFrame:
+    firsts = lines.groupBy("file_name").agg(F.min(F.struct("split_start", "review_id")).alias("first"))
+    headers = storage.checkpoint(firsts.select("first.review_id"))
+    return lines.join(broadcast_if_small(headers), "review_id", "left_anti")
 
 
-def _interpret(raw: DataFrame) -> DataFrame:
-    # Spark reports a name as part of a URI, which encodes the stored name a second time.
-    fields = raw.select(
-        _percent_decode(_percent_decode(F.col("_metadata.file_name"))).alias("file_name"),
-        _field("review").alias("review"),
-        _field("rating").alias("rating_field"),
-        F.col("malformed").isNull().alias("has_two_fields"),
-    )
-    rating_field, has_two_fields = F.col("rating_field"), F.col("has_two_fields")
-    rating = F.when(has_two_fields & rating_field.rlike(r"^[+-]?[0-9]+\z"), rating_field.try_cast("int"))
-    symptoms = [
-        ~has_two_fields,
-        rating_field.isNull(),
-        F.col("rating").isNull(),
-        ~on_rating_scale(F.col("rating")),
-        F.col("review").isNull(),
-    ]
-    problem = F.coalesce(*(F.when(symptom, name) for symptom, name in zip(symptoms, PROBLEMS, strict=True)))
-    return fields.withColumn("rating", rating).select(
-        "file_name", "review", "rating", "rating_field", problem.alias("problem")
-    )
+def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return load(spark.read.format("text").option("lineSep", "\n"), spark, paths)
 
 
-def _field(name: str) -> Column:
-    trimmed = F.btrim(name, F.lit(" \t"))
-    return F.when(~trimmed.isin(*_MISSING_VALUES), trimmed)
+def _most_fields_in_a_line(spark: SparkSession, paths: Sequence[str]) -> int:
+    n_commas = F.octet_length("value") - F.octet_length(F.replace("value", F.lit(",")))
+    return _lines(spark, paths).agg(F.max(n_commas)).first()[0] + 1
 
 
-def _percent_decode(name: Column) -> Column:
-    decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.coalesce(F.when(name.contains("%"), decoded), name)
+def _shared_out(raw: DataFrame, above_bytes: int) -> DataFrame:
+    """Spark applies a condition on the file size to its listing, so each file is still read only once."""
+    is_large = F.col("_metadata.file_size") > above_bytes
+    if raw.where(is_large).isEmpty():
+        return _interpret(raw)
+    return _interpret(raw.where(~is_large)).union(by_review(_interpret(raw.where(is_large))))
+
+
+def _interpret(raw: DataFrame) -> DataFrame:
+    # The parser also trims control characters, so a field without quotes is taken as it was written.
+    written = F.btrim("written", F.lit("\r\n"))
+    first = F.substring_index(F.substring_index(written, ",", 1), "\n", -1)
+    last = F.substring_index(written, ",", -1)
+    has_two_fields = F.coalesce(written.rlike(rf"^{_FIELD},{_FIELD}\z"), F.lit(False))
+    fields = raw.select(
+        file_names.given_name(F.col("_metadata.file_name")).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.when(~written.rlike(r'^[\x00-\x20]*+"'), first).otherwise(F.col("review")).alias("review"),
+        F.when(has_two_fields & ~last.contains('"'), last).otherwise(F.col("rating")).alias("rating_field"),
+        has_two_fields.alias("has_two_fields"),
+    ).withColumns({name: trimmed(F.col(name)) for name in ("review", "rating_field")})
+
+    rating, rating_field, has_two_fields = F.col("rating"), F.col("rating_field"), F.col("has_two_fields")
+    symptoms = [~has_two_fields, rating_field.isNull(), rating.isNull(), ~on_rating_scale(rating), F.col("review").isNull()]
+    problem = F.coalesce(*(F.when(symptom, name) for symptom, name in zip(symptoms, PROBLEMS, strict=True)))
+    return fields.withColumn("rating", F.when(has_two_fields, whole_number(rating_field))).select(
+        F.monotonically_increasing_id().alias("review_id"),
+        *SPLIT_COLUMNS,
+        "review",
+        "rating",
+        "rating_field",
+        problem.alias("problem"),
+    )

@@ -1,103 +1,182 @@
-"""Upserts on plain Parquet, for tables that are too large to rewrite on every change."""
+"""Upserts on plain Parquet, for tables that are too large to read or rewrite on every change."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guestlex import storage
 from guestlex.operators.layout import broadcast_if_small
-from guestlex.operators.reports import small_table
+from guestlex.operators.reports import small_table, top_per_group
+from guestlex.session import few_listing_tasks
 from guestlex.sources.schemas import Schema, ddl
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+MAX_PARTS = 1024
+
+_MANIFEST = "_manifest.json"
+
+
+def in_ranges(number: str, width: int, max_parts: int = MAX_PARTS) -> str:
+    """A ``part`` expression that keeps each range of ``width`` values together, in one of ``max_parts`` parts."""
+    return f"pmod(({number}) DIV {width}, {max_parts})"
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    """For each part the versions that make it up: the first holds it whole, the others changes to it."""
+
+    version: int = -1
+    parts: dict[str, list[int]] = field(default_factory=dict)
+    properties: dict[str, str] = field(default_factory=dict)
+
+    def pieces(self) -> set[tuple[int, str]]:
+        return {(version, part) for part, versions in self.parts.items() for version in versions}
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per ``key``, kept as numbered versions in subfolders of ``path``.
+    """A table with one row per ``key``, divided by the SQL expression ``part`` over the key columns.
 
-    A version holds either the whole table or only the rows that changed, and counts once Spark has
-    marked it complete. A job that stops midway therefore leaves the table as it was, and writing a
-    version again gives the same table. After ``max_changes`` versions of changes the next one is
-    whole again; the versions before it are no longer read and can be archived.
+    Each write is a numbered version in a subfolder of ``path``. It holds only the rows that changed,
+    and counts once its manifest is there, so a job that stops midway leaves the table as it was and
+    writing the latest version again gives the same table. A look-up reads only the parts of its
+    keys, and a part with ``max_changes`` versions of changes is rewritten when it next changes.
+
+    What neither of the last two versions needs is removed if this object wrote it. What earlier runs
+    left is named by :meth:`obsolete_folders`, for their owner to archive or remove.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
     key: Sequence[str]
+    part: str = "0"
     max_changes: int = 16
+    _own_pieces: set[tuple[int, str]] = field(default_factory=set, init=False, repr=False, compare=False)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the version ``before``."""
-        snapshot, changes = self._live_folders(before)
-        rows = self._scan(snapshot)
-        if changes:
-            rows = self._merge(rows, self._scan(changes))
-        return rows.select(*self.schema)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        manifest = self._manifest()
+        return self._rows(manifest, manifest.parts).select(*self.schema)
 
     def look_up(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of :meth:`read` whose key is in ``keys``."""
-        return self._match(self.read(before), keys, "left_semi")
+        """The rows whose key is in ``keys``, now or before the latest version ``before``.
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        version = self.next_version()
-        self._write(self._stamp(rows, version, F.lit(False)), version, _SNAPSHOT)
+        ``keys`` is read twice. If it has only some of the key columns, all parts are searched for those.
+        """
+        manifest = self._manifest(before)
+        columns = [name for name in self.key if name in keys.columns]
+        parts = self._parts_of(keys) if len(manifest.parts) > 1 and columns == [*self.key] else manifest.parts
+        return _match(self._rows(manifest, parts), keys, columns, "left_semi").select(*self.schema)
 
-    def upsert(self, rows: DataFrame, version: int | None = None, delete_where: Column | None = None) -> None:
+    def properties(self) -> dict[str, str]:
+        """What has been recorded about the table as a whole. It changes together with the rows or not at all."""
+        return self._manifest().properties
+
+    def replace(self, rows: DataFrame, properties: Mapping[str, str] | None = None) -> None:
+        """Make ``rows`` the whole content of the table."""
+        previous = self._manifest()
+        version = previous.version + 1
+        self._commit(self._stamp(rows, version, F.lit(False)), version, previous, previous.parts, properties)
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        delete_where: Column | None = None,
+        properties: Mapping[str, str] | None = None,
+    ) -> None:
         """Insert or replace ``rows`` by key; those that satisfy ``delete_where`` remove their key instead."""
-        version = self.next_version() if version is None else version
+        previous = self._manifest(version)
+        version = previous.version + 1 if version is None else version
         changed = self._stamp(rows, version, F.lit(False) if delete_where is None else delete_where)
-        snapshot, changes = self._live_folders(version)
-        if len(changes) < self.max_changes:
-            self._write(changed, version, _CHANGES)
-        else:
-            self._write(self._merge(self._scan(snapshot), self._scan(changes).union(changed)), version, _SNAPSHOT)
+        due = {part for part, versions in previous.parts.items() if len(versions) > self.max_changes}
+        if due:
+            changed = storage.checkpoint(changed)
+            due &= self._parts_of(changed)
+            is_due = self._part().isin(due)
+            changed = changed.where(~is_due).union(self._rows(previous, due, changed.where(is_due)))
+        self._commit(changed, version, previous, due, properties)
 
     def next_version(self) -> int:
         """The number after that of the last complete version."""
-        snapshot, changes = self._live_folders(None)
-        return max((_version_of(name) + 1 for name in snapshot + changes), default=0)
-
-    def _live_folders(self, before: int | None) -> tuple[list[str], list[str]]:
-        """The last complete snapshot, if there is one, and the complete changes since."""
-        changes = []
-        for name in sorted(storage.list_entries(self.spark, self.path), reverse=True):
-            is_wanted = before is None or _version_of(name) < before
-            if is_wanted and storage.exists(self.spark, storage.child(self.path, name, "_SUCCESS")):
-                if name.endswith(_SNAPSHOT):
-                    return [name], changes
-                changes.append(name)
-        return [], changes
-
-    def _scan(self, folders: list[str]) -> DataFrame:
+        return self._manifest().version + 1
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that neither the current version nor the one before it reads."""
+        current = self._manifest()
+        stored = {piece for version in self._versions() if version < current.version for piece in self._pieces(version)}
+        obsolete = stored - current.pieces() - self._manifest(current.version).pieces()
+        return [self._folder(*piece) for piece in sorted(obsolete)]
+
+    def _folder(self, version: int, part: str | None = None) -> str:
+        return storage.child(self.path, f"{version:012d}", *([] if part is None else [f"part={part}"]))
+
+    def _versions(self) -> list[int]:
+        return sorted((int(name) for name in storage.list_entries(self.spark, self.path) if name.isdigit()), reverse=True)
+
+    def _pieces(self, version: int) -> set[tuple[int, str]]:
+        return {(version, name.removeprefix("part=")) for name in storage.list_entries(self.spark, self._folder(version))}
+
+    def _manifest(self, before: int | None = None) -> _Manifest:
+        for version in self._versions():
+            location = storage.child(self._folder(version), _MANIFEST)
+            if (before is None or version < before) and storage.exists(self.spark, location):
+                return _Manifest(**json.loads(storage.read_bytes(self.spark, location)))
+        return _Manifest()
+
+    def _part(self) -> Column:
+        return F.coalesce(F.expr(self.part).cast("string"), F.lit("none"))
+
+    def _parts_of(self, keys: DataFrame) -> set[str]:
+        """``part`` has to keep their number small, as :func:`in_ranges` or a month does."""
+        return {part for (part,) in keys.select(self._part()).distinct().collect()}
+
+    def _rows(self, manifest: _Manifest, parts: Iterable[str], newest: DataFrame | None = None) -> DataFrame:
+        histories = {part: manifest.parts[part] for part in parts if part in manifest.parts}
+        whole = self._scan([(versions[0], part) for part, versions in histories.items()])
+        pieces = [(version, part) for part, versions in histories.items() for version in versions[1:]]
+        if pieces or newest is not None:
+            changes = self._scan(pieces) if newest is None else self._scan(pieces).union(newest)
+            latest = top_per_group(changes, self.key, [F.desc("_version")], 1).drop("place")
+            whole = _match(whole, changes, self.key, "left_anti").union(latest)
+        return whole.where(~F.col("_deleted"))
+
+    def _scan(self, pieces: list[tuple[int, str]]) -> DataFrame:
         schema = ddl({**self.schema, "_version": "bigint", "_deleted": "boolean"})
-        if not folders:
+        if not pieces:
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(storage.child(self.path, name) for name in folders))
-
-    def _merge(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-        latest = changes.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col("_deleted")).drop("_age")
-        return self._match(snapshot, changes, "left_anti").union(latest)
-
-    def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        wanted = keys.select(*(F.col(name).alias(f"_{name}") for name in self.key))
-        same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self.key]
-        return rows.join(broadcast_if_small(wanted), same_key, how)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        with few_listing_tasks(self.spark):
+            return reader.parquet(*(self._folder(*piece) for piece in pieces))
 
     def _stamp(self, rows: DataFrame, version: int, deleted: Column) -> DataFrame:
         columns = (F.col(name).cast(kind) for name, kind in self.schema.items())
         return rows.select(*columns, F.lit(version).cast("bigint").alias("_version"), deleted.alias("_deleted"))
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        # Some clusters turn off the marker that tells a complete version from an unfinished one.
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(storage.child(self.path, f"{version:012d}-{kind}"))
-
-
-def _version_of(folder_name: str) -> int:
-    return int(folder_name.partition("-")[0])
+    def _commit(
+        self, rows: DataFrame, version: int, previous: _Manifest, whole: Iterable[str], properties: Mapping | None
+    ) -> None:
+        """Write a version in which the parts ``whole`` start afresh."""
+        # Rebalancing gives a quiet part one file and a busy part as many tasks as it needs.
+        writer = rows.withColumn("part", self._part()).hint("rebalance", "part").write
+        writer.partitionBy("part").option("partitionOverwriteMode", "static").parquet(self._folder(version), "overwrite")
+        written = self._pieces(version)
+        parts = {part: versions for part, versions in previous.parts.items() if part not in whole}
+        parts |= {part: [*parts.get(part, ()), version] for _, part in written}
+        manifest = _Manifest(version, parts, {**previous.properties, **(properties or {})})
+        content = json.dumps(asdict(manifest)).encode()
+        storage.write_bytes(self.spark, storage.child(self._folder(version), _MANIFEST), content)
+
+        self._own_pieces.update(written)
+        for piece in self._own_pieces - manifest.pieces() - previous.pieces():
+            self._own_pieces.remove(piece)
+            is_last_of_version = all(number != piece[0] for number, _ in self._own_pieces)
+            storage.remove_own_folder(self.spark, self._folder(piece[0]) if is_last_of_version else self._folder(*piece))
+
+
+def _match(rows: DataFrame, keys: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+    wanted = keys.select(*(F.col(name).alias(f"_{name}") for name in columns))
+    return rows.join(broadcast_if_small(wanted), [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in columns], how)

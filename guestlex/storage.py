@@ -8,7 +8,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,11 +57,16 @@ def session_folder(spark: SparkSession, purpose: str) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Make a new folder, and remove it again at the end of the block."""
     folder = new_folder(spark, purpose)
-    file_system, path = _locate(spark, folder)
     try:
         yield folder
     finally:
-        file_system.delete(path, True)
+        remove_own_folder(spark, folder)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has itself made in this run."""
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -70,13 +75,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, within: str | None = None) -> DataFrame:
     """Compute ``frame`` once into a Parquet table that lasts until the application ends.
 
-    Suits large tables that are read by column.
+    Suits large tables that are read by column. Placed ``within`` a scratch folder, it goes with that.
     """
     spark = frame.sparkSession
-    folder = session_folder(spark, "staged")
+    folder = child(within, uuid.uuid4().hex) if within else session_folder(spark, "staged")
     frame.write.mode("append").option("parquet.block.size", STAGED_ROW_GROUP_BYTES).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
@@ -117,13 +122,20 @@ def for_arrow(uri: str) -> str:
 
 
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
-    """Write a small new file."""
+    """Write a small new file, which appears whole or not at all."""
     file_system, path = _locate(spark, location)
-    stream = file_system.create(path, False)
-    try:
+    unfinished = path.suffix(f".{uuid.uuid4().hex}")
+    with closing(file_system.create(unfinished, False)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
+    if not file_system.rename(unfinished, path):
+        raise OSError(f"could not write {location}")
+
+
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes())
 
 
 def list_entries(spark: SparkSession, location: str) -> dict[str, str]:

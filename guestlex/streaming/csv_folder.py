@@ -7,11 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from guestlex.methods import POLARITY, Method
 from guestlex.operators.evaluation import accuracy
-from guestlex.plans.ingest import score_records
-from guestlex.sources.exports import with_provisional_id
+from guestlex.plans.ingest import score_exports
+from guestlex.sources.exports import number_records
 from guestlex.sources.word_lists import WordLists
+from guestlex.storage import scratch_folder
 from guestlex.streaming.runner import append_batch, read_batches, start_batches
 
+MAX_FILES_PER_BATCH = 10_000
+
 _FILE_SCHEMA = {
     "file_name": "string",
     "n_records": "bigint",
@@ -22,12 +25,22 @@ _FILE_SCHEMA = {
 }
 
 
+def landing_files(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
+    """The ``path`` of each file that lands in ``folder``, as a stream. No content is read."""
+    reader = spark.readStream.format("binaryFile")
+    reader = reader.schema("path string, modificationTime timestamp, length long, content binary")
+    # By default a stream skips a file whose modification time is a week behind the newest one's.
+    reader = reader.options(maxFileAge="36500d", maxFilesPerTrigger=max_files_per_batch or MAX_FILES_PER_BATCH)
+    return reader.load(folder).select("path")
+
+
 @dataclass
 class FileScores:
     """Appends every record to ``scored_records`` and every file's figures to ``file_accuracy`` in ``output``.
 
-    Spark remembers which files it has read and puts each in one batch only, so a file's figures are
-    final as soon as they are written.
+    A record is known by its ``file_name`` and ``record_number``. Spark remembers which files it has
+    seen and puts each in one batch only, so a file's figures are final as soon as they are written.
+    The files of a batch go through the same reader as a load, so no record can stop the stream.
     """
 
     spark: SparkSession
@@ -35,14 +48,17 @@ class FileScores:
     output: str
     method: Method = POLARITY
 
-    def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start on the stream of ``stream_records``, or resume where the last run on ``output`` stopped."""
-        return start_batches(records, self.process, self.output, every)
+    def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start on the stream of :func:`landing_files`, or resume where the last run on ``output`` stopped."""
+        return start_batches(files, self.process, self.output, every)
 
     def process(self, batch: DataFrame, number: int) -> None:
         """Score the files of one micro-batch."""
-        scores = score_records(with_provisional_id(batch), self.word_lists, self.method)
-        stored = append_batch(scores.withColumnRenamed("review_id", "serial"), self.output, "scored_records", number)
+        if not (paths := [path for (path,) in batch.collect()]):
+            return
+        with scratch_folder(self.spark, "batch") as staging:
+            scores = number_records(score_exports(self.spark, paths, self.word_lists, self.method, staging))
+            stored = append_batch(scores.drop("review_id"), self.output, "scored_records", number)
         files = accuracy(stored, "file_name").withColumnRenamed("n_reviews", "n_records")
         append_batch(files.select(*_FILE_SCHEMA), self.output, "file_accuracy", number)
 

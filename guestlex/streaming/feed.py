@@ -2,11 +2,14 @@
 
 Messages come late, out of order and more than once, and none of that changes a result. For that
 reason no watermark discards anything: the jobs remember each message's id, or each review's
-latest version. Text is never kept, and every batch writes only the rows that it changes.
+latest version. They keep that in tables divided by ranges of ids or dates, so a batch reads and writes
+only the parts that its own messages fall in. Text is scored where it is read, and never kept.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +20,9 @@ from guestlex.functions.columns import ratio, rows_of
 from guestlex.methods import POLARITY, STARS
 from guestlex.operators.evaluation import is_correct, with_accuracy
 from guestlex.operators.scoring import only_scored, outcome, score_reviews, tally
-from guestlex.plans.upkeep import newer_versions, open_score_table
+from guestlex.plans.upkeep import SCORE_SCHEMA, newer_versions
 from guestlex.sources import schemas
-from guestlex.sources.keyed_table import KeyedTable
+from guestlex.sources.keyed_table import MAX_PARTS, KeyedTable, in_ranges
 from guestlex.sources.word_lists import WordLists
 from guestlex.streaming.runner import append_batch, read_batches, start_batches
 
@@ -39,7 +42,11 @@ def read_feed(spark: SparkSession, folder: str, max_files_per_batch: int | None
 
 @dataclass
 class FeedJob(ABC):
-    """A streaming job that keeps its tables and its progress in the folder ``output``."""
+    """A streaming job that keeps its tables and its progress in the folder ``output``.
+
+    A table has up to ``max_parts`` parts, which take ranges of ``ids_per_part`` ids in turn. Both must
+    stay the same for all runs on one folder; the size of the cluster is free to change.
+    """
 
     # The methods whose lexicons ``word_lists`` must hold.
     METHODS = (POLARITY,)
@@ -47,14 +54,16 @@ class FeedJob(ABC):
     spark: SparkSession
     word_lists: WordLists
     output: str
+    ids_per_part: int = 1 << 20
+    max_parts: int = MAX_PARTS
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on a stream of messages, or resume where the last run on ``output`` stopped."""
         return start_batches(self.select(messages), self.process, self.output, every)
 
     def select(self, messages: DataFrame) -> DataFrame:
-        """The messages that the job acts on: unless it says otherwise, each one with a text, once."""
-        return messages.where(F.col("change_type") != "delete").dropDuplicates(["message_id"])
+        """The messages that the job acts on: unless it says otherwise, those with a text."""
+        return messages.where(F.col("change_type") != "delete")
 
     @abstractmethod
     def process(self, batch: DataFrame, number: int) -> None:
@@ -64,6 +73,25 @@ class FeedJob(ABC):
     def result(self) -> DataFrame:
         """What the job has found so far."""
 
+    @cached_property
+    def seen(self) -> KeyedTable:
+        return self._table("seen_messages", {"message_id": "bigint"}, ["message_id"])
+
+    def _table(self, name: str, schema: schemas.Schema, key: Sequence[str], part: str | None = None) -> KeyedTable:
+        part = part or in_ranges(key[0], self.ids_per_part, self.max_parts)
+        return KeyedTable(self.spark, storage.child(self.output, name), schema, key, part)
+
+    def _first_deliveries(self, scores: DataFrame, number: int) -> DataFrame:
+        """The scored messages that no earlier batch had, which are now remembered too.
+
+        Scoring has already made one row of the copies within this batch, and their doubled votes
+        have the same mean.
+        """
+        scores = storage.checkpoint(scores)
+        new = storage.checkpoint(scores.join(self.seen.look_up(scores, before=number), "message_id", "left_anti"))
+        self.seen.upsert(new, number)
+        return new
+
 
 class MessageScores(FeedJob):
     """Appends each posted or edited text to ``scored_messages``, with its polarity and a star estimate."""
@@ -76,7 +104,7 @@ class MessageScores(FeedJob):
         scored = tally(batch, self.word_lists, self.METHODS, keep=["message_id", "review_id"]).withColumns(
             {"score": polarity["score"], "prediction": polarity["prediction"], "stars": outcome(STARS)["prediction"]}
         )
-        append_batch(scored.select(*self.SCHEMA), self.output, "scored_messages", number)
+        append_batch(self._first_deliveries(scored.select(*self.SCHEMA), number), self.output, "scored_messages", number)
 
     def result(self) -> DataFrame:
         return read_batches(self.spark, self.output, "scored_messages", self.SCHEMA)
@@ -85,16 +113,16 @@ class MessageScores(FeedJob):
 class DailyAccuracy(FeedJob):
     """Keeps ``daily_counts`` by the day a text was written, so a late message corrects an earlier day."""
 
-    @property
+    @cached_property
     def days(self) -> KeyedTable:
         counts = dict.fromkeys(["n_scored", "n_no_votes", "n_late", "n_correct"], "bigint")
-        path = storage.child(self.output, "daily_counts")
-        return KeyedTable(self.spark, path, {"change_date": "date", **counts}, key=["change_date"])
+        return self._table("daily_counts", {"change_date": "date", **counts}, ["change_date"], "year(change_date)")
 
     def process(self, batch: DataFrame, number: int) -> None:
         scores = score_reviews(batch, self.word_lists, POLARITY, carry=["message_id", "changed_at", "received_at"])
         is_late = F.col("received_at") > F.timestamp_add("HOUR", F.lit(LATE_AFTER_HOURS), "changed_at")
-        increments = scores.groupBy(F.col("changed_at").cast("date").alias("change_date")).agg(
+        new = self._first_deliveries(scores, number)
+        increments = new.groupBy(F.col("changed_at").cast("date").alias("change_date")).agg(
             F.count("*").alias("n_scored"),
             F.count_if(F.col("n_votes") == 0).alias("n_no_votes"),
             F.count_if(is_late).alias("n_late"),
@@ -115,22 +143,23 @@ class HotelAlerts(FeedJob):
     SCHEMA = {"hotel_id": "bigint", "window_start": "date", "n_scored": "bigint", "n_negative": "bigint"}
     KEY = ("hotel_id", "window_start")
 
-    @property
+    @cached_property
     def windows(self) -> KeyedTable:
-        return KeyedTable(self.spark, storage.child(self.output, "hotel_windows"), self.SCHEMA, self.KEY)
+        return self._by_week("hotel_windows")
 
-    @property
+    @cached_property
     def alerts(self) -> KeyedTable:
-        return KeyedTable(self.spark, storage.child(self.output, "alerts"), self.SCHEMA, self.KEY)
+        return self._by_week("alerts")
 
     def select(self, messages: DataFrame) -> DataFrame:
-        return super().select(messages.where((F.col("change_type") == "post") & F.col("hotel_id").isNotNull()))
+        return messages.where((F.col("change_type") == "post") & F.col("hotel_id").isNotNull())
 
     def process(self, batch: DataFrame, number: int) -> None:
         scores = score_reviews(batch, self.word_lists, POLARITY, carry=["message_id", "hotel_id", "changed_at"])
         # Reviews are counted by day first, so it is days and not reviews that are copied into each window.
         increments = (
-            scores.groupBy("hotel_id", F.col("changed_at").cast("date").alias("day"))
+            self._first_deliveries(scores, number)
+            .groupBy("hotel_id", F.col("changed_at").cast("date").alias("day"))
             .agg(F.count("*").alias("n_scored"), F.count_if(F.col("prediction") == 0).alias("n_negative"))
             .withColumn("days_back", F.explode(F.sequence(F.lit(0), F.lit(ALERT_WINDOW_DAYS - 1))))
             .withColumn("window_start", F.date_sub("day", "days_back"))
@@ -143,6 +172,9 @@ class HotelAlerts(FeedJob):
     def result(self) -> DataFrame:
         return self.windows.read().withColumn("alert", _is_alert())
 
+    def _by_week(self, name: str) -> KeyedTable:
+        return self._table(name, self.SCHEMA, self.KEY, in_ranges("unix_date(window_start)", 7, self.max_parts))
+
 
 class HotelStanding(FeedJob):
     """Keeps ``hotel_totals`` over the current version of each review, taking back the versions it replaces.
@@ -152,16 +184,19 @@ class HotelStanding(FeedJob):
 
     SCHEMA = {"hotel_id": "bigint", "n_scored": "bigint", "n_negative": "bigint", "score_sum": "decimal(38,17)"}
 
-    @property
+    @cached_property
     def hotels(self) -> KeyedTable:
-        return KeyedTable(self.spark, storage.child(self.output, "hotel_totals"), self.SCHEMA, key=["hotel_id"])
+        return self._table("hotel_totals", self.SCHEMA, ["hotel_id"])
+
+    @cached_property
+    def versions(self) -> KeyedTable:
+        return self._table("review_versions", SCORE_SCHEMA, ["review_id"])
 
     def select(self, messages: DataFrame) -> DataFrame:
         return messages
 
     def process(self, batch: DataFrame, number: int) -> None:
-        versions = open_score_table(self.spark, self.output)
-        changes = storage.checkpoint(newer_versions(versions, batch, self.word_lists, before=number))
+        changes = storage.checkpoint(newer_versions(self.versions, batch, self.word_lists, before=number))
         entries = rows_of(
             {"sign": sign, **{name: F.col(prefix + name) for name in ("hotel_id", "score", "prediction")}}
             for sign, prefix in ((1, ""), (-1, "replaced."))
@@ -176,7 +211,7 @@ class HotelStanding(FeedJob):
                 F.sum((sign * F.col("score")).cast("decimal(18,17)")).alias("score_sum"),
             )
         )
-        versions.upsert(changes, number)
+        self.versions.upsert(changes, number)
         self.hotels.upsert(_add(self.hotels, increments, number), number, delete_where=F.col("n_scored") == 0)
 
     def result(self) -> DataFrame:

@@ -8,9 +8,9 @@ whatever lands in that inbox next.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from guestlex.session import few_listing_tasks
 from guestlex.sources.archive import restore_files, used_copies
-from guestlex.sources.exports import few_listing_tasks, stream_records
-from guestlex.streaming.csv_folder import FileScores
+from guestlex.streaming.csv_folder import FileScores, landing_files
 from guestlex.streaming.feed import FeedJob, read_feed
 
 FEED_DELIVERIES = 3
@@ -30,7 +30,7 @@ def replay_archive(job: FileScores, archive: DataFrame, inbox: str, n_deliveries
     for delivery in _consecutive_parts(used_copies(archive), "file_id", n_deliveries):
         restore_files(delivery, inbox)
         with few_listing_tasks(job.spark):
-            job.start(stream_records(job.spark, inbox)).awaitTermination()
+            job.start(landing_files(job.spark, inbox)).awaitTermination()
     return job.result()
 
 

@@ -43,8 +43,16 @@ def test_a_query_is_written_where_asked(spark, plain_tables, output):
     assert spark.read.csv(f"{output}/preview_reviews", header=True).count() == 6
 
 
-def test_the_maintenance_jobs_share_one_folder(spark, awkward_folder, output):
-    for job in ("build", "merge-feed", "rescore", "history"):
+def test_exports_are_loaded_by_position_or_by_header(spark, tmp_path, output):
+    (tmp_path / "a.csv").write_text("Stars,Text\n4,5\n")
+    for options, expected in (("--single-line", ("4", 5)), ("--columns Text Stars", ("5", 4))):
+        main(f"load --reviews {tmp_path}/a.csv --output {output} {options}".split())
+        assert rows(spark.read.parquet(f"{output}/reviews"), "review", "rating") == [expected]
+
+
+@pytest.mark.parametrize("jobs", ["build merge-feed rescore history", "build rescore add-late merge-feed"])
+def test_the_maintenance_jobs_share_one_folder(spark, awkward_folder, output, jobs):
+    for job in jobs.split():
         main(["maintain", job, "--tables", awkward_folder, "--output", output])
     scores = upkeep.current_scores(upkeep.open_score_table(spark, output))
     assert rows(scores.where("review_id = 501"), "score", "message_id") == [(0.5, 9)]

@@ -6,9 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from guestlex import EMOTION, Tables
+from guestlex import EMOTION, POLARITY, Tables
+from guestlex.operators.reports import small_table
 from guestlex.plans import analyses, ingest
-from guestlex.sources import exports
+from guestlex.session import default_setting
+from guestlex.sources import exports, schemas
 from guestlex.sources.archive import restore_locations
 from guestlex.sources.sinks import write_csv
 from tests.helpers import rated_texts, rows
@@ -28,6 +30,11 @@ def troublesome_texts(n: int, seed: int) -> list[str]:
     return ["".join(generator.choices(TROUBLE, k=generator.randint(1, 8))) for _ in range(n)]
 
 
+def archive_of(spark, contents, location="primary"):
+    files = [(number, name, location, content) for number, (name, content) in enumerate(contents.items())]
+    return small_table(spark, files, schemas.ddl(schemas.FILE_ARCHIVE))
+
+
 @pytest.fixture
 def ten_exported(tmp_path):
     write_export(tmp_path / "exports" / "b.csv", [review[1:] for review in TEN_REVIEWS[4:]])
@@ -48,6 +55,19 @@ def test_many_troublesome_files_load_in_order_with_dense_ids(spark, tmp_path):
     assert rows(loaded, "review_id", "file_name", "record_number", "review", "rating") == expected
 
 
+def test_records_across_and_beyond_the_parsers_buffer_stay_whole(spark, tmp_path):
+    generator = random.Random(3)
+    texts = [generator.choice(["x", 'x"\n,x']) * generator.randint(1, 300) for _ in range(8000)]
+    texts[10:10] = ["y" * 2_500_000, "y,\ny" * 600_000]
+    for number in range(12):
+        # The first buffer of a mebibyte ends at each place near the end of a record in turn.
+        write_export(tmp_path / f"a{number:02}.csv", [("z" * ((1 << 20) - 25 + number), 1), ("next", 2)], "\r\n")
+    write_export(tmp_path / "b.csv", [(text, 3) for text in texts])
+    loaded = ingest.read_reviews(spark, [str(tmp_path)]).selectExpr("review_id", "length(review)", "rating")
+    expected = [record for number in range(12) for record in (((1 << 20) - 25 + number, 1), (4, 2))]
+    assert [row[1:] for row in rows(loaded)] == expected + [(len(text), 3) for text in texts]
+
+
 def test_faulty_records_are_kept_and_reported(spark, tmp_path, output):
     (tmp_path / "a.csv").write_text('\n \nReview,Rating\nok,5\nalone\n\nx,4/5\nx,NA\n "padded, quoted" ,9\nNA,1\nx,1,2')
     written = ingest.load_reviews(spark, [str(tmp_path / "a.csv")], output)
@@ -69,12 +89,81 @@ def test_lost_and_broken_quotes_harm_no_other_file(spark, tmp_path):
     assert rows(records, "review_id", "rating", "problem")[:2] == [(1, None, "bad_shape"), (2, 4, None)]
 
 
+def test_a_record_with_a_quarter_of_a_million_fields_is_only_a_bad_shape(spark, output):
+    archive = archive_of(spark, {"a.csv": "Review,Rating\nwide" + "," * 260_000 + "\nnext,4\n"})
+    written = ingest.audit_archive(archive, output)
+    assert rows(written["file_audit"], "n_records", "n_bad_shape", "n_clean") == [(2, 1, 1)]
+    assert rows(written["problem_records"], "record_number", "review") == [(1, "wide")]
+
+
+@pytest.mark.parametrize("single_line", [False, True])
+def test_only_spaces_and_tabs_are_trimmed(spark, tmp_path, single_line):
+    lines = ["Review,Rating", "\x0cgood\x0b,5\x0c", "x,\x1f4", '\t "a, b" \t, "3" ', '"\x0cin quotes", 2\t', "y,1,", "z,1,,"]
+    (tmp_path / "a.csv").write_bytes("\r\n".join(lines).encode())
+    assert rows(ingest.read_reviews(spark, [str(tmp_path)], single_line), "review_id", "review", "rating", "problem") == [
+        (1, "\x0cgood\x0b", None, "unreadable_rating"),
+        (2, "x", None, "unreadable_rating"),
+        (3, "a, b", 3, None),
+        (4, "\x0cin quotes", 2, None),
+        (5, "y", None, "bad_shape"),
+        (6, "z", None, "bad_shape"),
+    ]
+
+
+@pytest.mark.parametrize("location", ["primary", "mirror"])
+def test_names_of_any_length_and_script_load_in_their_own_order(spark, tmp_path, location):
+    names = ["a" * 300 + ".csv", "b.csv", "отзывы_гостей_гостиницы_москва_за_январь_и_февраль.csv"]
+    archive = archive_of(spark, dict.fromkeys(names, "Review,Rating\nfine,5\n"), location)
+    archive = archive.union(archive.where("file_name = 'b.csv'").replace({"mirror": "primary"}).replace({1: 9}))
+    loaded = ingest.read_reviews(spark, restore_locations(archive, str(tmp_path)))
+    assert rows(loaded, "review_id", "file_name") == list(enumerate(names, 1))
+
+
+def test_one_large_file_of_single_lines_is_read_by_many_tasks_and_numbered_in_order(spark, tmp_path):
+    texts = [text.replace("\n", "n").replace("\r", "r") * (n % 90) for n, text in enumerate(troublesome_texts(3000, seed=2))]
+    records = [*((text, number) for number, text in enumerate(texts)), (None, None), ("Review", None)]
+    write_export(tmp_path / "a.csv", [*records[:-1], ("Review", "Rating")])
+    with default_setting(spark, "spark.sql.files.maxPartitionBytes", "30000"):
+        staged = exports.read_records(spark, [str(tmp_path)], single_line=True)
+    assert staged.select("split_start").distinct().count() > 10
+    assert rows(exports.number_records(staged), "review_id", "record_number", "review", "rating") == [
+        (number, number, None if (trimmed := (text or "").strip(" \t")) in ("", "NA") else trimmed, rating)
+        for number, (text, rating) in enumerate(records, 1)
+    ]
+
+
+def test_each_files_own_header_locates_its_columns(spark, tmp_path, output):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    (folder / "a.csv").write_text('\ufeffText,Stars\n"two\nlines, ""quoted"" \\",5\nNA,five\n', encoding="utf-8")
+    (folder / "b c.csv").write_bytes(b'\r\nHotel,"Note, long",Stars,text,Text\r\n7,x,1,wrong, right \r\n')
+    (folder / "empty.csv").touch()
+    loaded = ingest.load_reviews_by_header(spark, [str(folder)], output, "Text", "Stars", {"hotel_id": "Hotel"})
+    assert rows(loaded) == [
+        ("a.csv", None, None, None, None),
+        ("a.csv", 'two\nlines, "quoted" \\', 5, None, 1),
+        ("b c.csv", "right", 1, 7, 0),
+    ]
+    (folder / "odd.csv").write_text("Text,Rating\n")
+    with pytest.raises(schemas.SchemaError, match="odd.csv lacks the column Stars"):
+        ingest.load_reviews_by_header(spark, [str(folder)], output, "Text", "Stars")
+
+
+def test_sharing_out_a_large_file_changes_no_score_and_no_id(spark, ten_exported, word_lists, monkeypatch):
+    def numbered():
+        return rows(exports.number_records(ingest.score_exports(spark, ten_exported, word_lists, POLARITY)))
+
+    expected = numbered()
+    monkeypatch.setattr(ingest, "LARGE_FILE_BYTES", min(path.stat().st_size for path in Path(*ten_exported).iterdir()))
+    assert numbered() == expected and len(expected) == 10
+
+
 def test_each_file_comes_from_the_first_location_that_has_it(spark, tmp_path):
     for location, names in {"first": ["a"], "second": ["a", "b [*]", "empty"], "third": ["b [*]", "c"]}.items():
         for name in names:
             write_export(tmp_path / location / name, [(location, 1)])
     (tmp_path / "first" / "empty").touch()
-    records = exports.read_records(spark, [str(tmp_path / name) for name in ("absent", "first", "second", "third")])
+    records = ingest.read_reviews(spark, [str(tmp_path / name) for name in ("absent", "first", "second", "third")])
     assert rows(records, "file_name", "review") == [("a", "first"), ("b [*]", "second"), ("c", "third")]
 
 
@@ -82,13 +171,13 @@ def test_a_single_file_needs_its_fallback_only_if_it_is_absent(spark, tmp_path):
     for name in ("local", "backup"):
         write_export(tmp_path / name, [(name, 1)])
     for first, expected in (("local", "local"), ("absent", "backup")):
-        records = exports.read_records(spark, [str(tmp_path / first), str(tmp_path / "backup")])
+        records = ingest.read_reviews(spark, [str(tmp_path / first), str(tmp_path / "backup")])
         assert rows(records, "review") == [(expected,)]
 
 
 def test_it_is_an_error_if_no_location_exists(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent"):
-        exports.read_records(spark, [str(tmp_path / "absent")])
+        ingest.read_reviews(spark, [str(tmp_path / "absent")])
 
 
 def test_restoring_twice_gives_the_archived_bytes_once(spark, awkward_folder, tmp_path):
@@ -143,6 +232,9 @@ def test_the_star_analysis_writes_counts_errors_and_trends(spark, ten_exported,
     assert rows(tables["rating_counts"]) == [(None, 1, 1), (1, 1, 1), (2, 2, 1), (3, 2, 2), (4, 2, 2), (5, 2, 1)]
     assert rows(tables["mean_errors"], "rating", "mae") == [(None, None), (1, 1), (2, 2), (3, 0.5), (4, 2), (5, 1)]
     assert rows(tables["smoothed_trends"].groupBy("series").count()) == [("mean_words", 80), ("reviews", 80)]
+    scores, errors = (rows(tables[f"{name}_histogram"].where("n > 0"), "bin", "n") for name in ("score", "error"))
+    assert scores == [(0, 1), (3, 1), (7, 1), (11, 1), (15, 1), (22, 2), (29, 1)]
+    assert errors == [(0, 1), (10, 4), (19, 1), (29, 1)]
 
 
 def test_the_report_has_previews_a_summary_and_a_closing_line(spark, ten_exported, word_lists, output):

@@ -2,6 +2,7 @@
 
 import itertools
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,8 +10,7 @@ from pyspark.errors import StreamingQueryException
 from guestlex import Tables
 from guestlex.queries import streams_sql
 from guestlex.sources import schemas
-from guestlex.sources.exports import stream_records
-from guestlex.streaming.csv_folder import FileScores
+from guestlex.streaming.csv_folder import FileScores, landing_files
 from guestlex.streaming.feed import DailyAccuracy, HotelAlerts, HotelStanding, MessageScores, read_feed
 from guestlex.streaming.replay import replay_feed
 from tests.helpers import assert_same_rows, duckdb_over, rows
@@ -104,9 +104,28 @@ def test_alerts_are_raised_and_withdrawn(spark, word_lists, deliver, output):
     assert alerting_days() == [9, 10]
 
 
+@pytest.mark.parametrize("job_type", [HotelStanding, HotelAlerts])
+def test_a_batch_of_one_message_reads_and_writes_only_its_own_parts(spark, word_lists, deliver, output, job_type):
+    job = job_type(spark, word_lists, output, ids_per_part=10)
+    deliver(job, [message(n, n, "post", "dirty", hotel_id=n, day=n) for n in range(100, 300, 2)])
+    before = rows(job.result())
+    contents = {path: path.read_bytes() for path in Path(output).glob("*/*/part=*/*.parquet")}
+    # Every file outside the message's id range and weeks is spoiled on purpose, so reading one would fail.
+    others = [path for path in contents if path.parent.name not in ("part=20", "part=797", "part=798")]
+    for path in others:
+        path.write_text("spoiled")
+    deliver(job, [message(201, 201, "post", "rude", hotel_id=200, day=200)])
+    written = set(Path(output).glob("*/*/part=*/*.parquet")) - set(contents)
+    assert len(others) > 30 and len(written) <= 5
+    for path in others:
+        path.write_bytes(contents[path])
+    assert {row[0] for row in set(rows(job.result())) ^ set(before)} == {200}
+    assert set(rows(job.result().where("hotel_id = 200"), "n_scored", "n_negative")) == {(2, 2)}
+
+
 def test_each_file_is_read_once_even_after_a_crash_or_with_an_old_date(spark, word_lists, inbox, output):
     def run(job):
-        job.start(stream_records(spark, str(inbox))).awaitTermination()
+        job.start(landing_files(spark, str(inbox))).awaitTermination()
         return rows(job.result())
 
     (inbox / "a.csv").write_text("Review,Rating\nlovely,5\nthe,1\n")
@@ -114,7 +133,8 @@ def test_each_file_is_read_once_even_after_a_crash_or_with_an_old_date(spark, wo
     (inbox / "b.csv").write_text('Review,Rating\n"very\ndirty",4\n')
     with pytest.raises(StreamingQueryException, match="power cut"):
         run(crashing(FileScores(spark, word_lists, output)))
-    (inbox / "old.csv").write_text("Review,Rating\nNA,4\n")
+    (inbox / "old.csv").write_text("Review,Rating\nNA" + "," * 70_000)
     os.utime(inbox / "old.csv", (1e9, 1e9))
     assert run(FileScores(spark, word_lists, output))[1:] == [("b.csv", 1, 1, 0, 0, 0), ("old.csv", 1, 0, 0, 0, None)]
-    assert spark.read.parquet(f"{output}/scored_records").count() == 4
+    stored = rows(spark.read.parquet(f"{output}/scored_records"), "file_name", "record_number")
+    assert stored == [("a.csv", 1), ("a.csv", 2), ("b.csv", 1), ("old.csv", 1)]

@@ -2,16 +2,18 @@
 
 from dataclasses import replace
 from datetime import date
+from itertools import permutations
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from guestlex import POLARITY, Tables
+from guestlex import POLARITY, Tables, storage
 from guestlex.operators.reports import small_table
 from guestlex.plans import monthly, upkeep
+from guestlex.queries.scores_sql import MAINTAIN_SCORE_HISTORY
 from guestlex.sources.keyed_table import KeyedTable
-from tests.helpers import rows
+from tests.helpers import assert_same_rows, duckdb_over, physical_plan, rows
 
 
 @pytest.fixture
@@ -28,21 +30,32 @@ def put(table, *changes, **options):
     table.upsert(small_table(table.spark, changes, "name string, n int"), delete_where=F.col("n") == 0, **options)
 
 
-def test_upserts_insert_replace_and_delete_across_snapshots(counters):
-    expected = {}
-    assert rows(counters.read()) == []
-    for changes in [{"a": 1, None: 1}, {"b": 2}, {"a": 0, "c": 0}, {None: 4}, {"b": 0, "a": 5}, {}, {None: 0}]:
-        put(counters, *changes.items())
-        expected = {name: n for name, n in (expected | changes).items() if n}
-        assert dict(rows(counters.read())) == expected and counters.read().count() == len(expected)
-    assert len(list(Path(counters.path).glob("*-snapshot"))) == 2
-    assert rows(counters.read(before=2)) == [(None, 1), ("a", 1), ("b", 2)]
+@pytest.mark.parametrize("part", ["0", "name"])
+def test_upserts_insert_replace_and_delete_across_rewrites(counters, part):
+    table, expected = replace(counters, part=part), {}
+    names = small_table(table.spark, [("a",), ("b",), (None,)], "name string")
+    assert rows(table.read()) == []
+    for changes in [{"a": 1, None: 1}, {"b": 2}, {"a": 0, "c": 0}, {None: 4}, {"b": 0, "a": 5}, {}, {None: 0, "a": 6}]:
+        put(table, *changes.items())
+        earlier, expected = expected, {name: n for name, n in (expected | changes).items() if n}
+        assert dict(rows(table.read())) == expected and table.read().count() == len(expected)
+    assert dict(rows(table.look_up(names, before=6))) == earlier
+
+
+def test_a_run_retires_its_own_old_versions_and_names_those_of_earlier_runs(counters):
+    put(counters, ("a", 1))
+    later_run = replace(counters)
+    for n in range(2, 9):
+        put(later_run, ("b", n))
+    assert sorted(int(path.name) for path in Path(counters.path).iterdir()) == [0, 6, 7]
+    assert counters.obsolete_folders() == [f"{counters.path}/{0:012d}/part=0"]
+    assert rows(counters.read()) == [("a", 1), ("b", 8)]
 
 
 def test_an_unfinished_version_is_invisible_and_then_replaced(counters):
     put(counters, ("a", 1))
     put(counters, ("a", 2), ("b", 2))
-    max(Path(counters.path).glob("*/_SUCCESS")).unlink()
+    max(Path(counters.path).glob("*/_manifest.json")).unlink()
     assert rows(counters.read()) == [("a", 1)]
     put(counters, ("c", 3))
     assert rows(counters.read()) == [("a", 1), ("c", 3)]
@@ -55,18 +68,61 @@ def test_resuming_leaves_finished_months_alone_and_replaces_half_written_ones(ta
 
     output = str(tmp_path / "stopped")
     scores = Path(output, monthly.SCORES)
-    monthly.score_months(reviews, word_lists, output, [date(2022, 1, 1), date(2022, 3, 1)])
+    months = {month.start: month for month in monthly.pending_months(reviews, output)}
+    monthly.score_months(reviews, word_lists, output, [months[date(2022, 1, 1)], months[date(2022, 3, 1)]])
     finished = {path: path.stat().st_mtime_ns for path in scores.glob("*/*.parquet")}
     for month in ("2022-02-01", "__HIVE_DEFAULT_PARTITION__"):
         (scores / f"month_start={month}").mkdir()
         (scores / f"month_start={month}" / "part-0.parquet").write_text("half a file")
-    assert date(2022, 1, 1) not in monthly.pending_months(reviews, output)
+    assert months[date(2022, 1, 1)] not in monthly.pending_months(reviews, output)
 
     assert rows(monthly.score_history(reviews, word_lists, output, months_per_step=5)) == unbroken
     assert {path: path.stat().st_mtime_ns for path in finished} == finished
     assert monthly.pending_months(reviews, output) == []
 
 
+def test_a_late_review_reopens_only_its_own_month(tables, output):
+    reviews, word_lists = tables.inputs(POLARITY)
+    monthly.score_history(reviews.where("review_id NOT IN (21, 100)"), word_lists, output, months_per_step=99)
+    before = set(Path(output, monthly.SCORES).glob("*/*.parquet"))
+    assert rows(monthly.score_history(reviews, word_lists, output), "review_id") == rows(reviews, "review_id")
+    replaced = {path.parent.name for path in before if not path.exists()}
+    assert replaced == {"month_start=2022-02-01", "month_start=__HIVE_DEFAULT_PARTITION__"}
+
+
+def test_a_step_pushes_the_id_range_of_its_months_into_the_scan(tables, output):
+    months = [month for month in monthly.pending_months(tables.reviews(), output) if month.start == date(2022, 7, 1)]
+    pushed = physical_plan(monthly.reviews_of(tables.reviews(), months)).partition("PushedFilters")[2]
+    assert "GreaterThanOrEqual(review_id,7), LessThanOrEqual(review_id,24)" in pushed
+
+
+@pytest.mark.parametrize("order", [" ".join(order) for order in permutations(["rescore", "merge", "late"])])
+def test_the_updates_equal_a_full_rescoring_in_any_order_also_after_a_stop(tables, output, monkeypatch, order):
+    (reviews, word_lists), feed = tables.inputs(POLARITY), tables.feed()
+    jobs = {
+        "rescore": lambda table: upkeep.rescore(table, reviews, word_lists, tables.polarity_changes(), output, feed),
+        "merge": lambda table: upkeep.merge_feed(table, feed, word_lists),
+        "late": lambda table: upkeep.add_late_reviews(table, reviews, word_lists),
+    }
+    first, second, third = map(jobs.get, order.split())
+    table = upkeep.build_score_table(reviews.where("review_id % 2 <> 0"), word_lists, output)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(storage, "write_bytes", lambda *_: 1 / 0)
+        second(table)
+    for job in (first, second, third, first):
+        job(upkeep.open_score_table(tables.spark, output))
+    with duckdb_over(tables.folder) as connection:
+        assert_same_rows(rows(upkeep.current_reviews(table)), connection.execute(MAINTAIN_SCORE_HISTORY).fetchall())
+
+
+def test_months_without_a_change_get_no_new_files(tables, output):
+    reviews, word_lists = tables.inputs(POLARITY)
+    table = upkeep.build_score_table(reviews.where("review_id <> 21"), word_lists, output)
+    before = set(Path(table.path).glob("*/part=*/*.parquet"))
+    upkeep.add_late_reviews(table, reviews, word_lists)
+    assert [path.parent.name for path in before ^ set(Path(table.path).glob("*/part=*/*.parquet"))] == ["part=2022-02-01"]
+
+
 def test_merging_in_parts_in_any_order_or_twice_gives_one_result(tables, tmp_path):
     (reviews, word_lists), feed = tables.inputs(POLARITY), tables.feed()
     table = upkeep.build_score_table(reviews, word_lists, str(tmp_path / "at once"))
