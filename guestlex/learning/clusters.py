@@ -17,8 +17,6 @@ N_CLUSTERS = 5
 
 # A start can end with an empty cluster, chiefly on very few profiles; the others are then tried in turn.
 _STARTS = ("k-means||", "random", "random", "random")
-_MAX_ITERATIONS = 50
-_CENTRE_TOLERANCE = 0.002
 
 
 def emotion_profiles(reviews: DataFrame, word_lists: WordLists) -> DataFrame:
@@ -27,15 +25,25 @@ def emotion_profiles(reviews: DataFrame, word_lists: WordLists) -> DataFrame:
     return category_counts(reviews, word_lists, EMOTION, EMOTIONS).select("review_id", shares.alias("profile"))
 
 
-def cluster_profiles(profiles: DataFrame, n_clusters: int = N_CLUSTERS, seed: int = SEED) -> DataFrame:
-    """Add each review's ``cluster`` by k-means. Equal profiles are fitted as one weighted point."""
+def cluster_profiles(
+    profiles: DataFrame,
+    n_clusters: int = N_CLUSTERS,
+    seed: int = SEED,
+    tolerance: float = 0.002,
+    max_iterations: int = 1000,
+) -> DataFrame:
+    """Add each review's ``cluster`` by k-means. Equal profiles are fitted as one weighted point.
+
+    The fit ends when no centre moves by ``tolerance``; ``max_iterations`` only guards against one that never does.
+    """
     profiles = checkpoint(profiles)
     features = array_to_vector(F.col("profile"))
     points = checkpoint(count_by(profiles, "profile").select(features.alias("features"), "n"))
     n_possible = points.limit(n_clusters).count()
     if n_possible < 2:
         return profiles.withColumn("cluster", F.lit(0))
-    return _fit(points, n_possible, seed).transform(profiles.withColumn("features", features)).drop("features")
+    k_means = KMeans(k=n_possible, weightCol="n", predictionCol="cluster", maxIter=max_iterations, tol=tolerance)
+    return _fit(k_means, points, seed).transform(profiles.withColumn("features", features)).drop("features")
 
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:
@@ -44,10 +52,7 @@ def cluster_centres(clustered: DataFrame) -> DataFrame:
     return clustered.groupBy("cluster").agg(F.count("*").alias("n_reviews"), *means)
 
 
-def _fit(points: DataFrame, n_clusters: int, seed: int) -> KMeansModel:
-    k_means = KMeans(
-        k=n_clusters, weightCol="n", predictionCol="cluster", maxIter=_MAX_ITERATIONS, tol=_CENTRE_TOLERANCE
-    )
+def _fit(k_means: KMeans, points: DataFrame, seed: int) -> KMeansModel:
     for attempt, start in enumerate(_STARTS):
         model = k_means.setInitMode(start).setSeed(seed + attempt).fit(points)
         if all(model.summary.clusterSizes):

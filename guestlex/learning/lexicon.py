@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from guestlex.functions.columns import total
 from guestlex.learning.holdout import is_held_out
 from guestlex.methods import POLARITY
-from guestlex.operators.evaluation import is_correct
 from guestlex.operators.reports import aggregate_to_rows, union_all
-from guestlex.operators.scoring import score_reviews, with_label
-from guestlex.operators.tokens import keep_content, look_up, word_bag_marking_firsts
+from guestlex.operators.scoring import mean_vote, voting_words, with_label
+from guestlex.operators.tokens import keep_content, look_up, word_bag, word_bag_marking_firsts
 from guestlex.sources.word_lists import WordLists
 from guestlex.storage import checkpoint
 
@@ -67,18 +66,25 @@ def compare_on_held_out(reviews: DataFrame, word_lists: WordLists) -> DataFrame:
     learned = checkpoint(as_lexicon(word_odds(reviews.where(~is_held_out()), word_lists)))
     extended = given.union(look_up(learned, given.select("word"), "left_anti"))
     unseen = reviews.where(is_held_out()).dropna(subset="rating")
+    lexicons = {"given": given, "learned": learned, "extended": extended}
 
-    right = is_correct().cast("int")
-    recalls = [F.avg(F.when(F.col("label") == label, right)) for label in (0, 1)]
-    measures = {
-        "n_scored": F.count("*"),
-        "n_no_votes": F.count_if(F.col("n_votes") == 0),
-        "accuracy": F.avg(right),
-        "balanced_accuracy": sum(recalls) / len(recalls),
-    }
-    return union_all(
-        aggregate_to_rows(
-            score_reviews(unseen, replace(word_lists, polarity=lexicon), POLARITY), [{"lexicon": name, **measures}]
-        )
-        for name, lexicon in {"given": given, "learned": learned, "extended": extended}.items()
-    )
+    def in_own_columns(name: str) -> DataFrame:
+        votes = voting_words(replace(word_lists, polarity=lexicons[name]), POLARITY)
+        return votes.toDF("word", f"{name}_votes", f"{name}_points")
+
+    def measures(name: str) -> dict[str, object]:
+        n_votes, label = F.col(f"{name}_votes"), F.col("label")
+        right = (POLARITY.predict(mean_vote(F.col(f"{name}_points"), n_votes, POLARITY)) == label).cast("int")
+        return {
+            "lexicon": name,
+            "n_scored": F.count("*"),
+            "n_no_votes": F.count_if(n_votes == 0),
+            "accuracy": F.avg(right),
+            "balanced_accuracy": sum(F.avg(F.when(label == value, right)) for value in (0, 1)) / 2,
+        }
+
+    entries = union_all(map(in_own_columns, lexicons))
+    sums = [total(column).alias(column) for column in entries.columns[1:]]
+    kept = keep_content(word_bag(with_label(unseen)), word_lists.stop_words, POLARITY.drop_numbers)
+    tallies = look_up(kept, entries.groupBy("word").agg(*sums)).groupBy("review_id", "label").agg(*sums)
+    return aggregate_to_rows(tallies, map(measures, lexicons))

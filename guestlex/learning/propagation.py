@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from guestlex.functions.columns import ratio, rows_of
+from guestlex.functions.columns import or_zero, ratio, rows_of, total
 from guestlex.methods import POLARITY
-from guestlex.operators.layout import by_review, fits_broadcast
+from guestlex.operators.layout import by_review, join_skewed
+from guestlex.operators.reports import count_by
 from guestlex.operators.scoring import voting_words
 from guestlex.operators.tokens import keep_content, look_up, tokenize
 from guestlex.sources.word_lists import WordLists
 from guestlex.storage import checkpoint, stage
 
 N_PASSES = 10
+# A hub is a word with more than one in so many of all links, so there are fewer hubs than this.
+MAX_HUBS = 100_000
 
 
 def word_links(reviews: DataFrame, word_lists: WordLists) -> DataFrame:
@@ -26,27 +29,40 @@ def word_links(reviews: DataFrame, word_lists: WordLists) -> DataFrame:
     )
 
 
-def propagate_polarity(reviews: DataFrame, word_lists: WordLists, n_passes: int = N_PASSES) -> DataFrame:
+def propagate_polarity(
+    reviews: DataFrame, word_lists: WordLists, n_passes: int = N_PASSES, max_hubs: int = MAX_HUBS
+) -> DataFrame:
     """Give every linked word a ``polarity`` from 0 to 1, without using any rating.
 
     A seed, which is a word that the lexicon lists, keeps its mean vote. All other words start
     neutral and in each pass take the weighted mean of their neighbours.
+
+    What flows in from the seeds never changes and is summed once. The other links are partitioned
+    once, by source, but for those of the hubs: they stay spread out, and the hubs' values come to them.
     """
     links = stage(word_links(reviews, word_lists))
-    nodes = checkpoint(_number_words(links, word_lists))
-    # Every table with a row per word is joined in the same way, so the size is checked only once.
-    per_node = F.broadcast if fits_broadcast(nodes) else lambda frame: frame
-    inflows = stage(_inflows(links, per_node(nodes)))
-
+    nodes = stage(_number_words(links, word_lists))
+    inflows = stage(_inflows(links, nodes))
     weight = F.col("weight")
-    estimates = nodes.select("node", F.lit(POLARITY.neutral).alias("estimate"))
-    for _ in range(n_passes):
-        estimates = checkpoint(
-            inflows.join(per_node(estimates.withColumnRenamed("node", "source")), "source", "left")
-            .groupBy("node")
-            .agg((F.sum(weight * F.coalesce("source_seed", "estimate")) / F.sum(weight)).alias("estimate"))
-        )
-    return nodes.join(per_node(estimates), "node", "left").select(
+    free = inflows.groupBy("node").agg(total(weight * F.col("source_seed")).alias("from_seeds"), F.sum(weight).alias("all"))
+    free = stage(free)
+
+    edges = inflows.where(F.col("source_seed").isNull()).drop("source_seed")
+    hubs = F.broadcast(stage(count_by(edges, "source").where(F.col("n") * max_hubs > edges.count()).drop("n")))
+    from_hubs = stage(edges.join(hubs, "source", "left_semi"))
+    # A lost partition of this cache is rebuilt from the staged links.
+    from_others = edges.join(hubs, "source", "left_anti").repartition("source").sortWithinPartitions("source").persist()
+    estimates = free.select(F.col("node").alias("source"), F.lit(POLARITY.neutral).alias("estimate"))
+    try:
+        for _ in range(n_passes):
+            of_hubs = F.broadcast(estimates.join(hubs, "source", "left_semi"))
+            flows = from_hubs.join(of_hubs, "source").union(from_others.join(estimates, "source"))
+            received = flows.groupBy("node").agg(F.sum(weight * F.col("estimate")).alias("from_others"))
+            estimate = (F.col("from_seeds") + or_zero("from_others")) / F.col("all")
+            estimates = checkpoint(free.join(received, "node", "left").select("node", estimate).toDF("source", "estimate"))
+    finally:
+        from_others.unpersist()
+    return nodes.join(estimates.toDF("node", "estimate"), "node", "left").select(
         "word",
         F.col("seed").isNotNull().alias("is_seed"),
         "link_weight",
@@ -64,14 +80,16 @@ def _number_words(links: DataFrame, word_lists: WordLists) -> DataFrame:
 
 def _inflows(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Both directions of each link, from ``source`` to ``node``, but none into a seed, which never changes."""
-    for end in ("low", "high"):
-        links = links.join(nodes.select("word", "node", "seed").toDF(end, f"{end}_node", f"{end}_seed"), end)
+    ends = ("low", "high"), ("high", "low")
+    for end, other in ends:
+        numbered = nodes.select("word", "node", "seed").toDF(end, f"{end}_node", f"{end}_seed")
+        links = join_skewed(links, numbered, [end], by=other)
     directions = rows_of(
         {
             "node": F.when(F.col(f"{to}_seed").isNull(), F.col(f"{to}_node")),
             "source": F.col(f"{source}_node"),
             "source_seed": F.col(f"{source}_seed"),
         }
-        for to, source in (("low", "high"), ("high", "low"))
+        for to, source in ends
     )
     return links.select(F.inline(directions), "weight").dropna(subset="node")

@@ -22,7 +22,6 @@ from guestlex.storage import checkpoint, stage
 REACH = 5
 MIN_CONTEXTS = 20
 CANDIDATES_PER_CLASS = 50
-EXEMPLARS_PER_CLASS = 25
 
 
 def similar_word_candidates(
@@ -36,7 +35,7 @@ def similar_word_candidates(
 
     ``similarity`` is the word's overlap with that class and ``margin`` its lead over the other.
     ``n_contexts`` counts the opinion words seen within ``reach`` of it, and ``nearest_word`` is the
-    most similar among the commonest listed words of the class.
+    most similar of all listed words of the class.
     """
     points, n_votes = F.col("points"), F.col("n_votes")
     listed_class = F.when(points == n_votes, "positive").when(points == 0, "negative")
@@ -64,7 +63,7 @@ def similar_word_candidates(
         )
     )
     candidates = checkpoint(top_per_group(compared, ["sentiment"], [F.desc("margin"), "word"], per_class))
-    return candidates.join(_nearest_exemplars(candidates, profiles), "word", "left").select(
+    return candidates.join(_nearest_listed(candidates, profiles), "word", "left").select(
         "sentiment", "place", "word", "similarity", "margin", "n_contexts", "nearest_word"
     )
 
@@ -85,19 +84,13 @@ def _as_unit_vectors(counts: DataFrame, owner: str) -> DataFrame:
     return counts.withColumns({"n_contexts": n_contexts, "component": F.sqrt(F.col("n") / n_contexts)})
 
 
-def _nearest_exemplars(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Both the candidates and the exemplars are a fixed number of words, whatever the size of the data."""
-    known = profiles.dropna(subset="sentiment").select("word", "sentiment", "n_contexts").distinct()
-    exemplars = top_per_group(known, ["sentiment"], [F.desc("n_contexts"), "word"], EXEMPLARS_PER_CLASS)
-
-    def vectors(words: DataFrame) -> DataFrame:
-        chosen = F.broadcast(words.select("word", "sentiment"))
-        return profiles.select("word", "context", "component").join(chosen, "word")
-
-    others = vectors(exemplars).withColumnsRenamed({"word": "nearest_word", "component": "other"})
+def _nearest_listed(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Neither the candidates nor the listed words and their contexts outgrow the lexicon, whatever the data."""
+    listed = profiles.dropna(subset="sentiment").withColumnsRenamed({"word": "nearest_word", "component": "other"})
     overlaps = (
-        vectors(candidates)
-        .join(others, ["sentiment", "context"])
+        profiles.select("word", "context", "component")
+        .join(broadcast_if_small(candidates.select("word", "sentiment")), "word")
+        .join(listed, ["sentiment", "context"])
         .groupBy("word", "nearest_word")
         .agg(F.sum(F.col("component") * F.col("other")).alias("overlap"))
     )

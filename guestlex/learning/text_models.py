@@ -20,11 +20,13 @@ from guestlex.operators.scoring import REVIEW_COLUMNS, with_label
 from guestlex.sources.schemas import RATED_TEXT, ddl
 
 N_FEATURES = 1 << 16
+# A fit ends when its loss changes by less than this share. The limit only guards against one that never does.
+TOLERANCE = 1e-3
+MAX_ITERATIONS = 1000
 
 # Ridge penalties on the summed loss, so that they fade as the training set grows.
 _LABEL_PENALTY = 0.1
 _STAR_PENALTY = 1.0
-_MAX_ITERATIONS = 20
 
 
 def text_features(reviews: DataFrame) -> DataFrame:
@@ -40,11 +42,14 @@ def text_features(reviews: DataFrame) -> DataFrame:
     return with_label(scaled.select(*REVIEW_COLUMNS, is_held_out().alias("held_out"), "features"))
 
 
-def fit_label_model(features: DataFrame) -> LogisticRegressionModel:
+def fit_label_model(
+    features: DataFrame, tolerance: float = TOLERANCE, max_iterations: int = MAX_ITERATIONS
+) -> LogisticRegressionModel:
     """Train on the rated reviews that are not held out."""
     training = _training_set(features.dropna(subset="label"))
     penalty = _LABEL_PENALTY / training.count()
-    return LogisticRegression(regParam=penalty, standardization=False, maxIter=_MAX_ITERATIONS).fit(training)
+    regression = LogisticRegression(regParam=penalty, standardization=False, tol=tolerance, maxIter=max_iterations)
+    return regression.fit(training)
 
 
 def predict_labels(model: LogisticRegressionModel, features: DataFrame) -> DataFrame:
@@ -54,7 +59,9 @@ def predict_labels(model: LogisticRegressionModel, features: DataFrame) -> DataF
     return predicted.withColumn("prediction", predict_label(F.col("probability")))
 
 
-def fit_star_model(features: DataFrame) -> LinearRegressionModel:
+def fit_star_model(
+    features: DataFrame, tolerance: float = TOLERANCE, max_iterations: int = MAX_ITERATIONS
+) -> LinearRegressionModel:
     """Train on the reviews that have a possible rating and are not held out."""
     training = _training_set(features.where(on_rating_scale(F.col("rating"))))
     regression = LinearRegression(
@@ -62,7 +69,8 @@ def fit_star_model(features: DataFrame) -> LinearRegressionModel:
         regParam=_STAR_PENALTY / training.count(),
         standardization=False,
         solver="l-bfgs",
-        maxIter=_MAX_ITERATIONS,
+        tol=tolerance,
+        maxIter=max_iterations,
     )
     return regression.fit(training)
 

@@ -1,150 +1,143 @@
-"""Discovering what negative reviews are about, by online latent Dirichlet allocation (Hoffman et al., 2010)."""
+"""Discovering what negative reviews are about, by clustering the words that keep each other's company.
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, Window
+Two words are linked if they stand near each other in far more complaints than chance explains, and a
+topic is a community of linked words (Chinese Whispers; Biemann, 2006). That test does not depend on how
+common a word is, so a rare complaint makes a topic as a frequent one does. Every word and every
+complaint takes part, and nothing is collected, since all steps are joins and aggregates.
+"""
+
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from guestlex.functions.columns import ratio
-from guestlex.functions.text import words
+from guestlex.functions.columns import ratio, rows_of
+from guestlex.functions.text import word_pieces
 from guestlex.methods import POLARITY
-from guestlex.operators.layout import attach_reviews
-from guestlex.operators.reports import count_by, small_table
-from guestlex.operators.sampling import SEED
+from guestlex.operators.layout import attach_reviews, join_skewed, with_total_before
+from guestlex.operators.reports import count_by, top_per_group
 from guestlex.operators.scoring import score_reviews
-from guestlex.operators.tokens import keep_content, word_bag_marking_firsts
+from guestlex.operators.tokens import keep_content
 from guestlex.sources.word_lists import WordLists
-from guestlex.storage import checkpoint, stage
+from guestlex.storage import stage
 
-N_TOPICS = 10
 WORDS_PER_TOPIC = 10
-# Rarer words than this are noise to the model, and slow its convergence.
-MIN_SHARE_OF_REVIEWS = 0.01
-MIN_REVIEWS = 3
-MAX_VOCABULARY = 10_000
-
-_N_UPDATES = 20
-_MIN_REVIEWS_PER_UPDATE = 1500
-_N_MIXTURE_STEPS = 15
-_TOPIC_PRIOR = 0.1
-_SAME_TOPIC_COSINE = 0.5
-_SCHEMA = (
-    "topic int, top_words string, n_reviews bigint, share double, "
-    "mean_score double, mean_rating double, example_review_id bigint"
-)
 
 
 def complaint_topics(
-    reviews: DataFrame, word_lists: WordLists, n_topics: int = N_TOPICS, seed: int = SEED
+    reviews: DataFrame,
+    word_lists: WordLists,
+    min_reviews: int = 3,
+    min_lift: float = 1.5,
+    reach: int = 10,
+    max_passes: int = 30,
 ) -> DataFrame:
-    """Up to ``n_topics`` topics of the reviews classified negative, numbered from the largest.
+    """The topics of the reviews classified negative, numbered from the largest, with their ``top_words``.
 
-    Opinion words are left out, so a topic says what guests complain about and not how bitterly.
-    Each review counts under its strongest topic, and a topic that is no review's strongest has no
-    row. ``example_review_id`` is the review that belongs to the topic most clearly.
+    Opinion words are left out, so a topic says what guests complain about and not how bitterly. Each
+    complaint counts under the topic that its words point to most, and those without any topic word
+    under a null ``topic``, so ``n_reviews`` sums to all complaints. ``example_review_id`` is the one
+    that belongs to the topic most clearly, and of several the lowest.
+
+    A link needs ``min_reviews`` different texts that have both words within ``reach``, which must be
+    ``min_lift`` times what chance gives. Clustering ends when no word moves, or after ``max_passes``.
     """
-    spark = reviews.sparkSession
     negative = score_reviews(reviews, word_lists, POLARITY).where(F.col("prediction") == 0)
-    complaints = stage(attach_reviews(negative.select("review_id", "score"), reviews, ["rating", "review"]))
-    n_complaints = complaints.count()
-    vocabulary = _vocabulary(complaints, word_lists, max(MIN_REVIEWS, MIN_SHARE_OF_REVIEWS * n_complaints))
-    if not vocabulary:
-        return small_table(spark, [], _SCHEMA)
-
-    counted = checkpoint(_count_words(complaints, vocabulary))
-    # However many reviews there are, the updates together draw at least that many.
-    share_per_update = min(1.0, max(1 / _N_UPDATES, _MIN_REVIEWS_PER_UPDATE / n_complaints))
-    lda = LDA(k=n_topics, maxIter=_N_UPDATES, subsamplingRate=share_per_update, learningOffset=1.0, seed=seed)
-    weights = _merge_duplicates(lda.fit(counted).topicsMatrix().toArray())
-
-    sparse = F.unwrap_udt("features")
-    sizes = (
-        counted.where(F.size(sparse["indices"]) > 0)
-        .withColumn("strongest", _strongest_topic(weights, sparse["indices"], sparse["values"]))
-        .groupBy("strongest.index")
+    complaints = attach_reviews(negative.select("review_id", "score"), reviews, ["rating", "review"])
+    complaints = stage(complaints.withColumn("text_id", F.xxhash64("review")))
+    texts = stage(_subject_words(complaints, word_lists))
+    members = _communities(_links(texts, min_reviews, min_lift, reach), max_passes)
+
+    sizes = stage(
+        join_skewed(complaints.drop("review"), _strongest_topics(texts, members), ["text_id"], "review_id", "left")
+        .groupBy("label")
         .agg(
             F.count("*").alias("n_reviews"),
             F.avg("score").alias("mean_score"),
             F.avg("rating").alias("mean_rating"),
-            F.max_by("review_id", "strongest.share").alias("example_review_id"),
+            F.min(F.struct(-F.col("clarity"), "review_id"))["review_id"].alias("example_review_id"),
         )
     )
-    names = small_table(spark, enumerate(_name_topics(weights, vocabulary)), "index int, top_words string")
-    return sizes.join(names, "index").select(
-        F.row_number().over(Window.orderBy(F.desc("n_reviews"), "index")).alias("topic"),
-        "top_words",
-        "n_reviews",
-        ratio("n_reviews", F.sum("n_reviews").over(Window.partitionBy())).alias("share"),
-        "mean_score",
-        "mean_rating",
-        "example_review_id",
+    has_topic = F.col("label").isNotNull()
+    ranked = sizes.withColumns({"one": F.lit(1), "order": F.struct(~has_topic, -F.col("n_reviews"), "label")})
+    return (
+        with_total_before(ranked, "one", "order")
+        .join(_names(members), "label", "left")
+        .select(
+            F.when(has_topic, F.col("total_before") + 1).cast("int").alias("topic"),
+            "top_words",
+            "n_reviews",
+            ratio("n_reviews", F.lit(complaints.count())).alias("share"),
+            "mean_score",
+            "mean_rating",
+            "example_review_id",
+        )
     )
 
 
-def _vocabulary(complaints: DataFrame, word_lists: WordLists, min_reviews: float) -> list[str]:
+def _subject_words(complaints: DataFrame, word_lists: WordLists) -> DataFrame:
+    """Each different text's ``words`` that are neither stop words nor opinions, in order of first use."""
     ignored = word_lists.stop_words.union(word_lists.lexicon(POLARITY).select("word"))
-    usage = count_by(keep_content(word_bag_marking_firsts(complaints).where("is_first"), ignored), "word")
-    commonest = usage.where(F.col("n") >= min_reviews).orderBy(F.desc("n"), "word").limit(MAX_VOCABULARY)
-    return [word for word, _ in commonest.collect()]
-
+    tokens = complaints.select("text_id", F.posexplode(F.array_distinct(word_pieces("review"))).alias("pos", "word"))
+    in_order = F.sort_array(F.collect_set(F.struct("pos", "word")))["word"]
+    return keep_content(tokens.where(F.col("word") != ""), ignored).groupBy("text_id").agg(in_order.alias("words"))
+
+
+def _links(texts: DataFrame, min_reviews: int, min_lift: float, reach: int) -> DataFrame:
+    """Both directions of each link, with its log likelihood ratio against chance as ``weight``."""
+    word, other, n = F.col("word"), F.col("other"), F.col("n")
+    # Direct neighbours are passed over: "wi fi" or "top notch" is a fixed phrase and not a topic.
+    following = F.array(*(F.get("words", F.col("pos") + distance) for distance in range(2, reach + 1)))
+    near = texts.select("words", F.posexplode("words").alias("pos", "word")).select(word, F.explode(following).alias("other"))
+    pairs = stage(count_by(near.dropna(), F.least(word, other).alias("word"), F.greatest(word, other).alias("other")))
+    n_pairs, n_meetings = pairs.agg(F.count("*"), F.sum(n)).first()
+
+    ends = pairs.select(F.explode(F.array(word, other)).alias("word"), n)
+    degrees = stage(ends.groupBy(word).agg(F.sum(n).alias("degree")).where(F.col("degree") >= min_reviews))
+    recurring = join_skewed(pairs.where(n >= min_reviews), degrees, ["word"], by="other")
+    recurring = join_skewed(recurring, degrees.toDF("other", "other_degree"), ["other"], by="word")
+    expected = F.col("degree") / (2 * (n_meetings or 1)) * F.col("other_degree")
+    weight = n * F.log(n / expected) - n + expected
+    # Among so many pairs, chance alone would pass this bar less than once.
+    linked = recurring.where((n >= min_lift * expected) & (weight >= math.log(n_pairs + 1)))
+    directions = rows_of([{"word": word, "other": other}, {"word": other, "other": word}])
+    # Whole numbers add up the same in any order, so ties between topics always break the same way.
+    return stage(linked.select(F.inline(directions), F.ceil(weight).alias("weight")))
+
+
+def _communities(links: DataFrame, max_passes: int) -> DataFrame:
+    """Each linked ``word`` with the ``label`` that weighs most among its neighbours, and that weight as ``support``."""
+    label, favourite = F.col("label"), F.col("favourite")
+    members = stage(links.select("word", F.col("word").alias("label")).distinct())
+    for number in range(max(max_passes, 1)):
+        votes = (
+            join_skewed(links, members.select("word", "label").toDF("other", "favourite"), ["other"], by="word")
+            .groupBy("word", "favourite")
+            .agg(F.sum("weight").alias("support"))
+        )
+        # Words move only down the alphabet in one pass and only up in the next, so no two trade labels for ever.
+        moved = F.greatest(label, favourite) if number % 2 else F.least(label, favourite)
+        members = stage(
+            top_per_group(votes, ["word"], [F.desc("support"), "favourite"], 1)
+            .join(members.select("word", "label"), "word")
+            .select("word", "support", moved.alias("label"), (label != favourite).alias("is_unsettled"))
+        )
+        if members.where("is_unsettled").isEmpty():
+            break
+    return members.drop("is_unsettled")
 
-def _count_words(complaints: DataFrame, vocabulary: list[str]) -> DataFrame:
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    counted = counter.transform(complaints.withColumn("words", words("review"))).drop("review", "words")
-    # Fitting costs far more per byte than Spark assumes when it sizes partitions.
-    cores = complaints.sparkSession.sparkContext.defaultParallelism
-    return counted.repartition(cores, "review_id") if complaints.rdd.getNumPartitions() < cores else counted
 
+def _strongest_topics(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Each text's topic ``label``, for which a rare word is more evidence than a common one, and its ``clarity``."""
+    uses = texts.select("text_id", F.size("words").alias("n_words"), F.explode("words").alias("word"))
+    rarity = F.ceil(1000 * F.log((texts.count() + 1) / F.col("n")))
+    clues = stage(count_by(uses, "word").join(members, "word").select("word", "label", rarity.alias("rarity")))
+    evidence = join_skewed(uses, clues, ["word"], by="text_id").groupBy("text_id", "label")
+    evidence = evidence.agg((F.sum("rarity") / F.sqrt(F.max("n_words"))).alias("clarity"))
+    return stage(top_per_group(evidence, ["text_id"], [F.desc("clarity"), "label"], 1).drop("place"))
 
-def _strongest_topic(weights: np.ndarray, word_indices: Column, word_counts: Column) -> Column:
-    """The ``index`` of the topic that accounts for most of a review's words, and its ``share`` of them.
 
-    This is the model's variational inference, run for a whole batch of reviews at once, which is
-    several times faster than its own, one review at a time.
-    """
-    in_topic = weights / weights.sum(axis=0)
-
-    @F.arrow_udf("index int, share double")
-    def strongest(indices: pa.Array, counts: pa.Array) -> pa.Array:
-        lengths = indices.value_lengths().to_numpy()
-        likelihood, repeats = in_topic[indices.flatten().to_numpy()], counts.flatten().to_numpy()
-        words_per_topic = np.ones((len(lengths), in_topic.shape[1]))
-        for _ in range(_N_MIXTURE_STEPS):
-            concentration = words_per_topic + _TOPIC_PRIOR
-            # A close stand-in for exp(digamma(concentration)).
-            expected = (concentration + 0.5) * np.exp(-1 / concentration)
-            origin = likelihood * expected.repeat(lengths, axis=0)
-            origin *= (repeats / origin.sum(axis=1))[:, None]
-            words_per_topic = np.add.reduceat(origin, lengths.cumsum() - lengths)
-        # One more word in the total keeps the shortest reviews from looking the clearest.
-        share = words_per_topic.max(axis=1) / (words_per_topic.sum(axis=1) + 1)
-        return pa.StructArray.from_arrays([words_per_topic.argmax(axis=1).astype(np.int32), share], ["index", "share"])
-
-    return strongest(word_indices, word_counts)
-
-
-def _telling(weights: np.ndarray) -> np.ndarray:
-    """How telling each word (row) is of each topic (column): common in it, and rarer elsewhere."""
-    in_topic = weights / weights.sum(axis=0)
-    overall = weights.sum(axis=1, keepdims=True) / weights.sum()
-    return in_topic * np.log(in_topic / overall)
-
-
-def _merge_duplicates(weights: np.ndarray) -> np.ndarray:
-    """Given more topics than there are themes, the model splits some. Add each to a larger one like it."""
-    cores = np.where(_telling(weights) >= 0, weights, np.finfo(float).eps)
-    cores /= np.linalg.norm(cores, axis=0)
-    merged = {}
-    for topic in np.argsort(-weights.sum(axis=0)):
-        into = next((larger for larger in merged if cores[:, larger] @ cores[:, topic] > _SAME_TOPIC_COSINE), topic)
-        merged[into] = merged.get(into, 0) + weights[:, topic]
-    return np.column_stack(list(merged.values()))
-
-
-def _name_topics(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
-    return [
-        " ".join(vocabulary[word] for word in np.argsort(-telling)[:WORDS_PER_TOPIC] if telling[word] >= 0)
-        for telling in _telling(weights).T
-    ]
+def _names(members: DataFrame) -> DataFrame:
+    central = top_per_group(members, ["label"], [F.desc("support"), "word"], WORDS_PER_TOPIC)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return central.groupBy("label").agg(F.array_join(in_order, " ").alias("top_words"))

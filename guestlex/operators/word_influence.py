@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from guestlex.functions.columns import total
 from guestlex.methods import POLARITY
-from guestlex.operators.layout import by_review
 from guestlex.operators.reports import small_table
 from guestlex.operators.scoring import REVIEW_COLUMNS, cast_votes, with_label
 from guestlex.operators.tokens import word_bag
@@ -24,10 +23,11 @@ def votes_by_review_and_word(reviews: DataFrame, word_lists: WordLists) -> DataF
     """The ``positive_votes`` and ``negative_votes`` of each word in each rated, scored review.
 
     The words that do not vote share one row with a null ``word``, so a review without votes is kept.
+    Only these rows are shuffled, never the text.
     """
     word, n_votes, points = F.col("word"), F.col("polarity_votes"), F.col("polarity_points")
     return with_label(
-        cast_votes(word_bag(by_review(reviews.dropna(subset="rating"))), word_lists, [POLARITY])
+        cast_votes(word_bag(reviews.dropna(subset="rating")), word_lists, [POLARITY])
         .where(word.isNotNull())
         .groupBy(*REVIEW_COLUMNS, F.when(n_votes > 0, word).alias("word"))
         .agg(total(points).alias("positive_votes"), total(n_votes - points).alias("negative_votes"))
@@ -47,9 +47,10 @@ def misclassified_reviews(reviews: DataFrame, word_lists: WordLists) -> DataFram
         .agg(
             F.sum(positive).alias("positive_votes"),
             F.sum(negative).alias("negative_votes"),
-            F.min(most_wrong_first)["word"].alias("top_word"),
+            F.collect_list(most_wrong_first).alias("culprits"),
         )
         .where(prediction != label)
+        .withColumn("top_word", F.array_min("culprits")["word"])
         .select(*REVIEW_COLUMNS, prediction.alias("prediction"), positive, negative, cause.alias("cause"), "top_word")
     )
 

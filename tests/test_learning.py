@@ -16,10 +16,9 @@ from guestlex.learning.holdout import is_held_out
 from guestlex.learning.similarity import similar_word_candidates
 from guestlex.learning.topics import complaint_topics
 from guestlex.operators.reports import small_table
-from guestlex.operators.sampling import SEED
 from guestlex.plans import training
 from guestlex.queries import models
-from tests.helpers import ask_duckdb, rated_texts, rows
+from tests.helpers import ask_duckdb, rated_texts, rows, split_words
 
 
 def test_pruning_matches_trying_every_word(spark, folder):
@@ -106,6 +105,15 @@ def test_clusters_are_tight_and_hold_the_exact_profiles(spark, folder):
         assert own.sum() <= 0.6 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_the_written_centres_are_the_mean_profiles_of_the_clusters(spark, ten_reviews, word_lists, output):
+    members = defaultdict(list)
+    for _, profile, cluster in rows(training.cluster_emotions(ten_reviews, word_lists, output)):
+        members[cluster].append(profile)
+    assert rows(spark.read.parquet(f"{output}/cluster_centres")) == [
+        pytest.approx((cluster, len(own), *np.mean(own, axis=0))) for cluster, own in sorted(members.items())
+    ]
+
+
 @pytest.mark.parametrize("n_distinct", [1, 2, 5, 6])
 def test_rare_and_nearly_equal_profiles_still_fill_the_clusters(spark, n_distinct):
     shares = [0.0] * 1000 + [1 - 10.0**-power for power in range(1, n_distinct)]
@@ -136,6 +144,12 @@ def test_the_regressor_beats_the_mean_on_held_out_reviews(spark, stored_folder,
     assert written.mae == pytest.approx((tested.estimate[tested.rating == 1] - 1).mean())
 
 
+@pytest.mark.parametrize("fit", [text_models.fit_label_model, text_models.fit_star_model])
+def test_a_fit_ends_because_its_loss_has_settled(spark, stored_folder, fit):
+    losses = fit(text_models.text_features(Tables(spark, stored_folder).reviews())).summary.objectiveHistory
+    assert len(losses) < text_models.MAX_ITERATIONS and losses[-1] == pytest.approx(losses[-2], rel=1e-3)
+
+
 def test_held_out_reviews_teach_the_models_nothing(spark, awkward_folder):
     reviews = Tables(spark, awkward_folder).reviews()
     forged = {"review": "rude", "rating": 5}
@@ -159,10 +173,10 @@ def test_training_copes_with_a_single_rating_and_with_none(spark, output, train,
     assert train(rated_texts(spark, []), output).isEmpty()
 
 
-@pytest.mark.parametrize("seed", [SEED, 1, 2])
+@pytest.mark.parametrize("seed", [1, 2])
 def test_topics_recover_planted_complaints_and_ignore_praise(spark, word_lists, seed):
     themes = [set(theme.split()) for theme in ("tap drain tub tile", "egg toast jam tea", "bus tram taxi metro")]
-    generator = random.Random(1)
+    generator = random.Random(seed)
 
     def about(theme):
         return " ".join(generator.choices(sorted(theme), k=12))
@@ -171,11 +185,25 @@ def test_topics_recover_planted_complaints_and_ignore_praise(spark, word_lists,
     texts = [f"awful hotel {about(theme)}" for size, theme in zip((90, 60, 30), themes) for _ in range(size)]
     texts += ["lovely garden"] * 50 + ["awful", None]
     reviews = rated_texts(spark, [(n, text, 1) for n, text in enumerate(texts)])
-    topics = rows(complaint_topics(reviews, word_lists, n_topics=6, seed=seed))
+    unassigned, *topics = rows(complaint_topics(reviews, word_lists))
+    assert unassigned == (None, None, 1, 1 / 181, 0, 1, 230)
     assert [(set(words.split()[:4]), n) for _, words, n, *_ in topics] == list(zip(themes, (90, 60, 30)))
     assert not any(word in words for word in ("awful", "garden") for _, words, *_ in topics)
 
 
+def test_a_theme_in_under_one_percent_of_the_complaints_is_found_and_every_complaint_counted(spark, word_lists):
+    generator, rare = random.Random(3), "bedbugs bites itching welts exterminator fumigate".split()
+    themes = [[f"{theme}{number}" for number in range(15)] for theme in ("bath", "food", "street")] * 1333 + [rare] * 30
+    filler, weights = [f"word{rank}" for rank in range(3000)], [1 / rank for rank in range(1, 3001)]
+    # Made-up complaints: four words of a theme among twenty that are about nothing.
+    texts = [generator.sample(generator.sample(theme, 4) + generator.choices(filler, weights, k=20), 24) for theme in themes]
+    reviews = rated_texts(spark, [(number, " ".join(["awful", *text]), 1) for number, text in enumerate(texts)])
+    topics = complaint_topics(reviews, word_lists).collect()
+    assert sum(topic.n_reviews for topic in topics) == len(texts)
+    (found,) = (topic for topic in topics if "bedbugs" in (topic.top_words or ""))
+    assert set(found.top_words.split()) == set(rare) and found.n_reviews == 30 and found.example_review_id >= 3999
+
+
 @pytest.mark.parametrize("query", [models.complaint_topics, models.similar_word_candidates])
 def test_nothing_is_discovered_in_no_reviews(spark, empty_folder, query):
     assert query(spark, empty_folder).isEmpty()
@@ -192,3 +220,24 @@ def test_words_hidden_from_the_lexicon_are_proposed_with_their_class(spark, stor
     assert np.mean([classes[proposal.word] == proposal.sentiment for proposal in rediscovered]) >= 0.9
     assert all(proposal.nearest_word in classes for proposal in proposals)
     assert all(0 < proposal.margin <= proposal.similarity <= 1 for proposal in proposals)
+
+
+def test_the_nearest_word_is_the_most_similar_of_all_listed_words_of_the_class(spark, stored_folder):
+    reviews, word_lists = Tables(spark, stored_folder).inputs(POLARITY)
+    stop_words, classes = {word for (word,) in rows(word_lists.stop_words)}, defaultdict(set)
+    for word, sentiment in rows(word_lists.polarity.dropna()):
+        classes[word].add("negative" if sentiment == "negative" else "positive")
+    opinions = {word: min(own) for word, own in classes.items() if len(own) == 1 and word not in stop_words}
+    contexts = defaultdict(Counter)
+    for words in (split_words(text) for (text,) in rows(reviews, "review")):
+        for place, opinion in enumerate(words):
+            for word in words[max(place - 5, 0) : place + 6] if opinion in opinions else ():
+                contexts[word][opinion] += word != opinion and not word.isdecimal()
+
+    def overlap(one, other):
+        shared = sum(np.sqrt(n * contexts[one][context]) for context, n in contexts[other].items())
+        return shared and shared / np.sqrt(contexts[one].total() * contexts[other].total())
+
+    for proposal in similar_word_candidates(reviews, word_lists, per_class=10).collect():
+        best = max(overlap(proposal.word, word) for word, own in opinions.items() if own == proposal.sentiment)
+        assert overlap(proposal.word, proposal.nearest_word) == pytest.approx(best)

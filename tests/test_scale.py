@@ -27,6 +27,7 @@ ONE_PASS_QUERIES = [
     "emotion_profile_by_rating",
     "hotel_monthly_trend",
     "imputed_token_values",
+    "learned_lexicon_holdout",
     "lexicon_conflicts",
     "lexicon_coverage",
     "misclassified_reviews",
@@ -58,6 +59,16 @@ def test_word_rows_need_no_shuffle(spark, stored_folder, name):
     assert " Exchange " not in physical_plan(catalogue()[name](spark, stored_folder))
 
 
+def test_a_single_file_too_small_to_split_is_spread_over_the_cores_by_the_only_shuffle(spark, stored_folder, monkeypatch):
+    reviews, word_lists = Tables(spark, stored_folder).inputs(POLARITY)
+    expected = rows(score_reviews(reviews, word_lists, POLARITY))
+    monkeypatch.setattr(layout, "_WORTH_SPREADING_BYTES", 0)
+    scores = score_reviews(reviews, word_lists, POLARITY)
+    plan = physical_plan(scores).partition("BroadcastExchange")[0]
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("REPARTITION_BY_NUM")
+    assert rows(scores) == expected
+
+
 def test_a_top_few_is_cut_down_before_the_shuffle(ten_reviews):
     plan = physical_plan(top_per_group(ten_reviews, ["hotel_id"], ["review_id"], 5))
     assert "5, Partial" in plan.partition("Exchange")[2]
