@@ -3,8 +3,9 @@
 Reaching a similarity means sharing a certain number of shingles, which is a T-occurrence search in
 inverted lists. The lists of a whole corpus do not fit one task, so they are built per *cell*. With
 the shingles ordered from rare to common, two similar documents share one of their first few (prefix
-filtering), and each of those names a cell: that of the first document to have it. Similar documents
-therefore always meet in a cell, and a document whose first shingles are all unique goes to none.
+filtering), and each of those names a cell: that of the first document to have it, for sets of about
+their size. Similar documents therefore always meet in a cell, and a document whose first shingles
+are all unique goes to none.
 
 Words are the runs of anything but ASCII white space, with A-Z lower-cased. A text with fewer words
 than a shingle has one shingle of them all; one without words has none and is similar to nothing.
@@ -36,7 +37,10 @@ _SHINGLES_PER_PLACE = 2048
 # Small searches are handed to Python in bundles of about this many shingles.
 _BUNDLE_SHINGLES = 1 << 19
 
-_SETS = "doc_id long, n_shingles long, digest binary, shingles binary, cells array<struct<cell: long, indexed: boolean>>"
+_SETS = (
+    "doc_id long, n_shingles long, digest binary, shingles binary, "
+    "cells array<struct<leader: long, size_class: long, indexed: boolean>>"
+)
 
 
 class SimilarPairs(NamedTuple):
@@ -124,6 +128,7 @@ def _prepare(documents: DataFrame, n_words: int, threshold: Fraction, tile_size:
 
     distinct = sets.where(F.col("doc_id") == F.col("representative"))
     entries = distinct.select("doc_id", F.col("doc_id").alias("label"), "n_shingles", "shingles", F.inline("cells"))
+    entries = entries.withColumn("cell", F.xxhash64("leader", "size_class"))
     has_pairs = (F.count("*") > 1) & F.bool_or("indexed")
     cells = entries.groupBy("cell").agg(F.when(has_pairs, F.ceil(_places() / tile_size)).alias("n_tiles"))
     entries = join_skewed(entries, tasks.settle(cells.dropna()), ["cell"], by="doc_id")
@@ -189,23 +194,35 @@ def _assign_cells(block: pa.Table, shingles: _Shingles, tally: Tally, threshold:
     edges = shingles.offsets.tolist()
     for start, end, unique in zip(edges, edges[1:], n_unique, strict=False):
         size, row = end - start, (None, None, None)
-        probing = size - math.ceil(threshold * size) + 1 - unique
-        if size and probing > 0:
+        if size and size - unique >= threshold * size:
             content = shingles.keys[start:end].tobytes()
             digest = hashlib.sha256(content).digest()
             row = digest, None, None
             if digest not in seen:
                 seen.add(digest)
                 leaders = tally.leaders[start:end]
-                leaders = leaders[np.lexsort([leaders, tally.counts[start:end]])][unique:][:probing].tolist()
-                # A larger partner must share more, so a shorter prefix is enough for being found by it.
-                indexing = size - math.ceil(2 * threshold / (1 + threshold) * size) + 1 - unique
-                indexed = set(leaders[: max(indexing, 0)])
-                row = digest, content, [(cell, cell in indexed) for cell in sorted(set(leaders))]
+                by_rarity = np.lexsort([leaders, tally.counts[start:end]])
+                row = digest, content, _cells(leaders[by_rarity], unique, threshold)
         rows.append(row)
     yield block["doc_id"], np.diff(shingles.offsets), *zip(*rows, strict=True)
 
 
+def _cells(leaders: np.ndarray, n_unique: int, threshold: Fraction) -> list[tuple[int, int, bool]]:
+    """The cells of a set, given the leaders of its shingles from rare to common, and whether it is indexed there.
+
+    A set looks for smaller partners, which are in its own size class or the one below. A larger
+    partner must share more with it, so a shorter prefix is enough for being found by that.
+    """
+    size = len(leaders)
+    size_class = int(math.log(size) / (0.001 - math.log(threshold)))
+    probing, indexed = (
+        set(leaders[n_unique : size - math.ceil(share * size) + 1].tolist())
+        for share in (threshold, 2 * threshold / (1 + threshold))
+    )
+    own = [(leader, size_class, leader in indexed) for leader in probing]
+    return own + [(leader, size_class - 1, False) for leader in probing]
+
+
 def _search(entries: DataFrame, search: Callable, threshold: Fraction, schema: str) -> DataFrame:
     """Run ``search`` on the entries of each ``cell`` and ``search`` number."""
     n_bundles = tasks.group_count(entries, F.col("n_shingles"), _BUNDLE_SHINGLES)
