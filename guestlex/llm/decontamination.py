@@ -18,9 +18,8 @@ from guestlex.llm import arrays, hashing, tasks
 from guestlex.llm.alignment import MATCH, local_alignments
 from guestlex.operators.layout import broadcast_if_small, join_skewed, spread
 
-# The sieve that keeps most n-grams out of the join has this many bits per seed, and 32 MiB at most.
-_SIEVE_BITS_PER_SEED, _MAX_SIEVE_BITS = 512, 1 << 28
-_SIEVE_PAGE_BITS = 1 << 20
+# The size of the sieve that keeps most n-grams out of the join.
+_SIEVE_BYTES_PER_SEED, _MAX_SIEVE_BYTES = 64, 32 << 20
 
 
 @dataclass(frozen=True)
@@ -97,7 +96,8 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, rule: MatchRul
     without an id is left out, and rows with one id share their verdict.
     """
     ranked = F.struct((-F.col("similarity")).alias("order"), "item_id", "start_word", "end_word", "similarity")
-    leaks = find_leaks(documents, benchmark, rule).groupBy("doc_id").agg(F.count("*").alias("n"), F.min(ranked).alias("best"))
+    leaks = find_leaks(documents, benchmark, rule)
+    leaks = leaks.groupBy("doc_id").agg(F.count("*").alias("n"), F.min(ranked).alias("best"))
     return (
         tasks.texts_of(documents)
         .join(leaks, "doc_id", "left")
@@ -129,19 +129,8 @@ def _split_items(batch: pa.RecordBatch, n_words: int) -> tuple:
 
 def _sieve(seeds: DataFrame) -> np.ndarray:
     """A bitmap in which the low bits of every seed are set. A huge benchmark fills it, which only costs time."""
-    n_bits = min(max(1 << (seeds.count() * _SIEVE_BITS_PER_SEED).bit_length(), _SIEVE_PAGE_BITS), _MAX_SIEVE_BITS)
-    bits = seeds.select(F.pmod("seed", F.lit(n_bits)).alias("bit")).distinct()
-
-    def build_page(rows: pa.Table) -> tasks.Parts:
-        page = np.zeros(_SIEVE_PAGE_BITS, bool)
-        page[rows["bit"].to_numpy() % _SIEVE_PAGE_BITS] = True
-        yield rows["page"][:1], [np.packbits(page, bitorder="little").tobytes()]
-
-    paged = bits.withColumn("page", F.floor(F.col("bit") / _SIEVE_PAGE_BITS))
-    pages = np.zeros((n_bits // _SIEVE_PAGE_BITS, _SIEVE_PAGE_BITS // 8), np.uint8)
-    for number, content in tasks.map_groups(paged, ["page"], build_page, "page long, bits binary").collect():
-        pages[number] = np.frombuffer(content, np.uint8)
-    return pages.ravel()
+    n_bytes = min(1 << (seeds.count() * _SIEVE_BYTES_PER_SEED).bit_length(), _MAX_SIEVE_BYTES)
+    return tasks.fetch_bitmap(seeds.select(F.pmod("seed", F.lit(8 * n_bytes)).alias("bit")), n_bytes)
 
 
 def _seed_hits(texts: DataFrame, seeds: DataFrame, n_words: int) -> DataFrame:
@@ -152,7 +141,7 @@ def _seed_hits(texts: DataFrame, seeds: DataFrame, n_words: int) -> DataFrame:
         words = hashing.plain_words(batch["text"])
         grams, offsets = hashing.ngram_hashes(words.hashes(), words.offsets, n_words)
         grams = grams.view(np.int64)
-        found = np.flatnonzero(sieve.value[grams >> 3 & len(sieve.value) - 1] >> (grams & 7) & 1)
+        found = np.flatnonzero((sieve.value[(grams >> 3) & (len(sieve.value) - 1)] >> (grams & 7)) & 1)
         rows = np.searchsorted(offsets, found, "right") - 1
         return *(batch[name].take(rows) for name in tasks.TEXT_KEY), found - offsets[rows], grams[found]
 

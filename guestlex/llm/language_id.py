@@ -23,7 +23,7 @@ from guestlex.operators.layout import spread
 from guestlex.operators.reports import small_table
 
 UNDETERMINED = "und"
-MAX_MODEL_BYTES = 256 << 20
+MAX_MODEL_BYTES = 64 << 20
 
 _N_HASHES = 3
 _WINDOW_CHARS = 1 << 16
@@ -71,7 +71,8 @@ def fit_language_filters(
     """
     spark = examples.sparkSession
     labelled = spread(examples.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna(), "text")
-    counts = tasks.map_partitions(labelled, partial(_count_ngrams, max_order=max_order), "lang string, gram long, n long")
+    count = partial(_count_ngrams, max_order=max_order)
+    counts = tasks.map_partitions(labelled, count, "lang string, gram long, n long")
     counts = tasks.settle(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
 
     most_languages = 8 * MAX_MODEL_BYTES >> slot_bits
@@ -79,22 +80,14 @@ def fit_language_filters(
     totals = totals.take(most_languages + 1)
     if len(totals) > most_languages:
         raise ValueError(f"filters of 2 ** {slot_bits} bits allow for {most_languages} languages at most")
-    numbered = small_table(spark, [(*row, number) for number, row in enumerate(totals)], "lang string, total long, number int")
+    numbered = [(*row, number) for number, row in enumerate(totals)]
+    counts = counts.join(F.broadcast(small_table(spark, numbered, "lang string, total long, number int")), "lang")
     rate = F.col("n") / F.col("total")
     floor = F.greatest(F.lit(min_rate), min_relative_rate * F.max(rate).over(Window.partitionBy("gram")))
-    members = counts.join(F.broadcast(numbered), "lang").select("number", F.when(rate >= floor, F.col("gram")).alias("gram"))
-
-    def build_filter(language: pa.Table) -> tasks.Parts:
-        """A language has at most ``1 / min_rate`` n-grams."""
-        bits = np.zeros(1 << slot_bits, bool)
-        bits[_slots(language["gram"].to_numpy().view(np.uint64), len(bits))] = True
-        yield language["number"][:1], [np.packbits(bits).tobytes()]
-
-    planes, fullness = np.zeros((-(-len(totals) // 8), 1 << slot_bits), np.uint8), np.zeros(len(totals))
-    for number, content in tasks.map_groups(members.dropna(), ["number"], build_filter, "number int, bits binary").collect():
-        bits = np.unpackbits(np.frombuffer(content, np.uint8), count=planes.shape[1])
-        planes[number // 8] |= bits << number % 8
-        fullness[number] = bits.mean()
+    members = counts.withColumn("is_member", rate >= floor).where("is_member").select("number", "gram")
+
+    planes = _build_planes(members, len(totals), 1 << slot_bits)
+    fullness = np.array([_bits(planes, number).mean() for number in range(len(totals))])
     return LanguageFilters([row.lang for row in totals], max_order, planes, fullness**_N_HASHES)
 
 
@@ -112,6 +105,17 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
     )
 
 
+def _build_planes(members: DataFrame, n_languages: int, n_slots: int) -> np.ndarray:
+    def bits_to_set(batch: pa.RecordBatch) -> tuple:
+        planes, bits = divmod(batch["number"].to_numpy().astype(np.int64), 8)
+        slots = _slots(batch["gram"].to_numpy().view(np.uint64), n_slots)
+        return (((planes * n_slots + slots) * 8 + bits).ravel(),)
+
+    n_planes = -(-n_languages // 8)
+    positions = tasks.map_partitions(members, lambda batches: map(bits_to_set, batches), "bit long")
+    return tasks.fetch_bitmap(positions, n_planes * n_slots).reshape(n_planes, n_slots)
+
+
 @cache
 def _is_letter() -> np.ndarray:
     return np.strings.isalpha(np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1"))
@@ -146,11 +150,11 @@ def _ngrams(texts: pa.Array, max_order: int) -> Iterator[tuple[np.ndarray, np.nd
 def _slots(grams: np.ndarray, n_slots: int) -> np.ndarray:
     """The slots of each n-gram by double hashing, one row per hash function."""
     hashes = grams.view(np.int64)
-    return hashes + np.arange(_N_HASHES)[:, None] * (hashes >> 32 | 1) & n_slots - 1
+    return (hashes + np.arange(_N_HASHES)[:, None] * (hashes >> 32 | 1)) & (n_slots - 1)
 
 
 def _bits(masks: np.ndarray, language: int) -> np.ndarray:
-    return masks[language // 8] >> language % 8 & 1
+    return (masks[language // 8] >> (language % 8)) & 1
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch], max_order: int) -> tasks.Parts:

@@ -5,6 +5,7 @@ result's schema, given as Arrow arrays, NumPy arrays or lists.
 """
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -58,6 +59,15 @@ def without_ids(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     return documents.where(F.col("doc_id").isNotNull()).join(ids, documents["doc_id"] == ids["doc_id"], "left_anti")
 
 
+def fetch_bitmap(positions: DataFrame, n_bytes: int) -> np.ndarray:
+    """A bitmap, lowest bit first, in which each ``bit`` of ``positions`` is set. Only its merged words are fetched."""
+    words = positions.groupBy(F.shiftright("bit", 6)).agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")))
+    numbers, contents = words.toArrow().columns
+    bitmap = np.zeros(-(-n_bytes // 8), "<i8")
+    bitmap[numbers.to_numpy()] = contents.to_numpy()
+    return bitmap.view(np.uint8)[:n_bytes]
+
+
 def group_count(frame: DataFrame, size: Column, group_size: int) -> int:
     """Into how many groups to deal rows of the given ``size``, so that each has ``group_size`` at most on average.
 
@@ -161,7 +171,7 @@ def _supply_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
             archive.write(source, source.relative_to(_PACKAGE.parent))
-    location = storage.child(storage.session_folder(spark, "code"), f"{_PACKAGE.name}-tasks.zip")
+    location = storage.child(storage.session_folder(spark, "code"), f"{_PACKAGE.name}-{uuid.uuid4().hex}.zip")
     storage.write_bytes(spark, location, content.getvalue())
     context.addPyFile(storage.full_uri(spark, location))
     _supplied_contexts.add(context)
