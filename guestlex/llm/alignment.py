@@ -20,7 +20,9 @@ def local_alignments(patterns: Sequence[np.ndarray], texts: Sequence[np.ndarray]
     order = np.argsort(-widths)
     for first, count in portions(widths[order], _CELLS_PER_STEP):
         chosen = order[first : first + count]
-        found[chosen] = _align(_padded([patterns[pair] for pair in chosen], 0), _padded([texts[pair] for pair in chosen], 1))
+        # The fillers differ, so that padding matches nothing.
+        own_patterns = _padded([patterns[pair] for pair in chosen], filler=0)
+        found[chosen] = _align(own_patterns, _padded([texts[pair] for pair in chosen], filler=1))
     return found
 
 

@@ -61,8 +61,9 @@ def without_repeated_lines(
     texts = tasks.versioned_texts(spread(documents, "doc_id"))
     numbers = _line_numbers(_lines_to_drop(texts, min_chars, min_documents, keep, _BITS_PER_LINE))
     text = documents["text"]
-    marked = documents.join(numbers, [documents["doc_id"] == numbers["doc_id"], F.xxhash64(text) == numbers["version"]], "left")
-    return marked.withColumn("text", _without_lines(text, numbers["lines"])).drop(*(numbers[name] for name in numbers.columns))
+    is_same_text = [documents["doc_id"] == numbers["doc_id"], F.xxhash64(text) == numbers["version"]]
+    cleaned = documents.join(numbers, is_same_text, "left").withColumn("text", _without_lines(text, numbers["lines"]))
+    return cleaned.drop(*(numbers[name] for name in numbers.columns))
 
 
 def _lines_to_drop(texts: DataFrame, min_chars: int, min_documents: int, keep: str, bits_per_line: float) -> DataFrame:

@@ -113,7 +113,10 @@ def _lines_to_search(texts: pa.Array) -> list[_Line]:
 
 def _label_candidates(batch: pa.RecordBatch) -> list:
     keys = batch["key"].to_pylist()
-    truths = [{(span["kind"], span["start"], span["end"]) for span in spans or () if span} for spans in batch["spans"].to_pylist()]
+    truths = [
+        {(span["kind"], span["start"], span["end"]) for span in spans or () if span}
+        for spans in batch["spans"].to_pylist()
+    ]
     rows = []
     for line in _lines_to_search(batch["text"]):
         for span in candidate_spans(line.text):

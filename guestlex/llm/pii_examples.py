@@ -33,7 +33,7 @@ _FORMATS = {
         "%##-%##-####", "%##.%##.####", "0% ## ## ## ##", "0%## #######", "0%#/#######", "1-8##-%##-####",
     ),
     "national_id": ("###-##-####",),
-    "iban": ("DE00 #### #### #### #### ##", "DE00##################", "ES00 #### #### #### #### ####", "GB00^^^^##############"),
+    "iban": ("DE00" + " ####" * 4 + " ##", "DE00" + "#" * 18, "ES00" + " ####" * 5, "GB00^^^^" + "#" * 14),
     "secret": ("~" * 40, "~" * 32, "~" * 64, "*" * 24, "*" * 40, "*" * 43 + "=", "sk-" + "*" * 32, "AK" + "^" * 18),
 }
 _HARMLESS_FORMATS = (
@@ -107,7 +107,8 @@ def _planted_value(generator: random.Random, name: Callable[[], str]) -> tuple[s
         formats, cue_chance = _FORMATS[kind], 0.8 if kind == "secret" else 0.5
     else:
         formats, cue_chance = (_HARMLESS_FORMATS, 0.3) if draw < 0.88 else (_AMBIGUOUS_FORMATS, 1)
-    value = "".join(name() if char == "?" else generator.choice(_ALPHABETS.get(char, char)) for char in generator.choice(formats))
+    chosen = generator.choice(formats)
+    value = "".join(name() if char == "?" else generator.choice(_ALPHABETS.get(char, char)) for char in chosen)
     if kind == "iban":
         value = f"{value[:2]}{98 - iban_remainder(value):02}{value[4:]}"
     # A mistyped card number is still personal data, so some keep a wrong check digit.

@@ -44,12 +44,9 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 1,024 tokens."""
-    return with_checksums(packing.pack_documents(read_table(spark, folder, "documents"), capacity=1024, end_id=0))
-
-
-def with_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with the CRC-32 of their ids in place of the ids."""
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    pieces = packing.pack_documents(read_table(spark, folder, "documents"), capacity=1024, end_id=0)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,10 +58,14 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     def listing(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     return pii.redact_pii(documents, pii.fit_pii_model(planted_examples(documents))).select(
-        "doc_id", *map(count, BASE_KINDS), F.sha2(listing(base), 256).alias("base_sha256"), listing("spans").alias("spans")
+        "doc_id",
+        *map(count, BASE_KINDS),
+        F.sha2(listing(base), 256).alias("base_sha256"),
+        listing("spans").alias("spans"),
     )
 
 

@@ -30,7 +30,8 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
     usable = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x) < _MAX_SQUARED_LENGTH
     vector = F.transform(scaled, lambda x: F.floor(x))
-    return embeddings.where(usable & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long"), vector.alias("vector"))
+    rows = embeddings.where(usable & F.col("vec_id").isNotNull())
+    return rows.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
 def top_k_search(
@@ -94,7 +95,7 @@ class BlockMaxIndex:
         self.blocks_scored = 0
 
     def search(self, queries: np.ndarray, k: int, own_ids: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of each query's best ``k``. All queries that are not done take their next blocks at once."""
+        """The ids and scores of each query's best ``k``. All unfinished queries take their next blocks at once."""
         signed = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]).astype(np.float64)
         largest = np.abs(signed).sum(axis=1).max() * np.abs(self._extremes).max()
         # Sums of integers are exact in floating point up to its precision; beyond that the bounds get a margin.

@@ -136,7 +136,8 @@ def _choose_features(examples: DataFrame, max_features: int) -> Vocabulary:
     in_clean = in_all - in_toxic
     g = 2 * (_log_likelihood(in_toxic, n_toxic) + _log_likelihood(in_clean, n_clean))
     g -= 2 * _log_likelihood(in_all, n_toxic + n_clean)
-    tested = counts.groupBy("feature").agg(F.when(in_toxic / n_toxic >= _MIN_RATE_RATIO * in_clean / n_clean, g).alias("g"))
+    leans_toxic = in_toxic / n_toxic >= _MIN_RATE_RATIO * in_clean / n_clean
+    tested = counts.groupBy("feature").agg(F.when(leans_toxic, g).alias("g"))
     chosen = tested.where(F.col("g") >= _MIN_G).orderBy(F.desc("g"), "feature").take(max_features)
     return Vocabulary(np.sort(np.array([row.feature for row in chosen], np.int64).view(np.uint64)))
 

@@ -116,7 +116,8 @@ def salvage_archives(spark: SparkSession, location: str, with_payloads: bool = T
     entries = scan_archives(spark, location)
     entries = tasks.settle(entries if with_payloads else entries.drop("payload"))
     is_gap = F.col("reason").isNotNull()
-    return Salvage(entries.where(~is_gap).drop("reason"), entries.where(is_gap).select("file", "start", "end", "reason"))
+    gaps = entries.where(is_gap).select("file", "start", "end", "reason")
+    return Salvage(entries.where(~is_gap).drop("reason"), gaps)
 
 
 def page_id_of(record_id: Column | str) -> Column:
@@ -128,8 +129,8 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each page with the ``original``, if it shares its payload. Only digests are grouped, never the pages."""
     text = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     digest = F.when(F.length(text) >= min_revisit_bytes, F.unhex(F.sha2(text, 256)))
-    pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), text.alias("text"), digest.alias("digest"))
-    pages = pages.dropna(subset="page_id")
+    address = F.col("page_id").cast("long"), F.col("url").cast("string")
+    pages = pages.select(*address, text.alias("text"), digest.alias("digest")).dropna(subset="page_id")
     groups = pages.groupBy("digest").agg(F.when(F.count("digest") > 1, F.max("page_id")).alias("original"))
     originals = tasks.settle(groups.dropna(subset="original"))
     return join_skewed(pages, originals, ["digest"], by="page_id", how="left").drop("digest")

@@ -51,7 +51,7 @@ def test_verbatim_edited_and_partial_copies_are_found_and_look_alikes_are_not(sp
         item[5:17],
         generator.sample(item, 40),
     ]
-    items = [(7, " ".join(item)), (7, " ".join(item)), (8, " ".join(item)), (None, " ".join(other)), (1, None), (2, "x")]
+    items = [*((key, " ".join(item)) for key in (7, 7, 8)), (None, " ".join(other)), (1, None), (2, "x")]
     given_texts = [*enumerate([*map(" ".join, texts), *ODD_TEXTS]), (None, " ".join(item))]
     assert rows(flag_contaminated(documents(spark, given_texts), benchmark(spark, items))) == [
         (0, True, 2, 1, 7, 50_000, 50_040),
@@ -69,12 +69,13 @@ def test_an_item_in_half_of_all_documents_is_still_rare_enough(spark, without_br
     item = f"which of the following is {prose(generator, 15)}"
     texts = [(n, f"{prose(generator, 9)} {item if n % 2 else 'which of the following is'}") for n in range(400)]
     given_texts = documents(spark, texts + texts[:10])
-    assert rows(drop_contaminated(given_texts, benchmark(spark, [(1, item)]))) == rows(given_texts.where("doc_id % 2 = 0"))
+    kept = drop_contaminated(given_texts, benchmark(spark, [(1, item)]))
+    assert rows(kept) == rows(given_texts.where("doc_id % 2 = 0"))
 
 
 def test_empty_tables_have_no_leaks(spark):
     assert find_leaks(documents(spark, []), benchmark(spark, [(1, "a b c d")])).isEmpty()
-    assert rows(flag_contaminated(documents(spark, [(1, "a b c d")]), benchmark(spark, [])), "is_contaminated") == [(False,)]
+    assert not flag_contaminated(documents(spark, [(1, "a b c d")]), benchmark(spark, [])).first().is_contaminated
 
 
 def test_stored_documents_with_a_long_run_of_an_item_are_flagged_and_unrelated_ones_not(spark, stored_folder):
@@ -84,7 +85,8 @@ def test_stored_documents_with_a_long_run_of_an_item_are_flagged_and_unrelated_o
 
     def sharing(n):
         known = set().union(*(ngrams(text, n) for (text,) in stored_rows(stored_folder, "benchmark", "text")))
-        return {key for key, text in stored_rows(stored_folder, "documents", "doc_id", "text") if known & ngrams(text, n)}
+        texts = stored_rows(stored_folder, "documents", "doc_id", "text")
+        return {key for key, text in texts if known & ngrams(text, n)}
 
     flagged = {key for (key,) in rows(queries.benchmark_leaks(spark, stored_folder).where("is_contaminated"), "doc_id")}
     assert set() < sharing(13) <= flagged <= sharing(5)

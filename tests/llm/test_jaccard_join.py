@@ -24,7 +24,8 @@ SETS = st.lists(st.sets(st.integers(0, 25), min_size=1), min_size=1, max_size=12
 
 def shingles_of(text, n_words):
     found = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-    return frozenset(tuple(found[start : start + n_words]) for start in range(max(len(found) - n_words + 1, bool(found))))
+    n_shingles = max(len(found) - n_words + 1, bool(found))
+    return frozenset(tuple(found[start : start + n_words]) for start in range(n_shingles))
 
 
 def links_of(sets, threshold):

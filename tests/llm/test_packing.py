@@ -18,6 +18,8 @@ from guestlex.llm.tokenizer import Encoder, read_definition
 from tests.helpers import physical_plan, rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows
 
+FRAGMENTS = [" ", "  ", "\n", "'s", "'LL", "\x85", "\x1c", "<|endoftext|>"]
+
 
 @pytest.fixture(scope="module")
 def encode():
@@ -46,7 +48,7 @@ def gapless_totals(parts):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.text() | st.sampled_from([" ", "  ", "\n", "'s", "'LL", "\x85", "\x1c", "<|endoftext|>"])).map("".join))
+@given(st.lists(st.text() | st.sampled_from(FRAGMENTS)).map("".join))
 def test_the_fast_encoder_gives_the_tokenizers_ids(encoder, encode, text):
     assert encoder.encode(text).tolist() == encode(text)
 
@@ -99,7 +101,8 @@ def test_no_documents_give_no_sequences(spark):
 
 
 def test_the_stored_documents_are_packed_whole_and_tightly(spark, stored_folder, encode):
-    ids = {key: np.array([*encode(text), 0], "<u4") for key, text in stored_rows(stored_folder, "documents", "doc_id", "text")}
+    texts = stored_rows(stored_folder, "documents", "doc_id", "text")
+    ids = {key: np.array([*encode(text), 0], "<u4") for key, text in texts}
     pieces = queries.packed_pieces(spark, stored_folder).collect()
     assert gapless_totals(piece[:3] for piece in pieces) == {key: len(own) for key, own in ids.items()}
     for doc_id, start, length, checksum, doc_tokens, *_ in pieces:

@@ -98,7 +98,8 @@ def test_held_out_examples_are_found_precisely(stored, model):
 def test_very_long_runs_and_repeated_rows_are_searched_to_their_end(spark, model):
     texts = [f"{run} a@example.org" for run in ("a" * 300_000, "7" * 300_000, "@" * 20_000, "a." * 100_000)]
     found = rows(redact_pii(documents(spark, [*enumerate(texts)] * 2), model), "doc_id", "spans")
-    assert [spans[-1][:3] for _, spans in found] == [("email", len(text) - 13, len(text)) for text in texts for _ in "ab"]
+    expected = [("email", len(text) - len("a@example.org"), len(text)) for text in texts for _ in range(2)]
+    assert [spans[-1][:3] for _, spans in found] == expected
 
 
 def test_without_examples_the_base_spans_remain(spark):

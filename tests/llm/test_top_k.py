@@ -32,7 +32,8 @@ def brute_force(vectors, k):
 def test_pruning_loses_no_result_and_no_tie(points, block_size, scale):
     vectors, ids = np.array(points) * scale + 1, np.arange(len(points))
     found_ids, scores = BlockMaxIndex(ids, vectors, block_size).search(vectors, 3, ids)
-    assert list(zip(found_ids.ravel(), scores.ravel())) == [row[2:] for row in brute_force(dict(enumerate(vectors.tolist())), 3)]
+    expected = brute_force(dict(enumerate(vectors.tolist())), 3)
+    assert list(zip(found_ids.ravel(), scores.ravel())) == [row[2:] for row in expected]
 
 
 def test_most_blocks_are_skipped_where_neighbouring_ids_are_alike():

@@ -34,7 +34,8 @@ def test_severity_follows_the_grades_and_odd_texts_are_clean(spark):
     generator = random.Random(11)
     graded = list(enumerate([0] * 12 * 30 + [1, 3, 7] * 30))
     texts = [(number, f"{prose(generator, 20)} {INSULTS[grade]}") for number, grade in graded]
-    model = fit_toxicity(documents(spark, [*texts, (-1, None)]), grades_of(spark, [*graded * 2, (-1, 0), (5, None), (None, 7)]))
+    grades = grades_of(spark, [*graded * 2, (-1, 0), (5, None), (None, 7)])
+    model = fit_toxicity(documents(spark, [*texts, (-1, None)]), grades)
 
     unseen = [*(f"well, {insult.upper()}!" for insult in INSULTS.values()), f"{'kind words ' * 100_000}vexmonger"]
     tested = documents(spark, [*enumerate([*unseen, *ODD_TEXTS]), (None, "vexmonger")])

@@ -43,8 +43,9 @@ def test_any_damage_costs_only_the_records_that_it_touches(level, place, n_lost,
     records = [record_of(block, level) for block in BLOCKS]
     content, ends = b"".join(records), list(accumulate(map(len, records)))
     first = int(place * len(content))
-    found = [entry for entry in salvage(content[:first] + noise + content[first + n_lost :]) if not isinstance(entry, Gap)]
-    untouched = [block for block, start, end in zip(BLOCKS, [0, *ends], ends) if end <= first or start >= first + n_lost]
+    damaged = content[:first] + noise + content[first + n_lost :]
+    found = [entry for entry in salvage(damaged) if not isinstance(entry, Gap)]
+    untouched = [block for block, start, end in zip(BLOCKS, [0, *ends], ends) if not start - n_lost < first < end]
     assert set(untouched) <= set(found) <= set(BLOCKS)
 
 
@@ -76,14 +77,16 @@ def test_quoted_records_long_gaps_and_shared_members():
 @pytest.mark.parametrize("level", [None, 3])
 def test_odd_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path, level, without_broadcasts):
     long_html, tricky = "é" * 2_000_000, "\r\n\r\nWARC/1.1\r\n"
-    given_rows = [(1, "http://a.example/ b\r\nX: y", tricky), (-2, None, tricky), (-2, None, tricky), (None, "u", "no id")]
+    given_rows = [(1, "http://a.example/ b\r\nX: y", tricky), *[(-2, None, tricky)] * 2, (None, "u", "no id")]
     given_rows += [(3, "u", None), (4, "u", ""), (5, "u", long_html)]
     folder = str(tmp_path / "with space")
-    written = write_archives(pages(spark, given_rows), folder, min_revisit_bytes=1, file_bytes=1, compression_level=level)
+    options = {"min_revisit_bytes": 1, "file_bytes": 1, "compression_level": level}
+    written = write_archives(pages(spark, given_rows), folder, **options)
     assert rows(written, "n_records") == [(1,)] * 6
     records, gaps = salvage_archives(spark, folder)
     assert gaps.isEmpty()
-    assert rows(records.select(page_id_of("record_id"), "url", page_id_of("refers_to"), "payload_bytes", "payload")) == [
+    described = records.select(page_id_of("record_id"), "url", page_id_of("refers_to"), "payload_bytes", "payload")
+    assert rows(described) == [
         *[(-2, "urn:page:-2", 1, 14, None)] * 2,
         (1, "http://a.example/%20b%0D%0AX:%20y", None, 14, tricky.encode()),
         (3, "u", None, 0, b""),
@@ -95,7 +98,8 @@ def test_odd_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path,
 
 
 def test_a_damaged_archive_gives_its_other_pages_and_a_logged_gap(spark, tmp_path):
-    write_archives(pages(spark, [(n, "u", block.decode()) for n, block in enumerate(BLOCKS)]).coalesce(1), str(tmp_path))
+    six_pages = pages(spark, [(number, "u", block.decode()) for number, block in enumerate(BLOCKS)])
+    write_archives(six_pages.coalesce(1), str(tmp_path))
     (archive,) = tmp_path.iterdir()
     assert gzip.decompress(content := archive.read_bytes()).count(b"WARC/1.1\r\nWARC-Type: response\r\n") == 6
     spans = rows(scan_archives(spark, str(tmp_path)), "start", "end")
