@@ -44,8 +44,8 @@ def propagate_polarity(
     nodes = stage(_number_words(links, word_lists))
     inflows = stage(_inflows(links, nodes))
     weight = F.col("weight")
-    free = inflows.groupBy("node").agg(total(weight * F.col("source_seed")).alias("from_seeds"), F.sum(weight).alias("all"))
-    free = stage(free)
+    from_seeds = total(weight * F.col("source_seed")).alias("from_seeds")
+    free = stage(inflows.groupBy("node").agg(from_seeds, F.sum(weight).alias("link_weight")))
 
     edges = inflows.where(F.col("source_seed").isNull()).drop("source_seed")
     hubs = F.broadcast(stage(count_by(edges, "source").where(F.col("n") * max_hubs > edges.count()).drop("n")))
@@ -58,8 +58,9 @@ def propagate_polarity(
             of_hubs = F.broadcast(estimates.join(hubs, "source", "left_semi"))
             flows = from_hubs.join(of_hubs, "source").union(from_others.join(estimates, "source"))
             received = flows.groupBy("node").agg(F.sum(weight * F.col("estimate")).alias("from_others"))
-            estimate = (F.col("from_seeds") + or_zero("from_others")) / F.col("all")
-            estimates = checkpoint(free.join(received, "node", "left").select("node", estimate).toDF("source", "estimate"))
+            estimate = (F.col("from_seeds") + or_zero("from_others")) / F.col("link_weight")
+            updated = free.join(received, "node", "left").select("node", estimate)
+            estimates = checkpoint(updated.toDF("source", "estimate"))
     finally:
         from_others.unpersist()
     return nodes.join(estimates.toDF("node", "estimate"), "node", "left").select(

@@ -88,7 +88,8 @@ def _links(texts: DataFrame, min_reviews: int, min_lift: float, reach: int) -> D
     word, other, n = F.col("word"), F.col("other"), F.col("n")
     # Direct neighbours are passed over: "wi fi" or "top notch" is a fixed phrase and not a topic.
     following = F.array(*(F.get("words", F.col("pos") + distance) for distance in range(2, reach + 1)))
-    near = texts.select("words", F.posexplode("words").alias("pos", "word")).select(word, F.explode(following).alias("other"))
+    placed = texts.select("words", F.posexplode("words").alias("pos", "word"))
+    near = placed.select(word, F.explode(following).alias("other"))
     pairs = stage(count_by(near.dropna(), F.least(word, other).alias("word"), F.greatest(word, other).alias("other")))
     n_pairs, n_meetings = pairs.agg(F.count("*"), F.sum(n)).first()
 

@@ -25,22 +25,20 @@ def sentence_sentiment(reviews: DataFrame, word_lists: WordLists) -> DataFrame:
     That finds the complaint in a happy review and the praise in an unhappy one. A sentence without
     votes is neutral and never dissents.
     """
-    sentences = by_review(reviews).select("review_id", F.posexplode(text.sentences("review")).alias("index", "sentence"))
+    numbered = F.posexplode(text.sentences("review")).alias("index", "sentence")
+    sentences = by_review(reviews).select("review_id", numbered)
     tokens = sentences.select("*", F.posexplode(F.split("sentence", " ")).alias("pos", "word"))
     # Only the first word carries the sentence along, or a long one would be copied for each of its words.
     tokens = tokens.withColumn("sentence", F.when(F.col("pos") == 0, F.col("sentence")))
+    amounts = {"n_words": F.lit(1), "n_votes": F.col("polarity_votes"), "points": F.col("polarity_points")}
     tallies = (
         look_up(tokens, listed_votes(word_lists, [POLARITY]))
         .groupBy("review_id", "index", "sentence")
-        .agg(
-            F.count_if(_counts()).alias("n_words"),
-            total("polarity_votes", _counts()).alias("n_votes"),
-            total("polarity_points", _counts()).alias("points"),
-        )
+        .agg(*(total(amount, _is_kept()).alias(name) for name, amount in amounts.items()))
         .groupBy("review_id", "index")
-        .agg(F.max("sentence").alias("sentence"), *(F.sum(name).alias(name) for name in ("n_words", "n_votes", "points")))
+        .agg(F.max("sentence").alias("sentence"), *(F.sum(name).alias(name) for name in amounts))
     )
-    n_words, n_votes, points = (F.sum(name).over(Window.partitionBy("review_id")) for name in ("n_words", "n_votes", "points"))
+    n_words, n_votes, points = (F.sum(name).over(Window.partitionBy("review_id")) for name in amounts)
     prediction = F.when(n_words > 0, POLARITY.predict(mean_vote(points, n_votes, POLARITY)))
     score = mean_vote(F.col("points"), F.col("n_votes"), POLARITY)
     dissents = (score != POLARITY.neutral) & (POLARITY.predict(score) != prediction).eqNullSafe(True)
@@ -70,9 +68,9 @@ def recurring_phrases(
     words = singles.where(F.col("n_reviews") >= min_reviews).withColumnRenamed("phrase", "word")
     about = F.struct(
         ratio("n_occurrences", F.lit(n_tokens)).alias("share"),
-        (_counts() & ~text.is_number(F.col("word"))).alias("is_content"),
-        F.when(_counts(), F.col("polarity_votes")).alias("n_votes"),
-        F.when(_counts(), F.col("polarity_points")).alias("points"),
+        (_is_kept() & ~text.is_number(F.col("word"))).alias("is_content"),
+        F.when(_is_kept(), F.col("polarity_votes")).alias("n_votes"),
+        F.when(_is_kept(), F.col("polarity_points")).alias("points"),
     )
     words = stage(look_up(words, listed_votes(word_lists, [POLARITY])).select("word", about.alias("about")))
 
@@ -93,7 +91,7 @@ def recurring_phrases(
     )
 
 
-def _counts() -> Column:
+def _is_kept() -> Column:
     """Whether a word that was looked up in the listed votes is no stop word."""
     return ~F.col("is_stop").eqNullSafe(True)
 
@@ -106,7 +104,8 @@ def _count_runs(reviews: DataFrame, max_words: int) -> DataFrame:
 
     def runs_of(length: int) -> Column:
         starts = F.slice("words", 1, F.greatest(F.size("words") - length + 1, F.lit(0)))
-        return F.transform(starts, lambda _, pos: F.concat_ws(" ", *(F.get("words", pos + step) for step in range(length))))
+        steps = range(length)
+        return F.transform(starts, lambda _, pos: F.concat_ws(" ", *(F.get("words", pos + step) for step in steps)))
 
     split = spread(with_label(reviews)).select("label", text.words("review").alias("words"))
     runs = split.select("label", F.sort_array(F.concat(*map(runs_of, range(1, max_words + 1)))).alias("runs"))

@@ -46,7 +46,8 @@ def pending_months(reviews: DataFrame, output: str) -> list[Month]:
     months = reviews.groupBy(month_start(F.col("posted_at"))).agg(
         F.count("*"), F.min("review_id"), F.max("review_id"), F.bit_xor(F.xxhash64("review_id"))
     )
-    return sorted((Month(*row) for row in months.subtract(finished).collect()), key=lambda month: month.start or date.max)
+    pending = [Month(*row) for row in months.subtract(finished).collect()]
+    return sorted(pending, key=lambda month: month.start or date.max)
 
 
 def reviews_of(reviews: DataFrame, months: list[Month]) -> DataFrame:

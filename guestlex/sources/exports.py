@@ -183,7 +183,13 @@ def _interpret(raw: DataFrame) -> DataFrame:
     ).withColumns({name: trimmed(F.col(name)) for name in ("review", "rating_field")})
 
     rating, rating_field, has_two_fields = F.col("rating"), F.col("rating_field"), F.col("has_two_fields")
-    symptoms = [~has_two_fields, rating_field.isNull(), rating.isNull(), ~on_rating_scale(rating), F.col("review").isNull()]
+    symptoms = [
+        ~has_two_fields,
+        rating_field.isNull(),
+        rating.isNull(),
+        ~on_rating_scale(rating),
+        F.col("review").isNull(),
+    ]
     problem = F.coalesce(*(F.when(symptom, name) for symptom, name in zip(symptoms, PROBLEMS, strict=True)))
     return fields.withColumn("rating", F.when(has_two_fields, whole_number(rating_field))).select(
         F.monotonically_increasing_id().alias("review_id"),

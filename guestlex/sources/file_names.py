@@ -45,7 +45,7 @@ def with_full_names(records: DataFrame, paths: Sequence[str]) -> DataFrame:
     if not (present := [folder for folder in folders if storage.exists(spark, folder)]):
         return records
     full_name = F.col("full_name")
-    names = spark.read.schema("full_name string").json(present).select(stored_name(full_name).alias("file_name"), full_name)
+    names = spark.read.schema("full_name string").json(present).withColumn("file_name", stored_name(full_name))
     named = join_skewed(records, storage.stage(names.distinct()), ["file_name"], by="review_id", how="left")
     return named.withColumn("file_name", F.coalesce(full_name, "file_name")).select(records.columns)
 

@@ -35,7 +35,8 @@ def read_by_header(
     parsed = F.from_csv("line", schema, {name: str(value) for name, value in CSV_OPTIONS.items()})
     names = F.array(*(parsed[field] for field in fields))
     wanted = {**numbers, "review": review, "rating": rating}
-    places = header_lines.select("path", *(F.array_position(names, title).alias(name) for name, title in wanted.items()))
+    positions = (F.array_position(names, title).alias(name) for name, title in wanted.items())
+    places = header_lines.select("path", *positions)
     if lacking := places.where("review = 0 OR rating = 0").orderBy("path").first():
         raise SchemaError(f"{lacking.path} lacks the column {rating if lacking.review else review}")
 

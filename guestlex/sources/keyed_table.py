@@ -115,10 +115,11 @@ class KeyedTable:
         return storage.child(self.path, f"{version:012d}", *([] if part is None else [f"part={part}"]))
 
     def _versions(self) -> list[int]:
-        return sorted((int(name) for name in storage.list_entries(self.spark, self.path) if name.isdigit()), reverse=True)
+        return sorted(map(int, filter(str.isdigit, storage.list_entries(self.spark, self.path))), reverse=True)
 
     def _pieces(self, version: int) -> set[tuple[int, str]]:
-        return {(version, name.removeprefix("part=")) for name in storage.list_entries(self.spark, self._folder(version))}
+        names = storage.list_entries(self.spark, self._folder(version))
+        return {(version, name.removeprefix("part=")) for name in names}
 
     def _manifest(self, before: int | None = None) -> _Manifest:
         for version in self._versions():
@@ -162,7 +163,7 @@ class KeyedTable:
         """Write a version in which the parts ``whole`` start afresh."""
         # Rebalancing gives a quiet part one file and a busy part as many tasks as it needs.
         writer = rows.withColumn("part", self._part()).hint("rebalance", "part").write
-        writer.partitionBy("part").option("partitionOverwriteMode", "static").parquet(self._folder(version), "overwrite")
+        writer.option("partitionOverwriteMode", "static").parquet(self._folder(version), "overwrite", "part")
         written = self._pieces(version)
         parts = {part: versions for part, versions in previous.parts.items() if part not in whole}
         parts |= {part: [*parts.get(part, ()), version] for _, part in written}
@@ -171,10 +172,10 @@ class KeyedTable:
         storage.write_bytes(self.spark, storage.child(self._folder(version), _MANIFEST), content)
 
         self._own_pieces.update(written)
-        for piece in self._own_pieces - manifest.pieces() - previous.pieces():
-            self._own_pieces.remove(piece)
-            is_last_of_version = all(number != piece[0] for number, _ in self._own_pieces)
-            storage.remove_own_folder(self.spark, self._folder(piece[0]) if is_last_of_version else self._folder(*piece))
+        for number, part in self._own_pieces - manifest.pieces() - previous.pieces():
+            self._own_pieces.remove((number, part))
+            is_last_of_version = all(other != number for other, _ in self._own_pieces)
+            storage.remove_own_folder(self.spark, self._folder(number, None if is_last_of_version else part))
 
 
 def _match(rows: DataFrame, keys: DataFrame, columns: Sequence[str], how: str) -> DataFrame:

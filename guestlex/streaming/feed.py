@@ -104,7 +104,8 @@ class MessageScores(FeedJob):
         scored = tally(batch, self.word_lists, self.METHODS, keep=["message_id", "review_id"]).withColumns(
             {"score": polarity["score"], "prediction": polarity["prediction"], "stars": outcome(STARS)["prediction"]}
         )
-        append_batch(self._first_deliveries(scored.select(*self.SCHEMA), number), self.output, "scored_messages", number)
+        new = self._first_deliveries(scored.select(*self.SCHEMA), number)
+        append_batch(new, self.output, "scored_messages", number)
 
     def result(self) -> DataFrame:
         return read_batches(self.spark, self.output, "scored_messages", self.SCHEMA)

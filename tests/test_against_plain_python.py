@@ -28,6 +28,7 @@ RULES = {
     "stars": ("valence_lexicon", lambda valence: STAR_VALUES.get(valence, valence)),
 }
 BINARY = ["emotion", "polarity", "valence"]
+NEUTRAL = {**dict.fromkeys(BINARY, Fraction(1, 2)), "stars": Fraction(5, 2)}
 
 
 def votes_of(word, method="polarity"):
@@ -50,7 +51,7 @@ def judged(review_id, text, rating, hotel_id, posted_at):
     kept = [word for word in words if word not in STOP_WORDS]
     content = [word for word in kept if not word.isdecimal()]
     scores = {
-        method: mean_of((vote for word in own for vote in votes_of(word, method)), Fraction(5 if method == "stars" else 1, 2))
+        method: mean_of((vote for word in own for vote in votes_of(word, method)), NEUTRAL[method])
         for method in RULES
         if (own := kept if method == "polarity" else content)
     }
@@ -160,11 +161,14 @@ def cross_validated_threshold():
 
 def classifier_agreement():
     for one, other in combinations(BINARY, 2):
-        both = [(review.says[one], review.says[other], review.label) for review in REVIEWS if {one, other} <= set(review.says)]
+        shared = [review for review in REVIEWS if one in review.says and other in review.says]
+        both = [(review.says[one], review.says[other], review.label) for review in shared]
         n_agree = sum(a == b for a, b, _ in both)
         by_chance = fmean(first[0] == second[1] for first, second in product(both, both))
-        only_one, only_other = sum(a == truth != b for a, b, truth in both), sum(b == truth != a for a, b, truth in both)
-        kappa, mcnemar = (n_agree / len(both) - by_chance) / (1 - by_chance), share((only_one - only_other) ** 2, only_one + only_other)
+        only_one = sum(a == truth != b for a, b, truth in both)
+        only_other = sum(b == truth != a for a, b, truth in both)
+        kappa = (n_agree / len(both) - by_chance) / (1 - by_chance)
+        mcnemar = share((only_one - only_other) ** 2, only_one + only_other)
         yield one, other, len(both), n_agree, kappa, only_one, only_other, mcnemar
 
 
@@ -194,7 +198,8 @@ def misclassified_reviews():
             positive, negative = review.votes.count(1), review.votes.count(0)
             blame = Counter(word for word in review.words for vote in votes_of(word) if vote == prediction)
             cause = "outvoted" if positive != negative else "tie" if positive else "no_votes"
-            yield review.id, review.rating, prediction, positive, negative, cause, max(sorted(blame), key=blame.get, default=None)
+            top_word = max(sorted(blame), key=blame.get, default=None)
+            yield review.id, review.rating, prediction, positive, negative, cause, top_word
 
 
 def lexicon_coverage():
@@ -203,7 +208,8 @@ def lexicon_coverage():
         known = {word for word, value in AWKWARD_TABLES[RULES[method][0]] if value is not None}
         n_matched = sum(word in known for word in tokens)
         n_neutral = sum(known.isdisjoint(review.content) for review in REVIEWS if review.content)
-        yield method, len(known), len(known.intersection(tokens)), len(tokens), n_matched, n_matched / len(tokens), n_neutral
+        n_used = len(known.intersection(tokens))
+        yield method, len(known), n_used, len(tokens), n_matched, n_matched / len(tokens), n_neutral
 
 
 def calibrate_polarity_score():
@@ -290,7 +296,8 @@ def test_sentences_end_between_words_only_and_may_dissent(spark, word_lists):
 
 
 def test_phrases_count_reviews_once_and_occurrences_with_overlaps(spark, word_lists):
-    texts = [(1, "Not clean, not-clean. On the", 1), (2, "not clean on the", 5), (3, "ha ha ha", None), (4, "ha ha", None)]
+    texts = [(1, "Not clean, not-clean. On the", 1), (2, "not clean on the", 5)]
+    texts += [(3, "ha ha ha", None), (4, "ha ha", None)]
     assert_same_rows(
         rows(recurring_phrases(rated_texts(spark, texts), word_lists, min_reviews=2)),
         [

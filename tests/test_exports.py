@@ -98,9 +98,11 @@ def test_a_record_with_a_quarter_of_a_million_fields_is_only_a_bad_shape(spark,
 
 @pytest.mark.parametrize("single_line", [False, True])
 def test_only_spaces_and_tabs_are_trimmed(spark, tmp_path, single_line):
-    lines = ["Review,Rating", "\x0cgood\x0b,5\x0c", "x,\x1f4", '\t "a, b" \t, "3" ', '"\x0cin quotes", 2\t', "y,1,", "z,1,,"]
+    lines = ["Review,Rating", "\x0cgood\x0b,5\x0c", "x,\x1f4", '\t "a, b" \t, "3" ', '"\x0cin quotes", 2\t']
+    lines += ["y,1,", "z,1,,"]
     (tmp_path / "a.csv").write_bytes("\r\n".join(lines).encode())
-    assert rows(ingest.read_reviews(spark, [str(tmp_path)], single_line), "review_id", "review", "rating", "problem") == [
+    loaded = ingest.read_reviews(spark, [str(tmp_path)], single_line)
+    assert rows(loaded, "review_id", "review", "rating", "problem") == [
         (1, "\x0cgood\x0b", None, "unreadable_rating"),
         (2, "x", None, "unreadable_rating"),
         (3, "a, b", 3, None),
@@ -120,7 +122,8 @@ def test_names_of_any_length_and_script_load_in_their_own_order(spark, tmp_path,
 
 
 def test_one_large_file_of_single_lines_is_read_by_many_tasks_and_numbered_in_order(spark, tmp_path):
-    texts = [text.replace("\n", "n").replace("\r", "r") * (n % 90) for n, text in enumerate(troublesome_texts(3000, seed=2))]
+    texts = [text.replace("\n", "n").replace("\r", "r") for text in troublesome_texts(3000, seed=2)]
+    texts = [text * (number % 90) for number, text in enumerate(texts)]
     records = [*((text, number) for number, text in enumerate(texts)), (None, None), ("Review", None)]
     write_export(tmp_path / "a.csv", [*records[:-1], ("Review", "Rating")])
     with default_setting(spark, "spark.sql.files.maxPartitionBytes", "30000"):

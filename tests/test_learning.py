@@ -196,7 +196,8 @@ def test_a_theme_in_under_one_percent_of_the_complaints_is_found_and_every_compl
     themes = [[f"{theme}{number}" for number in range(15)] for theme in ("bath", "food", "street")] * 1333 + [rare] * 30
     filler, weights = [f"word{rank}" for rank in range(3000)], [1 / rank for rank in range(1, 3001)]
     # Made-up complaints: four words of a theme among twenty that are about nothing.
-    texts = [generator.sample(generator.sample(theme, 4) + generator.choices(filler, weights, k=20), 24) for theme in themes]
+    texts = [generator.sample(theme, 4) + generator.choices(filler, weights, k=20) for theme in themes]
+    texts = [generator.sample(text, len(text)) for text in texts]
     reviews = rated_texts(spark, [(number, " ".join(["awful", *text]), 1) for number, text in enumerate(texts)])
     topics = complaint_topics(reviews, word_lists).collect()
     assert sum(topic.n_reviews for topic in topics) == len(texts)

@@ -59,7 +59,7 @@ def test_word_rows_need_no_shuffle(spark, stored_folder, name):
     assert " Exchange " not in physical_plan(catalogue()[name](spark, stored_folder))
 
 
-def test_a_single_file_too_small_to_split_is_spread_over_the_cores_by_the_only_shuffle(spark, stored_folder, monkeypatch):
+def test_a_small_file_is_spread_over_the_cores_by_the_only_shuffle(spark, stored_folder, monkeypatch):
     reviews, word_lists = Tables(spark, stored_folder).inputs(POLARITY)
     expected = rows(score_reviews(reviews, word_lists, POLARITY))
     monkeypatch.setattr(layout, "_WORTH_SPREADING_BYTES", 0)

@@ -120,7 +120,8 @@ def test_months_without_a_change_get_no_new_files(tables, output):
     table = upkeep.build_score_table(reviews.where("review_id <> 21"), word_lists, output)
     before = set(Path(table.path).glob("*/part=*/*.parquet"))
     upkeep.add_late_reviews(table, reviews, word_lists)
-    assert [path.parent.name for path in before ^ set(Path(table.path).glob("*/part=*/*.parquet"))] == ["part=2022-02-01"]
+    changed = before ^ set(Path(table.path).glob("*/part=*/*.parquet"))
+    assert [path.parent.name for path in changed] == ["part=2022-02-01"]
 
 
 def test_merging_in_parts_in_any_order_or_twice_gives_one_result(tables, tmp_path):
