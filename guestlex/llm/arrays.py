@@ -26,8 +26,9 @@ def ranges(starts, lengths) -> np.ndarray:
 
 def changes(*columns: np.ndarray) -> np.ndarray:
     """Which rows differ from the row before them in any column. The first row does."""
-    changed = np.ones(len(columns[0]), bool)
-    changed[1:] = columns[0][1:] != columns[0][:-1]
+    changed = np.empty(len(columns[0]), bool)
+    changed[:1] = True
+    np.not_equal(columns[0][1:], columns[0][:-1], out=changed[1:])
     for column in columns[1:]:
         changed[1:] |= column[1:] != column[:-1]
     return changed

@@ -6,7 +6,7 @@ A suffix is *falling* if it is larger than the next one and *rising* otherwise;
 rising suffix after a falling one. Given the valleys in order, one ascending sweep over a priority
 queue induces the order of the falling suffixes, and one descending sweep that of the rising ones.
 The valleys are ordered by the same two sweeps, which first only name the stretches between them,
-and by recursion on the string of those names.
+and by recursion on the string of those names, until that is short or has no name twice.
 
 A suffix travels through the queues as a tuple of its bucket, its position, its common prefix with
 its neighbour (or its name), and the symbols before it, so that the text is rarely looked up. A sweep
@@ -25,6 +25,8 @@ MAX_SYMBOLS = (1 << 31) - 1
 # Each symbol has two buckets in a sweep: an even one for induced suffixes, then an odd one for given ones.
 _BUCKET, _POSITION, _CARRIED, _BEFORE = range(4)
 _TUPLE_WIDTH = 4
+# Recursion ends at a string of names that is no longer than this many chunks.
+_DIRECT_CHUNKS = 6
 
 
 def sorted_suffixes(symbols: Tape, alphabet: int, space: SpillSpace) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -66,6 +68,12 @@ class _Text:
         places[places < 0] = self.last
         return (self.symbols.take(places) << self._shifts).sum(axis=0)
 
+    def by_bucket(self, buckets: np.ndarray) -> np.ndarray:
+        """The stable order of a chunk's buckets. NumPy has a radix sort for narrow numbers only."""
+        if self.alphabet < 1 << 15:
+            return buckets.astype(np.uint16).argsort(kind="stable")
+        return np.sort(buckets << 24 | np.arange(len(buckets))) & 0xFFFFFF
+
     def common_prefixes(self, ones: np.ndarray, others: np.ndarray, known: np.ndarray) -> np.ndarray:
         """The common prefixes of pairs of different suffixes that agree on ``known`` symbols at least."""
         lengths, undecided, reach = known.copy(), np.arange(len(ones)), 4
@@ -191,7 +199,7 @@ def _name_valleys(text: _Text) -> tuple[Tape, int]:
     """The ranks of the stretches from each valley to the next, in text order, and how many differ."""
     by_position = SpillQueue(text.space, text.last // 2 + 1, 1)
     previous, n_names = -1, 0
-    unordered = (rows.take(np.argsort(rows[:, _BUCKET]), axis=0) for rows in text.valleys.chunks())
+    unordered = (rows.take(text.by_bucket(rows[:, _BUCKET]), axis=0) for rows in text.valleys.chunks())
     for rows in _gathered(_induce(text, unordered, _Names), text.space.chunk_rows):
         symbols = text.alphabet - (rows[:, _BUCKET] >> 1)
         is_rising = (rows[:, _BUCKET] & 1 == 0) | (symbols == 0)
@@ -207,8 +215,10 @@ def _name_valleys(text: _Text) -> tuple[Tape, int]:
 
 
 def _sort_names(names: Tape, n_names: int, space: SpillSpace) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Sort the suffixes of the string of names: by recursion, or by their first name once all differ."""
-    if n_names < len(names):
+    """Sort the suffixes of the string of names: directly if it is short or all differ, else by recursion."""
+    if len(names) <= _DIRECT_CHUNKS * space.chunk_rows:
+        yield from _sort_directly(names.read(0, len(names)), space.chunk_rows)
+    elif n_names < len(names):
         yield from sorted_suffixes(names, n_names, space)
     else:
         by_name, done = SpillQueue(space, n_names, 1), 0
@@ -220,11 +230,33 @@ def _sort_names(names: Tape, n_names: int, space: SpillSpace) -> Iterator[tuple[
     names.discard()
 
 
+def _sort_directly(names: np.ndarray, chunk_rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rank ever longer prefixes, doubling their length until all differ. The same ranks give the common prefixes."""
+    levels, order = [names.astype(np.int64)], np.argsort(names)
+    while (ranks := levels[-1])[order[-1]] < len(names) - 1:
+        pairs = ranks[order] << 31 | ranks.take(order + (1 << len(levels) - 1), mode="clip")
+        refined = np.argsort(pairs, kind="stable")
+        order = order[refined]
+        levels.append(np.empty_like(ranks))
+        levels[-1][order] = np.cumsum(changes(pairs[refined])) - 1
+    shared = np.zeros(len(names), np.int64)
+    for level, ranks in reversed(list(enumerate(levels))):
+        shared[1:] += (ranks[order[1:] + shared[1:]] == ranks[order[:-1] + shared[1:]]) * (1 << level)
+    for first in range(0, len(names), chunk_rows):
+        yield order[first : first + chunk_rows], shared[first : first + chunk_rows]
+
+
 def _induce(text: _Text, valleys: Iterable[np.ndarray], carrier: type) -> Iterator[np.ndarray]:
     """Induce all suffixes from the valleys, and yield their tuples from the largest down."""
-    falling = Tape(text.space, np.int64, _TUPLE_WIDTH)
-    for rows in _gathered(_sweep(text, valleys, carrier, descending=False), text.space.chunk_rows):
-        falling.append(rows.compress(rows[:, _BUCKET] & 1 == 0, axis=0))
+    falling, n_kept = Tape(text.space, np.int64, _TUPLE_WIDTH), text.space.counters(text.alphabet)
+    for rows in _gathered(_sweep(text, valleys, text.n_valleys, carrier, descending=False), text.space.chunk_rows):
+        symbols, is_kept = rows[:, _BUCKET] >> 1, rows[:, _BUCKET] & 1 == 0
+        if carrier is _Names:
+            # For naming the valleys, a falling suffix matters only if it induces a rising one.
+            is_kept &= (rows[:, _BEFORE] & text.mask < symbols) | (symbols == 0)
+        kept = is_kept.nonzero()[0]
+        falling.append(rows.take(kept, axis=0))
+        np.add.at(n_kept, symbols[kept], np.int32(1))
 
     def mirrored() -> Iterator[np.ndarray]:
         for rows in carrier.turn_around(falling.chunks(backwards=True)):
@@ -232,16 +264,18 @@ def _induce(text: _Text, valleys: Iterable[np.ndarray], carrier: type) -> Iterat
             yield rows
         falling.discard()
 
-    return _sweep(text, mirrored(), carrier, descending=True)
+    return _sweep(text, mirrored(), n_kept, carrier, descending=True)
 
 
-def _sweep(text: _Text, given: Iterable[np.ndarray], carrier: type, descending: bool) -> Iterator[np.ndarray]:
+def _sweep(
+    text: _Text, given: Iterable[np.ndarray], n_given: np.ndarray, carrier: type, descending: bool
+) -> Iterator[np.ndarray]:
     """Pop suffixes in order, and queue the suffix one position earlier if it is still to come."""
     free = text.space.counters(2 * text.alphabet + 3)
     if descending:
-        free[3::2], free[4::2] = text.n_rising[::-1], text.n_falling[::-1]
+        free[3::2], free[4::2] = text.n_rising[::-1], n_given[::-1]
     else:
-        free[1:-2:2], free[2:-2:2] = text.n_falling, text.n_valleys
+        free[1:-2:2], free[2:-2:2] = text.n_falling, n_given
     np.cumsum(free, out=free)
     queue = SpillQueue(text.space, int(free[-1]), _TUPLE_WIDTH)
 
@@ -260,9 +294,8 @@ def _sweep(text: _Text, given: Iterable[np.ndarray], carrier: type, descending:
         symbols = rows[:, _BEFORE] & text.mask
         targets = (text.alphabet - symbols if descending else symbols) << 1
         sources = ((targets >= rows[:, _BUCKET]) & (symbols > 0)).nonzero()[0]
-        order = targets[sources] << 24 | sources
-        order.sort()
-        sources, buckets = order & 0xFFFFFF, order >> 24
+        sources = sources[text.by_bucket(targets[sources])]
+        buckets = targets[sources]
         induced = rows.take(sources, axis=0)
         induced[:, _BUCKET] = buckets
         induced[:, _POSITION] -= 1

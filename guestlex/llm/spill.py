@@ -43,7 +43,7 @@ class SpillSpace:
     @property
     def chunk_rows(self) -> int:
         """How many rows to work on at a time."""
-        return min(max(self.share_bytes // 128, 16), 1 << 15)
+        return min(max(self.share_bytes // 128, 1), 1 << 15)
 
     def new_path(self) -> str:
         if self._folder is None:

@@ -5,6 +5,7 @@ window of ``min_bytes`` bytes has an *anchor*, the least hash of the shorter str
 windows have equal anchors, so a window whose anchor is unique cannot repeat, and all others are sent
 to a cell that depends only on their anchor. Neighbouring windows mostly share that cell and travel
 together, as one passage. Cells are dealt into shards, and the suffix array of a shard finds the repeats.
+Copies of a passage are merged first, so that a text in a third of all documents is not sorted that often.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from guestlex import storage
 from guestlex.llm import arrays, tasks
-from guestlex.llm.census import Tally, with_key_counts
+from guestlex.llm.census import MAX_COUNT, Tally, with_key_counts
 from guestlex.llm.hashing import GOLDEN, mix, octets
 from guestlex.llm.induced_sort import sorted_suffixes
 from guestlex.llm.spill import SpillQueue, SpillSpace, Tape
@@ -27,14 +28,14 @@ from guestlex.operators.reports import union_all
 
 # A cell is named by the stretch of this many anchors in which its anchors first occur.
 _ANCHORS_PER_CELL = 256
-# Passages whose anchors occur more often than this could swamp a shard, so equal ones are sorted only once.
-_FREQUENT = 16
+# A passage also ends before one anchor in so many. As content decides where, copies give equal passages.
+_ANCHORS_PER_PASSAGE = 10
 # A run of one byte has one anchor however long it is, and is cut after this many windows.
 _LONGEST_STRETCH = 1024
 # In a shard, 0 ends the text, 1 ends a passage, and the bytes follow from 2.
 _SEPARATOR, _FIRST_BYTE = 1, 2
 
-_PASSAGES = "doc_id long, version long, start long, cell long, is_frequent boolean, content binary"
+_PASSAGES = "doc_id long, version long, start long, cell long, most_uses int, content binary"
 _SPANS = "doc_id long, version long, start long, end long"
 
 
@@ -66,8 +67,7 @@ def remove_repeated_substrings(
     find, cut = partial(_stretches, min_bytes=min_bytes), partial(_passages, min_bytes=min_bytes)
     passages = tasks.settle(with_key_counts(texts, find, cut, _PASSAGES))
     passages = passages.withColumn("end", F.col("start") + F.length("content"))
-    frequent = _thin_out(passages.where("is_frequent"), min_bytes, max_cell_bytes=4 * shard_bytes)
-    passages = passages.where(~F.col("is_frequent")).unionByName(frequent)
+    passages = _thin_out(passages, min_bytes, max_cell_bytes=2 * shard_bytes)
 
     repeats = _sort_shards(passages.where(F.col("content").isNotNull()), min_bytes, shard_bytes, memory_bytes)
     copies = passages.where(F.col("content").isNull()).select(repeats.columns)
@@ -81,8 +81,8 @@ def remove_repeated_substrings(
 
 
 def _anchors(data: np.ndarray, min_bytes: int) -> np.ndarray:
-    """For each window, the least hash of its substrings of three fifths its length (winnowing)."""
-    length = max(1, 3 * min_bytes // 5)
+    """For each window, the least hash of its substrings of two thirds its length (winnowing)."""
+    length = max(1, 2 * min_bytes // 3)
     count = len(data) - length + 1
     parts = mix(octets(data) & np.uint64((1 << 8 * min(length, 8)) - 1))
     hashes = parts[max(length - 8, 0) :][:count].copy()
@@ -123,9 +123,7 @@ def _passages(block: pa.Table, stretches: _Stretches, tally: Tally, min_bytes: i
     """Join the neighbouring stretches of a cell, leaving out those with a unique anchor."""
     shared = np.flatnonzero(tally.counts > 1)
     keys, _, starts, n_windows, counts, cells = (column[shared] for column in (*stretches, *tally))
-    is_frequent = counts > _FREQUENT
-    # Frequent text is cut at points that its content decides, so that its copies give equal passages.
-    is_first = arrays.changes(cells, counts * is_frequent) | (is_frequent & (keys % 4 == 0))
+    is_first = arrays.changes(cells) | (keys % _ANCHORS_PER_PASSAGE == 0)
     is_first[1:] |= (starts[1:] != starts[:-1] + n_windows[:-1]) | (n_windows[:-1] == _LONGEST_STRETCH)
     data, offsets = arrays.flat_bytes(block["text"])
     rows = np.searchsorted(offsets, starts, "right") - 1
@@ -137,18 +135,18 @@ def _passages(block: pa.Table, stretches: _Stretches, tally: Tally, min_bytes: i
         block["version"].take(rows),
         starts - offsets[rows],
         cells[firsts],
-        is_frequent[firsts],
+        np.maximum.reduceat(counts, firsts),
         [whole[start : start + length] for start, length in zip(starts.tolist(), lengths.tolist(), strict=True)],
     )
 
 
-def _thin_out(frequent: DataFrame, min_bytes: int, max_cell_bytes: int) -> DataFrame:
-    """Bring the cells of frequent anchors down to a bounded size without losing a window.
+def _thin_out(passages: DataFrame, min_bytes: int, max_cell_bytes: int) -> DataFrame:
+    """Bring the cells down to a bounded size without losing a window.
 
     Merging equal passages is nearly always enough. A cell that stays too large, as where boilerplate
     meets millions of different neighbours, is split into single windows, each in a cell of its own.
     """
-    merged = _merge_equal(frequent)
+    merged = _merge_equal(passages)
     sizes = merged.groupBy("cell").agg(F.sum(F.length("content")).alias("cell_bytes"))
     crowded = tasks.settle(sizes.where(F.col("cell_bytes") > max_cell_bytes))
     if crowded.isEmpty():
@@ -167,12 +165,16 @@ def _thin_out(frequent: DataFrame, min_bytes: int, max_cell_bytes: int) -> DataF
 
 
 def _merge_equal(passages: DataFrame) -> DataFrame:
-    """Let the earliest document's copy stand for equal passages. The others repeat in full and lose their content."""
-    ids = passages.groupBy("content").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    shared = tasks.settle(ids.where(F.col("first_id") < F.col("last_id")).drop("last_id"))
-    content = F.when(F.col("doc_id") > F.col("first_id"), None).otherwise(F.col("content"))
-    marked = join_skewed(passages, shared, ["content"], by="doc_id", how="left")
-    return tasks.settle(marked.withColumn("content", content).select(passages.columns))
+    """Let the earliest document's copy stand for equal passages. The others repeat in full and lose their content.
+
+    If the copies account for every use of their anchors, nothing else can match the earliest, and it goes.
+    """
+    groups = passages.groupBy("content").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"))
+    marked = join_skewed(passages, tasks.settle(groups.where("n_copies > 1")), ["content"], by="doc_id", how="left")
+    is_later = (F.col("doc_id") > F.col("first_id")).eqNullSafe(True)
+    has_other_uses = F.col("most_uses") > F.least(F.coalesce("n_copies", F.lit(1)), F.lit(MAX_COUNT - 1))
+    merged = marked.where(is_later | has_other_uses).withColumn("content", F.when(~is_later, F.col("content")))
+    return tasks.settle(merged.select(passages.columns))
 
 
 def _sort_shards(passages: DataFrame, min_bytes: int, shard_bytes: int, memory_bytes: int) -> DataFrame:
