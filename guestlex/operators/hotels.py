@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from guestlex.functions.columns import month_start, or_zero, ratio
 from guestlex.methods import POLARITY, Method
-from guestlex.operators.layout import attach_reviews, with_total_before
+from guestlex.operators.layout import attach_reviews, join_skewed, with_total_before
 from guestlex.operators.reports import count_by, top_per_group
 from guestlex.operators.scoring import score_reviews
 from guestlex.sources.word_lists import WordLists
@@ -39,7 +39,7 @@ def hotel_scorecard(
     places = with_total_before(count_by(ranked, "best_first"), "n", "best_first").select(
         "best_first", (F.col("total_before") + 1).alias("place")
     )
-    placed = ranked.join(places, "best_first").drop("best_first")
+    placed = join_skewed(ranked, checkpoint(places), ["best_first"], by="hotel_id").drop("best_first")
     return placed.unionByName(hotels.where(~is_ranked), allowMissingColumns=True)
 
 

@@ -1,13 +1,15 @@
-"""One-pass summaries with a bounded error, whose memory and shuffle do not grow with the data."""
+"""One-pass summaries with a bounded error, whose memory and shuffle do not grow with the data.
+
+The large sketches of the tasks are merged in two levels, so that no one task has to take them all.
+"""
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from guestlex.functions.columns import month_start
+from guestlex.functions.columns import month_start, rows_of
 from guestlex.methods import POLARITY, STARS
-from guestlex.operators.reports import aggregate_to_rows
 from guestlex.operators.scoring import outcome, tally, with_label
 from guestlex.operators.tokens import keep_content, word_bag
 from guestlex.sources.word_lists import WordLists
@@ -20,6 +22,7 @@ HLL_REGISTER_BITS = 14
 MIN_WORD_SHARE = 0.0015
 # Tracking this many words keeps a count's error below 0.00022 of all occurrences.
 TRACKED_WORDS = 10_000
+MERGE_GROUPS = 128
 
 
 def review_quantiles(reviews: DataFrame, word_lists: WordLists) -> DataFrame:
@@ -30,19 +33,25 @@ def review_quantiles(reviews: DataFrame, word_lists: WordLists) -> DataFrame:
         "polarity_score": outcome(POLARITY)["score"],
         "star_score": outcome(STARS)["score"],
     }
-    shares = [pct / 100 for pct in PERCENTILES]
     values = tally(reviews, word_lists, [POLARITY, STARS]).select(
-        *(value.cast("double").alias(name) for name, value in measures.items())
+        _merge_group(), *(value.cast("double").alias(name) for name, value in measures.items())
+    )
+    # Each group is summed up by evenly spaced quantiles, which stand for equal shares of its values.
+    grid = F.expr(f"array({', '.join(f'{(step + 0.5) / QUANTILE_ACCURACY}D' for step in range(QUANTILE_ACCURACY))})")
+    summaries = rows_of(
+        {"measure": name, "size": F.count(name), "values": F.percentile_approx(name, grid, 2 * QUANTILE_ACCURACY)}
+        for name in measures
     )
-    sketches = aggregate_to_rows(
-        values,
-        (
-            {"measure": name, "n": F.count(name), "values": F.percentile_approx(name, shares, QUANTILE_ACCURACY)}
-            for name in measures
-        ),
+    points = values.groupBy("merge_group").agg(summaries.alias("rows")).select(F.inline("rows"))
+    by_measure = Window.partitionBy("measure")
+    ranked = points.withColumn("value", F.explode("values")).withColumns(
+        {"rank": F.sum("size").over(by_measure.orderBy("value")), "weight": F.sum("size").over(by_measure)}
     )
+    reached = (F.min(F.when(F.col("rank") / F.col("weight") >= pct / 100, F.col("value"))) for pct in PERCENTILES)
+    n = F.expr(f"max(weight) DIV {QUANTILE_ACCURACY}")
+    quantiles = ranked.groupBy("measure").agg(n.alias("n"), F.array(*reached).alias("values"))
     by_percentile = F.explode(F.map_from_arrays(F.lit(list(PERCENTILES)), "values")).alias("pct", "value")
-    return sketches.select("measure", "n", by_percentile).select("measure", "pct", "n", "value")
+    return quantiles.select("measure", "n", by_percentile).select("measure", "pct", "n", "value")
 
 
 def vocabulary_growth(reviews: DataFrame, word_lists: WordLists) -> DataFrame:
@@ -66,13 +75,21 @@ def frequent_words(reviews: DataFrame, word_lists: WordLists, min_share: float =
     """Per label, the content words whose estimated share of its ``n_tokens`` is at least ``min_share``."""
     # Twice as many as can truly reach the share leaves room for overestimates.
     n_candidates = 2 * math.ceil(1 / min_share)
-    heaviest = F.call_function(
-        "approx_top_k", F.col("word"), F.lit(n_candidates), F.lit(max(TRACKED_WORDS, n_candidates))
-    )
+    n_tracked = F.lit(max(TRACKED_WORDS, n_candidates))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("word"), n_tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), n_tracked)
+    heaviest = F.call_function("approx_top_k_estimate", merged, F.lit(n_candidates))
     return (
         keep_content(word_bag(with_label(reviews.dropna(subset="rating"))), word_lists.stop_words)
+        .select("label", "word", _merge_group())
+        .groupBy("label", "merge_group")
+        .agg(F.count("*").alias("n_tokens"), sketch.alias("sketch"))
         .groupBy("label")
-        .agg(F.count("*").alias("n_tokens"), heaviest.alias("heaviest"))
+        .agg(F.sum("n_tokens").alias("n_tokens"), heaviest.alias("heaviest"))
         .select("label", F.inline("heaviest").alias("word", "estimate"), "n_tokens")
         .where(F.col("estimate") >= F.col("n_tokens") * min_share)
     )
+
+
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")

@@ -7,7 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guestlex.functions import text
-from guestlex.operators.layout import broadcast_if_small, spread
+from guestlex.operators.layout import fits_broadcast, spread
+
+# A list too large to broadcast is copied this often, so that as many tasks share each common word.
+_LIST_COPIES = 32
 
 
 def strip_links(reviews: DataFrame, prefix: str) -> DataFrame:
@@ -88,7 +91,12 @@ def look_up(tokens: DataFrame, entries: DataFrame, how: str = "left") -> DataFra
     """
     word, entry = F.col("word"), F.col("entry")
     same_word = (F.xxhash64(word) == F.xxhash64(entry)) & word.between(entry, entry)
-    return tokens.join(broadcast_if_small(entries.withColumnRenamed("word", "entry")), same_word, how).drop("entry")
+    entries = entries.withColumnRenamed("word", "entry")
+    if fits_broadcast(entries):
+        return tokens.join(F.broadcast(entries), same_word, how).drop("entry")
+    salted = tokens.withColumn("salt", F.spark_partition_id() % _LIST_COPIES)
+    copies = entries.withColumn("copy", F.explode(F.lit(list(range(_LIST_COPIES)))))
+    return salted.join(copies, same_word & (F.col("salt") == F.col("copy")), how).drop("entry", "salt", "copy")
 
 
 def _unnest(reviews: DataFrame, generator: Column) -> DataFrame:
