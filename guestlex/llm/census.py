@@ -2,7 +2,7 @@
 
 The texts are dealt into blocks. Each block sends its *distinct* keys, packed into arrays, to the
 buckets that count them, so a key in a third of all documents costs one entry per block. A bucket
-answers only for the keys that it saw more than once, which are usually few.
+answers with one bit for each entry, and with details only for the keys that it saw more than once.
 
 A key is known by its bucket and 32 further bits. Keys that collide are counted as one, which can
 only raise a count and never gives two occurrences of a key different answers.
@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guestlex.llm import tasks
-from guestlex.llm.arrays import flat_values, packed, runs
+from guestlex.llm.arrays import flat_values, offsets_of, packed, ranges, runs
 
 BLOCK_BYTES = 4 << 20
+MAX_COUNT = np.iinfo(np.uint16).max
 
 
 class Occurrences(Protocol):
@@ -31,7 +32,7 @@ class Occurrences(Protocol):
 
 
 class Tally(NamedTuple):
-    """For each occurrence, how many its key has, and if several, a number for the first of their holders."""
+    """For each occurrence, how many its key has, up to ``MAX_COUNT``, and if several, a number for the first holder."""
 
     counts: np.ndarray
     leaders: np.ndarray
@@ -53,21 +54,21 @@ def with_key_counts(
     """
     n_blocks = tasks.group_count(texts, F.octet_length("text"), block_bytes)
     blocks = texts.withColumn("block", tasks.dealt(n_blocks, "doc_id"))
+    leader_type = np.min_scalar_type(n_blocks << 16)
 
     def report(block: pa.Table) -> tasks.Parts:
-        yield _distinct_keys(find(_in_order(block)), block["block"][0].as_py(), n_blocks)
+        found = find(_in_order(block))
+        yield _Entries(found.keys, n_blocks).report(found.holders, block["block"][0].as_py())
 
     def conclude(block: pa.Table, answers: pa.Table) -> tasks.Parts:
         block = _in_order(block)
         found = find(block)
-        return finish(block, found, _look_up(_addresses(found.keys, n_blocks), answers))
-
-    reports = tasks.map_groups(
-        blocks, ["block"], report, "bucket long, block long, keys binary, counts binary, holders binary"
-    )
-    answers = tasks.map_groups(
-        reports, ["bucket"], _count_bucket, "bucket long, block long, keys binary, counts binary, leaders binary"
-    )
+        return finish(block, found, _Entries(found.keys, n_blocks).tally(answers, leader_type))
+
+    route = "bucket long, block long"
+    reports = tasks.map_groups(blocks, ["block"], report, f"{route}, keys binary, counts binary, holders binary")
+    answer = partial(_answer, leader_type=leader_type)
+    answers = tasks.map_groups(reports, ["bucket"], answer, f"{route}, flags binary, counts binary, leaders binary")
     return tasks.map_group_pairs(blocks, answers, ["block"], conclude, schema)
 
 
@@ -76,52 +77,56 @@ def _in_order(block: pa.Table) -> pa.Table:
     return block.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
 
 
-def _addresses(keys: np.ndarray, n_buckets: int) -> np.ndarray:
-    buckets = (keys >> 32) * np.uint64(n_buckets) >> 32
-    return (buckets << 32 | keys & 0xFFFFFFFF).view(np.int64)
+class _Entries:
+    """The distinct keys of a block, in order of their buckets."""
+
+    def __init__(self, keys: np.ndarray, n_buckets: int):
+        addresses = (((keys >> 32) * np.uint64(n_buckets) >> 32) << 32 | keys & 0xFFFFFFFF).view(np.int64)
+        self._order = np.argsort(addresses)
+        addresses = addresses[self._order]
+        self._starts, self._counts = runs(addresses)
+        self._addresses = addresses[self._starts]
+        self._bucket_starts, self._bucket_sizes = runs(self._addresses >> 32)
+
+    def report(self, holders: np.ndarray, block: int) -> tuple:
+        first_holders = np.minimum.reduceat(holders.astype(np.uint16)[self._order], self._starts)
+        columns = self._addresses.astype(np.uint32), self._counts.astype(np.uint32), first_holders
+        buckets, offsets = self._addresses[self._bucket_starts] >> 32, offsets_of(self._bucket_sizes)
+        return buckets, np.full(len(buckets), block), *(packed(column, offsets) for column in columns)
+
+    def tally(self, answers: pa.Table, leader_type: np.dtype) -> Tally:
+        answers = answers.sort_by("bucket")
+        flags = np.unpackbits(flat_values(answers["flags"], np.uint8)[0])
+        shared = np.flatnonzero(flags[_flag_places(self._bucket_sizes)[0]])
+        repeats = self._counts[shared]
+        occurrences = self._order[ranges(self._starts[shared], repeats)]
+        tally = Tally(np.ones(len(self._order), np.int64), np.full(len(self._order), -1))
+        tally.counts[occurrences] = np.repeat(flat_values(answers["counts"], np.uint16)[0], repeats)
+        tally.leaders[occurrences] = np.repeat(flat_values(answers["leaders"], leader_type)[0], repeats)
+        return tally
 
 
-def _distinct_keys(found: Occurrences, block: int, n_buckets: int) -> tuple:
-    addresses = _addresses(found.keys, n_buckets)
-    order = np.argsort(addresses)
-    addresses = addresses[order]
-    starts, counts = runs(addresses)
-    addresses = addresses[starts]
-    holders = np.minimum.reduceat(found.holders.astype(np.uint16)[order], starts)
-    firsts, _ = runs(addresses >> 32)
-    offsets = np.append(firsts, len(addresses))
-    columns = addresses.astype(np.uint32), counts.astype(np.uint32), holders
-    return addresses[firsts] >> 32, np.full(len(firsts), block), *(packed(column, offsets) for column in columns)
+def _flag_places(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bit of each entry, if every report's flags start on a new byte, and the byte offsets of the reports."""
+    offsets = offsets_of((sizes + 7) // 8)
+    return ranges(8 * offsets[:-1], sizes), offsets
 
 
-def _count_bucket(reports: pa.Table) -> tasks.Parts:
+def _answer(reports: pa.Table, leader_type: np.dtype) -> tasks.Parts:
     keys, offsets = flat_values(reports["keys"], np.uint32)
     holders = np.repeat(reports["block"].to_numpy() << 16, np.diff(offsets))
     holders |= flat_values(reports["holders"], np.uint16)[0]
     ranked = np.sort(keys.astype(np.int64) << 31 | np.arange(len(keys)))
     order = ranked & 0x7FFFFFFF
     starts, lengths = runs(ranked >> 31)
-    counts, leaders = np.empty((2, len(keys)), np.int64)
-    reported = flat_values(reports["counts"], np.uint32)[0]
-    counts[order] = np.repeat(np.add.reduceat(reported[order], starts, dtype=np.int64), lengths)
+    totals = np.add.reduceat(flat_values(reports["counts"], np.uint32)[0][order], starts, dtype=np.int64)
+    counts, leaders = np.empty(len(keys), np.uint16), np.empty(len(keys), leader_type)
+    counts[order] = np.repeat(np.minimum(totals, MAX_COUNT), lengths)
     leaders[order] = np.repeat(np.minimum.reduceat(holders[order], starts), lengths)
 
     shared = np.flatnonzero(counts > 1)
-    offsets = np.searchsorted(shared, offsets)
-    answered = np.flatnonzero(np.diff(offsets))
-    offsets = np.append(offsets[answered], len(shared))
-    columns = (packed(column[shared], offsets) for column in (keys, counts, leaders))
-    yield reports["bucket"].take(answered), reports["block"].take(answered), *columns
-
-
-def _look_up(addresses: np.ndarray, answers: pa.Table) -> Tally:
-    tally = Tally(np.ones(len(addresses), np.int64), np.full(len(addresses), -1))
-    if answers.num_rows:
-        answers = answers.sort_by("bucket")
-        keys, offsets = flat_values(answers["keys"], np.uint32)
-        known = np.repeat(answers["bucket"].to_numpy() << 32, np.diff(offsets)) | keys
-        places = np.searchsorted(known[:-1], addresses)
-        shared = np.flatnonzero(known[places] == addresses)
-        tally.counts[shared] = flat_values(answers["counts"], np.int64)[0][places[shared]]
-        tally.leaders[shared] = flat_values(answers["leaders"], np.int64)[0][places[shared]]
-    return tally
+    places, flag_offsets = _flag_places(np.diff(offsets))
+    flags = np.zeros(8 * flag_offsets[-1], bool)
+    flags[places[shared]] = True
+    details = (packed(column[shared], np.searchsorted(shared, offsets)) for column in (counts, leaders))
+    yield reports["bucket"], reports["block"], packed(np.packbits(flags), flag_offsets), *details
