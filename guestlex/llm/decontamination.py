@@ -93,7 +93,7 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, rule: MatchRul
 
     Of that passage come ``similarity`` (0 without one), ``item_id``, ``start_word`` and ``end_word``;
     ties go to the smaller item id and then the earlier passage. A null or empty text is clean, a row
-    without an id is left out, and rows with one id share their verdict.
+    without an id is left out, and rows with one id share their result.
     """
     ranked = F.struct((-F.col("similarity")).alias("order"), "item_id", "start_word", "end_word", "similarity")
     leaks = find_leaks(documents, benchmark, rule)

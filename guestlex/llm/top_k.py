@@ -58,16 +58,17 @@ def top_k_search(
     n_batches = (queries.agg(F.sum(size)).first()[0] or 0) // shard_values + 1
 
     def in_grid(frame: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        unique = frame.groupBy("vec_id").agg(F.max("vector").alias("vector"))
-        return unique.select("*", tasks.dealt(n_own, "vec_id").alias(own), _each_below(n_other).alias(other))
+        places = tasks.dealt(n_own, "vec_id").alias(own), _each_below(n_other).alias(other)
+        return frame.select("vec_id", "vector", *places)
 
     def search(batch: pa.Table, shard: pa.Table) -> tasks.Parts:
         if not len(batch) or not len(shard):
             return
         width = max(1, *(arrays.flat_lists(table["vector"])[1].max() for table in (batch, shard)))
-        index = BlockMaxIndex(*_as_matrix(shard.sort_by("vec_id"), width), block_size)
-        for first in range(0, len(batch), _QUERIES_AT_ONCE):
-            query_ids, weights = _as_matrix(batch.slice(first, _QUERIES_AT_ONCE), width)
+        index = BlockMaxIndex(*_as_matrix(shard, width), block_size)
+        all_queries = _as_matrix(batch, width)
+        for first in range(0, len(all_queries[0]), _QUERIES_AT_ONCE):
+            query_ids, weights = (part[first : first + _QUERIES_AT_ONCE] for part in all_queries)
             ids, scores = index.search(weights, k, query_ids if exclude_own_id else None)
             found = scores > _NO_SCORE
             yield np.repeat(query_ids, found.sum(axis=1)), ids[found], scores[found]
@@ -133,7 +134,11 @@ def _each_below(count: int) -> Column:
 
 
 def _as_matrix(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids in order and the greatest vector of each. All rows of an id are in the same group."""
     values, lengths = arrays.flat_lists(table["vector"])
     matrix = np.zeros((len(table), width), np.int64)
     matrix[np.arange(width) < lengths[:, None]] = values.to_numpy()
-    return table["vec_id"].to_numpy(), matrix
+    ids = table["vec_id"].to_numpy()
+    order = np.lexsort([*-matrix.T[::-1], ids])
+    chosen = order[arrays.changes(ids[order])]
+    return ids[chosen], matrix[chosen]
