@@ -41,7 +41,7 @@ def with_full_names(records: DataFrame, paths: Sequence[str]) -> DataFrame:
     """Put the names that were too long back into the ``file_name`` of records read from ``paths``."""
     spark = records.sparkSession
     folders = {path.partition(f"/{HASHED_PREFIX}")[0] for path in paths if not path.endswith(".csv")}
-    folders = [storage.child(folder, LONG_NAMES_FOLDER) for folder in folders]
+    folders = [storage.child(folder, LONG_NAMES_FOLDER) for folder in folders if not storage.is_file(spark, folder)]
     if not (present := [folder for folder in folders if storage.exists(spark, folder)]):
         return records
     full_name = F.col("full_name")
