@@ -5,7 +5,7 @@ and a Smith-Waterman alignment of the item with each such passage decides. Words
 runs of letters and digits, so case, punctuation and layout do not hide a copy.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,12 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from guestlex.functions.columns import or_zero, ratio, total
 from guestlex.llm import arrays, hashing, tasks
 from guestlex.llm.alignment import MATCH, local_alignments
 from guestlex.operators.layout import broadcast_if_small, join_skewed, spread
 
-# The size of the sieve that keeps most n-grams out of the join.
-_SIEVE_BYTES_PER_SEED, _MAX_SIEVE_BYTES = 64, 32 << 20
+# The size of the sieves that keep most words and n-grams of the corpus out of the joins.
+_SIEVE_BYTES_PER_HASH, _MAX_SIEVE_BYTES = 64, 32 << 20
 
 
 @dataclass(frozen=True)
@@ -47,31 +48,32 @@ DEFAULT_RULE = MatchRule()
 
 
 def find_leaks(
-    documents: DataFrame, benchmark: DataFrame, rule: MatchRule = DEFAULT_RULE, commonness: float = 50
+    documents: DataFrame, benchmark: DataFrame, rule: MatchRule = DEFAULT_RULE, max_seed_rate: float = 1e-6
 ) -> DataFrame:
     """Each passage that copies an item (``item_id``, ``text``) of ``benchmark``.
 
     Returns ``doc_id``, ``item_id``, the alignment's ``score``, its ``similarity`` as a share of a
     verbatim copy's, and the passage from ``start_word`` up to ``end_word``, counted from 0.
 
-    A seed is left out as a stock phrase if it would join over ``commonness`` times as many passages
-    and items as its item's median seed. Half of every item's seeds thus stay, however often the item
-    has leaked. An item that is null or shorter than a seed matches nothing, repeated rows count
-    once, and an item without an id is still searched for.
+    A seed is rare unless its words are so common in the corpus that they would meet by chance at over
+    ``max_seed_rate`` of all positions, counting once for each item that has it. The rarer half of every
+    item's seeds always stay. How often a seed itself occurs plays no part, so a leak cannot hide by
+    being copied many times. An item that is null or shorter than a seed matches nothing, repeated
+    rows count once, and an item without an id is still searched for.
     """
     texts = tasks.versioned_texts(spread(documents, "doc_id"))
     given = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna(subset="text")
     items = tasks.map_texts(
         given.distinct().withColumn("item", F.xxhash64("item_id", "text")),
         partial(_split_items, n_words=rule.seed_words),
-        "item long, item_id long, words binary, seeds array<long>",
+        "item long, item_id long, words array<long>, seeds array<long>",
     )
     items = tasks.settle(items)
-    seeds = items.select("item", F.explode("seeds").alias("seed"), F.least(F.size("seeds"), F.lit(2)).alias("needed"))
+    seeds = tasks.settle(_rare_seeds(items, _word_rates(texts, items), rule.seed_words, max_seed_rate))
     hits = tasks.settle(_seed_hits(texts, seeds, rule.seed_words))
 
     candidates = (
-        join_skewed(hits, tasks.settle(_rare(seeds, hits, commonness)), ["seed"], by="doc_id")
+        join_skewed(hits, seeds, ["seed"], by="doc_id")
         .groupBy(*tasks.TEXT_KEY, "item", "needed")
         .agg(F.sort_array(F.collect_set("position")).alias("positions"))
         .where(F.size("positions") >= F.col("needed"))
@@ -120,44 +122,70 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: MatchRul
 
 def _split_items(batch: pa.RecordBatch, n_words: int) -> tuple:
     words = hashing.plain_words(batch["text"])
-    hashes = words.hashes()
-    seeds, offsets = hashing.distinct_per_text(*hashing.ngram_hashes(hashes, words.offsets, n_words))
-    columns = batch["item"], batch["item_id"], arrays.packed(hashes, words.offsets)
+    by_word = words.hashes(), words.offsets
+    by_seed = hashing.ngram_hashes(*by_word, n_words)
+    lists = (arrays.listed(hashes.view(np.int64), offsets) for hashes, offsets in (by_word, by_seed))
     long_enough = np.diff(words.offsets) >= n_words
-    return tuple(column.filter(long_enough) for column in (*columns, arrays.listed(seeds.view(np.int64), offsets)))
+    return tuple(column.filter(long_enough) for column in (batch["item"], batch["item_id"], *lists))
 
 
-def _sieve(seeds: DataFrame) -> np.ndarray:
-    """A bitmap in which the low bits of every seed are set. A huge benchmark fills it, which only costs time."""
-    n_bytes = min(1 << (seeds.count() * _SIEVE_BYTES_PER_SEED).bit_length(), _MAX_SIEVE_BYTES)
-    return tasks.fetch_bitmap(seeds.select(F.pmod("seed", F.lit(8 * n_bytes)).alias("bit")), n_bytes)
+def _sieve(hashes: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A function for tasks that finds all values of a one-column table in an array, and a few others.
+
+    It holds a bitmap of their low bits. A huge benchmark fills that, which only costs time.
+    """
+    n_bytes = min(1 << (hashes.count() * _SIEVE_BYTES_PER_HASH).bit_length(), _MAX_SIEVE_BYTES)
+    bits = hashes.select(F.pmod(hashes[0], F.lit(8 * n_bytes)).alias("bit"))
+    bitmap = hashes.sparkSession.sparkContext.broadcast(tasks.fetch_bitmap(bits, n_bytes))
+    return lambda values: np.flatnonzero((bitmap.value[(values >> 3) & (n_bytes - 1)] >> (values & 7)) & 1)
+
+
+def _word_rates(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """The ``rate`` of each ``word`` of the items among all words of the corpus."""
+    sift = _sieve(items.select(F.explode("words")))
+
+    def count(batch: pa.RecordBatch) -> tuple:
+        """The words that the sieve holds back are counted together, under the hash 0."""
+        hashes = hashing.plain_words(batch["text"]).hashes().view(np.int64)
+        words, counts = np.unique(hashes[sift(hashes)], return_counts=True)
+        return np.append(words, 0), np.append(counts, len(hashes) - counts.sum())
+
+    counts = tasks.map_texts(texts, count, "word long, n long")
+    counts = tasks.settle(counts.groupBy("word").agg(F.sum("n").alias("n")))
+    return counts.select("word", ratio("n", F.lit(counts.agg(total("n")).first()[0])).alias("rate"))
+
+
+def _rare_seeds(items: DataFrame, word_rates: DataFrame, n_words: int, max_rate: float) -> DataFrame:
+    """Each ``item`` with its rare seeds, and how many of them a passage needs to be aligned with it."""
+    placed = items.select("item", "words", F.posexplode("seeds").alias("place", "seed"))
+    seeds = tasks.settle(placed.select("item", "seed", F.slice("words", F.col("place") + 1, n_words).alias("words")))
+    uses = seeds.groupBy("seed", "words").agg(F.count_distinct("item").alias("n_items"))
+    rates = (
+        join_skewed(uses.withColumn("word", F.explode("words")), word_rates, ["word"], by="seed", how="left")
+        .groupBy("seed")
+        .agg((F.product(or_zero("rate")) * F.max("n_items")).alias("rate"))
+    )
+    of_item = Window.partitionBy("item")
+    return (
+        join_skewed(seeds.distinct(), tasks.settle(rates), ["seed"], by="item")
+        .withColumn("is_rare", F.col("rate") <= F.greatest(F.median("rate").over(of_item), F.lit(max_rate)))
+        .where("is_rare")
+        .select("item", "seed", F.least(F.count("*").over(of_item), F.lit(2)).alias("needed"))
+    )
 
 
 def _seed_hits(texts: DataFrame, seeds: DataFrame, n_words: int) -> DataFrame:
-    """The n-grams of the texts that pass the sieve, with the ``position`` of their first word."""
-    sieve = texts.sparkSession.sparkContext.broadcast(_sieve(seeds))
+    """The n-grams of the texts that may be seeds, with the ``position`` of their first word."""
+    sift = _sieve(seeds.select("seed"))
 
-    def sift(batch: pa.RecordBatch) -> tuple:
+    def find(batch: pa.RecordBatch) -> tuple:
         words = hashing.plain_words(batch["text"])
         grams, offsets = hashing.ngram_hashes(words.hashes(), words.offsets, n_words)
-        grams = grams.view(np.int64)
-        found = np.flatnonzero((sieve.value[(grams >> 3) & (len(sieve.value) - 1)] >> (grams & 7)) & 1)
+        found = sift(grams := grams.view(np.int64))
         rows = np.searchsorted(offsets, found, "right") - 1
         return *(batch[name].take(rows) for name in tasks.TEXT_KEY), found - offsets[rows], grams[found]
 
-    return tasks.map_texts(texts, sift, "doc_id long, version long, position int, seed long")
-
-
-def _rare(seeds: DataFrame, hits: DataFrame, commonness: float) -> DataFrame:
-    in_corpus = hits.groupBy("seed").agg(F.count("*").alias("n_hits"))
-    uses = seeds.groupBy("seed").agg(F.count("*").alias("n_items")).join(in_corpus, "seed", "left").fillna(0)
-    n_joined = F.col("n_items") * (F.col("n_hits") + 1)
-    return (
-        join_skewed(seeds, tasks.settle(uses), ["seed"], by="item")
-        .withColumn("is_rare", n_joined <= commonness * F.median(n_joined).over(Window.partitionBy("item")))
-        .where("is_rare AND n_hits > 0")
-        .select(seeds.columns)
-    )
+    return tasks.map_texts(texts, find, "doc_id long, version long, position int, seed long")
 
 
 def _passages(positions: list[int], needed: int, item_words: int) -> Iterator[tuple[int, int]]:
@@ -176,7 +204,7 @@ def _align_candidates(batch: pa.RecordBatch, rule: MatchRule) -> tuple:
     pairs = []
     for row, candidates in enumerate(batch["candidates"].to_pylist()):
         for candidate in candidates:
-            item = np.frombuffer(candidate["words"], np.uint64)
+            item = np.array(candidate["words"], np.int64).view(np.uint64)
             for start, end in _passages(candidate["positions"], candidate["needed"], len(item)):
                 pairs.append((row, candidate["item_id"], start, item, texts[row][start:end]))
     if not pairs:

@@ -64,10 +64,11 @@ def test_verbatim_edited_and_partial_copies_are_found_and_look_alikes_are_not(sp
     ]
 
 
-def test_an_item_in_half_of_all_documents_is_still_rare_enough(spark, without_broadcasts):
+def test_an_edited_copy_in_half_of_all_documents_is_still_found(spark, without_broadcasts):
     generator = random.Random(13)
     item = f"which of the following is {prose(generator, 15)}"
-    texts = [(n, f"{prose(generator, 9)} {item if n % 2 else 'which of the following is'}") for n in range(400)]
+    copy = " ".join("changed" if place % 5 == 4 else word for place, word in enumerate(item.split()))
+    texts = [(n, f"{prose(generator, 9)} {copy if n % 2 else 'which of the following is'}") for n in range(400)]
     given_texts = documents(spark, texts + texts[:10])
     kept = drop_contaminated(given_texts, benchmark(spark, [(1, item)]))
     assert rows(kept) == rows(given_texts.where("doc_id % 2 = 0"))
