@@ -24,7 +24,7 @@ _WHITE_SPACE = " \t\n\v\f\r"
 _LANES = 4
 _BITS_PER_LINE = 16
 _SHARD_LINES = 1 << 18
-_BUFFERED_LINES = 1 << 20
+_BUFFERED_BYTES = 16 << 20
 
 
 def remove_repeated_lines(
@@ -119,7 +119,7 @@ def _suspected_repeats(hashed: DataFrame, bits_per_line: float) -> DataFrame:
 
 def _partial_filters(batches: Iterator[pa.RecordBatch], shard_words: int) -> tasks.Parts:
     """Both filters for the lines of one task, as the words that are not zero, cut into shards."""
-    for lines in tasks.gathered(batches, _BUFFERED_LINES):
+    for lines in tasks.gathered(batches, _BUFFERED_BYTES):
         bits = lines["bits"].to_numpy()
         filters = _merge_filters(lines["word"].to_numpy(), bits, np.zeros_like(bits))
         shards = filters[0] // shard_words

@@ -5,7 +5,7 @@ window of ``min_bytes`` bytes has an *anchor*, the least hash of the shorter str
 windows have equal anchors, so a window whose anchor is unique cannot repeat, and all others are sent
 to a cell that depends only on their anchor. Neighbouring windows mostly share that cell and travel
 together, as one passage. Cells are dealt into shards, and the suffix array of a shard finds the repeats.
-Copies of a passage are merged first, so that a text in a third of all documents is not sorted that often.
+Equal passages are merged first, so that a text in a third of all documents is not sorted that often.
 """
 
 from collections.abc import Iterator
@@ -24,18 +24,16 @@ from guestlex.llm.hashing import GOLDEN, mix, octets
 from guestlex.llm.induced_sort import sorted_suffixes
 from guestlex.llm.spill import SpillQueue, SpillSpace, Tape
 from guestlex.operators.layout import broadcast_if_small, join_skewed
-from guestlex.operators.reports import union_all
 
-# A cell is named by the stretch of this many anchors in which its anchors first occur.
-_ANCHORS_PER_CELL = 256
-# A passage also ends before one anchor in so many. As content decides where, copies give equal passages.
-_ANCHORS_PER_PASSAGE = 10
+# A cell is named by the run of this many anchors in which its anchors first occur. Copies of a text
+# are thereby all cut into passages at the same places.
+_ANCHORS_PER_CELL = 12
 # A run of one byte has one anchor however long it is, and is cut after this many windows.
 _LONGEST_STRETCH = 1024
 # In a shard, 0 ends the text, 1 ends a passage, and the bytes follow from 2.
 _SEPARATOR, _FIRST_BYTE = 1, 2
 
-_PASSAGES = "doc_id long, version long, start long, cell long, most_uses int, content binary"
+_PASSAGES = "doc_id long, version long, start long, cell long, most_uses long, content binary"
 _SPANS = "doc_id long, version long, start long, end long"
 
 
@@ -49,7 +47,7 @@ class _Stretches(NamedTuple):
 
 
 def remove_repeated_substrings(
-    documents: DataFrame, min_bytes: int = 50, shard_bytes: int = 1 << 20, memory_bytes: int = 128 << 20
+    documents: DataFrame, min_bytes: int = 50, shard_bytes: int = 3 << 20, memory_bytes: int = 128 << 20
 ) -> DataFrame:
     """Remove each byte that lies in a string of ``min_bytes`` bytes which a document with a smaller id has too.
 
@@ -58,8 +56,8 @@ def remove_repeated_substrings(
     judged on the input, and by their bytes, never by a hash. Repeats within a document, or among
     rows with one id, stay. A null text is empty, and a row without an id is left out.
 
-    Shards hold about ``shard_bytes`` of text. Sorting takes some sixty times that, and whatever exceeds
-    ``memory_bytes`` goes through files in the shared folder.
+    Shards hold about ``shard_bytes`` of passages. Sorting takes up to sixty times that, and whatever
+    exceeds ``memory_bytes`` goes through files in the shared folder.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
@@ -67,7 +65,7 @@ def remove_repeated_substrings(
     find, cut = partial(_stretches, min_bytes=min_bytes), partial(_passages, min_bytes=min_bytes)
     passages = tasks.settle(with_key_counts(texts, find, cut, _PASSAGES))
     passages = passages.withColumn("end", F.col("start") + F.length("content"))
-    passages = _thin_out(passages, min_bytes, max_cell_bytes=2 * shard_bytes)
+    passages = _thin_out(passages, min_bytes, max_cell_bytes=shard_bytes)
 
     repeats = _sort_shards(passages.where(F.col("content").isNotNull()), min_bytes, shard_bytes, memory_bytes)
     copies = passages.where(F.col("content").isNull()).select(repeats.columns)
@@ -122,8 +120,8 @@ def _stretches(block: pa.Table, min_bytes: int) -> _Stretches:
 def _passages(block: pa.Table, stretches: _Stretches, tally: Tally, min_bytes: int) -> tasks.Parts:
     """Join the neighbouring stretches of a cell, leaving out those with a unique anchor."""
     shared = np.flatnonzero(tally.counts > 1)
-    keys, _, starts, n_windows, counts, cells = (column[shared] for column in (*stretches, *tally))
-    is_first = arrays.changes(cells) | (keys % _ANCHORS_PER_PASSAGE == 0)
+    starts, n_windows, counts, cells = (column[shared] for column in (stretches.starts, stretches.n_windows, *tally))
+    is_first = arrays.changes(cells)
     is_first[1:] |= (starts[1:] != starts[:-1] + n_windows[:-1]) | (n_windows[:-1] == _LONGEST_STRETCH)
     data, offsets = arrays.flat_bytes(block["text"])
     rows = np.searchsorted(offsets, starts, "right") - 1
@@ -135,57 +133,81 @@ def _passages(block: pa.Table, stretches: _Stretches, tally: Tally, min_bytes: i
         block["version"].take(rows),
         starts - offsets[rows],
         cells[firsts],
-        np.maximum.reduceat(counts, firsts),
+        np.maximum.reduceat(np.where(counts < MAX_COUNT, counts, np.iinfo(np.int64).max), firsts),
         [whole[start : start + length] for start, length in zip(starts.tolist(), lengths.tolist(), strict=True)],
     )
 
 
 def _thin_out(passages: DataFrame, min_bytes: int, max_cell_bytes: int) -> DataFrame:
-    """Bring the cells down to a bounded size without losing a window.
+    """Bring every cell down to a size that one task can take, without losing a window.
 
-    Merging equal passages is nearly always enough. A cell that stays too large, as where boilerplate
-    meets millions of different neighbours, is split into single windows, each in a cell of its own.
+    Merging a crowded cell's equal passages across the cluster is nearly always enough. One that stays
+    too large, as where boilerplate meets millions of different neighbours, is split into single
+    windows, and merging those leaves nothing to sort.
     """
-    merged = _merge_equal(passages)
-    sizes = merged.groupBy("cell").agg(F.sum(F.length("content")).alias("cell_bytes"))
-    crowded = tasks.settle(sizes.where(F.col("cell_bytes") > max_cell_bytes))
-    if crowded.isEmpty():
-        return merged
-    marked = join_skewed(merged, crowded, ["cell"], by="doc_id", how="left")
-    is_split = F.col("cell_bytes").isNotNull() & F.col("content").isNotNull()
+    roomy, crowded = _by_cell_size(passages, max_cell_bytes)
+    if crowded is None:
+        return passages
+    merged, crowded = _by_cell_size(_merge_across_tasks(crowded), max_cell_bytes)
+    if crowded is None:
+        return roomy.union(merged)
     skipped, start = F.col("skipped"), F.col("start")
-    window = F.substring("content", skipped + 1, min_bytes)
     windows = (
-        marked.where(is_split)
-        .withColumn("skipped", F.explode(F.sequence(F.lit(0), F.length("content") - min_bytes)))
-        .withColumns({"content": window, "cell": F.xxhash64(window), "start": start + skipped})
-        .withColumn("end", start + min_bytes)
+        crowded.withColumn("skipped", F.explode(F.sequence(F.lit(0), F.length("content") - min_bytes)))
+        .withColumns({"content": F.substring("content", skipped + 1, min_bytes), "start": start + skipped})
+        .withColumns({"end": start + min_bytes, "most_uses": F.lit(0).cast("long")})
     )
-    return union_all([marked.where(~is_split), _merge_equal(windows)]).select(merged.columns)
+    return roomy.union(merged).union(_merge_across_tasks(windows.drop("skipped")))
 
 
-def _merge_equal(passages: DataFrame) -> DataFrame:
-    """Let the earliest document's copy stand for equal passages. The others repeat in full and lose their content.
+def _by_cell_size(passages: DataFrame, max_bytes: int) -> tuple[DataFrame, DataFrame | None]:
+    """The passages that are fine as they are, and if there are any, those that make a cell too large."""
+    sizes = passages.groupBy("cell").agg(F.sum(F.length("content")).alias("cell_bytes"))
+    crowded = tasks.settle(sizes.where(F.col("cell_bytes") > max_bytes))
+    if crowded.isEmpty():
+        return passages, None
+    marked = join_skewed(passages, crowded, ["cell"], by="doc_id", how="left")
+    is_fine = F.col("cell_bytes").isNull() | F.col("content").isNull()
+    return marked.where(is_fine).select(passages.columns), marked.where(~is_fine).select(passages.columns)
 
-    If the copies account for every use of their anchors, nothing else can match the earliest, and it goes.
-    """
+
+def _merge_across_tasks(passages: DataFrame) -> DataFrame:
+    """What :func:`_merge_equal` does, for any number of copies. Those that repeat in full lose their content."""
     groups = passages.groupBy("content").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"))
     marked = join_skewed(passages, tasks.settle(groups.where("n_copies > 1")), ["content"], by="doc_id", how="left")
     is_later = (F.col("doc_id") > F.col("first_id")).eqNullSafe(True)
-    has_other_uses = F.col("most_uses") > F.least(F.coalesce("n_copies", F.lit(1)), F.lit(MAX_COUNT - 1))
+    has_other_uses = F.col("most_uses") > F.coalesce("n_copies", F.lit(1))
     merged = marked.where(is_later | has_other_uses).withColumn("content", F.when(~is_later, F.col("content")))
     return tasks.settle(merged.select(passages.columns))
 
 
+def _merge_equal(passages: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """Let the earliest document's copy stand for equal passages. Returns those to sort, and the later copies.
+
+    If the copies account for every use of their anchors, nothing else can match the earliest, and it goes.
+    """
+    kinds = arrays.unchunked(passages["content"]).dictionary_encode().indices.to_numpy()
+    ids, n_copies = passages["doc_id"].to_numpy(), np.bincount(kinds)
+    first_ids = np.full(len(n_copies), ids.max())
+    np.minimum.at(first_ids, kinds, ids)
+    is_later = ids > first_ids[kinds]
+    return passages.filter(~is_later & (passages["most_uses"].to_numpy() > n_copies[kinds])), passages.filter(is_later)
+
+
 def _sort_shards(passages: DataFrame, min_bytes: int, shard_bytes: int, memory_bytes: int) -> DataFrame:
     spark = passages.sparkSession
     spill_uri = storage.arrow_uri(spark, storage.session_folder(spark, "spill"))
     n_shards = tasks.group_count(passages, F.length("content"), shard_bytes)
-    shards = passages.select(*tasks.TEXT_KEY, "start", "content", tasks.dealt(n_shards, "cell").alias("shard"))
+    shards = passages.withColumn("shard", tasks.dealt(n_shards, "cell")).drop("cell")
 
     def search(batches: Iterator[pa.RecordBatch]) -> tasks.Parts:
         with SpillSpace(spill_uri, memory_bytes) as space:
-            yield from _Shard(batches, space).repeated_spans(min_bytes)
+            shard = _Shard(space)
+            for part in tasks.gathered(batches, space.share_bytes // 2):
+                distinct, copies = _merge_equal(part)
+                shard.add(distinct)
+                yield copies.select([*tasks.TEXT_KEY, "start", "end"]).columns
+            yield from shard.repeated_spans(min_bytes)
 
     return tasks.stream_groups(shards, ["shard"], search, _SPANS)
 
@@ -193,19 +215,19 @@ def _sort_shards(passages: DataFrame, min_bytes: int, shard_bytes: int, memory_b
 class _Shard:
     """Passages laid end to end on a tape. Only their offsets are kept in memory."""
 
-    def __init__(self, batches: Iterator[pa.RecordBatch], space: SpillSpace):
+    def __init__(self, space: SpillSpace):
         self._space = space
         self._symbols, self._origins = Tape(space, np.int16), Tape(space, np.int64, 3)
-        lengths = []
-        for batch in batches:
-            data, offsets = arrays.flat_bytes(batch["content"])
-            self._symbols.append(np.insert(data.astype(np.int16) + _FIRST_BYTE, offsets[1:], _SEPARATOR))
-            self._origins.append(np.column_stack([batch[name].to_numpy() for name in (*tasks.TEXT_KEY, "start")]))
-            lengths.append(np.diff(offsets) + 1)
-        self._symbols.append(np.zeros(1))
-        self._offsets = arrays.offsets_of(np.concatenate(lengths))
+        self._offsets = np.zeros(1, np.int64)
+
+    def add(self, passages: pa.Table) -> None:
+        data, offsets = arrays.flat_bytes(passages["content"])
+        self._offsets = np.append(self._offsets, len(self._symbols) + np.cumsum(np.diff(offsets) + 1))
+        self._symbols.append(np.insert(data.astype(np.int16) + _FIRST_BYTE, offsets[1:], _SEPARATOR))
+        self._origins.append(np.column_stack([passages[name].to_numpy() for name in (*tasks.TEXT_KEY, "start")]))
 
     def repeated_spans(self, min_bytes: int) -> tasks.Parts:
+        self._symbols.append(np.zeros(1))
         by_position = SpillQueue(self._space, len(self._symbols), 1)
         for positions in self._repeated_windows(min_bytes):
             by_position.push(positions, positions[:, None])

@@ -90,14 +90,15 @@ def text_portions(rows: pa.RecordBatch | pa.Table, size: int = PORTION_BYTES) ->
         yield rows.slice(first, count)
 
 
-def gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
-    """Join batches into tables of about ``n_rows`` rows."""
-    held = []
+def gathered(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Table]:
+    """Join batches into tables of about ``n_bytes`` bytes."""
+    held, size = [], 0
     for batch in batches:
         held.append(batch)
-        if sum(map(len, held)) >= n_rows:
+        size += batch.nbytes
+        if size >= n_bytes:
             yield pa.Table.from_batches(held)
-            held = []
+            held, size = [], 0
     if held:
         yield pa.Table.from_batches(held)
 

@@ -5,13 +5,14 @@ import random
 import re
 import tracemalloc
 from os.path import commonprefix
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from guestlex.llm import queries
+from guestlex.llm import queries, substring_dedup
 from guestlex.llm.induced_sort import sorted_suffixes
 from guestlex.llm.spill import SpillQueue, SpillSpace, Tape
 from guestlex.llm.substring_dedup import remove_repeated_substrings
@@ -101,7 +102,9 @@ def test_odd_rows_hot_passages_and_spilling_shards_match_brute_force(spark, with
     texts += [f"{prose(generator, 5)} {passage} {prose(generator, 5, 'ab')}" for _ in range(200)] + [passage[:90]] * 100
     generator.shuffle(texts)
     texts = [*enumerate(texts, -50), (None, base), (900, passage), (900, passage), (900, base[:400]), (1 << 60, base)]
-    result = remove_repeated_substrings(documents(spark, texts), shard_bytes=8000, memory_bytes=1 << 18)
+    with patch.object(substring_dedup, "_merge_across_tasks", wraps=substring_dedup._merge_across_tasks) as merge:
+        result = remove_repeated_substrings(documents(spark, texts), shard_bytes=8000, memory_bytes=1 << 18)
+    assert merge.call_count == 2, "the hot passage should crowd a cell even after its copies are merged"
     assert rows(result) == brute_force(texts, 50)
 
 
