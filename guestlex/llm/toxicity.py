@@ -1,7 +1,7 @@
 """Grading how toxic a text is, by ordinal regression on its words and word stems.
 
-The lowest grade that the examples have means clean. Weights are never negative, so harmless text
-cannot outweigh abuse, and a long document with one toxic paragraph is still found.
+The lowest grade that the examples have means clean. Weights are never negative, and beyond a
+thousand words length no longer dilutes, so a long document with one toxic paragraph is still found.
 """
 
 from dataclasses import dataclass
@@ -22,6 +22,8 @@ _STEM_BYTES = range(4, 9)
 # A feature must be this many times as common in toxic examples, with a G statistic at the 0.1% level.
 _MIN_RATE_RATIO, _MIN_G = 4, 10.83
 _SIEVE_BITS = 22
+# In a text shorter than this, a word counts for more.
+_LONG_TEXT_WORDS = 1000
 
 
 @dataclass(frozen=True)
@@ -37,13 +39,16 @@ class Vocabulary:
         return sieve
 
     def features(self, texts: pa.Array) -> SparseRows:
-        """A row per text with the count of each feature."""
-        hashes, rows = _feature_hashes(texts)
+        """A row per text with the count of each feature, scaled up by the square root of how short the text is."""
+        words = hashing.plain_words(texts)
+        hashes, rows = _feature_hashes(words)
         likely = np.flatnonzero(self._sieve[(hashes >> 64 - _SIEVE_BITS).view(np.int64)])
         columns = np.searchsorted(self.hashes[:-1], hashes[likely])
         known = self.hashes[columns] == hashes[likely]
         entries, counts = np.unique(rows[likely[known]] << 32 | columns[known], return_counts=True)
-        return SparseRows(entries >> 32, entries & 0xFFFFFFFF, counts.astype(float), (len(texts), len(self.hashes)))
+        rows, columns = divmod(entries, 1 << 32)
+        emphasis = np.sqrt(np.maximum(_LONG_TEXT_WORDS / np.diff(words.offsets)[rows], 1))
+        return SparseRows(rows, columns, counts * emphasis, (len(texts), len(self.hashes)))
 
 
 class ToxicityModel(NamedTuple):
@@ -58,7 +63,7 @@ def fit_toxicity(
     max_examples: int = 40_000,
     max_features: int = 20_000,
     l1: float = 0.2,
-    l2: float = 0.005,
+    l2: float = 0.1,
 ) -> ToxicityModel:
     """Learn from the texts that ``grades`` gives an integer ``grade`` by ``doc_id``.
 
@@ -103,9 +108,8 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return tasks.without_ids(documents, grade_toxicity(documents, model, threshold).where("is_toxic"))
 
 
-def _feature_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _feature_hashes(words: hashing.Words) -> tuple[np.ndarray, np.ndarray]:
     """The hash and the row of each word and each stem."""
-    words = hashing.plain_words(texts)
     hashes, rows = [words.hashes()], [arrays.owners_of(np.diff(words.offsets))]
     heads = hashing.octets(words.data)[words.starts]
     for length in _STEM_BYTES:
@@ -124,7 +128,7 @@ def _choose_features(examples: DataFrame, max_features: int) -> Vocabulary:
     def count_examples(batches) -> tasks.Parts:
         for batch in batches:
             for portion in tasks.text_portions(batch, 8 * tasks.PORTION_BYTES):
-                hashes, rows = _feature_hashes(portion["text"])
+                hashes, rows = _feature_hashes(hashing.plain_words(portion["text"]))
                 uses = pa.table({"feature": hashes.view(np.int64), "row": rows})
                 uses = uses.group_by(uses.column_names, use_threads=False).aggregate([])
                 uses = uses.append_column("toxic", [portion["grade"].to_numpy()[uses["row"].to_numpy()] > clean])

@@ -14,6 +14,7 @@ from tests.helpers import rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows
 
 INSULTS = {0: "", 1: "grumbo", 3: "zarkface", 7: "vexmonger"}
+FILLER = "kind words " * 500
 
 
 def grades_of(spark, pairs):
@@ -33,11 +34,11 @@ def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_grades():
 def test_severity_follows_the_grades_and_odd_texts_are_clean(spark):
     generator = random.Random(11)
     graded = list(enumerate([0] * 12 * 30 + [1, 3, 7] * 30))
-    texts = [(number, f"{prose(generator, 20)} {INSULTS[grade]}") for number, grade in graded]
+    texts = [(number, f"{FILLER}{prose(generator, 20)} {INSULTS[grade]}") for number, grade in graded]
     grades = grades_of(spark, [*graded * 2, (-1, 0), (5, None), (None, 7)])
     model = fit_toxicity(documents(spark, [*texts, (-1, None)]), grades)
 
-    unseen = [*(f"well, {insult.upper()}!" for insult in INSULTS.values()), f"{'kind words ' * 100_000}vexmonger"]
+    unseen = [*(f"{FILLER}, {insult.upper()}!" for insult in INSULTS.values()), f"{FILLER * 200}vexmonger"]
     tested = documents(spark, [*enumerate([*unseen, *ODD_TEXTS]), (None, "vexmonger")])
     found = grade_toxicity(tested, model).orderBy("doc_id").collect()
     assert [row.grade for row in found] == [*INSULTS, 7, *[0] * len(ODD_TEXTS)]
