@@ -10,8 +10,9 @@ from tokenizers import Tokenizer
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# The pattern by which a byte-level pre-tokenizer splits a text.
-_BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern by which a byte-level pre-tokenizer splits a text. Grouping the alternatives that need no
+# lookahead lets the matcher try them in one step.
+_BYTE_LEVEL_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 # The bytes that a byte-level vocabulary writes as themselves. The others follow in order from U+0100.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # Beyond this length a text could overflow the stack of the faster encoder's pattern matcher.
