@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from pathlib import Path
 
 import numpy as np
@@ -15,8 +16,9 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 _BYTE_LEVEL_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 # The bytes that a byte-level vocabulary writes as themselves. The others follow in order from U+0100.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-# Beyond this length a text could overflow the stack of the faster encoder's pattern matcher.
-_MAX_FAST_CHARS = 500_000
+# A run of white space some times longer than this overflows the stack of the faster encoder's matcher.
+_MAX_SPACES = 100_000
+_TOO_MANY_SPACES = re.compile(rf"(?<!\s)\s{{{_MAX_SPACES}}}")
 
 
 def read_definition(path: str | None = None) -> str:
@@ -41,7 +43,8 @@ class Encoder:
             self._fast = tiktoken.Encoding("bpe", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
-        if self._fast and len(text) <= _MAX_FAST_CHARS and not any(token in text for token in self._specials):
+        would_overflow = len(text) > _MAX_SPACES and _TOO_MANY_SPACES.search(text)
+        if self._fast and not would_overflow and not any(token in text for token in self._specials):
             return self._fast.encode_to_numpy(text, disallowed_special=()) if text else np.zeros(0, np.uint32)
         if self._tokenizer is None:
             self._tokenizer = Tokenizer.from_str(self._definition)
