@@ -23,7 +23,7 @@ from guestlex.llm.census import MAX_COUNT, Tally, with_key_counts
 from guestlex.llm.hashing import GOLDEN, mix, octets
 from guestlex.llm.induced_sort import sorted_suffixes
 from guestlex.llm.spill import SpillQueue, SpillSpace, Tape
-from guestlex.operators.layout import broadcast_if_small, join_skewed
+from guestlex.operators.layout import join_skewed
 
 # A cell is named by the run of this many anchors in which its anchors first occur. Copies of a text
 # are thereby all cut into passages at the same places.
@@ -72,7 +72,7 @@ def remove_repeated_substrings(
     spans = F.collect_list(F.struct("start", "end")).alias("spans")
     removals = tasks.settle(repeats.union(copies).groupBy(*tasks.TEXT_KEY).agg(spans))
     return tasks.map_texts(
-        texts.join(broadcast_if_small(removals), tasks.TEXT_KEY, "left"),
+        texts.join(removals, tasks.TEXT_KEY, "left"),
         _cut_out,
         "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary",
     )
