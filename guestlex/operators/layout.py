@@ -21,6 +21,11 @@ _WORTH_SPREADING_BYTES = 1 << 20
 _SLOT_BYTES = 8
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of the size of ``frame`` from the files behind it, which needs no job."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def measured_bytes(frame: DataFrame) -> int:
     """About how many bytes the rows of ``frame`` take in memory, from a pass over them."""
     sizes = (_bytes_of(frame[field.name], field.dataType) for field in frame.schema)
@@ -29,7 +34,7 @@ def measured_bytes(frame: DataFrame) -> int:
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether a table has few enough bytes to be sent to every executor."""
-    return _estimated_bytes(frame) <= TRUSTED_FILE_BYTES or measured_bytes(frame) <= MAX_BROADCAST_BYTES
+    return estimated_bytes(frame) <= TRUSTED_FILE_BYTES or measured_bytes(frame) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -70,7 +75,7 @@ def spread(texts: DataFrame, key: str = "review_id") -> DataFrame:
     their text is never shuffled.
     """
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    has_few_splits = _WORTH_SPREADING_BYTES < _estimated_bytes(texts) < cores * _SMALLEST_SPLIT_BYTES / 2
+    has_few_splits = _WORTH_SPREADING_BYTES < estimated_bytes(texts) < cores * _SMALLEST_SPLIT_BYTES / 2
     return texts.repartition(cores, key) if has_few_splits and texts.inputFiles() else texts
 
 
@@ -120,7 +125,3 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
     return slot
-
-
-def _estimated_bytes(frame: DataFrame) -> int:
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from guestlex import storage
 from guestlex.functions.votes import on_rating_scale
-from guestlex.operators.layout import broadcast_if_small, by_review, join_skewed, with_total_before
+from guestlex.operators.layout import broadcast_if_small, by_review, estimated_bytes, join_skewed, with_total_before
 from guestlex.session import few_listing_tasks
 from guestlex.sources import file_names
 
@@ -163,7 +163,7 @@ def _most_fields_in_a_line(spark: SparkSession, paths: Sequence[str]) -> int:
 def _shared_out(raw: DataFrame, above_bytes: int) -> DataFrame:
     """Spark applies a condition on the file size to its listing, so each file is still read only once."""
     is_large = F.col("_metadata.file_size") > above_bytes
-    if raw.where(is_large).isEmpty():
+    if estimated_bytes(raw) <= above_bytes or raw.where(is_large).isEmpty():
         return _interpret(raw)
     return _interpret(raw.where(~is_large)).union(by_review(_interpret(raw.where(is_large))))
 
