@@ -60,15 +60,15 @@ class SalvageReader:
 
     A record must have a version line, the required fields, its stated length and the closing blank
     lines, and pass its gzip checksum and block digest if it has them. After a failure, the reader
-    searches on from the next byte for a gzip member or version line at which all of that holds. In
-    a file that begins with a gzip member only members are looked for, so that a record quoted in a
-    page is not taken for one. Only one member or record is in memory at a time.
+    searches on from the next byte for a gzip member or version line at which all of that holds. After
+    an intact member only members are looked for, so that a record quoted in a page is not taken for
+    one. Only one member or record is in memory at a time.
     """
 
     def __init__(self, file: pa.NativeFile, max_record_bytes: int = MAX_RECORD_BYTES):
         self._file, self._size, self._max_bytes = file, file.size(), max_record_bytes
         self._held_from, self._held = 0, b""
-        self._start_pattern = _MEMBER_START if self._read(0, 3) == _GZIP_MAGIC else _RECORD_START
+        self._start_pattern = _RECORD_START
 
     def __iter__(self) -> Iterator[Record | Gap]:
         position, gap = 0, None
@@ -108,6 +108,7 @@ class SalvageReader:
             record = self._parse(lambda first, length: content[first : first + length], position)
             records.append(record._replace(start=start, end=end))
             position = record.end
+        self._start_pattern = _MEMBER_START
         return records
 
     def _inflate(self, position: int) -> tuple[bytes, int]:

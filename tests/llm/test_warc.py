@@ -8,7 +8,7 @@ from itertools import accumulate
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from guestlex.llm import queries
@@ -39,6 +39,7 @@ def pages(spark, given_rows):
 
 @settings(max_examples=400, deadline=None)
 @given(st.sampled_from([None, 6]), st.floats(0, 1), st.integers(0, 500), st.binary(max_size=40))
+@example(None, 0, 0, b"\x1f\x8b\x08")
 def test_any_damage_costs_only_the_records_that_it_touches(level, place, n_lost, noise):
     records = [record_of(block, level) for block in BLOCKS]
     content, ends = b"".join(records), list(accumulate(map(len, records)))
