@@ -31,6 +31,8 @@ TEXT_KEY = ["doc_id", "version"]
 
 # Texts are worked on in portions whose temporary arrays fit a processor's cache.
 PORTION_BYTES = 1 << 18
+# Larger batches only cost memory, on both sides of the exchange with Python.
+_BATCH_BYTES = 4 << 20
 
 _PACKAGE = Path(storage.__file__).parent
 _supplied_contexts = WeakSet()
@@ -50,7 +52,10 @@ def versioned_texts(documents: DataFrame) -> DataFrame:
 
 def settle(frame: DataFrame) -> DataFrame:
     """Write ``frame`` to the shared folder, where it outlives any executor, and free the shuffles behind it."""
-    with default_setting(frame.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with (
+        default_setting(frame.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
+        default_setting(frame.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES)),
+    ):
         return storage.stage(frame)
 
 
@@ -106,7 +111,14 @@ def gathered(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Tab
 def map_partitions(frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Parts], schema: str) -> DataFrame:
     """Apply ``function`` to the stream of batches of each partition."""
     layout = _prepare(frame.sparkSession, schema)
-    return frame.mapInArrow(lambda batches: _batches(function(batches), layout), schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _batches(function(batches), layout)
+        # The worker process lives on, and would keep this task's peak memory beside that of the next.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return frame.mapInArrow(apply, schema)
 
 
 def map_texts(frame: DataFrame, function: Callable[[pa.RecordBatch], Sequence], schema: str) -> DataFrame:
