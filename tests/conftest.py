@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import settings
 
 from guestlex import Tables, build_session
 from guestlex.methods import ALL_METHODS
@@ -9,6 +10,9 @@ from guestlex.operators import layout
 from guestlex.session import default_setting
 from tests import samples
 
+settings.register_profile("repeatable", derandomize=True)
+settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
