@@ -247,7 +247,7 @@ def _sort_directly(names: np.ndarray, chunk_rows: int) -> Iterator[tuple[np.ndar
 
 
 def _induce(text: _Text, valleys: Iterable[np.ndarray], carrier: type) -> Iterator[np.ndarray]:
-    """Induce all suffixes from the valleys, and yield their tuples from the largest down."""
+    """Induce the suffixes from the valleys, and yield their tuples from the largest down."""
     falling, n_kept = Tape(text.space, np.int64, _TUPLE_WIDTH), text.space.counters(text.alphabet)
     for rows in _gathered(_sweep(text, valleys, text.n_valleys, carrier, descending=False), text.space.chunk_rows):
         symbols, is_kept = rows[:, _BUCKET] >> 1, rows[:, _BUCKET] & 1 == 0
