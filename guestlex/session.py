@@ -21,7 +21,7 @@ SETTINGS = {
     # cache holds 100 classes, and with isolation every start of a stream compiles its own copies.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Recording the Python line behind every column expression makes building a plan several times slower.
+    # Recording the Python line behind every column expression costs further calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
