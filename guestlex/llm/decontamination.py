@@ -3,11 +3,14 @@
 The word n-grams of the items are seeds. The rare ones join an item to the passages that hold them,
 and a Smith-Waterman alignment of the item with each such passage decides. Words are the lower-cased
 runs of letters and digits, so case, punctuation and layout do not hide a copy.
+
+A seed may pass over one word before its last, in the item, in the passage or in both. It thereby
+bridges a missing, an added or a changed word, and a copy is found even if no n-gram is left whole.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -55,31 +58,32 @@ def find_leaks(
     Returns ``doc_id``, ``item_id``, the alignment's ``score``, its ``similarity`` as a share of a
     verbatim copy's, and the passage from ``start_word`` up to ``end_word``, counted from 0.
 
-    A seed is rare unless its words are so common in the corpus that they would meet by chance at over
-    ``max_seed_rate`` of all positions, counting once for each item that has it. The rarer half of every
-    item's seeds always stay. How often a seed itself occurs plays no part, so a leak cannot hide by
-    being copied many times. An item that is null or shorter than a seed matches nothing, repeated
-    rows count once, and an item without an id is still searched for.
+    A seed is rare unless its words are so common in the corpus that they would meet by chance more than
+    once, and at over ``max_seed_rate`` of all positions, counting once for each item that has it. The
+    rarer half of every item's seeds always stay. How often a seed itself occurs plays no part, so a leak
+    cannot hide by being copied many times. An item that is null or shorter than a seed matches nothing,
+    repeated rows count once, and an item without an id is still searched for.
     """
     texts = tasks.versioned_texts(spread(documents, "doc_id"))
     given = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna(subset="text")
     items = tasks.map_texts(
         given.distinct().withColumn("item", F.xxhash64("item_id", "text")),
         partial(_split_items, n_words=rule.seed_words),
-        "item long, item_id long, words array<long>, seeds array<long>",
+        "item long, item_id long, words array<long>",
     )
     items = tasks.settle(items)
-    seeds = tasks.settle(_rare_seeds(items, _word_rates(texts, items), rule.seed_words, max_seed_rate))
+    word_rates, n_positions = _word_rates(texts, items)
+    seeds = tasks.settle(_rare_seeds(items, word_rates, rule.seed_words, max(max_seed_rate, 1 / max(n_positions, 1))))
     hits = tasks.settle(_seed_hits(texts, seeds, rule.seed_words))
 
     candidates = (
         join_skewed(hits, seeds, ["seed"], by="doc_id")
         .groupBy(*tasks.TEXT_KEY, "item", "needed")
-        .agg(F.sort_array(F.collect_set("position")).alias("positions"))
+        .agg(F.sort_array(F.collect_set(F.struct("position", "seed")))["position"].alias("positions"))
         .where(F.size("positions") >= F.col("needed"))
     )
     per_text = (
-        join_skewed(candidates, items.drop("seeds"), ["item"], by="doc_id")
+        join_skewed(candidates, items, ["item"], by="doc_id")
         .groupBy(*tasks.TEXT_KEY)
         .agg(F.collect_list(F.struct("item_id", "words", "needed", "positions")).alias("candidates"))
     )
@@ -122,11 +126,28 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: MatchRul
 
 def _split_items(batch: pa.RecordBatch, n_words: int) -> tuple:
     words = hashing.plain_words(batch["text"])
-    by_word = words.hashes(), words.offsets
-    by_seed = hashing.ngram_hashes(*by_word, n_words)
-    lists = (arrays.listed(hashes.view(np.int64), offsets) for hashes, offsets in (by_word, by_seed))
+    hashes = arrays.listed(words.hashes().view(np.int64), words.offsets)
     long_enough = np.diff(words.offsets) >= n_words
-    return tuple(column.filter(long_enough) for column in (batch["item"], batch["item_id"], *lists))
+    return tuple(column.filter(long_enough) for column in (batch["item"], batch["item_id"], hashes))
+
+
+def _seeds_in(
+    words: np.ndarray, offsets: np.ndarray, n_words: int, sift: Callable[[np.ndarray], np.ndarray] | None = None
+) -> tuple[np.ndarray, ...]:
+    """The row, the places among ``words`` and the hash of each seed of some texts, or of those that ``sift`` finds."""
+    shapes = [np.arange(n_words)]
+    if n_words > 1:
+        shapes.append(np.append(np.arange(n_words - 1), n_words))
+    found = []
+    for shape in shapes:
+        count = max(len(words) - shape[-1], 0)
+        parts = (words[place : place + count] for place in shape)
+        seeds = reduce(lambda seed, word: hashing.mix(seed + word), parts, np.uint64(0)).view(np.int64)
+        firsts = sift(seeds) if sift else np.arange(count)
+        rows = np.searchsorted(offsets, firsts, "right") - 1
+        fits = firsts + shape[-1] < offsets[rows + 1]
+        found.append((rows[fits], firsts[fits, None] + shape, seeds[firsts[fits]]))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
 def _sieve(hashes: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
@@ -140,8 +161,8 @@ def _sieve(hashes: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     return lambda values: np.flatnonzero((bitmap.value[(values >> 3) & (n_bytes - 1)] >> (values & 7)) & 1)
 
 
-def _word_rates(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """The ``rate`` of each ``word`` of the items among all words of the corpus."""
+def _word_rates(texts: DataFrame, items: DataFrame) -> tuple[DataFrame, int]:
+    """The ``rate`` of each ``word`` of the items among all words of the corpus, and how many those are."""
     sift = _sieve(items.select(F.explode("words")))
 
     def count(batch: pa.RecordBatch) -> tuple:
@@ -152,13 +173,21 @@ def _word_rates(texts: DataFrame, items: DataFrame) -> DataFrame:
 
     counts = tasks.map_texts(texts, count, "word long, n long")
     counts = tasks.settle(counts.groupBy("word").agg(F.sum("n").alias("n")))
-    return counts.select("word", ratio("n", F.lit(counts.agg(total("n")).first()[0])).alias("rate"))
+    n_words = counts.agg(total("n")).first()[0]
+    return counts.select("word", ratio("n", F.lit(n_words)).alias("rate")), n_words
 
 
 def _rare_seeds(items: DataFrame, word_rates: DataFrame, n_words: int, max_rate: float) -> DataFrame:
     """Each ``item`` with its rare seeds, and how many of them a passage needs to be aligned with it."""
-    placed = items.select("item", "words", F.posexplode("seeds").alias("place", "seed"))
-    seeds = tasks.settle(placed.select("item", "seed", F.slice("words", F.col("place") + 1, n_words).alias("words")))
+
+    def list_seeds(batch: pa.RecordBatch) -> tuple:
+        words, lengths = arrays.flat_lists(batch["words"])
+        rows, places, seeds = _seeds_in(words.to_numpy().view(np.uint64), arrays.offsets_of(lengths), n_words)
+        own_words = arrays.listed(words.take(places.ravel()), n_words * np.arange(len(rows) + 1))
+        return batch["item"].take(rows), seeds, own_words
+
+    schema = "item long, seed long, words array<long>"
+    seeds = tasks.settle(tasks.map_partitions(items, partial(map, list_seeds), schema))
     uses = seeds.groupBy("seed", "words").agg(F.count_distinct("item").alias("n_items"))
     rates = (
         join_skewed(uses.withColumn("word", F.explode("words")), word_rates, ["word"], by="seed", how="left")
@@ -180,10 +209,8 @@ def _seed_hits(texts: DataFrame, seeds: DataFrame, n_words: int) -> DataFrame:
 
     def find(batch: pa.RecordBatch) -> tuple:
         words = hashing.plain_words(batch["text"])
-        grams, offsets = hashing.ngram_hashes(words.hashes(), words.offsets, n_words)
-        found = sift(grams := grams.view(np.int64))
-        rows = np.searchsorted(offsets, found, "right") - 1
-        return *(batch[name].take(rows) for name in tasks.TEXT_KEY), found - offsets[rows], grams[found]
+        rows, places, grams = _seeds_in(words.hashes(), words.offsets, n_words, sift)
+        return *(batch[name].take(rows) for name in tasks.TEXT_KEY), places[:, 0] - words.offsets[rows], grams
 
     return tasks.map_texts(texts, find, "doc_id long, version long, position int, seed long")
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from guestlex.llm import queries
 from guestlex.llm.alignment import local_alignments
-from guestlex.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
+from guestlex.llm.decontamination import DEFAULT_RULE, drop_contaminated, find_leaks, flag_contaminated
 from guestlex.operators.reports import small_table
 from tests.helpers import rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows, with_clashing_columns, words
@@ -74,6 +74,45 @@ def test_an_edited_copy_in_half_of_all_documents_is_still_found(spark, without_b
     assert rows(kept) == rows(given_texts.where("doc_id % 2 = 0"))
 
 
+def test_copies_without_three_intact_words_in_a_row_are_found_and_so_are_the_shortest_items(spark):
+    generator = random.Random(14)
+    item, four, three = words(generator, 30), words(generator, 4), words(generator, 3)
+    texts = [
+        ["changed" if place % 3 == 2 else word for place, word in enumerate(item)],
+        [word for place, word in enumerate(item) if place % 3 != 2],
+        [f"{word} added" if place % 2 else word for place, word in enumerate(item)],
+        four,
+        three,
+        three[:2],
+        three[2:],
+    ]
+    items = benchmark(spark, [*enumerate(map(" ".join, [item, four, three]))])
+    leaks = find_leaks(documents(spark, [*enumerate(map(" ".join, texts))]), items)
+    assert rows(leaks, "doc_id", "item_id", "score") == [(0, 0, 31), (1, 0, 31), (2, 0, 46), (3, 1, 8), (4, 2, 6)]
+
+
+def test_seeding_loses_next_to_nothing_against_aligning_all_pairs(spark):
+    generator = random.Random(15)
+    items = [words(generator, generator.randint(12, 40)) for _ in range(10)]
+
+    def rewritten(item):
+        edits = (generator.choices([[word], [], ["changed"], [word, "added"]], [6, 1, 1, 2])[0] for word in item)
+        return [*words(generator, 5), *(word for edit in edits for word in edit), *words(generator, 5)]
+
+    texts, numbers = [rewritten(generator.choice(items)) for _ in range(600)], {}
+    coded_items, coded_texts = (
+        [np.uint64([numbers.setdefault(word, len(numbers) + 2) for word in text]) for text in side]
+        for side in (items, texts)
+    )
+    expected = set()
+    for item_id, item in enumerate(coded_items):
+        scores = local_alignments([item] * len(texts), coded_texts)[:, 0]
+        expected |= {(int(key), item_id) for key in np.flatnonzero(scores >= DEFAULT_RULE.needed_scores(len(item)))}
+    given_texts, given_items = ([*enumerate(map(" ".join, side))] for side in (texts, items))
+    found = set(rows(find_leaks(documents(spark, given_texts), benchmark(spark, given_items)), "doc_id", "item_id"))
+    assert found <= expected and len(found) >= 0.99 * len(expected) > 300
+
+
 def test_empty_tables_have_no_leaks(spark):
     assert find_leaks(documents(spark, []), benchmark(spark, [(1, "a b c d")])).isEmpty()
     assert not flag_contaminated(documents(spark, [(1, "a b c d")]), benchmark(spark, [])).first().is_contaminated
