@@ -1,6 +1,7 @@
 """Writing web pages as WARC archives, and reading archives back past any damage.
 
-The executors read and write the files through PyArrow, one task per file.
+The executors read and write the files through PyArrow. The search that leads past damage also finds
+the first record after any byte, so a large file is read by many tasks.
 """
 
 import re
@@ -14,7 +15,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from guestlex import storage
@@ -22,6 +23,8 @@ from guestlex.llm import tasks
 from guestlex.llm.warc_records import MAX_RECORD_BYTES, Gap, Record, SalvageReader, format_record, sha1_base32
 from guestlex.operators.layout import join_skewed
 
+SPLIT_BYTES = 256 << 20
+
 # The identifier that the WARC standard gives to revisits of an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
@@ -30,7 +33,7 @@ _BYTES_PER_PART = 4 << 20
 
 _ENTRIES = (
     "file string, start long, end long, reason string, record_type string, record_id string, refers_to string, "
-    "url string, date string, payload_digest string, payload_bytes long, payload binary"
+    "url string, date string, payload_digest string, payload_bytes long, payload binary, split long"
 )
 
 
@@ -84,7 +87,13 @@ def write_archives(
     return tasks.settle(tasks.map_partitions(ordered, write, "file string, n_records long, n_bytes long"))
 
 
-def scan_archives(spark: SparkSession, location: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+def scan_archives(
+    spark: SparkSession,
+    location: str,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    split_bytes: int = SPLIT_BYTES,
+    with_payloads: bool = True,
+) -> DataFrame:
     """A row for each intact record and each gap of the plain or gzipped WARC files at ``location``.
 
     All have their ``file`` and their bytes there from ``start`` up to ``end``. A gap has a ``reason``.
@@ -92,29 +101,37 @@ def scan_archives(spark: SparkSession, location: str, max_record_bytes: int = MA
     without the HTTP header, and that payload's ``payload_bytes`` and base-32 SHA-1 ``payload_digest``;
     a revisit has no payload, and states those two for the one it refers to. A record larger than
     ``max_record_bytes`` is reported as a gap. An empty file or folder gives no row.
+
+    A task reads ``split_bytes`` of a file at most, and the end of its last record or gap. The rows are
+    stored in the shared folder, so the archives are read only once.
     """
+    if split_bytes < 1:
+        raise ValueError("split_bytes must be positive")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location)
+    splits, are_files_cut = _splits(files, split_bytes)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> tasks.Parts:
         rows, n_bytes = [], 0
-        for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
+        for uri, first in (split.values() for batch in batches for split in batch.to_pylist()):
             file_system, path = FileSystem.from_uri(storage.for_arrow(uri))
             with file_system.open_input_file(path) as file:
-                for entry in SalvageReader(file, max_record_bytes):
-                    rows.append((uri, *_describe(entry)))
-                    n_bytes += len(rows[-1][-1] or b"") + 512
+                for entry in SalvageReader(file, max_record_bytes).split(first, first + split_bytes):
+                    *about, payload = _describe(entry)
+                    rows.append((uri, *about, payload if with_payloads else None, first))
+                    n_bytes += len(payload or b"") + 512
                     if n_bytes >= _BYTES_PER_PART:
                         yield list(zip(*rows, strict=True))
                         rows, n_bytes = [], 0
         yield list(zip(*rows, strict=True))
 
-    return tasks.map_partitions(files.select("_metadata.file_path"), scan, _ENTRIES)
+    entries = tasks.map_partitions(splits, scan, _ENTRIES)
+    entries = tasks.settle(entries if with_payloads else entries.drop("payload"))
+    return (_without_overlaps(entries) if are_files_cut else entries).drop("split")
 
 
 def salvage_archives(spark: SparkSession, location: str, with_payloads: bool = True) -> Salvage:
     """Scan the archives once, and store their intact records apart from the log of quarantined gaps."""
-    entries = scan_archives(spark, location)
-    entries = tasks.settle(entries if with_payloads else entries.drop("payload"))
+    entries = scan_archives(spark, location, with_payloads=with_payloads)
     is_gap = F.col("reason").isNotNull()
     gaps = entries.where(is_gap).select("file", "start", "end", "reason")
     return Salvage(entries.where(~is_gap).drop("reason"), gaps)
@@ -125,6 +142,26 @@ def page_id_of(record_id: Column | str) -> Column:
     return F.regexp_extract(record_id, r"^<urn:page:(-?[0-9]+)>$", 1).try_cast("long")
 
 
+def _splits(files: DataFrame, split_bytes: int) -> tuple[DataFrame, bool]:
+    """Each ``file`` with the first byte of each ``split``, and whether any has several. Those get a task each."""
+    name, length = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size")
+    whole = files.where(length <= split_bytes).select(name, F.lit(0).cast("long").alias("split"))
+    starts = F.sequence(F.lit(0).cast("long"), length - 1, F.lit(split_bytes).cast("long"))
+    parts = files.where(length > split_bytes).select(name, F.explode(starts).alias("split"))
+    if n_parts := parts.count():
+        return whole.union(parts.repartitionByRange(n_parts, "file", "split")), True
+    return whole, False
+
+
+def _without_overlaps(entries: DataFrame) -> DataFrame:
+    """Drop what a split found inside a record of an earlier one, such as the records of an archived archive."""
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = entries.groupBy("file", "split").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    overlaps = splits.withColumn("taken", F.max("end").over(earlier)).where(F.col("start") < F.col("taken"))
+    marked = join_skewed(entries, tasks.settle(overlaps.drop("start", "end")), ["file", "split"], "start", "left")
+    return marked.where(F.col("start") >= F.coalesce("taken", F.lit(0))).select(entries.columns)
+
+
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each page with the ``original``, if it shares its payload. Only digests are grouped, never the pages."""
     text = F.coalesce(F.col("html").cast("binary"), F.lit(b""))

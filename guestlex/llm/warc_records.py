@@ -60,31 +60,53 @@ class SalvageReader:
 
     A record must have a version line, the required fields, its stated length and the closing blank
     lines, and pass its gzip checksum and block digest if it has them. After a failure, the reader
-    searches on from the next byte for a gzip member or version line at which all of that holds. After
-    an intact member only members are looked for, so that a record quoted in a page is not taken for
-    one. Only one member or record is in memory at a time.
+    searches on from the next byte for a gzip member or version line at which all of that holds. In a
+    file whose first intact record is a member only members are looked for, so that a record quoted in
+    a page is not taken for one. Only one member or record is in memory at a time.
     """
 
     def __init__(self, file: pa.NativeFile, max_record_bytes: int = MAX_RECORD_BYTES):
         self._file, self._size, self._max_bytes = file, file.size(), max_record_bytes
         self._held_from, self._held = 0, b""
         self._start_pattern = _RECORD_START
+        opening, _ = self._next_records(0, _READ_BYTES)
+        if opening and self._read(opening[0].start, 3) == _GZIP_MAGIC:
+            self._start_pattern = _MEMBER_START
 
     def __iter__(self) -> Iterator[Record | Gap]:
-        position, gap = 0, None
+        return self.split(0, self._size)
+
+    def split(self, first: int, end: int) -> Iterator[Record | Gap]:
+        """The records that start from byte ``first`` up to ``end``, each with the gap after it if there is one.
+
+        The bytes before the first of them are left to the split before. A split that begins inside a
+        page may mistake what that quotes for entries; these start before the end of the earlier split's last.
+        """
+        position = first
+        if first:
+            records, _ = self._next_records(first, end)
+            yield from records
+            position = records[-1].end if records else self._size
         while position < self._size:
+            records, failure = self._next_records(position, self._size)
+            start = records[0].start if records else self._size
+            if failure:
+                yield Gap(position, start, failure)
+            if start >= min(end, self._size):
+                return
+            yield from records
+            position = records[-1].end
+
+    def _next_records(self, position: int, end: int) -> tuple[list[Record], str | None]:
+        """The next intact record or member that starts before ``end``, and the first check to fail on the way."""
+        reason, end = None, min(end, self._size)
+        while position < end:
             try:
-                records = self._records_at(position)
+                return self._records_at(position), reason
             except _Damaged as failure:
-                gap = gap or Gap(position, self._size, str(failure))
-                position = self._next_start(position + 1)
-                continue
-            if gap:
-                yield gap._replace(end=position)
-            yield from records
-            position, gap = records[-1].end, None
-        if gap:
-            yield gap
+                reason = reason or str(failure)
+                position = self._next_start(position + 1, end)
+        return [], reason
 
     def _read(self, start: int, length: int) -> bytes:
         end = min(start + length, self._size)
@@ -92,12 +114,12 @@ class SalvageReader:
             self._held_from, self._held = start, self._file.read_at(max(end - start, _READ_BYTES), start)
         return self._held[start - self._held_from : end - self._held_from] if start < end else b""
 
-    def _next_start(self, position: int) -> int:
+    def _next_start(self, position: int, end: int) -> int:
         step = 1 << 16
-        for start in range(position, self._size, step):
+        for start in range(position, end, step):
             if found := self._start_pattern.search(self._read(start, step + len(b"WARC/1.1\r\n"))):
                 return start + found.start()
-        return self._size
+        return end
 
     def _records_at(self, start: int) -> list[Record]:
         if self._read(start, 3) != _GZIP_MAGIC:
@@ -108,7 +130,6 @@ class SalvageReader:
             record = self._parse(lambda first, length: content[first : first + length], position)
             records.append(record._replace(start=start, end=end))
             position = record.end
-        self._start_pattern = _MEMBER_START
         return records
 
     def _inflate(self, position: int) -> tuple[bytes, int]:

@@ -113,6 +113,29 @@ def test_a_damaged_archive_gives_its_other_pages_and_a_logged_gap(spark, tmp_pat
     ]
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.sampled_from([None, 6]), st.floats(0, 1), st.integers(0, 900), st.integers(20, 1500))
+def test_splits_of_any_size_add_up_to_the_whole_file(level, place, n_lost, split_bytes):
+    content = b"".join(record_of(block, level) for block in BLOCKS)
+    first = int(place * len(content))
+    damaged = content[:first] + bytes(n_lost) + content[first + n_lost :]
+    reader = SalvageReader(pa.BufferReader(damaged))
+    starts = range(0, len(damaged), split_bytes)
+    assert [entry for start in starts for entry in reader.split(start, start + split_bytes)] == list(reader)
+
+
+def test_many_tasks_read_a_file_as_one_does_even_if_it_holds_other_archives(spark, tmp_path):
+    inner = [b"".join(record_of(block, level) for block in BLOCKS) for level in (None, 6)]
+    for level in (None, 0):
+        first, *others = (record_of(block, level) for block in (*inner, *BLOCKS))
+        (tmp_path / f"outer-{level}").write_bytes(b"".join([first, bytes(2500), *others])[:-9])
+    (tmp_path / "small").write_bytes(record_of(BLOCKS[0], 6))
+    whole, in_splits = (scan_archives(spark, str(tmp_path), split_bytes=size) for size in (1 << 20, 1000))
+    assert rows(in_splits) == rows(whole)
+    assert rows(whole.where("reason IS NULL"), "payload") == sorted(zip([*inner, *BLOCKS[:-1]] * 2 + BLOCKS[:1]))
+    assert len(in_splits.inputFiles()) > 10
+
+
 def test_no_pages_give_no_archives(spark, output):
     assert write_archives(pages(spark, []), output).isEmpty() and scan_archives(spark, output).isEmpty()
 
