@@ -1,9 +1,10 @@
 """Exact top-k inner product search by block-max pruning (Mallia, Suel and Tonellotto, 2024).
 
-The components of a vector are its terms. The vectors of a shard are cut into blocks by id range,
-and each block keeps the greatest and the least value of every term, which bound the score of any
-query against any vector in it. A query visits the blocks from the highest bound down, scores each
-through the block's forward index, and stops when the next bound is below its k-th best score.
+The components of a vector are its terms. The vectors of a shard are renumbered so that like ones are
+neighbours, and cut into blocks by ranges of those numbers. Each block keeps the greatest and the least
+value of every term, which bound the score of any query against any vector in it. A query visits the
+blocks from the highest bound down, scores each through the block's forward index, and stops when the
+next bound is below its k-th best score.
 """
 
 import numpy as np
@@ -85,13 +86,14 @@ def top_k_search(
 
 
 class BlockMaxIndex:
-    """Integer vectors in ascending order of id, cut into blocks."""
+    """Integer vectors, given in any order, in blocks of like ones."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, block_size: int):
         # The last block is filled up with its last vector, which leaves its bounds as they are.
         places = np.arange(-(-len(ids) // block_size) * block_size).reshape(-1, block_size)
         self._is_filler = places >= len(ids)
-        self._ids, self._forward = ids.take(places, mode="clip"), vectors.take(places, axis=0, mode="clip")
+        members = _like_together(vectors, block_size).take(places, mode="clip")
+        self._ids, self._forward = ids[members], vectors[members]
         self._extremes = np.hstack([self._forward.max(axis=1), self._forward.min(axis=1)]).astype(np.float64)
         self.blocks_scored = 0
 
@@ -129,6 +131,21 @@ class BlockMaxIndex:
         return best_ids, best_scores
 
 
+def _like_together(vectors: np.ndarray, block_size: int) -> np.ndarray:
+    """An order that makes block bounds tight: every range is halved along the line between two far-apart members."""
+    order, unsorted = np.arange(len(vectors)), [(0, len(vectors))]
+    while unsorted:
+        start, end = unsorted.pop()
+        if end - start > block_size:
+            points = vectors[order[start:end]].astype(np.float32)
+            one = points[np.square(points - points[0]).sum(axis=1).argmax()]
+            other = points[np.square(points - one).sum(axis=1).argmax()]
+            order[start:end] = order[start:end][np.argsort(points @ (one - other))]
+            middle = start + -((start - end) // block_size) // 2 * block_size
+            unsorted += [(start, middle), (middle, end)]
+    return order
+
+
 def _each_below(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
 

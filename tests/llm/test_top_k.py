@@ -45,6 +45,15 @@ def test_most_blocks_are_skipped_where_neighbouring_ids_are_alike():
     assert index.blocks_scored < 0.05 * 64 * 200
 
 
+def test_most_blocks_are_skipped_where_like_vectors_have_scattered_ids():
+    generator = np.random.default_rng(16)
+    vectors = generator.choice(generator.integers(-99, 99, (50, 32)), 16_000) + generator.integers(-9, 9, (16_000, 32))
+    index = BlockMaxIndex(np.arange(16_000), vectors, 16)
+    _, scores = index.search(vectors[:100], 5, None)
+    assert (scores == -np.sort(-vectors[:100] @ vectors.T)[:, :5]).all()
+    assert index.blocks_scored < 0.1 * 100 * 1000
+
+
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [None, 1.0], [math.nan], [math.inf], [-math.inf], [1e30]]
     given_rows = [*enumerate(unusable), (None, [1.0]), (10, [-0.001, 0.999]), (11, [])]
