@@ -10,7 +10,7 @@ from guestlex.functions.columns import or_zero, total
 from guestlex.storage import checkpoint
 
 MAX_BROADCAST_BYTES = 16 << 20
-# A table whose files are no larger than this is broadcast without running a job to measure it.
+# A word list, or a table of numbers alone, whose files are no larger than this is not measured by a job.
 TRUSTED_FILE_BYTES = 2 << 20
 
 # Spark does not cut files into splits smaller than this.
@@ -19,6 +19,7 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 _WORTH_SPREADING_BYTES = 1 << 20
 # What a field, or the header of a row, takes in Spark's row format.
 _SLOT_BYTES = 8
+_OF_ANY_SIZE = StringType | BinaryType | ArrayType | MapType | StructType
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -26,15 +27,25 @@ def estimated_bytes(frame: DataFrame) -> int:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def measured_bytes(frame: DataFrame) -> int:
-    """About how many bytes the rows of ``frame`` take in memory, from a pass over them."""
+def has_small_files(frame: DataFrame) -> bool:
+    return estimated_bytes(frame) <= TRUSTED_FILE_BYTES
+
+
+def total_bytes(frame: DataFrame) -> Column:
+    """Aggregate: about how many bytes the rows of ``frame`` take in memory."""
     sizes = (_bytes_of(frame[field.name], field.dataType) for field in frame.schema)
-    return frame.agg(total(sum(sizes, F.lit(_SLOT_BYTES)))).first()[0]
+    return total(sum(sizes, F.lit(_SLOT_BYTES)))
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether a table has few enough bytes to be sent to every executor."""
-    return estimated_bytes(frame) <= TRUSTED_FILE_BYTES or measured_bytes(frame) <= MAX_BROADCAST_BYTES
+    """Whether a table has few enough bytes to be sent to every executor.
+
+    Texts and lists can be a thousand times larger than their files, so a table with any is always measured.
+    """
+    can_swell = any(isinstance(field.dataType, _OF_ANY_SIZE) for field in frame.schema)
+    if not can_swell and has_small_files(frame):
+        return True
+    return frame.agg(total_bytes(frame)).first()[0] <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -42,14 +53,16 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
-def join_skewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], by: str, how: str = "inner") -> DataFrame:
+def join_skewed(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], by: str, how: str = "inner", n_bytes: int | None = None
+) -> DataFrame:
     """Join ``rows``, of which any share may have the same keys, to a table with few rows for each key.
 
     A small table is broadcast. Otherwise the rows of a key are dealt over all partitions by their
     column ``by``, and a table row is copied only to the partitions that have rows of its key. Both
-    inputs are read twice.
+    inputs are read twice. ``n_bytes`` is the table's size, if the caller has already measured it.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table) if n_bytes is None else n_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(by), F.lit(shuffle_partitions(rows.sparkSession))))
     copies = salted.select(*keys, "salt").distinct().join(table, list(keys))

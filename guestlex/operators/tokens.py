@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guestlex.functions import text
-from guestlex.operators.layout import fits_broadcast, spread
+from guestlex.operators.layout import fits_broadcast, has_small_files, spread
 
 # A list too large to broadcast is copied this often, so that as many tasks share each common word.
 _LIST_COPIES = 32
@@ -92,7 +92,7 @@ def look_up(tokens: DataFrame, entries: DataFrame, how: str = "left") -> DataFra
     word, entry = F.col("word"), F.col("entry")
     same_word = (F.xxhash64(word) == F.xxhash64(entry)) & word.between(entry, entry)
     entries = entries.withColumnRenamed("word", "entry")
-    if fits_broadcast(entries):
+    if has_small_files(entries) or fits_broadcast(entries):
         return tokens.join(F.broadcast(entries), same_word, how).drop("entry")
     salted = tokens.withColumn("salt", F.spark_partition_id() % _LIST_COPIES)
     copies = entries.withColumn("copy", F.explode(F.lit(list(range(_LIST_COPIES)))))

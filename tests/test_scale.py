@@ -111,6 +111,12 @@ def test_a_few_very_wide_rows_are_not_broadcast(spark, monkeypatch, wide):
     assert layout.fits_broadcast(table.where("id < 2"))
 
 
+@pytest.mark.parametrize("wide", ["repeat('x', 100000)", "array_repeat(7L, 12000)"])
+def test_a_table_that_is_small_only_in_its_files_is_not_broadcast(spark, wide):
+    table = storage.stage(spark.range(200).select("id", F.expr(wide).alias("wide")))
+    assert layout.has_small_files(table) and not layout.fits_broadcast(table)
+
+
 def test_a_skewed_join_deals_a_hot_key_over_the_partitions(spark, without_broadcasts):
     visits = spark.range(3000).select("id", F.when(F.col("id") < 2000, 0).otherwise(F.col("id")).alias("key"))
     names = spark.range(2500).select(F.col("id").alias("key"), (-F.col("id")).alias("name"))
