@@ -6,6 +6,7 @@ missing and the reason in ``problem``.
 
 import re
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from guestlex import storage
 from guestlex.functions.votes import on_rating_scale
-from guestlex.operators.layout import broadcast_if_small, by_review, estimated_bytes, join_skewed, with_total_before
+from guestlex.operators.layout import broadcast_if_small, by_review, estimated_bytes, join_skewed, total_bytes
 from guestlex.session import few_listing_tasks
 from guestlex.sources import file_names
 
@@ -108,16 +109,26 @@ def number_records(staged: DataFrame) -> DataFrame:
     more than once, and must be a stored table so that all reads see the same ids.
     """
     splits = staged.groupBy(*SPLIT_COLUMNS).agg(F.count("*").alias("n_records"), F.min("review_id").alias("first_id"))
-    splits = with_total_before(splits.withColumn("order", F.struct(*SPLIT_COLUMNS)), "n_records", "order")
-    splits = splits.select(
+    # The files are cut into ordered blocks by a sample, which is frozen. Only a row per block is fetched.
+    splits = storage.checkpoint(splits.repartitionByRange("file_name").withColumn("block", F.spark_partition_id()))
+    blocks = splits.groupBy("block").agg(F.sum("n_records").alias("n"), total_bytes(splits).alias("n_bytes")).collect()
+    counts = {row.block: row.n for row in blocks}
+    offsets = accumulate((counts.get(block, 0) for block in range(max(counts, default=0))), initial=0)
+    in_earlier_blocks = F.from_json(F.lit(str(list(offsets))), "array<long>")[F.col("block")]
+
+    def shift_within(*group: str) -> Column:
+        so_far = F.sum("n_records").over(Window.partitionBy(*group).orderBy(*SPLIT_COLUMNS))
+        return so_far - F.col("n_records") + 1 - F.col("first_id")
+
+    shifts = splits.select(
         *SPLIT_COLUMNS,
-        (F.col("total_before") + 1 - F.col("first_id")).alias("id_shift"),
-        F.min("total_before").over(Window.partitionBy("file_name")).alias("in_earlier_files"),
+        (in_earlier_blocks + shift_within("block")).alias("to_id"),
+        shift_within("block", "file_name").alias("to_number"),
     )
-    review_id = F.col("review_id") + F.col("id_shift")
+    provisional = F.col("review_id")
     return (
-        join_skewed(staged, storage.checkpoint(splits), SPLIT_COLUMNS, by="review_id")
-        .withColumns({"review_id": review_id, "record_number": review_id - F.col("in_earlier_files")})
+        join_skewed(staged, shifts, SPLIT_COLUMNS, by="review_id", n_bytes=sum(row.n_bytes for row in blocks))
+        .withColumns({"review_id": provisional + F.col("to_id"), "record_number": provisional + F.col("to_number")})
         .select(*staged.drop("split_start").columns, "record_number")
     )
 
