@@ -86,6 +86,19 @@ def flat_lists(column: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray
     return column.flatten(), column.value_lengths().fill_null(0).to_numpy().astype(np.int64)
 
 
+def matrix_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A list column of numbers as rows of doubles, at least one wide. Shorter lists are filled up with zeros."""
+    values, lengths = flat_lists(column)
+    matrix = np.zeros((len(lengths), lengths.max(initial=1)))
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values.to_numpy()
+    return matrix
+
+
+def with_width(matrix: np.ndarray, width: int) -> np.ndarray:
+    """``matrix`` cut or filled up with zeros, which leaves its products with vectors of that ``width`` as they are."""
+    return np.pad(matrix[:, :width], [(0, 0), (0, max(width - matrix.shape[1], 0))])
+
+
 def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A binary column whose values are the bytes of ``values`` between consecutive offsets."""
     buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(np.ascontiguousarray(values))]

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from guestlex.llm.arrays import flat_bytes, offsets_of, ranges, true_runs
+from guestlex.llm.arrays import flat_bytes, offsets_of, packed, ranges, true_runs
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -26,6 +26,12 @@ class Words(NamedTuple):
     def hashes(self) -> np.ndarray:
         return span_hashes(self.data, self.starts, self.lengths)
 
+    def spelled(self) -> pa.Array:
+        """The words themselves, as a binary column."""
+        edges = np.column_stack([self.starts, self.starts + self.lengths]).ravel()
+        words_and_gaps = packed(self.data, np.append(edges, len(self.data)))
+        return words_and_gaps.take(np.arange(0, len(edges), 2))
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, so that every bit depends on all others."""
@@ -55,12 +61,24 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     return hashes
 
 
+def value_hashes(column: pa.Array) -> np.ndarray:
+    """A signed hash of each value of a string or binary column."""
+    data, offsets = flat_bytes(column)
+    return span_hashes(data, offsets[:-1], np.diff(offsets)).view(np.int64)
+
+
 def spaced_words(texts: pa.Array) -> Words:
     """The runs of anything but ASCII white space, with A-Z lower-cased."""
     data, offsets = _terminated(pc.ascii_lower(texts))
     return _words(data, offsets, (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r"))))
 
 
+def search_terms(texts: pa.Array) -> Words:
+    """The runs of ASCII letters, ASCII digits and characters beyond ASCII, with A-Z lower-cased."""
+    data, offsets = _terminated(pc.ascii_lower(texts))
+    return _words(data, offsets, _is_alphanumeric(data))
+
+
 def plain_words(texts: pa.Array) -> Words:
     """The lower-cased runs of letters and digits.
 
@@ -68,7 +86,7 @@ def plain_words(texts: pa.Array) -> Words:
     U+0080-U+00BF, U+2000-U+207F and U+3000-U+303F.
     """
     data, offsets = _terminated(pc.utf8_lower(texts))
-    in_word = (data >= 0x80) | ((data >= ord("a")) & (data <= ord("z"))) | ((data >= ord("0")) & (data <= ord("9")))
+    in_word = _is_alphanumeric(data)
     leads = np.flatnonzero((data == 0xC2) | (data == 0xE2) | (data == 0xE3))
     first_two = data[leads].astype(np.int64) << 8 | data[leads + 1]
     signs = leads[(data[leads] == 0xC2) | np.isin(first_two, (0xE280, 0xE281, 0xE380))]
@@ -106,6 +124,10 @@ def distinct_per_text(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarr
     return hashes[kept], np.searchsorted(kept, offsets)
 
 
+def _is_alphanumeric(data: np.ndarray) -> np.ndarray:
+    return (data >= 0x80) | ((data >= ord("a")) & (data <= ord("z"))) | ((data >= ord("0")) & (data <= ord("9")))
+
+
 def _terminated(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of the texts with a space after each, so that no word spans two of them."""
     return flat_bytes(pc.binary_join_element_wise(texts, pa.scalar("", texts.type), pa.scalar(" ", texts.type)))

@@ -4,17 +4,16 @@ A task function yields its result in parts. Each part is a sequence of columns i
 result's schema, given as Arrow arrays, NumPy arrays or lists.
 """
 
-import io
 import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
-from weakref import WeakSet
+from contextlib import contextmanager
+from contextvars import ContextVar
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +23,7 @@ from guestlex.functions.columns import total
 from guestlex.llm.arrays import portions, unchunked
 from guestlex.operators.layout import broadcast_if_small, shuffle_partitions
 from guestlex.session import default_setting
+from guestlex.shipping import supply_package
 
 Parts = Iterable[Sequence]
 
@@ -33,9 +33,12 @@ TEXT_KEY = ["doc_id", "version"]
 PORTION_BYTES = 1 << 18
 # Larger batches only cost memory, on both sides of the exchange with Python.
 _BATCH_BYTES = 4 << 20
+# Where the number of groups is known, a task gets about this many at most.
+_GROUPS_PER_TASK = 16
+# The size of a sieve.
+_SIEVE_BYTES_PER_HASH, _MAX_SIEVE_BYTES = 64, 32 << 20
 
-_PACKAGE = Path(storage.__file__).parent
-_supplied_contexts = WeakSet()
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 
 def texts_of(documents: DataFrame, *others) -> DataFrame:
@@ -50,13 +53,34 @@ def versioned_texts(documents: DataFrame) -> DataFrame:
     return texts_of(documents).withColumn("version", F.xxhash64("text"))
 
 
-def settle(frame: DataFrame) -> DataFrame:
-    """Write ``frame`` to the shared folder, where it outlives any executor, and free the shuffles behind it."""
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Have all that is settled inside the block removed at its end, and not only when the application ends."""
+    with storage.scratch_folder(spark, "scratch") as folder:
+        outer = _scratch.set(folder)
+        try:
+            yield
+        finally:
+            _scratch.reset(outer)
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new shared folder, which lasts as long as the tables that are settled beside it."""
+    if within := _scratch.get():
+        return storage.make_folder(spark, storage.child(within, f"{purpose}-{uuid.uuid4().hex}"))
+    return storage.session_folder(spark, purpose)
+
+
+def settle(frame: DataFrame, within: str | None = None) -> DataFrame:
+    """Write ``frame`` to the shared folder, where it outlives any executor, and free the shuffles behind it.
+
+    The table goes with the folder ``within`` if one is given, and otherwise with the enclosing :func:`scratch`.
+    """
     with (
         default_setting(frame.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
         default_setting(frame.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES)),
     ):
-        return storage.stage(frame)
+        return storage.stage(frame, within or _scratch.get())
 
 
 def without_ids(documents: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -74,6 +98,17 @@ def fetch_bitmap(positions: DataFrame, n_bytes: int) -> np.ndarray:
     return bitmap.view(np.uint8)[:n_bytes]
 
 
+def sieve(hashes: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A function for tasks that finds all values of a one-column table in an array, and a few others.
+
+    It holds a bitmap of their low bits, of 32 MiB at most. A huge table fills that, which only costs time.
+    """
+    n_bytes = min(1 << (hashes.count() * _SIEVE_BYTES_PER_HASH).bit_length(), _MAX_SIEVE_BYTES)
+    bits = hashes.select(F.pmod(hashes[0], F.lit(8 * n_bytes)).alias("bit"))
+    bitmap = hashes.sparkSession.sparkContext.broadcast(fetch_bitmap(bits, n_bytes))
+    return lambda values: np.flatnonzero((bitmap.value[(values >> 3) & (n_bytes - 1)] >> (values & 7)) & 1)
+
+
 def group_count(frame: DataFrame, size: Column, group_size: int) -> int:
     """Into how many groups to deal rows of the given ``size``, so that each has ``group_size`` at most on average.
 
@@ -89,19 +124,26 @@ def dealt(n_groups: int | Column, *keys: Column | str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(n_groups))
 
 
+def each_below(count: int | Column) -> Column:
+    """Generator: a row for each number from 0 up to a positive ``count``."""
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count).cast("long") - 1))
+
+
 def text_portions(rows: pa.RecordBatch | pa.Table, size: int = PORTION_BYTES) -> Iterator:
     """Consecutive slices of ``rows`` with about ``size`` bytes of text each. No text is cut."""
     for first, count in portions(pc.binary_length(rows["text"]).to_numpy() + 1, size):
         yield rows.slice(first, count)
 
 
-def gathered(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Table]:
-    """Join batches into tables of about ``n_bytes`` bytes."""
+def gathered(
+    batches: Iterable[pa.RecordBatch], limit: int, measure: Callable[[pa.RecordBatch], int] = attrgetter("nbytes")
+) -> Iterator[pa.Table]:
+    """Join batches into tables of about ``limit`` bytes, or of whatever ``measure`` counts."""
     held, size = [], 0
     for batch in batches:
         held.append(batch)
-        size += batch.nbytes
-        if size >= n_bytes:
+        size += measure(batch)
+        if size >= limit:
             yield pa.Table.from_batches(held)
             held, size = [], 0
     if held:
@@ -128,16 +170,25 @@ def map_texts(frame: DataFrame, function: Callable[[pa.RecordBatch], Sequence],
     )
 
 
-def map_groups(frame: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Parts], schema: str) -> DataFrame:
-    """Apply ``function`` to each group. The caller has to bound the size of a group."""
+def map_groups(
+    frame: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Parts], schema: str, n_groups: int = 0
+) -> DataFrame:
+    """Apply ``function`` to each group. The caller has to bound the size of a group.
+
+    Given ``n_groups``, here and below, the number of tasks grows with it, so that their size is bounded too.
+    """
     layout = _prepare(frame.sparkSession, schema)
-    return frame.groupBy(*keys).applyInArrow(
+    return _grouped(frame, keys, n_groups).applyInArrow(
         lambda group: pa.Table.from_batches(_batches(function(group), layout), layout), schema
     )
 
 
 def stream_groups(
-    frame: DataFrame, keys: Sequence[str], function: Callable[[Iterator[pa.RecordBatch]], Parts], schema: str
+    frame: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[Iterator[pa.RecordBatch]], Parts],
+    schema: str,
+    n_groups: int = 0,
 ) -> DataFrame:
     """Apply ``function`` to the stream of batches of each group, which need not fit in memory."""
     layout = _prepare(frame.sparkSession, schema)
@@ -145,20 +196,32 @@ def stream_groups(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _batches(function(batches), layout)
 
-    return frame.groupBy(*keys).applyInArrow(apply, schema)
+    return _grouped(frame, keys, n_groups).applyInArrow(apply, schema)
 
 
 def map_group_pairs(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], function: Callable[[pa.Table, pa.Table], Parts], schema: str
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.Table, pa.Table], Parts],
+    schema: str,
+    n_groups: int = 0,
 ) -> DataFrame:
     """Apply ``function`` to the two groups of each key, of which one may be empty."""
     layout = _prepare(left.sparkSession, schema)
-    groups = left.groupBy(*keys).cogroup(right.groupBy(*keys))
+    groups = _grouped(left, keys, n_groups).cogroup(_grouped(right, keys, n_groups))
     return groups.applyInArrow(
         lambda one, other: pa.Table.from_batches(_batches(function(one, other), layout), layout), schema
     )
 
 
+def _grouped(frame: DataFrame, keys: Sequence[str], n_groups: int) -> GroupedData:
+    n_tasks = n_groups // _GROUPS_PER_TASK
+    if n_tasks > shuffle_partitions(frame.sparkSession):
+        frame = frame.repartition(n_tasks, *keys)
+    return frame.groupBy(*keys)
+
+
 def _batches(parts: Parts, layout: pa.Schema) -> Iterator[pa.RecordBatch]:
     for part in parts:
         if len(part) and len(part[0]):
@@ -171,21 +234,6 @@ def _column(values, kind: pa.DataType) -> pa.Array:
 
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
-    _supply_package(spark)
+    supply_package(spark)
     wide = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     return to_arrow_schema(StructType.fromDDL(schema), prefers_large_types=wide)
-
-
-def _supply_package(spark: SparkSession) -> None:
-    """Send this package to the executors once, so that it need not be installed on them."""
-    context = spark.sparkContext
-    if context in _supplied_contexts or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in sorted(_PACKAGE.rglob("*.py")):
-            archive.write(source, source.relative_to(_PACKAGE.parent))
-    location = storage.child(storage.session_folder(spark, "code"), f"{_PACKAGE.name}-{uuid.uuid4().hex}.zip")
-    storage.write_bytes(spark, location, content.getvalue())
-    context.addPyFile(storage.full_uri(spark, location))
-    _supplied_contexts.add(context)

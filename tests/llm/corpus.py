@@ -13,7 +13,7 @@ from guestlex.operators.reports import small_table
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "version block bucket cell salt key hash word line lines start end content digest score grade item seed spans "
-    "shingles n_shingles label root original vector shard batch offset ids n"
+    "shingles n_shingles label root original vector shard batch offset ids n term bundle stage part partition path"
 ).split()
 
 ODD_TEXTS = [None, "", " ", "\n\n", "x", "Ünï ✓ 😀", "\0", "a" * 5000, "tab\tand\x0bfeed\r\n"]
@@ -47,7 +47,8 @@ def stored_rows(folder: str, table: str, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=[*columns]).to_pylist()]
 
 
-def ask_duckdb(folder: str, table: str, sql: str) -> list[tuple]:
+def ask_duckdb(folder: str, tables: str, sql: str) -> list[tuple]:
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        for table in tables.split():
+            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         return sorted(connection.execute(sql).fetchall())
