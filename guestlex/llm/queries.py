@@ -8,6 +8,8 @@ from guestlex.llm import (
     decontamination,
     jaccard_join,
     language_id,
+    learned_partitions,
+    lexical_search,
     line_dedup,
     packing,
     pii,
@@ -117,3 +119,16 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product after quantizing."""
     vectors = top_k.quantize(read_table(spark, folder, "embeddings"), scale=256)
     return top_k.top_k_search(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def best_matching_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For each test item, the fifty documents with the highest BM25 score."""
+    documents, items = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return lexical_search.rank_documents(documents, items, k=50, bm25=lexical_search.Bm25(k1_tenths=20, b_percent=50))
+
+
+def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others of highest inner product that its likeliest partitions hold."""
+    vectors = learned_partitions.usable_vectors(read_table(spark, folder, "embeddings"))
+    index = learned_partitions.build_index(vectors)
+    return learned_partitions.search(index, vectors.where(F.col("vec_id") % 20 == 0), k=20)

@@ -53,3 +53,26 @@ scores AS (
 SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
 FROM scores QUALIFY rank <= 5
 """
+
+_TERMS = rf"unnest(regexp_extract_all({_LOWER_CASED.format('text')}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+
+BEST_MATCHING_DOCUMENTS = f"""
+WITH uses AS (SELECT doc_id, {_TERMS} AS term FROM documents),
+corpus AS (SELECT count(DISTINCT doc_id) AS n_documents, count(*) AS n_terms FROM uses),
+dampings AS (
+    SELECT doc_id, 50 + 50 * count(*) * n_documents // n_terms AS m
+    FROM uses, corpus GROUP BY doc_id, n_documents, n_terms
+),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n_documents + 2) / (2 * count(DISTINCT doc_id) + 1)))::BIGINT AS w
+    FROM uses, corpus GROUP BY term, n_documents
+),
+counts AS (SELECT doc_id, term, count(*) AS tf FROM uses GROUP BY ALL),
+asked AS (SELECT DISTINCT item_id, {_TERMS} AS term FROM benchmark),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 20 * m)))::BIGINT AS score
+    FROM asked JOIN weights USING (term) JOIN counts USING (term) JOIN dampings USING (doc_id) GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""
