@@ -10,6 +10,7 @@ from guestlex.methods import EMOTION, POLARITY, STARS, VALENCE
 from guestlex.plans import analyses, ingest, monthly, upkeep
 from guestlex.queries import catalogue
 from guestlex.session import build_session, few_listing_tasks
+from guestlex.sources.headed_exports import USUAL_NAMES, HeaderNames
 from guestlex.sources.schemas import SchemaError
 from guestlex.sources.sinks import write_csv, write_table
 from guestlex.sources.tables import Tables
@@ -20,6 +21,7 @@ from guestlex.streaming.feed import DailyAccuracy, HotelAlerts, HotelStanding, M
 ROWS_SHOWN = 100
 
 _ANALYSES = {"polarity": POLARITY, "valence": VALENCE, "emotion": EMOTION, "stars": STARS, "report": POLARITY}
+_LEXICONS = ("polarity", "valence", "emotion")
 _FEED_JOBS = {
     "messages": MessageScores,
     "daily-accuracy": DailyAccuracy,
@@ -44,20 +46,26 @@ def _analyze(arguments: Namespace) -> DataFrame:
     """Run a complete analysis of CSV exports and write all its tables."""
     spark, method = _session(), _ANALYSES[arguments.kind]
     word_lists = WordLists.read(spark, stop_words=arguments.stop_words, **{method.lexicon: arguments.lexicon})
-    inputs = spark, arguments.reviews, word_lists, arguments.output
+    inputs, names = (spark, arguments.reviews, word_lists, arguments.output), _header_names(arguments)
     if arguments.kind == "stars":
-        return analyses.star_measures(analyses.star_analysis(*inputs)).orderBy("measure", "item")
+        return analyses.star_measures(analyses.star_analysis(*inputs, names)).orderBy("measure", "item")
     if arguments.kind == "report":
-        return analyses.sentiment_report(*inputs)["accuracy_line"]
-    return analyses.label_analysis(*inputs, method)["accuracy"]
+        return analyses.sentiment_report(*inputs, names)["accuracy_line"]
+    return analyses.label_analysis(*inputs, method, names)["accuracy"]
+
+
+def _analyze_all(arguments: Namespace) -> DataFrame:
+    """Run all four analyses and the report on CSV exports of any layout, reading them once."""
+    spark, lexicons = _session(), {lexicon: getattr(arguments, lexicon) for lexicon in _LEXICONS}
+    word_lists = WordLists.read(spark, stop_words=arguments.stop_words, **lexicons)
+    names = _header_names(arguments) or USUAL_NAMES
+    return analyses.accuracies(analyses.all_analyses(spark, arguments.reviews, word_lists, arguments.output, names))
 
 
 def _load(arguments: Namespace) -> DataFrame:
     """Turn CSV exports into a table of reviews."""
     inputs = _session(), arguments.reviews, arguments.output
-    if arguments.columns:
-        return ingest.load_reviews_by_header(*inputs, *arguments.columns, single_line=arguments.single_line)
-    return ingest.load_reviews(*inputs, arguments.single_line)["reviews"]
+    return ingest.load_reviews(*inputs, arguments.single_line, _header_names(arguments))["reviews"]
 
 
 def _query(arguments: Namespace) -> DataFrame:
@@ -93,7 +101,7 @@ def _stream(arguments: Namespace) -> DataFrame:
     spark = _session()
     tables = Tables(spark, arguments.tables)
     if arguments.job == "files":
-        job = FileScores(spark, tables.word_lists(POLARITY), arguments.output)
+        job = FileScores(spark, tables.word_lists(POLARITY), arguments.output, names=_header_names(arguments))
         source = landing_files(spark, arguments.inbox, arguments.max_files)
     else:
         job_type = _FEED_JOBS[arguments.job]
@@ -104,6 +112,10 @@ def _stream(arguments: Namespace) -> DataFrame:
     return job.result()
 
 
+def _header_names(arguments: Namespace) -> HeaderNames | None:
+    return HeaderNames(*arguments.columns) if arguments.columns else None
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
@@ -119,12 +131,14 @@ def _parser() -> ArgumentParser:
 
     analyze = command("analyze", _analyze)
     analyze.add_argument("kind", choices=_ANALYSES)
-    analyze.add_argument("--stop-words", required=True, help="the stop list, as CSV or Parquet")
     analyze.add_argument("--lexicon", required=True, help="the lexicon, as CSV or Parquet")
 
+    analyze_all = command("analyze-all", _analyze_all)
+    for lexicon in _LEXICONS:
+        analyze_all.add_argument(f"--{lexicon}", required=True, help=f"the {lexicon} lexicon, as CSV or Parquet")
+
     load = command("load", _load)
-    load.add_argument("--columns", nargs=2, metavar=("REVIEW", "RATING"), help="find the fields by these header names")
-    load.add_argument("--single-line", action="store_true", help="no record spans lines, so a file can be split")
+    load.add_argument("--single-line", action="store_true", help="end each record with its line, even inside quotes")
 
     command("list", _list)
     query = command("query", _query)
@@ -141,10 +155,14 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
     stream.add_argument("--max-files", type=int, help="the most files to take into one batch")
 
-    for subparser in (analyze, load):
+    for subparser in (analyze, analyze_all):
+        subparser.add_argument("--stop-words", required=True, help="the stop list, as CSV or Parquet")
+    for subparser in (analyze, analyze_all, load, stream):
+        subparser.add_argument("--columns", nargs=2, metavar=("REVIEW", "RATING"), help="find the fields by header")
+    for subparser in (analyze, analyze_all, load):
         subparser.add_argument("--reviews", nargs="+", required=True, help="a CSV file or folder, then its fallbacks")
     for subparser in (query, maintain, stream):
         subparser.add_argument("--tables", required=True, help="the folder of stored tables and word lists")
-    for subparser in (analyze, load, maintain, stream):
+    for subparser in (analyze, analyze_all, load, maintain, stream):
         subparser.add_argument("--output", required=True, help="the folder that the job keeps its tables in")
     return parser

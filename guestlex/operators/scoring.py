@@ -81,6 +81,19 @@ def tally(
     )
 
 
+def votes_by_review(reviews: DataFrame, word_lists: WordLists, method: Method, carry: Sequence[str] = ()) -> DataFrame:
+    """Each review that ``method`` scores, with its ``review_id``, the columns ``carry`` and who voted how.
+
+    ``votes`` lists the ``word``, ``n_votes`` and ``points`` of every occurrence of a voting word, in no
+    order, and ``all_votes`` is the sum of those ``n_votes``.
+    """
+    n_votes, points = (F.col(name) for name in _tally_columns(method))
+    is_counted = ~is_number(F.col("word")) if method.drop_numbers else F.col("word").isNotNull()
+    vote = F.when(n_votes > 0, F.struct("word", n_votes.alias("n_votes"), points.alias("points")))
+    words = cast_votes(word_bag(reviews), word_lists, [method]).where(is_counted).groupBy("review_id", *carry)
+    return words.agg(F.collect_list(vote).alias("votes"), total(n_votes).alias("all_votes"))
+
+
 def mean_vote(points: Column, n_votes: Column, method: Method) -> Column:
     """The score that votes add up to; ``method``'s neutral score if there are none."""
     return F.coalesce(ratio(points, n_votes), F.lit(method.neutral))
@@ -118,12 +131,22 @@ def score_reviews(
 
     Returns ``review_id``, ``rating``, the columns ``carry``, ``label`` and the columns of :func:`outcome`.
     """
-    keep = [*REVIEW_COLUMNS, *carry]
-    tallies = with_label(tally(reviews, word_lists, [method], keep))
-    scores = tallies.select(*keep, "label", *(column.alias(name) for name, column in outcome(method).items()))
+    scores = score_tallies(tally(reviews, word_lists, [method], [*REVIEW_COLUMNS, *carry]), method, carry)
     return scores if keep_unscored else only_scored(scores)
 
 
+def score_tallies(tallies: DataFrame, method: Method, carry: Sequence[str] = ()) -> DataFrame:
+    """The rows of :func:`score_reviews`, unscored ones included, from a :func:`tally` that counted for ``method``."""
+    results = (column.alias(name) for name, column in outcome(method).items())
+    return with_label(tallies).select(*REVIEW_COLUMNS, *carry, "label", *results)
+
+
+def four_scores() -> list[Column]:
+    """Expressions over a :func:`tally` of all methods for the score under each."""
+    by_label = [outcome(method)["score"].alias(f"{method.name}_score") for method in LABEL_METHODS]
+    return [*by_label, outcome(STARS)["score"].alias("star_score")]
+
+
 def score_by_method(reviews: DataFrame, word_lists: WordLists, methods: Sequence[Method]) -> DataFrame:
     """The rows of :func:`score_reviews` for several methods, told apart by the column ``method``."""
     outcomes = rows_of({"method": method.name, **outcome(method)} for method in methods)
@@ -133,16 +156,13 @@ def score_by_method(reviews: DataFrame, word_lists: WordLists, methods: Sequence
 
 def score_side_by_side(reviews: DataFrame, word_lists: WordLists) -> DataFrame:
     """All four scores of every review, its ``stars``, and the ``majority`` of the three label predictions."""
-    by_label = {method.name: outcome(method) for method in LABEL_METHODS}
-    stars = outcome(STARS)
-    predictions = [columns["prediction"] for columns in by_label.values()]
+    predictions = [outcome(method)["prediction"] for method in LABEL_METHODS]
     n_positive = sum(or_zero(prediction) for prediction in predictions)
     majority = F.when(F.coalesce(*predictions).isNotNull(), (n_positive * 2 > len(predictions)).cast("int"))
     return tally(reviews, word_lists, ALL_METHODS).select(
         *REVIEW_COLUMNS,
-        *(columns["score"].alias(f"{name}_score") for name, columns in by_label.items()),
-        stars["score"].alias("star_score"),
-        stars["prediction"].alias("stars"),
+        *four_scores(),
+        outcome(STARS)["prediction"].alias("stars"),
         n_positive.alias("n_positive"),
         majority.alias("majority"),
     )

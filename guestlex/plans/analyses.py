@@ -1,7 +1,8 @@
 """The complete analyses, from CSV exports to every table of results.
 
 Each job splits the text once, into a narrow table with a row per review, and computes all its
-results from that. It returns the tables that it wrote, by name.
+results from that. It returns the tables that it wrote, by name. Given header ``names``, it finds the
+columns of each file by them; otherwise the review is the first field and the rating the second.
 """
 
 from collections.abc import Sequence
@@ -10,60 +11,92 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guestlex.functions.columns import rows_of
-from guestlex.methods import POLARITY, STARS, Method
+from guestlex.methods import ALL_METHODS, LABEL_METHODS, POLARITY, STARS, Method
 from guestlex.operators import evaluation, histograms, profiling
 from guestlex.operators.lexicon_audit import lexicon_distribution
 from guestlex.operators.reports import count_by, union_all
-from guestlex.operators.scoring import only_scored, score_reviews
+from guestlex.operators.scoring import REVIEW_COLUMNS, four_scores, only_scored, score_reviews, score_tallies, tally
 from guestlex.operators.smoothing import rating_trends
 from guestlex.operators.summary import summarize_columns
 from guestlex.operators.token_values import preview_token_values
-from guestlex.plans.ingest import read_reviews, score_exports
-from guestlex.sources.exports import choose_copies, number_records
+from guestlex.plans.ingest import problem_records, read_reviews, score_exports
+from guestlex.sources.exports import ORIGIN_COLUMNS, choose_copies
+from guestlex.sources.headed_exports import USUAL_NAMES, HeaderNames
 from guestlex.sources.sinks import TableSource, write_lines, write_tables
 from guestlex.sources.word_lists import WordLists
-from guestlex.storage import stage
+from guestlex.storage import child, scratch_folder, stage
 
 
 def label_analysis(
-    spark: SparkSession, locations: Sequence[str], word_lists: WordLists, output: str, method: Method = POLARITY
+    spark: SparkSession,
+    locations: Sequence[str],
+    word_lists: WordLists,
+    output: str,
+    method: Method = POLARITY,
+    names: HeaderNames | None = None,
 ) -> dict[str, DataFrame]:
     """Predict positive or negative with ``method``, and report the accuracy and where it goes wrong."""
-    outcomes = score_exports(spark, choose_copies(spark, locations), word_lists, method)
-    return write_tables(_label_tables(outcomes, word_lists, method, length_by="label"), output)
+    with scratch_folder(spark, "analysis") as staging:
+        outcomes = score_exports(spark, choose_copies(spark, locations), word_lists, method, names, staging)
+        return write_tables(_label_tables(stage(outcomes, staging), word_lists, method, length_by="label"), output)
 
 
 def star_analysis(
-    spark: SparkSession, locations: Sequence[str], word_lists: WordLists, output: str
+    spark: SparkSession, locations: Sequence[str], word_lists: WordLists, output: str, names: HeaderNames | None = None
 ) -> dict[str, DataFrame]:
     """Estimate stars from word valences, and report the mean error per rating and the common errors."""
-    outcomes = score_exports(spark, choose_copies(spark, locations), word_lists, STARS)
-    tables = {
-        **_common_tables(outcomes, word_lists, STARS, length_by="rating"),
-        "smoothed_trends": rating_trends(outcomes),
-        "mean_errors": evaluation.mae_by_rating(only_scored(outcomes)),
-        "error_shares": evaluation.error_shares(only_scored(outcomes)),
-    }
-    return write_tables(tables, output)
+    with scratch_folder(spark, "analysis") as staging:
+        outcomes = score_exports(spark, choose_copies(spark, locations), word_lists, STARS, names, staging)
+        return write_tables(_star_tables(stage(outcomes, staging), word_lists), output)
 
 
 def sentiment_report(
-    spark: SparkSession, locations: Sequence[str], word_lists: WordLists, output: str
+    spark: SparkSession, locations: Sequence[str], word_lists: WordLists, output: str, names: HeaderNames | None = None
 ) -> dict[str, DataFrame]:
     """The polarity analysis for a reader new to the data: also previews, a column summary and a closing line."""
-    records = read_reviews(spark, locations)
-    outcomes = stage(score_reviews(records, word_lists, POLARITY, ["file_name", "record_number"], keep_unscored=True))
-    reviews = records.select("review_id", "review", "rating", "label")
-    tables = {
-        "column_summary": lambda: summarize_columns(reviews),
-        "first_words": lambda: preview_token_values(reviews, word_lists, POLARITY),
-        "first_reviews": profiling.preview_reviews(reviews),
-        **_label_tables(outcomes, word_lists, POLARITY, length_by="rating"),
-        "scored_reviews": only_scored(outcomes),
-    }
-    written = write_tables(tables, output)
-    line = F.concat(F.lit("Accuracy = "), F.coalesce(F.col("accuracy").cast("string"), F.lit("NA")))
-    return {**written, "accuracy_line": write_lines(written["accuracy"].select(line), output, "accuracy_line")}
+    with scratch_folder(spark, "analysis") as staging:
+        records = _parse_once(spark, locations, names, staging)
+        outcomes = stage(score_reviews(records, word_lists, POLARITY, ORIGIN_COLUMNS, keep_unscored=True), staging)
+        return _write_report(records, outcomes, word_lists, output)
+
+
+def all_analyses(
+    spark: SparkSession,
+    locations: Sequence[str],
+    word_lists: WordLists,
+    output: str,
+    names: HeaderNames | None = USUAL_NAMES,
+) -> dict[str, DataFrame]:
+    """Run the four analyses and the report, reading the exports and splitting their text once for all of them.
+
+    Writes ``scored_reviews``, every record with its running ``id``, its text and all four scores, and
+    ``problem_records``. The other tables go to the subfolders ``polarity``, ``valence``, ``emotion``,
+    ``stars`` and ``report``, and are returned under names such as ``valence/accuracy``. A file whose
+    header lacks one of ``names`` is refused before any earlier result is replaced.
+    """
+    with scratch_folder(spark, "analysis") as staging:
+        records = _parse_once(spark, locations, names, staging)
+        tallies = stage(tally(records, word_lists, ALL_METHODS, [*REVIEW_COLUMNS, *ORIGIN_COLUMNS]), staging)
+        outcomes = {method: score_tallies(tallies, method, ORIGIN_COLUMNS) for method in ALL_METHODS}
+        parts = {method: _label_tables(outcomes[method], word_lists, method, "label") for method in LABEL_METHODS}
+        parts[STARS] = _star_tables(outcomes[STARS], word_lists)
+
+        numbered = records.withColumnRenamed("review_id", "id")
+        scores = tallies.select(F.col("review_id").alias("id"), *four_scores())
+        tables = {
+            "scored_reviews": numbered.select("id", "file_name", "review", "rating", "label").join(scores, "id"),
+            "problem_records": problem_records(numbered, "id", "file_name"),
+            **{child(method.name, name): table for method, part in parts.items() for name, table in part.items()},
+        }
+        written = write_tables(tables, output)
+        report = _write_report(records, outcomes[POLARITY], word_lists, child(output, "report"))
+    return written | {child("report", name): table for name, table in report.items()}
+
+
+def accuracies(tables: dict[str, DataFrame]) -> DataFrame:
+    """The headline of :func:`all_analyses`: the accuracy of each ``method`` that predicts a label."""
+    names = (method.name for method in LABEL_METHODS)
+    return union_all(tables[child(name, "accuracy")].select(F.lit(name).alias("method"), "*") for name in names)
 
 
 def errors_beside_accuracy(tables: dict[str, DataFrame]) -> DataFrame:
@@ -105,12 +138,31 @@ def report_figures(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def _parse_once(spark: SparkSession, locations: Sequence[str], names: HeaderNames | None, staging: str) -> DataFrame:
+    """Stage the parsed records for a job that reads them often, and let go of their unparsed text."""
+    with scratch_folder(spark, "load") as unparsed:
+        return stage(read_reviews(spark, locations, names=names, staging=unparsed), staging)
+
+
+def _write_report(records: DataFrame, outcomes: DataFrame, word_lists: WordLists, output: str) -> dict[str, DataFrame]:
+    reviews = records.select("review_id", "review", "rating", "label")
+    tables = {
+        "column_summary": lambda: summarize_columns(reviews),
+        "first_words": lambda: preview_token_values(reviews, word_lists, POLARITY),
+        "first_reviews": profiling.preview_reviews(reviews),
+        **_label_tables(outcomes, word_lists, POLARITY, length_by="rating"),
+    }
+    written = write_tables(tables, output)
+    line = F.concat(F.lit("Accuracy = "), F.coalesce(F.col("accuracy").cast("string"), F.lit("NA")))
+    return {**written, "accuracy_line": write_lines(written["accuracy"].select(line), output, "accuracy_line")}
+
+
 def _common_tables(
     outcomes: DataFrame, word_lists: WordLists, method: Method, length_by: str
 ) -> dict[str, TableSource]:
     by_method = only_scored(outcomes).withColumn("method", F.lit(method.name))
     return {
-        "scored_reviews": lambda: only_scored(number_records(outcomes)),
+        "scored_reviews": only_scored(outcomes),
         "score_histogram": lambda: histograms.score_histogram(by_method),
         "error_histogram": lambda: histograms.error_histogram(by_method),
         "lexicon_counts": lexicon_distribution(word_lists, [method]),
@@ -127,3 +179,12 @@ def _label_tables(outcomes: DataFrame, word_lists: WordLists, method: Method, le
         "accuracy": evaluation.accuracy(outcomes),
         "misclassifications": evaluation.misclassifications(outcomes),
     }
+
+
+def _star_tables(outcomes: DataFrame, word_lists: WordLists) -> dict[str, TableSource]:
+    return {
+        **_common_tables(outcomes, word_lists, STARS, length_by="rating"),
+        "smoothed_trends": rating_trends(outcomes),
+        "mean_errors": evaluation.mae_by_rating(only_scored(outcomes)),
+        "error_shares": evaluation.error_shares(only_scored(outcomes)),
+    }

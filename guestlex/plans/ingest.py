@@ -6,40 +6,71 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guestlex.methods import Method
-from guestlex.operators.layout import join_skewed
 from guestlex.operators.scoring import score_reviews, with_label
 from guestlex.sources import exports
 from guestlex.sources.archive import mark_used_copies, restore_files
-from guestlex.sources.headed_exports import read_by_header
-from guestlex.sources.sinks import write_table, write_tables
+from guestlex.sources.headed_exports import HeaderNames
+from guestlex.sources.sinks import write_tables
 from guestlex.sources.word_lists import WordLists
-from guestlex.storage import checkpoint, scratch_folder
-
-# The records of a larger file are shared out among tasks before they are scored.
-LARGE_FILE_BYTES = 128 << 20
+from guestlex.storage import scratch_folder
 
 _PROBLEM_COLUMNS = ("record_number", "problem", "review", "rating_field")
 
 
-def read_reviews(spark: SparkSession, locations: Sequence[str], single_line: bool = False) -> DataFrame:
-    """Read each export from the first of ``locations`` that has it, and give every record an id and a label."""
-    records = exports.read_records(spark, exports.choose_copies(spark, locations), single_line=single_line)
-    return with_label(exports.number_records(records))
+def read_reviews(
+    spark: SparkSession,
+    locations: Sequence[str],
+    single_line: bool = False,
+    names: HeaderNames | None = None,
+    staging: str | None = None,
+) -> DataFrame:
+    """Read each export from the first of ``locations`` that has it, and give every record a ``review_id`` and a label.
+
+    With ``names`` the columns are found by each file's header, and otherwise by position.
+    """
+    paths = exports.choose_copies(spark, locations)
+    records = exports.read_records(spark, paths, names, single_line=single_line, staging=staging)
+    return with_label(records.withColumnRenamed("id", "review_id"))
 
 
 def score_exports(
-    spark: SparkSession, paths: Sequence[str], word_lists: WordLists, method: Method, staging: str | None = None
+    spark: SparkSession,
+    paths: Sequence[str],
+    word_lists: WordLists,
+    method: Method,
+    names: HeaderNames | None = None,
+    staging: str | None = None,
 ) -> DataFrame:
-    """Stage the scores of all records at ``paths``, unscored ones too, ready for ``number_records``.
+    """The scores of all records at ``paths``, unscored ones too, each with its file and its number there."""
+    records = exports.read_records(spark, paths, names, staging=staging).withColumnRenamed("id", "review_id")
+    return score_reviews(records, word_lists, method, carry=exports.ORIGIN_COLUMNS, keep_unscored=True)
 
-    Records are scored by the task that parses them, so their text is not shuffled. Only those of a
-    large file, which would hold the job up, are shared out first.
-    """
 
-    def score(records: DataFrame) -> DataFrame:
-        return score_reviews(records, word_lists, method, carry=exports.SPLIT_COLUMNS, keep_unscored=True)
+def problem_records(records: DataFrame, *keys: str) -> DataFrame:
+    """The ``keys``, number, problem and fields of the records that could not be read cleanly."""
+    return records.dropna(subset="problem").select(*keys, *_PROBLEM_COLUMNS)
 
-    return exports.read_records(spark, paths, score, staging=staging, share_out_above=LARGE_FILE_BYTES)
+
+def load_reviews(
+    spark: SparkSession,
+    locations: Sequence[str],
+    output: str,
+    single_line: bool = False,
+    names: HeaderNames | None = None,
+    numbers: Mapping[str, str] | None = None,
+) -> dict[str, DataFrame]:
+    """Write all records as the table ``reviews``, and list the unclean ones again in ``problem_records``.
+
+    The last three parameters are those of :func:`exports.read_records`.
+    """
+    with scratch_folder(spark, "load") as staging:
+        paths = exports.choose_copies(spark, locations)
+        records = with_label(exports.read_records(spark, paths, names, numbers, single_line, staging))
+        tables = {
+            "reviews": records.select("id", "file_name", "review", "rating", *(numbers or ()), "label"),
+            "problem_records": problem_records(records, "id", "file_name"),
+        }
+        return write_tables(tables, output)
 
 
 def load_reviews_by_header(
@@ -51,24 +82,11 @@ def load_reviews_by_header(
     numbers: Mapping[str, str] | None = None,
     single_line: bool = False,
 ) -> DataFrame:
-    """Write the table ``reviews`` from exports of any layout, finding the columns by each file's own header."""
-    records = read_by_header(spark, exports.choose_copies(spark, locations), review, rating, numbers, single_line)
-    return write_table(with_label(records), output, "reviews")
-
-
-def load_reviews(
-    spark: SparkSession, locations: Sequence[str], output: str, single_line: bool = False
-) -> dict[str, DataFrame]:
-    """Write all records as the table ``reviews``, and list the unclean ones again in ``problem_records``.
+    """Run :func:`load_reviews` on exports of any layout, and return the table ``reviews``.
 
-    Declaring that every record is a ``single_line`` lets several tasks read one large file.
+    A file whose header lacks ``review`` or ``rating`` is refused before anything is written.
     """
-    records = read_reviews(spark, locations, single_line).withColumnRenamed("review_id", "id")
-    tables = {
-        "reviews": records.select("id", "file_name", "review", "rating", "label"),
-        "problem_records": records.dropna(subset="problem").select("id", "file_name", *_PROBLEM_COLUMNS),
-    }
-    return write_tables(tables, output)
+    return load_reviews(spark, locations, output, single_line, HeaderNames(review, rating), numbers)["reviews"]
 
 
 def audit_archive(archive: DataFrame, output: str) -> dict[str, DataFrame]:
@@ -78,24 +96,17 @@ def audit_archive(archive: DataFrame, output: str) -> dict[str, DataFrame]:
     """
     spark = archive.sparkSession
     problem = F.col("problem")
-    with scratch_folder(spark, "audit") as folder:
+    with scratch_folder(spark, "audit") as folder, scratch_folder(spark, "load") as staging:
         restore_files(archive.withColumn("file_name", F.col("file_id").cast("string")), folder)
-        # The text of clean records is of no further use, so it is not staged.
-        columns = {"file_id": F.col("file_name").cast("bigint"), "review": F.when(problem.isNotNull(), F.col("review"))}
-        records = exports.read_records(spark, [folder], lambda parsed: parsed.withColumns(columns))
-    files = checkpoint(
-        records.groupBy("file_id").agg(
-            F.min("review_id").alias("first_id"),
+        records = exports.read_records(spark, [folder], staging=staging)
+        records = records.withColumn("file_id", F.col("file_name").cast("bigint"))
+        files = records.groupBy("file_id").agg(
             F.count("*").alias("n_records"),
             *(F.count_if(problem == name).alias(f"n_{name}") for name in exports.PROBLEMS),
             F.count_if(problem.isNull()).alias("n_clean"),
         )
-    )
-    problem_records = join_skewed(
-        records.dropna(subset="problem"), files.select("file_id", "first_id"), ["file_id"], by="review_id"
-    ).withColumn("record_number", F.col("review_id") - F.col("first_id") + 1)
-    tables = {
-        "file_audit": mark_used_copies(archive).join(files.drop("first_id"), "file_id", "left").fillna(0),
-        "problem_records": problem_records.select("file_id", *_PROBLEM_COLUMNS),
-    }
-    return write_tables(tables, output)
+        tables = {
+            "file_audit": mark_used_copies(archive).join(files, "file_id", "left").fillna(0),
+            "problem_records": problem_records(records, "file_id"),
+        }
+        return write_tables(tables, output)

@@ -1,45 +1,29 @@
-"""Reading CSV exports of reviews: headed files with the two fields review and rating.
+"""Reading CSV exports of reviews: headed files with the fields review and rating, and perhaps others.
 
 A record that cannot be read cleanly does not fail a job. It is kept, with null for what is
 missing and the reason in ``problem``.
 """
 
-import re
-from collections.abc import Callable, Sequence
-from itertools import accumulate
+from collections.abc import Mapping, Sequence
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guestlex import storage
+from guestlex.functions.columns import rows_of
 from guestlex.functions.votes import on_rating_scale
-from guestlex.operators.layout import broadcast_if_small, by_review, estimated_bytes, join_skewed, total_bytes
-from guestlex.session import few_listing_tasks
-from guestlex.sources import file_names
+from guestlex.operators.layout import join_skewed
+from guestlex.sources.csv_quoting import field_text, split_fields
+from guestlex.sources.csv_records import cut_into_records
+from guestlex.sources.headed_exports import HeaderNames, locate_columns
 
 # What can be wrong with a record. It is reported under the first of these that applies.
 PROBLEMS = ("bad_shape", "missing_rating", "unreadable_rating", "out_of_range", "missing_review")
-# The columns that tell which stretch of which file a record is from. One task reads each stretch.
-SPLIT_COLUMNS = ("file_name", "split_start")
-
-CSV_OPTIONS = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    # With LF as the separator, the CR of a CRLF is trimmed as white space, and line breaks inside
-    # quotes are left as they are.
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": True,
-    "ignoreTrailingWhiteSpace": True,
-    # The parser makes room for this many fields for every file, and gives up on a record with more.
-    "maxColumns": 65_536,
-}
+# The columns that tell where a record is from.
+ORIGIN_COLUMNS = ("file_name", "record_number")
 
 _MISSING_VALUES = ("", "NA")
-_RECORD_SCHEMA = "review string, rating string"
-_FIELD = r'(?:[\x00-\x20]*+"(?:[^"]++|"")*+")?+[^,]*+'
+_OWN_COLUMNS = ("id", *ORIGIN_COLUMNS, "review", "rating", "rating_field", "problem")
 
 
 def choose_copies(spark: SparkSession, locations: Sequence[str]) -> list[str]:
@@ -67,146 +51,49 @@ def choose_copies(spark: SparkSession, locations: Sequence[str]) -> list[str]:
 def read_records(
     spark: SparkSession,
     paths: Sequence[str],
-    prepare: Callable[[DataFrame], DataFrame] = lambda records: records,
+    names: HeaderNames | None = None,
+    numbers: Mapping[str, str] | None = None,
     single_line: bool = False,
     staging: str | None = None,
-    share_out_above: int | None = None,
 ) -> DataFrame:
-    """Parse the exports at ``paths``, and stage what ``prepare`` makes of their records, below ``staging`` if given.
+    """The records of the exports at ``paths``, as cut, numbered and stored by :func:`cut_into_records`.
 
-    A record has ``review``, ``rating``, the ``rating_field`` as written, ``problem``, the
-    ``SPLIT_COLUMNS``, and a provisional ``review_id`` that counts up within its split.
+    Each has its running ``id``, the ``ORIGIN_COLUMNS``, ``review``, ``rating``, the ``rating_field`` as
+    written, and ``problem``. Fields lose the spaces and tabs around them; empty or NA is then null.
 
-    Quoted line breaks leave no safe place to cut a file, so one task reads it whole. A caller who
-    knows that every record is a ``single_line`` gets large files read in parallel. Otherwise the records
-    of files with over ``share_out_above`` bytes can be dealt to all tasks before ``prepare`` works on them.
-    If a record has more fields than the parser made room for, the files are measured and parsed again.
+    With ``names``, each file's own header locates its columns, and ``numbers`` can map further
+    whole-number columns to their header names. Without, a record is a review and a rating, whatever
+    the header says. One with another number of fields keeps its text, but none of its numbers is trusted.
     """
-    options = dict(CSV_OPTIONS)
-    while True:
-        raw = (_parse_lines if single_line else _parse_files)(spark, paths, options)
-        try:
-            records = _interpret(raw) if share_out_above is None else _shared_out(raw, share_out_above)
-            staged = storage.stage(prepare(records), staging)
-            return file_names.with_full_names(_without_headers(staged) if single_line else staged, paths)
-        except (Py4JJavaError, PySparkException) as error:
-            if f"out of bounds for length {options['maxColumns']}" not in str(error):
-                raise
-        # A record over several lines can be wider than any one of them, so the room at least quadruples.
-        options["maxColumns"] = max(_most_fields_in_a_line(spark, paths) + 1, 4 * options["maxColumns"])
-
-
-def load(reader: DataFrameReader, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Load exactly ``paths``, whose names Spark would otherwise take for patterns."""
-    with few_listing_tasks(spark):
-        return reader.load([re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths])
-
-
-def number_records(staged: DataFrame) -> DataFrame:
-    """Make ``review_id`` 1..N by file name and position, and add ``record_number`` within the file.
-
-    ``staged`` needs a row with the ``SPLIT_COLUMNS`` and the provisional id for every record. It is read
-    more than once, and must be a stored table so that all reads see the same ids.
-    """
-    splits = staged.groupBy(*SPLIT_COLUMNS).agg(F.count("*").alias("n_records"), F.min("review_id").alias("first_id"))
-    # The files are cut into ordered blocks by a sample, which is frozen. Only a row per block is fetched.
-    splits = storage.checkpoint(splits.repartitionByRange("file_name").withColumn("block", F.spark_partition_id()))
-    blocks = splits.groupBy("block").agg(F.sum("n_records").alias("n"), total_bytes(splits).alias("n_bytes")).collect()
-    counts = {row.block: row.n for row in blocks}
-    offsets = accumulate((counts.get(block, 0) for block in range(max(counts, default=0))), initial=0)
-    in_earlier_blocks = F.from_json(F.lit(str(list(offsets))), "array<long>")[F.col("block")]
-
-    def shift_within(*group: str) -> Column:
-        so_far = F.sum("n_records").over(Window.partitionBy(*group).orderBy(*SPLIT_COLUMNS))
-        return so_far - F.col("n_records") + 1 - F.col("first_id")
-
-    shifts = splits.select(
-        *SPLIT_COLUMNS,
-        (in_earlier_blocks + shift_within("block")).alias("to_id"),
-        shift_within("block", "file_name").alias("to_number"),
-    )
-    provisional = F.col("review_id")
-    return (
-        join_skewed(staged, shifts, SPLIT_COLUMNS, by="review_id", n_bytes=sum(row.n_bytes for row in blocks))
-        .withColumns({"review_id": provisional + F.col("to_id"), "record_number": provisional + F.col("to_number")})
-        .select(*staged.drop("split_start").columns, "record_number")
-    )
-
-
-def trimmed(field: Column) -> Column:
-    """A field without the spaces and tabs around it, and null if that leaves nothing or NA."""
-    value = F.btrim(field, F.lit(" \t"))
-    return F.when(~value.isin(*_MISSING_VALUES), value)
-
-
-def whole_number(field: Column, kind: str = "int") -> Column:
-    """The value of an optionally signed run of ASCII digits that fits ``kind``, else null."""
-    return F.when(field.rlike(r"^[+-]?[0-9]+\z"), field.try_cast(kind))
-
-
-def _parse_files(spark: SparkSession, paths: Sequence[str], options: dict) -> DataFrame:
-    """Spark reports the text of each record with a wrong number of fields, so one too many gets it for proper ones."""
-    reader = spark.read.format("csv").schema(f"{_RECORD_SCHEMA}, surplus string, written string")
-    return load(reader.options(**options, multiLine=True, columnNameOfCorruptRecord="written"), spark, paths)
-
-
-def _parse_lines(spark: SparkSession, paths: Sequence[str], options: dict) -> DataFrame:
-    fields = F.from_csv("value", _RECORD_SCHEMA, {name: str(value) for name, value in options.items()})
-    lines = _lines(spark, paths).where(F.col("value").rlike(r"[^\x00-\x20]"))
-    return lines.withColumns({"review": fields["review"], "rating": fields["rating"], "written": F.col("value")})
-
-
-def _without_headers(lines: DataFrame) -> DataFrame:
-    firsts = lines.groupBy("file_name").agg(F.min(F.struct("split_start", "review_id")).alias("first"))
-    headers = storage.checkpoint(firsts.select("first.review_id"))
-    return lines.join(broadcast_if_small(headers), "review_id", "left_anti")
-
-
-def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    return load(spark.read.format("text").option("lineSep", "\n"), spark, paths)
-
-
-def _most_fields_in_a_line(spark: SparkSession, paths: Sequence[str]) -> int:
-    n_commas = F.octet_length("value") - F.octet_length(F.replace("value", F.lit(",")))
-    return _lines(spark, paths).agg(F.max(n_commas)).first()[0] + 1
-
-
-def _shared_out(raw: DataFrame, above_bytes: int) -> DataFrame:
-    """Spark applies a condition on the file size to its listing, so each file is still read only once."""
-    is_large = F.col("_metadata.file_size") > above_bytes
-    if estimated_bytes(raw) <= above_bytes or raw.where(is_large).isEmpty():
-        return _interpret(raw)
-    return _interpret(raw.where(~is_large)).union(by_review(_interpret(raw.where(is_large))))
-
-
-def _interpret(raw: DataFrame) -> DataFrame:
-    # The parser also trims control characters, so a field without quotes is taken as it was written.
-    written = F.btrim("written", F.lit("\r\n"))
-    first = F.substring_index(F.substring_index(written, ",", 1), "\n", -1)
-    last = F.substring_index(written, ",", -1)
-    has_two_fields = F.coalesce(written.rlike(rf"^{_FIELD},{_FIELD}\z"), F.lit(False))
-    fields = raw.select(
-        file_names.given_name(F.col("_metadata.file_name")).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.when(~written.rlike(r'^[\x00-\x20]*+"'), first).otherwise(F.col("review")).alias("review"),
-        F.when(has_two_fields & ~last.contains('"'), last).otherwise(F.col("rating")).alias("rating_field"),
-        has_two_fields.alias("has_two_fields"),
-    ).withColumns({name: trimmed(F.col(name)) for name in ("review", "rating_field")})
-
-    rating, rating_field, has_two_fields = F.col("rating"), F.col("rating_field"), F.col("has_two_fields")
-    symptoms = [
-        ~has_two_fields,
-        rating_field.isNull(),
-        rating.isNull(),
-        ~on_rating_scale(rating),
-        F.col("review").isNull(),
-    ]
+    numbers = numbers or {}
+    if numbers and (names is None or numbers.keys() & set(_OWN_COLUMNS)):
+        raise ValueError(f"further columns need header names, and cannot be called {', '.join(_OWN_COLUMNS)}")
+    headers, records = cut_into_records(spark, paths, single_line, staging)
+    if names is None:
+        places = F.struct(F.lit(0).alias("review"), F.lit(1).alias("rating"))
+        laid_out = records.withColumns({"width": F.lit(2), "places": places})
+    else:
+        laid_out = join_skewed(records, locate_columns(headers, names, numbers), ["path"], by="id")
+    return _interpret(laid_out, list(numbers))
+
+
+def _interpret(records: DataFrame, numbers: Sequence[str]) -> DataFrame:
+    def value(name: str) -> Column:
+        text = F.col("texts")[name]
+        return F.when(~text.isin(*_MISSING_VALUES), text)
+
+    def whole_number(name: str, kind: str) -> Column:
+        """The value of an optionally signed run of ASCII digits that fits ``kind``, else null."""
+        return F.when(F.col("fits_header") & value(name).rlike(r"^[+-]?[0-9]+\z"), value(name).try_cast(kind))
+
+    texts = (field_text(F.get("fields", F.col("places")[name])).alias(name) for name in ("review", "rating", *numbers))
+    picked = {"texts": F.struct(*texts), "fits_header": F.size("fields") == F.col("width")}
+    # No filter is moved below a generator, where it would split the record again for every column that it names.
+    split = records.withColumn("fields", split_fields(F.col("written"))).select("*", F.inline(rows_of([picked])))
+
+    review, rating_field, rating = value("review"), value("rating"), whole_number("rating", "int")
+    symptoms = ~F.col("fits_header"), rating_field.isNull(), rating.isNull(), ~on_rating_scale(rating), review.isNull()
     problem = F.coalesce(*(F.when(symptom, name) for symptom, name in zip(symptoms, PROBLEMS, strict=True)))
-    return fields.withColumn("rating", F.when(has_two_fields, whole_number(rating_field))).select(
-        F.monotonically_increasing_id().alias("review_id"),
-        *SPLIT_COLUMNS,
-        "review",
-        "rating",
-        "rating_field",
-        problem.alias("problem"),
-    )
+    further = (whole_number(name, "bigint") for name in numbers)
+    interpreted = split.select("id", *ORIGIN_COLUMNS, review, rating, rating_field, problem, *further)
+    return interpreted.toDF(*_OWN_COLUMNS, *numbers)

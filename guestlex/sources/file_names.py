@@ -37,8 +37,8 @@ def given_name(reported_name: Column) -> Column:
     return _percent_decode(_percent_decode(reported_name))
 
 
-def with_full_names(records: DataFrame, paths: Sequence[str]) -> DataFrame:
-    """Put the names that were too long back into the ``file_name`` of records read from ``paths``."""
+def with_full_names(records: DataFrame, paths: Sequence[str], by: str) -> DataFrame:
+    """Put the names that were too long back into the ``file_name`` of rows from ``paths``, which ``by`` tells apart."""
     spark = records.sparkSession
     folders = {path.partition(f"/{HASHED_PREFIX}")[0] for path in paths if not path.endswith(".csv")}
     folders = [storage.child(folder, LONG_NAMES_FOLDER) for folder in folders if not storage.is_file(spark, folder)]
@@ -46,7 +46,7 @@ def with_full_names(records: DataFrame, paths: Sequence[str]) -> DataFrame:
         return records
     full_name = F.col("full_name")
     names = spark.read.schema("full_name string").json(present).withColumn("file_name", stored_name(full_name))
-    named = join_skewed(records, storage.stage(names.distinct()), ["file_name"], by="review_id", how="left")
+    named = join_skewed(records, storage.stage(names.distinct()), ["file_name"], by=by, how="left")
     return named.withColumn("file_name", F.coalesce(full_name, "file_name")).select(records.columns)
 
 

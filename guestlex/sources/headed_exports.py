@@ -1,61 +1,39 @@
-"""Reading CSV exports whose columns come in any order and among others, by the names in each file's header."""
+"""Finding the columns of CSV exports, in any order and among any others, by the names in each file's header."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from guestlex.operators.layout import join_skewed
-from guestlex.sources.exports import CSV_OPTIONS, load, trimmed, whole_number
-from guestlex.sources.file_names import given_name
+from guestlex.sources.csv_quoting import field_text, split_fields
 from guestlex.sources.schemas import SchemaError
 from guestlex.storage import checkpoint
 
 
-def read_by_header(
-    spark: SparkSession,
-    paths: Sequence[str],
-    review: str = "Review",
-    rating: str = "Rating",
-    numbers: Mapping[str, str] | None = None,
-    single_line: bool = False,
-) -> DataFrame:
-    """Each record's ``file_name``, ``review`` and ``rating``, from the columns with exactly those header names.
+class HeaderNames(NamedTuple):
+    """What the exports call their two required columns."""
 
-    ``numbers`` maps further whole-number columns to their header names; they are null in a file that
-    lacks them. A file that lacks the review or the rating raises :class:`SchemaError`, but an empty
-    one is passed over. However many layouts there are, all files are parsed in one scan.
+    review: str = "Review"
+    rating: str = "Rating"
+
+
+USUAL_NAMES = HeaderNames()
+
+
+def locate_columns(headers: DataFrame, names: HeaderNames, optional: Mapping[str, str]) -> DataFrame:
+    """For each file's ``path``, the ``width`` of its header and the ``places`` of the wanted columns, from 0.
+
+    Names are compared exactly, and of two equal ones the first counts. ``optional`` maps further
+    columns to their header names; the place of one that a file lacks is -1. A file that lacks the
+    review or the rating raises :class:`SchemaError`.
     """
-    numbers = numbers or {}
-    header_lines = checkpoint(_header_lines(spark, paths))
-    width = header_lines.agg(F.max(F.size(F.split("line", ",")))).first()[0] or 1
-    fields = [f"field_{number}" for number in range(width)]
-    schema = ", ".join(f"{field} string" for field in fields)
-
-    parsed = F.from_csv("line", schema, {name: str(value) for name, value in CSV_OPTIONS.items()})
-    names = F.array(*(parsed[field] for field in fields))
-    wanted = {**numbers, "review": review, "rating": rating}
-    positions = (F.array_position(names, title).alias(name) for name, title in wanted.items())
-    places = header_lines.select("path", *positions)
-    if lacking := places.where("review = 0 OR rating = 0").orderBy("path").first():
-        raise SchemaError(f"{lacking.path} lacks the column {rating if lacking.review else review}")
-
-    def value(name: str) -> Column:
-        return trimmed(F.get(F.array(*fields), (F.col(name) - 1).cast("int")))
-
-    raw = load(spark.read.format("csv").schema(schema).options(**CSV_OPTIONS, multiLine=not single_line), spark, paths)
-    raw = raw.select(*fields, F.col("_metadata.file_path").alias("path"), F.xxhash64(*fields).alias("content_hash"))
-    return join_skewed(raw, places, ["path"], by="content_hash").select(
-        given_name(F.substring_index("path", "/", -1)).alias("file_name"),
-        value("review").alias("review"),
-        whole_number(value("rating")).alias("rating"),
-        *(whole_number(value(name), "bigint").alias(name) for name in numbers),
-    )
-
-
-def _header_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The first ``line`` of each file that is not blank."""
-    lines = load(spark.read.format("text"), spark, paths).where(F.col("value").rlike(r"[^\x00-\x20]"))
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    placed = lines.select(F.col("_metadata.file_path").alias("path"), "value", position.alias("position"))
-    return placed.groupBy("path").agg(F.min_by("value", "position").alias("line"))
+    wanted = {**optional, **names._asdict()}
+    places = ((F.array_position("titles", title) - 1).cast("int").alias(name) for name, title in wanted.items())
+    titled = headers.withColumn("titles", F.transform(split_fields(F.col("written")), field_text))
+    layouts = titled.select("path", "file_name", F.size("titles").alias("width"), F.struct(*places).alias("places"))
+    layouts = checkpoint(layouts)
+    if lacking := layouts.where("places.review < 0 OR places.rating < 0").orderBy("file_name").first():
+        missing = (title for name, title in names._asdict().items() if lacking.places[name] < 0)
+        raise SchemaError(f"{lacking.file_name} lacks the column {' and '.join(missing)} (at {lacking.path})")
+    return layouts.drop("file_name")

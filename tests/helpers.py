@@ -1,5 +1,10 @@
 """Building small inputs and comparing results."""
 
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
+
 import duckdb
 import pytest
 import regex
@@ -59,3 +64,24 @@ def ask_duckdb(folder: str, body: str) -> list[tuple]:
 
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def shuffle_writes(spark, folder: Path) -> Iterator[list[int]]:
+    """Log the block's events to a new ``folder``. Afterwards the list has the bytes that each task shuffled."""
+    folder.mkdir()
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    location = jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), location, settings)
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield (writes := [])
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    metrics = (json.loads(line).get("Task Metrics") for line in (folder / "events").read_bytes().splitlines())
+    writes += [task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in metrics if task]

@@ -24,6 +24,17 @@ def test_an_analysis_of_plain_csv_files(tmp_path, capsys, kind, printed):
     assert printed in capsys.readouterr().out
 
 
+def test_all_analyses_of_a_file_with_its_own_column_names(plain_tables, tmp_path, output, capsys):
+    (tmp_path / "reviews.csv").write_text('Stars,Guest,Text\n5,a,"a clean\nroom"\n1,b,clean\n')
+    folder = plain_tables.folder
+    lists = " ".join(f"--{name} {folder}/{name}_lexicon.parquet" for name in ("polarity", "valence", "emotion"))
+    main(
+        f"""analyze-all --reviews {tmp_path}/reviews.csv --columns Text Stars
+            --stop-words {folder}/stop_words.parquet {lists} --output {output}""".split()
+    )
+    assert "|polarity|2|2|2|1|1|0.5|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_the_wrong_kind_of_lexicon_ends_with_a_plain_message(plain_tables, output):
     folder = plain_tables.folder
     lists = f"--stop-words {folder}/stop_words.parquet --lexicon {folder}/emotion_lexicon.parquet"

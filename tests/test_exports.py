@@ -6,23 +6,25 @@ from pathlib import Path
 
 import pytest
 
-from guestlex import EMOTION, POLARITY, Tables
+from guestlex import EMOTION, POLARITY, VALENCE, Tables
 from guestlex.operators.reports import small_table
+from guestlex.operators.scoring import score_side_by_side
 from guestlex.plans import analyses, ingest
 from guestlex.session import default_setting
 from guestlex.sources import exports, schemas
 from guestlex.sources.archive import restore_locations
+from guestlex.sources.headed_exports import USUAL_NAMES, HeaderNames
 from guestlex.sources.sinks import write_csv
-from tests.helpers import rated_texts, rows
+from tests.helpers import assert_same_rows, rated_texts, rows
 from tests.samples import TEN_REVIEWS
 
 TROUBLE = ["a", "é", "NA", " ", "\t", ",", '"', '""', "\\", '\\"', "\n", "\r\n", "\r", "#", "'", " ", "﻿"]
 
 
-def write_export(path: Path, records, line_end="\n") -> None:
+def write_export(path: Path, records, line_end="\n", header=("Review", "Rating")) -> None:
     path.parent.mkdir(exist_ok=True)
     with path.open("w", newline="", encoding="utf-8") as file:
-        csv.writer(file, lineterminator=line_end).writerows([("Review", "Rating"), *records])
+        csv.writer(file, lineterminator=line_end).writerows([header, *records])
 
 
 def troublesome_texts(n: int, seed: int) -> list[str]:
@@ -96,12 +98,12 @@ def test_a_record_with_a_quarter_of_a_million_fields_is_only_a_bad_shape(spark,
     assert rows(written["problem_records"], "record_number", "review") == [(1, "wide")]
 
 
-@pytest.mark.parametrize("single_line", [False, True])
-def test_only_spaces_and_tabs_are_trimmed(spark, tmp_path, single_line):
+@pytest.mark.parametrize(("single_line", "names"), [(False, None), (True, None), (False, USUAL_NAMES)])
+def test_only_spaces_and_tabs_are_trimmed(spark, tmp_path, single_line, names):
     lines = ["Review,Rating", "\x0cgood\x0b,5\x0c", "x,\x1f4", '\t "a, b" \t, "3" ', '"\x0cin quotes", 2\t']
     lines += ["y,1,", "z,1,,"]
     (tmp_path / "a.csv").write_bytes("\r\n".join(lines).encode())
-    loaded = ingest.read_reviews(spark, [str(tmp_path)], single_line)
+    loaded = ingest.read_reviews(spark, [str(tmp_path)], single_line, names)
     assert rows(loaded, "review_id", "review", "rating", "problem") == [
         (1, "\x0cgood\x0b", None, "unreadable_rating"),
         (2, "x", None, "unreadable_rating"),
@@ -127,9 +129,9 @@ def test_one_large_file_of_single_lines_is_read_by_many_tasks_and_numbered_in_or
     records = [*((text, number) for number, text in enumerate(texts)), (None, None), ("Review", None)]
     write_export(tmp_path / "a.csv", [*records[:-1], ("Review", "Rating")])
     with default_setting(spark, "spark.sql.files.maxPartitionBytes", "30000"):
-        staged = exports.read_records(spark, [str(tmp_path)], single_line=True)
-    assert staged.select("split_start").distinct().count() > 10
-    assert rows(exports.number_records(staged), "review_id", "record_number", "review", "rating") == [
+        loaded = exports.read_records(spark, [str(tmp_path)], single_line=True)
+    assert len(loaded.inputFiles()) > 10
+    assert rows(loaded, "id", "record_number", "review", "rating") == [
         (number, number, None if (trimmed := (text or "").strip(" \t")) in ("", "NA") else trimmed, rating)
         for number, (text, rating) in enumerate(records, 1)
     ]
@@ -143,22 +145,22 @@ def test_each_files_own_header_locates_its_columns(spark, tmp_path, output):
     (folder / "empty.csv").touch()
     loaded = ingest.load_reviews_by_header(spark, [str(folder)], output, "Text", "Stars", {"hotel_id": "Hotel"})
     assert rows(loaded) == [
-        ("a.csv", None, None, None, None),
-        ("a.csv", 'two\nlines, "quoted" \\', 5, None, 1),
-        ("b c.csv", "right", 1, 7, 0),
+        (1, "a.csv", 'two\nlines, "quoted" \\', 5, None, 1),
+        (2, "a.csv", None, None, None, None),
+        (3, "b c.csv", "right", 1, 7, 0),
     ]
     (folder / "odd.csv").write_text("Text,Rating\n")
     with pytest.raises(schemas.SchemaError, match="odd.csv lacks the column Stars"):
         ingest.load_reviews_by_header(spark, [str(folder)], output, "Text", "Stars")
 
 
-def test_sharing_out_a_large_file_changes_no_score_and_no_id(spark, ten_exported, word_lists, monkeypatch):
+def test_sharing_out_a_large_file_changes_no_score_and_no_id(spark, ten_exported, word_lists):
     def numbered():
-        return rows(exports.number_records(ingest.score_exports(spark, ten_exported, word_lists, POLARITY)))
+        return rows(ingest.score_exports(spark, ten_exported, word_lists, POLARITY))
 
     expected = numbered()
-    monkeypatch.setattr(ingest, "LARGE_FILE_BYTES", min(path.stat().st_size for path in Path(*ten_exported).iterdir()))
-    assert numbered() == expected and len(expected) == 10
+    with default_setting(spark, "spark.sql.files.maxPartitionBytes", "40"):
+        assert numbered() == expected and len(expected) == 10
 
 
 def test_each_file_comes_from_the_first_location_that_has_it(spark, tmp_path):
@@ -251,3 +253,35 @@ def test_the_report_has_previews_a_summary_and_a_closing_line(spark, ten_exporte
         "rating": 1,
         "label": 1,
     }
+
+
+def test_all_analyses_of_reordered_columns_equal_the_single_ones_of_the_usual_layout(
+    spark, tmp_path, ten_exported, ten_reviews, word_lists, output
+):
+    folder, names = tmp_path / "reordered", HeaderNames("Text", "Stars")
+    write_export(folder / "a.csv", [review[:0:-1] for review in TEN_REVIEWS[:4]], header=["Stars", "Text"])
+    write_export(folder / "b.csv", [("x\n,", *review[1:]) for review in TEN_REVIEWS[4:]], header=["Review", *names])
+    with default_setting(spark, "spark.sql.files.openCostInBytes", "40"):
+        tables = analyses.all_analyses(spark, [str(folder)], word_lists, output, names)
+
+    inputs = spark, ten_exported, word_lists
+    alone = {
+        "polarity": analyses.label_analysis(*inputs, f"{output}-polarity"),
+        "valence": analyses.label_analysis(spark, [str(folder)], word_lists, f"{output}-valence", VALENCE, names),
+        "emotion": analyses.label_analysis(*inputs, f"{output}-emotion", EMOTION),
+        "stars": analyses.star_analysis(*inputs, f"{output}-stars"),
+        "report": analyses.sentiment_report(*inputs, f"{output}-report"),
+    }
+    expected = {f"{part}/{name}": table for part, written in alone.items() for name, table in written.items()}
+    assert tables.keys() == {"scored_reviews", "problem_records", *expected}
+    for name, table in expected.items():
+        assert_same_rows(rows(tables[name]), rows(table), name)
+    scores = "polarity_score", "valence_score", "emotion_score", "star_score"
+    side_by_side = score_side_by_side(ten_reviews, word_lists)
+    assert rows(tables["scored_reviews"], "id", *scores) == rows(side_by_side, "review_id", *scores)
+    assert rows(tables["problem_records"], "file_name", "problem") == [("b.csv", "missing_rating")]
+
+    write_export(folder / "c.csv", [])
+    with pytest.raises(schemas.SchemaError, match="c.csv lacks the column Text and Stars"):
+        analyses.all_analyses(spark, [str(folder)], word_lists, output, names)
+    assert tables["scored_reviews"].count() == 10
