@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from guestlex.functions.columns import month_start, or_zero, ratio
+from guestlex.functions.columns import month_start, or_zero, ratio, rows_of, total
 from guestlex.methods import POLARITY, Method
 from guestlex.operators.layout import attach_reviews, join_skewed, with_total_before
 from guestlex.operators.reports import count_by, top_per_group
-from guestlex.operators.scoring import score_reviews
+from guestlex.operators.scoring import score_reviews, votes_by_review
 from guestlex.sources.word_lists import WordLists
-from guestlex.storage import checkpoint
+from guestlex.storage import checkpoint, stage
 
 MIN_SCORED_TO_RANK = 5
 MONTHS_BEFORE = 3
@@ -66,6 +66,44 @@ def hotel_monthly_trend(
     )
 
 
+def explain_score_change(reviews: DataFrame, word_lists: WordLists, method: Method = POLARITY) -> DataFrame:
+    """Split the change of each hotel's mean score from one calendar year to the next among the words behind it.
+
+    A word *pulls* a review's score away from neutral by its share of the votes. Its ``contribution`` to
+    a year is its mean pull over all the hotel's scored reviews of that year, so the words' ``shift``
+    against ``contribution_before`` adds up to the change. A year is explained if the hotel has scored
+    reviews in it and in the year before, and gets a row for each word that votes in either.
+    """
+    year, is_before, hotel_year = F.col("year"), F.col("is_before"), ["hotel_id", "year"]
+    dated = reviews.dropna(subset=["hotel_id", "posted_at"]).withColumn("year", F.year("posted_at"))
+    scored = stage(votes_by_review(dated, word_lists, method, carry=hotel_year))
+
+    def beside_year_before(yearly: DataFrame, by: list[str], *amounts: str) -> DataFrame:
+        roles = rows_of([{"year": year, "is_before": False}, {"year": year + 1, "is_before": True}])
+        in_both = yearly.select("hotel_id", *by, *amounts, F.inline(roles)).groupBy(*hotel_year, *by)
+        return in_both.agg(
+            *(total(name, ~is_before).alias(name) for name in amounts),
+            *(total(name, is_before).alias(f"{name}_before") for name in amounts),
+        )
+
+    pull = (F.col("points") - method.neutral * F.col("n_votes")) / F.col("all_votes")
+    pulls = scored.select(*hotel_year, "all_votes", F.inline("votes")).groupBy(*hotel_year, "word")
+    pulls = pulls.agg(F.sum("n_votes").alias("n_votes"), F.sum(pull).alias("pull"))
+    sizes = beside_year_before(count_by(scored, *hotel_year), [], "n").where("n > 0 AND n_before > 0")
+    contribution, contribution_before = ratio("pull", "n"), ratio("pull_before", "n_before")
+    # However large a hotel is, it brings no more rows for a year to this join than the lexicon has words.
+    words = beside_year_before(pulls, ["word"], "n_votes", "pull").join(sizes, hotel_year)
+    return words.select(
+        *hotel_year,
+        "word",
+        "n_votes",
+        "n_votes_before",
+        contribution.alias("contribution"),
+        contribution_before.alias("contribution_before"),
+        (contribution - contribution_before).alias("shift"),
+    )
+
+
 def most_negative_reviews(
     reviews: DataFrame, word_lists: WordLists, method: Method = POLARITY, per_hotel: int = WORST_PER_HOTEL
 ) -> DataFrame:

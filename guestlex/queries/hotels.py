@@ -17,6 +17,11 @@ def hotel_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     return hotels.hotel_monthly_trend(*Tables(spark, folder).inputs(POLARITY))
 
 
+def explain_score_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Which words made each hotel's mean score rise or fall from one year to the next, and by how much."""
+    return hotels.explain_score_change(*Tables(spark, folder).inputs(POLARITY))
+
+
 def hotel_most_negative_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Each hotel's five most negative reviews, for a person to read."""
     return hotels.most_negative_reviews(*Tables(spark, folder).inputs(POLARITY))

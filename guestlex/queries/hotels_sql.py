@@ -28,6 +28,26 @@ HOTEL_MONTHLY_TREND = statement("""
     GROUP BY ALL
 """)
 
+EXPLAIN_SCORE_CHANGE = statement("""
+    WITH dated AS (
+        SELECT review_id, hotel_id, year(posted_at)::INT AS posted, n_votes AS all_votes,
+               count(*) OVER (PARTITION BY hotel_id, year(posted_at)) AS n_reviews
+        FROM polarity WHERE hotel_id IS NOT NULL AND posted_at IS NOT NULL
+    ),
+    explained AS (SELECT hotel_id, posted AS year FROM dated INTERSECT SELECT hotel_id, posted + 1 FROM dated),
+    pulls AS (
+        SELECT hotel_id, posted, word, (vote::DOUBLE - 0.5) / all_votes / n_reviews AS pull
+        FROM dated JOIN polarity_votes USING (review_id)
+    )
+    SELECT hotel_id, year, word,
+           count(*) FILTER (posted = year) AS n_votes, count(*) FILTER (posted < year) AS n_votes_before,
+           coalesce(sum(pull) FILTER (posted = year), 0) AS contribution,
+           coalesce(sum(pull) FILTER (posted < year), 0) AS contribution_before,
+           contribution - contribution_before AS shift
+    FROM explained JOIN pulls USING (hotel_id) WHERE posted IN (year, year - 1)
+    GROUP BY hotel_id, year, word
+""")
+
 HOTEL_MOST_NEGATIVE_REVIEWS = statement("""
     SELECT hotel_id, row_number() OVER (PARTITION BY hotel_id ORDER BY score, n_votes DESC, review_id)::INT AS place,
            review_id, score, n_votes, rating, review
