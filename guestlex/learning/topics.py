@@ -31,6 +31,7 @@ def complaint_topics(
     min_lift: float = 1.5,
     reach: int = 10,
     max_passes: int = 30,
+    min_words: int = 3,
 ) -> DataFrame:
     """The topics of the reviews classified negative, numbered from the largest, with their ``top_words``.
 
@@ -41,12 +42,15 @@ def complaint_topics(
 
     A link needs ``min_reviews`` different texts that have both words within ``reach``, which must be
     ``min_lift`` times what chance gives. Clustering ends when no word moves, or after ``max_passes``.
+    A community of fewer than ``min_words`` words is a coincidence or a set phrase, and makes no topic.
     """
     negative = score_reviews(reviews, word_lists, POLARITY).where(F.col("prediction") == 0)
     complaints = attach_reviews(negative.select("review_id", "score"), reviews, ["rating", "review"])
     complaints = stage(complaints.withColumn("text_id", F.xxhash64("review")))
     texts = stage(_subject_words(complaints, word_lists))
     members = _communities(_links(texts, min_reviews, min_lift, reach), max_passes)
+    large_enough = stage(count_by(members, "label").where(F.col("n") >= min_words).drop("n"))
+    members = join_skewed(members, large_enough, ["label"], by="word")
 
     sizes = stage(
         join_skewed(complaints.drop("review"), _strongest_topics(texts, members), ["text_id"], "review_id", "left")
