@@ -121,7 +121,7 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, rule: MatchRul
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
     """The rows of ``documents``, with all their columns, that copy no item."""
-    return tasks.without_ids(documents, find_leaks(documents, benchmark, rule))
+    return tasks.without_ids(documents, lambda: find_leaks(documents, benchmark, rule))
 
 
 def _split_items(batch: pa.RecordBatch, n_words: int) -> tuple:

@@ -104,8 +104,8 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows of ``documents``, with all their columns, that have the smallest id of their group."""
-    groups = near_duplicate_groups(documents, shingle_words, threshold)
-    return tasks.without_ids(documents, groups.where(F.col("doc_id") != F.col("component_id")))
+    groups = partial(near_duplicate_groups, documents, shingle_words, threshold)
+    return tasks.without_ids(documents, lambda: groups().where(F.col("doc_id") != F.col("component_id")))
 
 
 def _exact(threshold: float) -> Fraction:

@@ -7,15 +7,20 @@ it needs, a batch at a time, and the rows that it works on need not be shuffled
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from guestlex import storage
-from guestlex.llm import tasks
+from guestlex.llm import arrays, tasks
 
-_BATCH_ROWS = 4096
+# A part of the notes on a stored table covers 2 to this power consecutive rows of one file.
+_PART_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -27,10 +32,11 @@ class SideTable:
         """Write ``frame`` with a folder for each value of its whole-number column ``part``."""
         folder = tasks.work_folder(frame.sparkSession, "side")
         writer = frame.write.mode("append").option("parquet.block.size", storage.STAGED_ROW_GROUP_BYTES)
-        writer.partitionBy("part").parquet(folder)
+        with tasks.frugally(frame.sparkSession):
+            writer.partitionBy("part").parquet(folder)
         return cls(storage.arrow_uri(frame.sparkSession, folder))
 
-    def batches(self, part: int) -> Iterator[pa.RecordBatch]:
+    def batches(self, part: int, n_rows: int = 4096) -> Iterator[pa.RecordBatch]:
         """In a task: the rows of one part, which may have none, without the column ``part``."""
         file_system, root = FileSystem.from_uri(self.uri)
         files = file_system.get_file_info(FileSelector(f"{root}/part={part}", allow_not_found=True))
@@ -39,4 +45,50 @@ class SideTable:
         for file in files:
             if file.extension == "parquet":
                 with file_system.open_input_file(file.path) as stream:
-                    yield from pq.ParquetFile(stream).iter_batches(_BATCH_ROWS, use_threads=False)
+                    yield from pq.ParquetFile(stream).iter_batches(n_rows, use_threads=False)
+
+
+def addressable(frame: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """``frame`` as a scan of Parquet files, and the columns ``part`` and ``row`` that find each row again in it.
+
+    An address is a place in a file, so it holds however Spark divides the scan the next time. A frame
+    that is more than a selection from Parquet files is first written to the shared folder.
+    """
+    plan = frame._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter") and plan.deterministic():
+        plan = plan.child()
+    if plan.nodeName() != "LogicalRelation" or plan.relation().toString() != "parquet":
+        frame = tasks.settle(frame)
+    origin = frame.metadataColumn("_metadata")
+    part = F.xxhash64(origin["file_path"], F.shiftright(origin["row_index"], _PART_BITS))
+    return frame, [part.alias("part"), origin["row_index"].alias("row")]
+
+
+class RowNotes:
+    """A ``note`` on some rows of an :func:`addressable` table, joined back without moving that table's rows."""
+
+    def __init__(self, notes: DataFrame):
+        self._table = SideTable.store(notes.select("part", "row", "note"))
+        self._type = notes.schema["note"].dataType.toNullable()
+        self._held = {}
+
+    def of(self, parts: pa.Array, rows: pa.Array) -> pa.Array:
+        """In a task: the note at each address, or null. Only the parts that this call needs stay in memory."""
+        parts, rows = parts.to_numpy(), rows.to_numpy()
+        self._held = {part: self._held.get(part) or self._read(part) for part in np.unique(parts).tolist()}
+        found = [notes.take(pc.index_in(rows[parts == part], noted)) for part, (noted, notes) in self._held.items()]
+        in_order_of_parts = arrays.unchunked(pa.chunked_array(found, to_arrow_type(self._type)))
+        return in_order_of_parts.take(np.argsort(np.argsort(parts, kind="stable")))
+
+    def column(self, address: list[Column]) -> Column:
+        """The same as an expression, for which only the addresses leave the JVM."""
+
+        def look_up(parts: pa.Array, rows: pa.Array) -> pa.Array:
+            return self.of(parts, rows)
+
+        return F.arrow_udf(look_up, self._type)(*address)
+
+    def _read(self, part: int) -> tuple[pa.Array, pa.Array]:
+        schema = pa.schema({"row": pa.int64(), "note": to_arrow_type(self._type)})
+        notes = pa.Table.from_batches([batch.cast(schema) for batch in self._table.batches(part)], schema)
+        return tuple(map(arrays.unchunked, notes.columns))

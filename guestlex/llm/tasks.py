@@ -76,16 +76,29 @@ def settle(frame: DataFrame, within: str | None = None) -> DataFrame:
 
     The table goes with the folder ``within`` if one is given, and otherwise with the enclosing :func:`scratch`.
     """
+    with frugally(frame.sparkSession):
+        return storage.stage(frame, within or _scratch.get())
+
+
+@contextmanager
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Have the block's jobs send small batches to Python, and delete their shuffle files when they end."""
     with (
-        default_setting(frame.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
-        default_setting(frame.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES)),
+        default_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
+        default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES)),
     ):
-        return storage.stage(frame, within or _scratch.get())
+        yield
+
 
+def without_ids(documents: DataFrame, reject: Callable[[], DataFrame]) -> DataFrame:
+    """The rows of ``documents``, with all their columns, that have an id which ``reject`` does not return.
 
-def without_ids(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``documents``, with all their columns, that have an id which ``rejected`` lacks."""
-    ids = broadcast_if_small(settle(rejected.select("doc_id")))
+    Of all that it settles on the way, only those ids are kept.
+    """
+    spark = documents.sparkSession
+    lasting = work_folder(spark, "rejected")
+    with scratch(spark):
+        ids = broadcast_if_small(settle(reject().select("doc_id"), lasting))
     return documents.where(F.col("doc_id").isNotNull()).join(ids, documents["doc_id"] == ids["doc_id"], "left_anti")
 
 

@@ -7,32 +7,39 @@ blocks from the highest bound down, scores each through the block's forward inde
 next bound is below its k-th best score.
 """
 
+from collections.abc import Iterator
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guestlex.llm import arrays, tasks
+from guestlex.llm.side_tables import SideTable
 from guestlex.operators.reports import top_per_group
 
-# The inner product of two vectors with squared lengths below this fits 64 bits.
-_MAX_SQUARED_LENGTH = float(1 << 62)
-_NO_SCORE = np.iinfo(np.int64).min + 1
+# Vectors with a component this large may need unbounded integers, and are kept apart so as not to slow the rest.
+_OUTSIZED = 1 << 24
+_LONG = np.iinfo(np.int64)
+_OVERFLOW = "a score among the best does not fit 64 bits"
 _QUERIES_AT_ONCE = 128
 _MOST_BLOCKS_PER_STEP = 16
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """``vec_id`` and the integer ``vector`` of ``floor(scale * x)`` for each component of ``embedding``.
+    """``vec_id`` and the ``vector`` of ``floor(scale * x)`` for each component of ``embedding``.
 
-    Left out are rows without an id, vectors that are null or hold a null or non-finite component,
-    and vectors so long (over 2 ** 31 once scaled) that a score could overflow 64 bits.
+    These whole numbers are kept as doubles, which hold them exactly at any size. Left out are only
+    rows without an id, and vectors that are null or hold a null or non-finite component.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    usable = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x) < _MAX_SQUARED_LENGTH
-    vector = F.transform(scaled, lambda x: F.floor(x))
-    rows = embeddings.where(usable & F.col("vec_id").isNotNull())
-    return rows.select(F.col("vec_id").cast("long"), vector.alias("vector"))
+
+    def floored(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    rows = embeddings.where(F.forall("embedding", lambda x: F.abs(x) < float("inf")) & F.col("vec_id").isNotNull())
+    return rows.select(F.col("vec_id").cast("long"), F.transform("embedding", floored).alias("vector"))
 
 
 def top_k_search(
@@ -47,42 +54,30 @@ def top_k_search(
 
     Both tables are as :func:`quantize` makes them. Ties go to the smaller ``vec_id``, a query with
     fewer candidates gets them all, and a shorter vector is filled up with zeros. Repeated rows count
-    once; of different vectors under one id, the greatest stands for it.
+    once; of different vectors under one id, the greatest stands for it. Scores are exact for vectors of
+    any width and size, and the job fails only if one that belongs in the result does not fit 64 bits.
 
-    Vectors and queries are both dealt into groups of about ``shard_values`` components, and every
-    batch of queries visits every shard, so neither side is broadcast or has to fit one task.
+    Each vector is shuffled once, to a shard of about ``shard_values`` components. A shard builds its
+    index once, and the queries are streamed past it from the shared folder.
     """
     if k < 1 or block_size < 1:
         raise ValueError("k and block_size must be positive")
-    size = F.size("vector") + 1
-    n_shards = tasks.group_count(vectors, size, shard_values)
-    n_batches = (queries.agg(F.sum(size)).first()[0] or 0) // shard_values + 1
-
-    def in_grid(frame: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        places = tasks.dealt(n_own, "vec_id").alias(own), _each_below(n_other).alias(other)
-        return frame.select("vec_id", "vector", *places)
-
-    def search(batch: pa.Table, shard: pa.Table) -> tasks.Parts:
-        if not len(batch) or not len(shard):
-            return
-        width = max(1, *(arrays.flat_lists(table["vector"])[1].max() for table in (batch, shard)))
-        index = BlockMaxIndex(*_as_matrix(shard, width), block_size)
-        all_queries = _as_matrix(batch, width)
-        for first in range(0, len(all_queries[0]), _QUERIES_AT_ONCE):
-            query_ids, weights = (part[first : first + _QUERIES_AT_ONCE] for part in all_queries)
-            ids, scores = index.search(weights, k, query_ids if exclude_own_id else None)
-            found = scores > _NO_SCORE
-            yield np.repeat(query_ids, found.sum(axis=1)), ids[found], scores[found]
-
-    shard_bests = tasks.map_group_pairs(
-        in_grid(queries, "batch", n_batches, "shard", n_shards),
-        in_grid(vectors, "shard", n_shards, "batch", n_batches),
-        ["shard", "batch"],
-        search,
-        "query_id long, vec_id long, score long",
-    )
-    ranked = top_per_group(shard_bests, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    asked = SideTable.store(queries.groupBy("vec_id").agg(F.max("vector").alias("vector"), F.lit(0).alias("part")))
+    n_shards = tasks.group_count(vectors, F.size("vector") + 1, shard_values)
+    shards = vectors.select("vec_id", "vector", tasks.dealt(n_shards, "vec_id").alias("shard"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> tasks.Parts:
+        indexes = [BlockMaxIndex(*part, block_size) for part in _by_magnitude(pa.Table.from_batches(batches))]
+        for query_ids, weights in chain.from_iterable(map(_by_magnitude, asked.batches(0, _QUERIES_AT_ONCE))):
+            for index in indexes:
+                ids, scores = index.search(weights, k, query_ids if exclude_own_id else None)
+                found = scores > _no_score(scores.dtype)
+                yield np.repeat(query_ids, found.sum(axis=1)), ids[found], _as_longs(scores[found])
+
+    shard_bests = tasks.stream_groups(shards, ["shard"], search, "query_id long, vec_id long, score long", n_shards)
+    ranked = top_per_group(shard_bests, ["query_id"], [F.desc_nulls_last("score"), "vec_id"], k)
+    score = F.coalesce("score", F.raise_error(F.lit(_OVERFLOW)))
+    return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", score.alias("score"))
 
 
 class BlockMaxIndex:
@@ -99,15 +94,17 @@ class BlockMaxIndex:
 
     def search(self, queries: np.ndarray, k: int, own_ids: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of each query's best ``k``. All unfinished queries take their next blocks at once."""
+        queries = arrays.with_width(queries, self._forward.shape[2])
         signed = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]).astype(np.float64)
-        largest = np.abs(signed).sum(axis=1).max() * np.abs(self._extremes).max()
+        largest = np.abs(signed).sum(axis=1).max(initial=1) * np.abs(self._extremes).max(initial=1)
         # Sums of integers are exact in floating point up to its precision; beyond that the bounds get a margin.
         bounds = signed @ self._extremes.T + (largest * 1e-12 if largest >= 1 << 53 else 0)
-        exact_type = np.float32 if largest < 1 << 24 else np.int64
-        forward, queries = self._forward.astype(exact_type), queries.astype(exact_type)
-        order = np.argsort(-bounds, axis=1)
+        bounds[np.isnan(bounds)] = np.inf
+        forward, queries = _exact(self._forward, largest), _exact(queries, largest)
+        score_type = object if forward.dtype == object else np.int64
+        order, no_score = np.argsort(-bounds, axis=1), _no_score(score_type)
 
-        best_ids, best_scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), _NO_SCORE)
+        best_ids, best_scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), no_score, score_type)
         active, visited = np.arange(len(queries)), 0
         while visited < len(forward):
             # A block whose bound equals the k-th score may still hold a smaller id with that score.
@@ -118,11 +115,11 @@ class BlockMaxIndex:
             visited += blocks.shape[1]
             self.blocks_scored += blocks.size
             members = forward[blocks].reshape(len(active), -1, forward.shape[2])
-            scores = (members @ queries[active, :, None])[:, :, 0].astype(np.int64)
+            scores = (members @ queries[active, :, None])[:, :, 0].astype(score_type)
             ids = self._ids[blocks].reshape(scores.shape)
-            scores[self._is_filler[blocks].reshape(scores.shape)] = _NO_SCORE
+            scores[self._is_filler[blocks].reshape(scores.shape)] = no_score
             if own_ids is not None:
-                scores[ids == own_ids[active, None]] = _NO_SCORE
+                scores[ids == own_ids[active, None]] = no_score
             improves = scores.max(axis=1) >= best_scores[active, -1]
             rows = active[improves]
             ids, scores = np.hstack([best_ids[rows], ids[improves]]), np.hstack([best_scores[rows], scores[improves]])
@@ -133,11 +130,12 @@ class BlockMaxIndex:
 
 def _like_together(vectors: np.ndarray, block_size: int) -> np.ndarray:
     """An order that makes block bounds tight: every range is halved along the line between two far-apart members."""
+    scaled = (vectors / np.abs(vectors).max(initial=1)).astype(np.float32)
     order, unsorted = np.arange(len(vectors)), [(0, len(vectors))]
     while unsorted:
         start, end = unsorted.pop()
         if end - start > block_size:
-            points = vectors[order[start:end]].astype(np.float32)
+            points = scaled[order[start:end]]
             one = points[np.square(points - points[0]).sum(axis=1).argmax()]
             other = points[np.square(points - one).sum(axis=1).argmax()]
             order[start:end] = order[start:end][np.argsort(points @ (one - other))]
@@ -146,16 +144,32 @@ def _like_together(vectors: np.ndarray, block_size: int) -> np.ndarray:
     return order
 
 
-def _each_below(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
+def _by_magnitude(rows: pa.Table | pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The distinct ids with the greatest vector of each, the ordinary ones apart from any outsized ones."""
+    ids, matrix = rows["vec_id"].to_numpy(), arrays.matrix_of(rows["vector"])
+    if len(np.unique(ids)) < len(ids):
+        # As in Spark's order of arrays, a missing component is less than any other.
+        is_missing = np.arange(matrix.shape[1]) >= arrays.flat_lists(rows["vector"])[1][:, None]
+        order = np.lexsort([*np.where(is_missing, np.inf, -matrix).T[::-1], ids])
+        chosen = order[arrays.changes(ids[order])]
+        ids, matrix = ids[chosen], matrix[chosen]
+    is_outsized = np.abs(matrix).max(axis=1) >= _OUTSIZED
+    return [(ids[own], matrix[own]) for own in (~is_outsized, is_outsized) if own.any()]
+
+
+def _exact(values: np.ndarray, largest_sum: float) -> np.ndarray:
+    """Whole numbers in the fastest type in which sums of that size are exact."""
+    if largest_sum < 1 << 62:
+        return values.astype(np.float32 if largest_sum < 1 << 24 else np.int64)
+    return np.frompyfunc(int, 1, 1)(values)
+
+
+def _no_score(score_type: np.dtype | type) -> float:
+    return -np.inf if np.dtype(score_type).hasobject else _LONG.min + 1
 
 
-def _as_matrix(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in order and the greatest vector of each. All rows of an id are in the same group."""
-    values, lengths = arrays.flat_lists(table["vector"])
-    matrix = np.zeros((len(table), width), np.int64)
-    matrix[np.arange(width) < lengths[:, None]] = values.to_numpy()
-    ids = table["vec_id"].to_numpy()
-    order = np.lexsort([*-matrix.T[::-1], ids])
-    chosen = order[arrays.changes(ids[order])]
-    return ids[chosen], matrix[chosen]
+def _as_longs(scores: np.ndarray) -> pa.Array:
+    """A score too high for 64 bits would be a best one. One too low becomes null, as other shards may yet beat it."""
+    if (scores > _LONG.max).any():
+        raise OverflowError(_OVERFLOW)
+    return pa.array(np.maximum(scores, _LONG.min).astype(np.int64), mask=scores < _LONG.min)

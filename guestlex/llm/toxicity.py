@@ -105,7 +105,7 @@ def grade_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows of ``documents``, with all their columns, that are not toxic."""
-    return tasks.without_ids(documents, grade_toxicity(documents, model, threshold).where("is_toxic"))
+    return tasks.without_ids(documents, lambda: grade_toxicity(documents, model, threshold).where("is_toxic"))
 
 
 def _feature_hashes(words: hashing.Words) -> tuple[np.ndarray, np.ndarray]:

@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from guestlex.llm import queries, queries_sql
 from guestlex.llm.top_k import BlockMaxIndex, quantize, top_k_search
 from guestlex.operators.reports import small_table
-from tests.helpers import rows
+from tests.helpers import physical_plan, rows
 from tests.llm.corpus import ask_duckdb, with_clashing_columns
 
 
@@ -55,9 +56,38 @@ def test_most_blocks_are_skipped_where_like_vectors_have_scattered_ids():
 
 
 def test_unusable_vectors_take_no_part(spark):
-    unusable = [None, [None, 1.0], [math.nan], [math.inf], [-math.inf], [1e30]]
-    given_rows = [*enumerate(unusable), (None, [1.0]), (10, [-0.001, 0.999]), (11, [])]
-    assert rows(quantize(embeddings(spark, given_rows))) == [(10, [-1, 255]), (11, [])]
+    unusable = [None, [None, 1.0], [math.nan], [math.inf], [-math.inf]]
+    given_rows = [*enumerate(unusable), (None, [1.0]), (10, [-0.001, 0.999]), (11, []), (12, [2.0**100])]
+    assert rows(quantize(embeddings(spark, given_rows))) == [(10, [-1, 255]), (11, []), (12, [2**108])]
+
+
+def test_huge_components_are_scored_exactly(spark):
+    def search(vectors, k):
+        table = quantize(embeddings(spark, vectors.items()))
+        return rows(top_k_search(table.where("vec_id % 50 = 0"), table, k))
+
+    assert search({0: [1, 0], 1: [1e7, 0], 2: [0.5, 0], 50: [0, 1e7]}, k=5) == [
+        *[(0, 1, 1, 655_360_000_000), (0, 2, 2, 32_768), (0, 3, 50, 0)],
+        *[(50, 1, 0, 0), (50, 2, 1, 0), (50, 3, 2, 0)],
+    ]
+    huge = 2.0**120
+    cancelling = {0: [huge, huge, 1], 1: [huge, -huge, 3], 2: [-huge, 0, 0], 3: [0, 0, 2]}
+    assert search(cancelling, k=2) == [(0, 1, 1, 3 * 65_536), (0, 2, 3, 2 * 65_536)]
+    for vectors in (cancelling, {0: [huge], 1: [1]}):
+        with pytest.raises(PySparkException, match="does not fit 64 bits"):
+            search(vectors, k=3)
+
+
+def test_very_wide_vectors(spark):
+    vectors = dict(enumerate(np.random.default_rng(17).integers(-(1 << 20), 1 << 20, (6, 50_000)).tolist()))
+    table = quantize(embeddings(spark, vectors.items()), scale=1)
+    assert rows(top_k_search(table, table, k=2, block_size=2)) == brute_force(vectors, 2)
+
+
+def test_each_vector_is_shuffled_once_however_many_queries_there_are(spark):
+    table = quantize(embeddings(spark, [(key, [key, 1]) for key in range(300)]))
+    plan = physical_plan(top_k_search(table, table, shard_values=100))
+    assert plan.count("Exchange") == 2 and "Generate" not in plan
 
 
 @pytest.mark.parametrize("count", [0, 1, 3, 150])
