@@ -4,6 +4,9 @@ One filter has the bits of the lines seen once, the other the bits that were set
 whose bits are all in the second can be a repeat, and only the text of such lines is shuffled and
 compared. All bits of a line lie in one 64-bit word (Putze et al., 2007), so the filters can be built,
 stored and probed in shards, and grow with the corpus without ever being in one place.
+
+The documents themselves never move. What is found out about their lines is stored by the place of each
+document in its file, and the task that reads that stretch of the file again reads its own notes too.
 """
 
 from collections.abc import Iterator
@@ -17,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guestlex.llm import arrays, hashing, tasks
-from guestlex.operators.layout import broadcast_if_small, join_skewed, spread
+from guestlex.llm.side_tables import RowNotes, addressable
+from guestlex.operators.layout import join_skewed, spread
 
 _WHITE_SPACE = " \t\n\v\f\r"
 # A line sets one bit in each of this many equal parts of its word.
@@ -25,6 +29,7 @@ _LANES = 4
 _BITS_PER_LINE = 16
 _SHARD_LINES = 1 << 18
 _BUFFERED_BYTES = 16 << 20
+_ADDRESS = ["part", "row"]
 
 
 def remove_repeated_lines(
@@ -43,9 +48,11 @@ def remove_repeated_lines(
     A null or empty text is one empty line, and a row without an id is left out. Rows with the same
     id count as one document. ``bits_per_line`` sizes the filters: it affects the cost, never the result.
     """
-    texts = tasks.versioned_texts(spread(documents, "doc_id"))
-    marked = _with_line_numbers(texts, _lines_to_drop(texts, min_chars, min_documents, keep, bits_per_line), "left")
-    text, dropped = F.col("text"), F.col("lines")
+    documents, address = addressable(tasks.texts_of(documents))
+    texts = spread(documents.select("*", *address), "doc_id")
+    numbers = _line_numbers(_lines_to_drop(texts, min_chars, min_documents, keep, bits_per_line))
+    text, dropped = F.col("text"), F.col("dropped")
+    marked = texts.withColumn("dropped", numbers.column(list(map(F.col, _ADDRESS))))
     return marked.select(
         "doc_id",
         _without_lines(text, dropped).alias("text"),
@@ -55,42 +62,59 @@ def remove_repeated_lines(
 
 
 def without_repeated_lines(
-    documents: DataFrame, min_chars: int = 40, min_documents: int = 5, keep: Literal["first", "last"] = "first"
+    documents: DataFrame,
+    min_chars: int = 40,
+    min_documents: int = 5,
+    keep: Literal["first", "last"] = "first",
+    drop_remnants: bool = False,
 ) -> DataFrame:
-    """All rows and columns of ``documents``, with the lines gone that :func:`remove_repeated_lines` drops."""
-    texts = tasks.versioned_texts(spread(documents, "doc_id"))
-    numbers = _line_numbers(_lines_to_drop(texts, min_chars, min_documents, keep, _BITS_PER_LINE))
-    text = documents["text"]
-    is_same_text = [documents["doc_id"] == numbers["doc_id"], F.xxhash64(text) == numbers["version"]]
-    cleaned = documents.join(numbers, is_same_text, "left").withColumn("text", _without_lines(text, numbers["lines"]))
-    return cleaned.drop(*(numbers[name] for name in numbers.columns))
+    """All rows and columns of ``documents``, with the lines gone that :func:`remove_repeated_lines` drops.
+
+    Of a group of copies that leaves one document and scraps of the others, which no longer resemble it.
+    ``drop_remnants`` therefore also drops a row that loses all but white space, and one that loses to a
+    single other document lines that make up over half of each of the two.
+    """
+    documents, address = addressable(documents)
+    texts = spread(tasks.texts_of(documents, *address), "doc_id")
+    losses = RowNotes(_losses(_lines_to_drop(texts, min_chars, min_documents, keep, _BITS_PER_LINE)))
+    marked = documents.select(F.struct("*").alias("given"), losses.column(address).alias("loss"))
+    if drop_remnants:
+        marked = marked.where(~F.col("loss.is_remnant").eqNullSafe(True))
+    cleaned = F.col("given").withField("text", _without_lines(F.col("given.text"), F.col("loss.lines")))
+    return marked.select(cleaned.alias("cleaned")).select("cleaned.*")
 
 
 def _lines_to_drop(texts: DataFrame, min_chars: int, min_documents: int, keep: str, bits_per_line: float) -> DataFrame:
+    """Each ``line`` by address and number, with its ``key``, its document's ``size`` and the ``keeper``."""
     if min_documents < 2 or keep not in ("first", "last"):
         raise ValueError('min_documents must be at least 2, and keep "first" or "last"')
     hashed = tasks.map_texts(texts, partial(_hash_lines, min_chars=min_chars), _line_schema("hash long, bits long"))
-    suspects = _suspected_repeats(tasks.settle(hashed), bits_per_line)
-    lines = tasks.map_texts(_with_line_numbers(texts, suspects, "inner"), _chosen_keys, _line_schema("key string"))
-    lines = tasks.settle(lines)
+    suspects = _line_numbers(_suspected_repeats(tasks.settle(hashed), bits_per_line))
+    schema = _line_schema("key string, doc_id long, size long")
+    lines = tasks.settle(tasks.map_texts(texts, partial(_chosen_keys, chosen=suspects), schema))
 
-    keeper = F.min("doc_id") if keep == "first" else F.max("doc_id")
+    keeper = (F.min if keep == "first" else F.max)(F.struct("doc_id", "size"))
     keepers = lines.groupBy("key").agg(F.when(F.count_distinct("doc_id") >= min_documents, keeper).alias("keeper"))
     confirmed = join_skewed(lines, tasks.settle(keepers.dropna()), ["key"], by="doc_id")
-    return confirmed.where(F.col("doc_id") != F.col("keeper"))
+    return confirmed.where(F.col("doc_id") != F.col("keeper.doc_id"))
 
 
 def _line_schema(further: str) -> str:
-    return f"doc_id long, version long, line int, {further}"
+    return f"part long, row long, line int, {further}"
 
 
-def _line_numbers(lines: DataFrame) -> DataFrame:
-    numbers = lines.groupBy(*tasks.TEXT_KEY).agg(F.sort_array(F.collect_set("line")).alias("lines"))
-    return broadcast_if_small(tasks.settle(numbers))
+def _line_numbers(lines: DataFrame) -> RowNotes:
+    return RowNotes(lines.repartition("part").groupBy(_ADDRESS).agg(F.sort_array(F.collect_list("line")).alias("note")))
 
 
-def _with_line_numbers(texts: DataFrame, lines: DataFrame, how: str) -> DataFrame:
-    return texts.join(_line_numbers(lines), tasks.TEXT_KEY, how)
+def _losses(lines: DataFrame) -> DataFrame:
+    """A note for each document with the ``lines`` that it loses, and whether what stays ``is_remnant``."""
+    size, lost = F.col("size"), F.col("lost")
+    by_keeper = lines.withColumn("lost", F.length("key")).repartition("part").groupBy(*_ADDRESS, size, "keeper")
+    by_keeper = by_keeper.agg(F.collect_list("line").alias("lines"), F.sum(lost).alias("lost"))
+    is_remnant = (F.sum(lost) == size) | F.bool_or(2 * lost > F.greatest(size, "keeper.size"))
+    note = F.struct(F.flatten(F.collect_list("lines")).alias("lines"), is_remnant.alias("is_remnant"))
+    return by_keeper.groupBy(*_ADDRESS, size).agg(note.alias("note"))
 
 
 def _without_lines(text: Column, dropped: Column) -> Column:
@@ -113,7 +137,7 @@ def _suspected_repeats(hashed: DataFrame, bits_per_line: float) -> DataFrame:
         "shard long, words binary, once binary, twice binary",
     )
     seen_twice = tasks.settle(tasks.map_groups(partial_filters, ["shard"], _merge_shard, "word long, twice long"))
-    probed = join_skewed(lines, seen_twice, ["word"], by="doc_id")
+    probed = join_skewed(lines, seen_twice, ["word"], by="row")
     return probed.where(F.col("twice").bitwiseAND(F.col("bits")) == F.col("bits"))
 
 
@@ -166,13 +190,16 @@ def _hash_lines(batch: pa.RecordBatch, min_chars: int) -> tuple:
     for lane in range(0, 64, width):
         bits |= np.uint64(1 << lane) << (choices >> lane) % width
     rows = np.searchsorted(offsets, long_enough, "right") - 1
-    ids = (batch[name].take(rows) for name in tasks.TEXT_KEY)
-    return *ids, long_enough - offsets[rows], hashes.view(np.int64), bits.view(np.int64)
+    address = (batch[name].take(rows) for name in _ADDRESS)
+    return *address, long_enough - offsets[rows], hashes.view(np.int64), bits.view(np.int64)
 
 
-def _chosen_keys(batch: pa.RecordBatch) -> tuple:
+def _chosen_keys(batch: pa.RecordBatch, chosen: RowNotes) -> tuple:
+    """The size of a document is the length of all its keys."""
     lines, offsets = _split(batch)
-    numbers, counts = arrays.flat_lists(batch["lines"])
+    keys = _keys(lines)
+    sizes = np.add.reduceat(pc.utf8_length(keys).to_numpy(), offsets[:-1])
+    numbers, counts = arrays.flat_lists(chosen.of(*(batch[name] for name in _ADDRESS)))
     rows = arrays.owners_of(counts)
-    ids = (batch[name].take(rows) for name in tasks.TEXT_KEY)
-    return *ids, numbers, _keys(lines.take(offsets[rows] + numbers.to_numpy()))
+    *address, ids = (batch[name].take(rows) for name in (*_ADDRESS, "doc_id"))
+    return *address, numbers, keys.take(offsets[rows] + numbers.to_numpy()), ids, sizes[rows]

@@ -1,13 +1,15 @@
 """The removal of lines that many documents share."""
 
 import random
+from collections import defaultdict
 
 import pytest
 
 from guestlex.llm import line_dedup, queries, queries_sql
 from guestlex.llm.line_dedup import remove_repeated_lines, without_repeated_lines
-from tests.helpers import in_order, rows
-from tests.llm.corpus import ODD_TEXTS, ask_duckdb, documents, prose
+from guestlex.session import default_setting
+from tests.helpers import in_order, physical_plan, rows, shuffle_writes
+from tests.llm.corpus import ODD_TEXTS, ask_duckdb, documents, prose, stored_rows
 
 SHARED, TOO_SHORT, TOO_RARE = "shared é" * 5, "é" * 39, "in only four documents, however often in one"
 TEXTS = [
@@ -22,6 +24,25 @@ TEXTS = [
 ]
 
 
+def brute_force(texts):
+    """The result for ``keep="last"``."""
+
+    def key_of(line):
+        return line.encode().strip().lower().decode()
+
+    split, holders = [(doc_id, (text or "").split("\n")) for doc_id, text in texts], defaultdict(set)
+    for doc_id, lines in split:
+        for line in lines:
+            holders[key_of(line)].add(doc_id)
+    keepers = {key: max(ids) for key, ids in holders.items() if len(key) >= 40 and len(ids) >= 5}
+    found = []
+    for doc_id, lines in split:
+        dropped = [number for number, line in enumerate(lines) if keepers.get(key_of(line), doc_id) != doc_id]
+        kept = "\n".join(line for number, line in enumerate(lines) if number not in dropped)
+        found.append((doc_id, kept, len(lines), dropped))
+    return in_order(found)
+
+
 def test_shared_lines_stay_only_in_the_first_document(spark):
     assert rows(remove_repeated_lines(documents(spark, TEXTS))) == [
         (1, TEXTS[0][1], 3, []),
@@ -48,13 +69,13 @@ def test_the_filters_suspect_every_repeat_and_few_other_lines(spark, monkeypatch
 
     def recording(*arguments):
         found = find(*arguments)
-        suspects.update(rows(found, "doc_id", "line"))
+        suspects.update(rows(found, "part", "row", "line"))
         return found
 
     monkeypatch.setattr(line_dedup, "_suspected_repeats", recording)
     texts = ["\n".join([f"{SHARED}{n // 2}", *(prose(generator, 12) for _ in range(50))]) for n in range(100)]
     remove_repeated_lines(documents(spark, enumerate(texts)).repartition(7))
-    assert suspects >= {(number, 0) for number in range(100)} and len(suspects) < 100 + 0.02 * 5000
+    assert sum(line == 0 for *_, line in suspects) == 100 and len(suspects) < 100 + 0.02 * 5000
 
 
 def test_all_rows_and_columns_can_be_kept(spark):
@@ -67,6 +88,35 @@ def test_all_rows_and_columns_can_be_kept(spark):
     )
 
 
+@pytest.mark.parametrize("clean", [remove_repeated_lines, without_repeated_lines])
+def test_unsuspected_text_is_not_shuffled_even_without_broadcasts(spark, tmp_path, without_broadcasts, clean):
+    generator = random.Random(7)
+    texts = list(enumerate(f"{generator.randbytes(5000).hex()}\n{SHARED}{number % 9}" for number in range(600)))
+    documents(spark, texts).write.option("parquet.block.size", 100_000).parquet(folder := str(tmp_path / "stored"))
+    stored = spark.read.parquet(folder)
+    with pytest.MonkeyPatch.context() as patched, shuffle_writes(spark, tmp_path / "log") as shuffled:
+        # A small input is otherwise dealt out to keep the cores busy.
+        patched.setattr(line_dedup, "spread", lambda frame, key: frame)
+        cleaned = clean(stored, keep="last").select("doc_id", "text")
+        with default_setting(spark, "spark.sql.files.maxPartitionBytes", "300000"):
+            assert rows(cleaned) == [row[:2] for row in brute_force(texts)]
+    assert "Exchange" not in physical_plan(cleaned)
+    assert sum(shuffled) < 0.05 * sum(len(text) for _, text in texts)
+
+
+def test_remnants_of_copies_can_be_dropped_and_short_pages_with_boilerplate_stay(spark):
+    generator = random.Random(8)
+    article, licence = "\n".join(prose(generator, 12) for _ in range(6)), prose(generator, 40)
+    copies = [article, f" \n{article}\n", *(f"{article}\n{prose(generator, 12)}" for _ in range(4))]
+    pages = [licence, *(f"{licence}\nshort {number}" for number in range(4)), f"{licence}\n{prose(generator, 60)}"]
+    cleaned = without_repeated_lines(documents(spark, enumerate([*copies, *pages, " ", None])), 40, 5, "last", True)
+    assert rows(cleaned, "doc_id", "text") == [
+        (5, copies[-1]),
+        *((7 + number, f"short {number}") for number in range(4)),
+        *enumerate([pages[-1], " ", None], 11),
+    ]
+
+
 def test_no_documents_give_no_rows_and_wrong_options_are_refused(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="at least 2"):
@@ -76,3 +126,9 @@ def test_no_documents_give_no_rows_and_wrong_options_are_refused(spark):
 def test_the_stored_documents_match_the_sql(spark, stored_folder):
     expected = ask_duckdb(stored_folder, "documents", queries_sql.REPEATED_LINES)
     assert rows(queries.repeated_lines(spark, stored_folder)) == expected
+
+
+def test_stored_documents_with_holes_and_repeated_rows_match_brute_force(spark, stored_folder):
+    stored = stored_rows(stored_folder, "documents", "doc_id", "text")
+    texts = [(doc_id, text if doc_id % 17 else None) for doc_id, text in stored] + stored[::9]
+    assert rows(remove_repeated_lines(documents(spark, texts), keep="last")) == brute_force(texts)
