@@ -93,10 +93,10 @@ def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each page as it is read back from WARC archives in which equal payloads are stored once."""
+    """Each page as it is read back from WARC archives in which equal payloads are stored once. A gap is an error."""
     archives = storage.session_folder(spark, "archives")
     warc.write_archives(read_table(spark, folder, "pages"), archives, min_revisit_bytes=0)
-    return warc.salvage_archives(spark, archives, with_payloads=False).records.select(
+    return warc.salvage_archives(spark, archives, with_payloads=False).complete_records().select(
         warc.page_id_of("record_id").alias("page_id"),
         "payload_bytes",
         "payload_digest",

@@ -43,6 +43,12 @@ class Salvage(NamedTuple):
     records: DataFrame
     gaps: DataFrame
 
+    def complete_records(self) -> DataFrame:
+        """The records, for a caller who can spare none: any gap raises :class:`OSError`."""
+        if gap := self.gaps.first():
+            raise OSError(f"{gap.file} is damaged from byte {gap.start} to {gap.end}: {gap.reason}")
+        return self.records
+
 
 def write_archives(
     pages: DataFrame,
@@ -56,7 +62,8 @@ def write_archives(
     Of the pages with one payload of ``min_revisit_bytes`` or more, that with the largest id gets a
     response and the others a revisit of it. A null ``html`` is an empty payload, a page without a
     ``url`` is addressed by its record id, a row without an id is left out, and a repeated row is
-    written again. Returns the ``file``, ``n_records`` and ``n_bytes`` of each archive.
+    written again. A page of any length that Spark can hold is one record, and is read back whole.
+    Returns the ``file``, ``n_records`` and ``n_bytes`` of each archive.
 
     A file gets its name only once it is complete, and a task that is run again writes the same
     files, so a lost executor leaves neither partial nor double records.
@@ -129,9 +136,11 @@ def scan_archives(
     return (_without_overlaps(entries) if are_files_cut else entries).drop("split")
 
 
-def salvage_archives(spark: SparkSession, location: str, with_payloads: bool = True) -> Salvage:
+def salvage_archives(
+    spark: SparkSession, location: str, with_payloads: bool = True, max_record_bytes: int = MAX_RECORD_BYTES
+) -> Salvage:
     """Scan the archives once, and store their intact records apart from the log of quarantined gaps."""
-    entries = scan_archives(spark, location, with_payloads=with_payloads)
+    entries = scan_archives(spark, location, max_record_bytes, with_payloads=with_payloads)
     is_gap = F.col("reason").isNotNull()
     gaps = entries.where(is_gap).select("file", "start", "end", "reason")
     return Salvage(entries.where(~is_gap).drop("reason"), gaps)

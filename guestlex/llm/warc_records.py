@@ -2,24 +2,34 @@
 
 import base64
 import hashlib
+import math
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import suppress
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
 
-MAX_RECORD_BYTES = 256 << 20
+# Spark cannot hold a larger value.
+MAX_RECORD_BYTES = (1 << 31) - 1
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
+_VERSION_BYTES = len(b"WARC/1.1\r\n")
 _RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _MEMBER_START = re.compile(re.escape(_GZIP_MAGIC))
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _MAX_HEADER_BYTES = 1 << 20
 _READ_BYTES = 1 << 20
+# Bytes are searched and inflated this many at a time.
+_STEP_BYTES = 1 << 14
+# A member with more content than this is inflated twice, to check it and to read it, rather than held.
+_HELD_MEMBER_BYTES = 16 << 20
+_CORRUPT, _TRUNCATED, _WRONG_LENGTH = "corrupt gzip member", "truncated gzip member", "wrong length"
 
 
 class Record(NamedTuple):
@@ -39,6 +49,14 @@ class Gap(NamedTuple):
     reason: str
 
 
+class _Intact(NamedTuple):
+    """A plain record, or a gzip member of nothing but intact records."""
+
+    start: int
+    end: int
+    records: Iterable[Record]
+
+
 class _Damaged(Exception):
     pass
 
@@ -62,16 +80,18 @@ class SalvageReader:
     lines, and pass its gzip checksum and block digest if it has them. After a failure, the reader
     searches on from the next byte for a gzip member or version line at which all of that holds. In a
     file whose first intact record is a member only members are looked for, so that a record quoted in
-    a page is not taken for one. Only one member or record is in memory at a time.
+    a page is not taken for one.
+
+    A member may hold any number of records, as when a whole file was compressed at once, and they all
+    have its place in the file. If it is damaged it becomes part of a gap, but its records that can be
+    verified are still recovered, with the place of that gap. Members are parsed as they are inflated,
+    so their size is not limited by memory.
     """
 
     def __init__(self, file: pa.NativeFile, max_record_bytes: int = MAX_RECORD_BYTES):
         self._file, self._size, self._max_bytes = file, file.size(), max_record_bytes
         self._held_from, self._held = 0, b""
-        self._start_pattern = _RECORD_START
-        opening, _ = self._next_records(0, _READ_BYTES)
-        if opening and self._read(opening[0].start, 3) == _GZIP_MAGIC:
-            self._start_pattern = _MEMBER_START
+        self._start_pattern = _MEMBER_START if self._opens_with_member() else _RECORD_START
 
     def __iter__(self) -> Iterator[Record | Gap]:
         return self.split(0, self._size)
@@ -84,29 +104,38 @@ class SalvageReader:
         """
         position = first
         if first:
-            records, _ = self._next_records(first, end)
-            yield from records
-            position = records[-1].end if records else self._size
+            intact, _ = self._next_intact(first, end)
+            yield from intact.records
+            position = intact.end
         while position < self._size:
-            records, failure = self._next_records(position, self._size)
-            start = records[0].start if records else self._size
+            intact, failure = self._next_intact(position, self._size)
             if failure:
-                yield Gap(position, start, failure)
-            if start >= min(end, self._size):
+                gap = Gap(position, intact.start, failure)
+                yield from (record._replace(start=gap.start, end=gap.end) for record in self._recover(gap))
+                yield gap
+            if intact.start >= end:
                 return
-            yield from records
-            position = records[-1].end
-
-    def _next_records(self, position: int, end: int) -> tuple[list[Record], str | None]:
+            yield from intact.records
+            position = intact.end
+
+    def _opens_with_member(self) -> bool:
+        for start in self._starts(_RECORD_START, 0, _READ_BYTES):
+            is_member = self._read(start, 3) == _GZIP_MAGIC
+            content = (_Member(self._read, start, self._size).read, 0) if is_member else (self._read, start)
+            with suppress(_Damaged):
+                self._parse(*content)
+                return is_member
+        return False
+
+    def _next_intact(self, position: int, end: int) -> tuple[_Intact, str | None]:
         """The next intact record or member that starts before ``end``, and the first check to fail on the way."""
-        reason, end = None, min(end, self._size)
-        while position < end:
+        reason = None
+        for start in chain([position], self._starts(self._start_pattern, position + 1, end)):
             try:
-                return self._records_at(position), reason
+                return self._intact_at(start), reason
             except _Damaged as failure:
                 reason = reason or str(failure)
-                position = self._next_start(position + 1, end)
-        return [], reason
+        return _Intact(self._size, self._size, []), reason
 
     def _read(self, start: int, length: int) -> bytes:
         end = min(start + length, self._size)
@@ -114,39 +143,67 @@ class SalvageReader:
             self._held_from, self._held = start, self._file.read_at(max(end - start, _READ_BYTES), start)
         return self._held[start - self._held_from : end - self._held_from] if start < end else b""
 
-    def _next_start(self, position: int, end: int) -> int:
-        step = 1 << 16
-        for start in range(position, end, step):
-            if found := self._start_pattern.search(self._read(start, step + len(b"WARC/1.1\r\n"))):
-                return start + found.start()
-        return end
+    def _starts(self, pattern: re.Pattern, position: int, end: int) -> Iterator[int]:
+        for first in range(position, min(end, self._size), _STEP_BYTES):
+            places = (found.start() for found in pattern.finditer(self._read(first, _STEP_BYTES + _VERSION_BYTES)))
+            yield from (first + place for place in places if place < min(_STEP_BYTES, end - first))
 
-    def _records_at(self, start: int) -> list[Record]:
+    def _intact_at(self, start: int) -> _Intact:
         if self._read(start, 3) != _GZIP_MAGIC:
-            return [self._parse(self._read, start)]
-        content, end = self._inflate(start)
-        records, position = [], 0
-        while position < len(content) or not records:
-            record = self._parse(lambda first, length: content[first : first + length], position)
-            records.append(record._replace(start=start, end=end))
-            position = record.end
-        return records
-
-    def _inflate(self, position: int) -> tuple[bytes, int]:
-        inflater, parts, room = zlib.decompressobj(_GZIP_FORMAT), [], self._max_bytes + 1
-        while not inflater.eof:
-            compressed = self._read(position, 1 << 14)
-            if not compressed:
-                raise _Damaged("truncated gzip member")
-            position += len(compressed)
-            try:
-                parts.append(inflater.decompress(compressed, room))
-            except zlib.error:
-                raise _Damaged("corrupt gzip member") from None
-            room -= len(parts[-1])
-            if not room:
-                raise _Damaged("record too large")
-        return b"".join(parts), position - len(inflater.unused_data)
+            record = self._parse(self._read, start)
+            return _Intact(start, record.end, [record])
+        member, records = _Member(self._read, start, self._size), []
+        try:
+            for number, record in enumerate(self._all_records(member)):
+                if number == 0 or record.end <= _HELD_MEMBER_BYTES:
+                    records.append(record)
+                else:
+                    records = self._all_records(_Member(self._read, start, self._size))
+        except _Damaged as failure:
+            raise _Damaged(member.failure or str(failure)) from None
+        if member.failure:
+            raise _Damaged(member.failure)
+        return _Intact(start, member.end, (record._replace(start=start, end=member.end) for record in records))
+
+    def _all_records(self, member: "_Member") -> Iterator[Record]:
+        position = 0
+        while position == 0 or member.read(position, 1):
+            record = self._parse(member.read, position)
+            member.forget(position := record.end)
+            yield record
+
+    def _recover(self, gap: Gap) -> Iterator[Record]:
+        """The records of the members in a gap. Where the checksum speaks against them, they need a digest."""
+        done = gap.start
+        for start in self._starts(_MEMBER_START, gap.start, gap.end):
+            if start < done:
+                continue
+            trial = _Member(self._read, start, gap.end)
+            trial.skip_to_end()
+            for record in self._findable_records(_Member(self._read, start, gap.end, careful_from=trial.end)):
+                if trial.failure != _CORRUPT or _digest_holds(record.fields, record.block):
+                    done = trial.end
+                    yield record
+
+    def _findable_records(self, member: "_Member") -> Iterator[Record]:
+        position = 0
+        while window := member.read(position, _STEP_BYTES + _VERSION_BYTES):
+            found = _VERSION_LINE.search(window)
+            position += found.start() if found else min(len(window), _STEP_BYTES)
+            if found:
+                try:
+                    record = self._parse(member.read, position)
+                except _Damaged as failure:
+                    # What follows the header of a record that breaks off is its own payload.
+                    if member.failure and str(failure) == _WRONG_LENGTH:
+                        return
+                    position += 1
+                else:
+                    # No digest covers a header, so a record with a member to itself stands or falls with that.
+                    if record.start or member.read(record.end, 1):
+                        yield record
+                    position = record.end
+            member.forget(position)
 
     def _parse(self, read, start: int) -> Record:
         head = read(start, 2048)
@@ -160,13 +217,56 @@ class SalvageReader:
         if length > self._max_bytes:
             raise _Damaged("record too large")
         if read(first + length, len(_BLANK_LINE)) != _BLANK_LINE:
-            raise _Damaged("wrong length")
+            raise _Damaged(_WRONG_LENGTH)
         block = read(first, length)
-        if not _digest_holds(fields.get("warc-block-digest", ""), block):
+        if _digest_holds(fields, block) is False:
             raise _Damaged("wrong block digest")
         return Record(start, first + length + len(_BLANK_LINE), fields, block)
 
 
+class _Member:
+    """The content of the gzip member at ``start``, inflated only as far as it is read and not beyond ``limit``.
+
+    ``end`` is how far the file has been taken in, and ``failure`` why the content stopped early. A step
+    that fails gives nothing, so from ``careful_from`` on the steps are single bytes.
+    """
+
+    def __init__(self, read: Callable[[int, int], bytes], start: int, limit: int, careful_from: float = math.inf):
+        self._read_file, self._limit, self._careful_from = read, limit, careful_from
+        self._inflater = zlib.decompressobj(_GZIP_FORMAT)
+        self._held_from, self._held = 0, bytearray()
+        self.end, self.failure = start, None
+
+    def read(self, start: int, length: int) -> bytes:
+        first = start - self._held_from
+        while len(self._held) < first + length and self._inflate():
+            pass
+        return bytes(memoryview(self._held)[first : first + length])
+
+    def forget(self, before: int) -> None:
+        del self._held[: before - self._held_from]
+        self._held_from = before
+
+    def skip_to_end(self) -> None:
+        while self._inflate():
+            self.forget(self._held_from + len(self._held))
+
+    def _inflate(self) -> bool:
+        if self._inflater.eof or self.failure:
+            return False
+        step = _STEP_BYTES if self.end < self._careful_from else 1
+        if not (compressed := self._read_file(self.end, min(step, self._limit - self.end))):
+            self.failure = _TRUNCATED
+            return False
+        try:
+            self._held += self._inflater.decompress(compressed)
+        except zlib.error:
+            self.failure = _CORRUPT
+            return False
+        self.end += len(compressed) - len(self._inflater.unused_data)
+        return True
+
+
 def _header_fields(header: bytes) -> dict[str, str]:
     """The named fields, or none if a line is malformed or, as when a cut header runs into the next, comes twice."""
     fields, name = {}, None
@@ -182,10 +282,10 @@ def _header_fields(header: bytes) -> dict[str, str]:
     return fields
 
 
-def _digest_holds(labelled: str, content: bytes) -> bool:
-    """Whether a digest such as ``sha1:...``, in base 32 or 16, is right. One of an unknown kind is not checked."""
-    algorithm, _, stated = labelled.lower().partition(":")
+def _digest_holds(fields: dict[str, str], block: bytes) -> bool | None:
+    """Whether a block digest such as ``sha1:...``, in base 32 or 16, is right. None without one of a known kind."""
+    algorithm, _, stated = fields.get("warc-block-digest", "").lower().partition(":")
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
-        return True
-    digest = hashlib.new(algorithm, content).digest()
+        return None
+    digest = hashlib.new(algorithm, block).digest()
     return stated.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))

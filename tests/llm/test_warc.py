@@ -4,6 +4,8 @@ import base64
 import gzip
 import hashlib
 import random
+import re
+import tracemalloc
 from itertools import accumulate
 
 import pyarrow as pa
@@ -59,7 +61,8 @@ def test_any_damage_costs_only_the_records_that_it_touches(level, place, n_lost,
         (None, lambda record: record[:-20], "wrong length"),
         (None, lambda record: record.replace(BLOCKS[1], BLOCKS[1].upper()), "wrong block digest"),
         (6, lambda record: record[:-8] + bytes(8), "corrupt gzip member"),
-        (6, lambda record: gzip.compress(bytes(100_000)), "record too large"),
+        (6, lambda record: gzip.compress(bytes(100_000)), "no version line"),
+        (6, lambda record: record_of(bytes(100_000), 6), "record too large"),
     ],
 )
 def test_a_gap_is_logged_with_its_bytes_and_its_reason(level, damage, reason):
@@ -75,6 +78,39 @@ def test_quoted_records_long_gaps_and_shared_members():
     assert salvage(b"") == []
 
 
+def test_a_file_compressed_as_a_whole_is_read_in_little_memory_however_large_it_is(tmp_path):
+    block = (BLOCKS[0] * 5000)[: 1 << 20]
+    with gzip.open(tmp_path / "whole", "wb", compresslevel=1) as file:
+        file.writelines([record_of(block, None)] * 260)
+    tracemalloc.start()
+    with pa.OSFile(str(tmp_path / "whole")) as file:
+        assert [entry.block == block for entry in SalvageReader(file)] == [True] * 260
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 40 << 20
+
+
+def test_records_are_recovered_from_inside_a_damaged_member():
+    blocks = [prose(random.Random(number), 40).encode() for number in range(1000)]
+    plain, after = b"".join(record_of(block, None) for block in blocks), record_of(b"after", 6)
+    whole = gzip.compress(plain)
+    undigested = gzip.compress(re.sub(rb"WARC-Block-Digest: .*\n", b"", plain))
+    for damaged, recovered, reason in [
+        (whole[:-5], blocks, "truncated gzip member"),
+        (whole[:-20], blocks[:-1], "truncated gzip member"),
+        (undigested[:-20], blocks[:-1], "truncated gzip member"),
+        (whole[:-8] + bytes(8), blocks, "corrupt gzip member"),
+        (undigested[:-8] + bytes(8), [], "corrupt gzip member"),
+        ((whole[:-8] + bytes(8)) * 2, blocks * 2, "corrupt gzip member"),
+        (gzip.compress(plain.replace(blocks[7], b"lost")), blocks[:7] + blocks[8:], "wrong length"),
+        (record_of(plain, 6)[:-50], [], "truncated gzip member"),
+    ]:
+        assert salvage(damaged) == [*recovered, Gap(0, len(damaged), reason)]
+    *recovered, gap, last = salvage(whole[: len(whole) // 2] + after)
+    assert recovered == blocks[: len(recovered)] and len(recovered) > 490
+    assert (gap.end, last) == (len(whole) // 2, b"after")
+
+
 @pytest.mark.parametrize("level", [None, 3])
 def test_odd_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path, level, without_broadcasts):
     long_html, tricky = "é" * 2_000_000, "\r\n\r\nWARC/1.1\r\n"
@@ -105,7 +141,9 @@ def test_a_damaged_archive_gives_its_other_pages_and_a_logged_gap(spark, tmp_pat
     assert gzip.decompress(content := archive.read_bytes()).count(b"WARC/1.1\r\nWARC-Type: response\r\n") == 6
     spans = rows(scan_archives(spark, str(tmp_path)), "start", "end")
     archive.write_bytes(content[: spans[2][0] + 50] + bytes(9) + content[spans[2][0] + 59 : -5])
-    records, gaps = salvage_archives(spark, str(tmp_path))
+    records, gaps = salvaged = salvage_archives(spark, str(tmp_path))
+    with pytest.raises(OSError, match="is damaged from byte"):
+        salvaged.complete_records()
     assert rows(records.select(page_id_of("record_id"))) == [(0,), (1,), (3,), (4,)]
     assert rows(gaps, "start", "end", "reason") == [
         (*spans[2], "corrupt gzip member"),
