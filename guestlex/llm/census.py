@@ -23,6 +23,9 @@ from guestlex.llm.arrays import flat_values, offsets_of, packed, ranges, runs
 BLOCK_BYTES = 4 << 20
 MAX_COUNT = np.iinfo(np.uint16).max
 
+_REPORTS = "bucket long, block long, keys binary, counts binary, holders binary"
+_ANSWERS = "bucket long, block long, flags binary, counts binary, leaders binary"
+
 
 class Occurrences(Protocol):
     """The well-mixed 64-bit ``keys`` of a block, and for each the number of its holder, such as its document."""
@@ -65,11 +68,9 @@ def with_key_counts(
         found = find(block)
         return finish(block, found, _Entries(found.keys, n_blocks).tally(answers, leader_type))
 
-    route = "bucket long, block long"
-    reports = tasks.map_groups(blocks, ["block"], report, f"{route}, keys binary, counts binary, holders binary")
-    answer = partial(_answer, leader_type=leader_type)
-    answers = tasks.map_groups(reports, ["bucket"], answer, f"{route}, flags binary, counts binary, leaders binary")
-    return tasks.map_group_pairs(blocks, answers, ["block"], conclude, schema)
+    reports = tasks.map_groups(blocks, ["block"], report, _REPORTS, n_blocks)
+    answers = tasks.map_groups(reports, ["bucket"], partial(_answer, leader_type=leader_type), _ANSWERS, n_blocks)
+    return tasks.map_group_pairs(blocks, answers, ["block"], conclude, schema, n_blocks)
 
 
 def _in_order(block: pa.Table) -> pa.Table:

@@ -5,13 +5,15 @@ import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from guestlex.llm import queries, queries_sql
+from guestlex.llm import jaccard_join, queries, queries_sql
+from guestlex.llm.bitmap_bound import Bitmaps
 from guestlex.llm.components import component_roots
 from guestlex.llm.divide_skip import InvertedIndex, merge_skip
 from guestlex.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
@@ -94,6 +96,27 @@ def test_the_pairs_are_all_links_between_different_sets(spark, crowded_texts, wi
     assert rows(pairs, "left_id", "right_id", "overlap") == links_of({key: sets[key] for key in firsts.values()}, 0.85)
 
 
+@settings(deadline=None)
+@given(SETS, st.fractions(Fraction(1, 10), 1, max_denominator=12), st.sampled_from([1, 32]))
+def test_the_bitmaps_rule_out_no_similar_pair(sets, threshold, spacing):
+    keys, numbers = np.uint64([key * spacing for terms in sets for key in terms]), np.arange(len(sets))
+    bitmaps = Bitmaps.of(keys, np.array(list(map(len, sets))), 0, threshold)
+    ((_, is_close),) = bitmaps.may_link(numbers, numbers, threshold)
+    assert all(is_close[one, other] for one, other, _ in links_of(dict(enumerate(sets)), threshold))
+
+
+def test_templated_text_is_screened_so_that_few_sets_are_searched_again(spark):
+    generator = random.Random(5)
+    slots = [[prose(generator, 10) for _ in range(4)] for _ in range(12)]
+    texts = [" ".join(map(generator.choice, slots)) for _ in range(700)]
+    texts += [edited(generator, text, 1) for text in texts[:10]] + [text[:-20] for text in texts[10:20]]
+    sets = {doc_id: shingles_of(text, 3) for doc_id, text in enumerate(texts)}
+    with patch.object(jaccard_join, "_search", wraps=jaccard_join._search) as search:
+        groups = near_duplicate_groups(documents(spark, enumerate(texts)), 3, 0.9, tile_size=8)
+    assert dict(rows(groups, "doc_id", "component_id")) == roots_of(sets, links_of(sets, 0.9))
+    assert 0 < search.call_args.args[0].select("doc_id").distinct().count() <= 60
+
+
 def test_a_similarity_of_exactly_the_threshold_links_and_other_columns_stay(spark):
     texts = documents(spark, [(1, "a b c d e f g h i j"), (2, "a b c d e f g h i"), (3, "c d e f g h i j")])
     assert rows(drop_near_duplicates(texts, shingle_words=1, threshold=0.9)) == rows(texts.where("doc_id <> 2"))
