@@ -1,7 +1,8 @@
 """Grading how toxic a text is, by ordinal regression on its words and word stems.
 
-The lowest grade that the examples have means clean. Weights are never negative, and beyond a
-thousand words length no longer dilutes, so a long document with one toxic paragraph is still found.
+The lowest grade that the examples have means clean. A text is read in overlapping windows that cover
+all of it, and is as toxic as the worst of them. Length therefore neither dilutes one toxic paragraph
+nor lets the faint evidence of many clean ones add up.
 """
 
 from dataclasses import dataclass
@@ -24,6 +25,23 @@ _MIN_RATE_RATIO, _MIN_G = 4, 10.83
 _SIEVE_BITS = 22
 # In a text shorter than this, a word counts for more.
 _LONG_TEXT_WORDS = 1000
+# A window starts at every so many words and is twice as long.
+_WINDOW_STRIDE = 100
+
+
+class Windows(NamedTuple):
+    """A row of ``features`` for each window of some texts, and the ``offsets`` of each text's windows."""
+
+    features: SparseRows
+    offsets: np.ndarray
+
+    def worst(self, weights: np.ndarray) -> SparseRows:
+        """A row for each text: the first of its windows with the highest weighted sum."""
+        texts = arrays.owners_of(np.diff(self.offsets))
+        rows, columns, values, _ = self.features
+        chosen = np.lexsort([-self.features.times(weights), texts])[self.offsets[:-1]]
+        kept = chosen[texts[rows]] == rows
+        return SparseRows(texts[rows[kept]], columns[kept], values[kept], (len(chosen), len(weights)))
 
 
 @dataclass(frozen=True)
@@ -38,17 +56,23 @@ class Vocabulary:
         sieve[self.hashes >> 64 - _SIEVE_BITS] = True
         return sieve
 
-    def features(self, texts: pa.Array) -> SparseRows:
-        """A row per text with the count of each feature, scaled up by the square root of how short the text is."""
+    def windows(self, texts: pa.Array) -> Windows:
+        """The count of each feature in each window, scaled up by the square root of how short the text is."""
         words = hashing.plain_words(texts)
-        hashes, rows = _feature_hashes(words)
+        hashes, places = _feature_hashes(words)
         likely = np.flatnonzero(self._sieve[(hashes >> 64 - _SIEVE_BITS).view(np.int64)])
         columns = np.searchsorted(self.hashes[:-1], hashes[likely])
         known = self.hashes[columns] == hashes[likely]
-        entries, counts = np.unique(rows[likely[known]] << 32 | columns[known], return_counts=True)
+        places, lengths = places[likely[known]], np.diff(words.offsets)
+
+        n_windows = np.maximum((lengths - 1) // _WINDOW_STRIDE, 1)
+        offsets, owners = arrays.offsets_of(n_windows), np.searchsorted(words.offsets, places, "right") - 1
+        covering = (places - words.offsets[owners]) // _WINDOW_STRIDE - np.array([[0], [1]])
+        entries = (offsets[owners] + covering) << 32 | columns[known]
+        entries, counts = np.unique(entries[(covering >= 0) & (covering < n_windows[owners])], return_counts=True)
         rows, columns = divmod(entries, 1 << 32)
-        emphasis = np.sqrt(np.maximum(_LONG_TEXT_WORDS / np.diff(words.offsets)[rows], 1))
-        return SparseRows(rows, columns, counts * emphasis, (len(texts), len(self.hashes)))
+        emphasis = np.sqrt(np.maximum(_LONG_TEXT_WORDS / np.repeat(lengths, n_windows)[rows], 1))
+        return Windows(SparseRows(rows, columns, counts * emphasis, (offsets[-1], len(self.hashes))), offsets)
 
 
 class ToxicityModel(NamedTuple):
@@ -61,15 +85,14 @@ def fit_toxicity(
     grades: DataFrame,
     toxic_grades: int = 1,
     max_examples: int = 40_000,
-    max_features: int = 20_000,
     l1: float = 0.2,
     l2: float = 0.1,
 ) -> ToxicityModel:
     """Learn from the texts that ``grades`` gives an integer ``grade`` by ``doc_id``.
 
     At most ``max_examples`` graded documents are used, chosen by a hash of their id. Null grades are
-    ignored, and copies of a text count once, with their highest grade. The ``max_features`` features
-    that go most clearly with toxicity are chosen on Spark, and only those are fetched for the fit.
+    ignored, and copies of a text count once, with their highest grade. Spark finds all features that go
+    with toxicity beyond chance, and each example is fetched as its window with the most of them.
 
     Labels that only tell clean from toxic can be refined: ``toxic_grades`` above 1 splits the toxic
     examples into that many grades of like size, by how much toxic vocabulary they hold.
@@ -78,7 +101,7 @@ def fit_toxicity(
     sample = tasks.settle(graded.orderBy(F.xxhash64("doc_id"), "grade").limit(max_examples))
     examples = tasks.texts_of(documents).join(broadcast_if_small(sample), "doc_id")
     examples = tasks.settle(examples.groupBy("text").agg(F.max("grade").alias("grade")))
-    vocabulary = _choose_features(examples, max_features)
+    vocabulary = _choose_features(examples)
     features, labels = _fetch_examples(examples, vocabulary)
     if toxic_grades > 1:
         labels = _refined(labels, features, toxic_grades)
@@ -95,7 +118,7 @@ def grade_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
 
     def grade(batch: pa.RecordBatch) -> tuple:
         regression = model.regression
-        above = regression.exceedances(model.vocabulary.features(batch["text"]))
+        above = regression.exceedances(model.vocabulary.windows(batch["text"]).worst(regression.weights))
         toxic, median = above.max(axis=1, initial=0), regression.grades[(above > 0.5).sum(axis=1)]
         return batch["doc_id"], toxic > threshold, toxic, regression.expected_grades(above), median
 
@@ -109,17 +132,17 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 
 
 def _feature_hashes(words: hashing.Words) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and the row of each word and each stem."""
-    hashes, rows = [words.hashes()], [arrays.owners_of(np.diff(words.offsets))]
+    """The hash of each word and each stem, and the place of its word among all of the batch."""
+    hashes, places = [words.hashes()], [np.arange(len(words.starts))]
     heads = hashing.octets(words.data)[words.starts]
     for length in _STEM_BYTES:
         chosen = np.flatnonzero(words.lengths >= length)
         hashes.append(hashing.mix(heads[chosen] << 64 - 8 * length))
-        rows.append(rows[0][chosen])
-    return np.concatenate(hashes), np.concatenate(rows)
+        places.append(chosen)
+    return np.concatenate(hashes), np.concatenate(places)
 
 
-def _choose_features(examples: DataFrame, max_features: int) -> Vocabulary:
+def _choose_features(examples: DataFrame) -> Vocabulary:
     by_grade = sorted(examples.groupBy("grade").count().collect())
     if len(by_grade) < 2:
         return Vocabulary(np.zeros(0, np.uint64))
@@ -128,7 +151,9 @@ def _choose_features(examples: DataFrame, max_features: int) -> Vocabulary:
     def count_examples(batches) -> tasks.Parts:
         for batch in batches:
             for portion in tasks.text_portions(batch, 8 * tasks.PORTION_BYTES):
-                hashes, rows = _feature_hashes(hashing.plain_words(portion["text"]))
+                words = hashing.plain_words(portion["text"])
+                hashes, places = _feature_hashes(words)
+                rows = arrays.owners_of(np.diff(words.offsets))[places]
                 uses = pa.table({"feature": hashes.view(np.int64), "row": rows})
                 uses = uses.group_by(uses.column_names, use_threads=False).aggregate([])
                 uses = uses.append_column("toxic", [portion["grade"].to_numpy()[uses["row"].to_numpy()] > clean])
@@ -142,8 +167,8 @@ def _choose_features(examples: DataFrame, max_features: int) -> Vocabulary:
     g -= 2 * _log_likelihood(in_all, n_toxic + n_clean)
     leans_toxic = in_toxic / n_toxic >= _MIN_RATE_RATIO * in_clean / n_clean
     tested = counts.groupBy("feature").agg(F.when(leans_toxic, g).alias("g"))
-    chosen = tested.where(F.col("g") >= _MIN_G).orderBy(F.desc("g"), "feature").take(max_features)
-    return Vocabulary(np.sort(np.array([row.feature for row in chosen], np.int64).view(np.uint64)))
+    chosen = tested.where(F.col("g") >= _MIN_G).toArrow()["feature"]
+    return Vocabulary(np.sort(chosen.to_numpy().view(np.uint64)))
 
 
 def _log_likelihood(hits: Column, trials: int) -> Column:
@@ -153,7 +178,7 @@ def _log_likelihood(hits: Column, trials: int) -> Column:
 
 def _fetch_examples(examples: DataFrame, vocabulary: Vocabulary) -> tuple[SparseRows, np.ndarray]:
     def featurize(batch: pa.RecordBatch) -> tuple:
-        features = vocabulary.features(batch["text"])
+        features = vocabulary.windows(batch["text"]).worst(np.ones(len(vocabulary.hashes)))
         offsets = np.searchsorted(features.rows, np.arange(len(batch) + 1))
         return batch["key"], batch["grade"], *(arrays.listed(part, offsets) for part in features[1:3])
 

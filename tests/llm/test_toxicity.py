@@ -1,16 +1,20 @@
 """Ordinal regression and toxicity grading. The insults are made-up words."""
 
+import math
 import random
+import re
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from guestlex.llm import queries
+from guestlex.llm import hashing, queries
 from guestlex.llm.ordinal import SparseRows, fit_ordinal
 from guestlex.llm.toxicity import drop_toxic, fit_toxicity, grade_toxicity
 from guestlex.operators.reports import small_table
-from tests.helpers import rows
+from tests.helpers import assert_same_rows, rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows
 
 INSULTS = {0: "", 1: "grumbo", 3: "zarkface", 7: "vexmonger"}
@@ -21,6 +25,16 @@ def grades_of(spark, pairs):
     return small_table(spark, pairs, "doc_id long, grade int")
 
 
+@pytest.fixture(scope="module")
+def stored_examples(spark, stored_folder):
+    """The model of the larger stored corpus, and its texts that are labelled clean and toxic."""
+    folder = stored_folder.replace("sf0.01", "sf0.1")
+    texts = dict(stored_rows(folder, "documents", "doc_id", "text"))
+    labels = stored_rows(folder, "labels", "doc_id", "toxic")
+    by_label = ([texts[doc_id] for doc_id, toxic in labels if toxic == wanted] for wanted in (0, 1))
+    return queries.stored_toxicity_model(spark, folder), *by_label
+
+
 def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_grades():
     generator = np.random.default_rng(10)
     matrix = generator.poisson(0.4, (20_000, 4)).astype(float)
@@ -71,3 +85,40 @@ def test_the_stored_labels_are_reproduced(spark, stored_folder):
     labels = stored_rows(stored_folder, "labels", "doc_id", "toxic")
     assert len(found) == len(stored_rows(stored_folder, "documents", "doc_id"))
     assert sum(found[doc_id] == toxic for doc_id, toxic in labels) >= 0.98 * len(labels)
+
+
+def test_probability_and_severity_agree_with_a_plain_loop_over_windows_and_words(spark, stored_examples):
+    model, clean, toxic = stored_examples
+    weights = dict(zip(model.vocabulary.hashes.tolist(), model.regression.weights.tolist()))
+
+    @cache
+    def weight_of(word):
+        stems = [int.from_bytes(word[:size].rjust(8, b"\0"), "little") for size in range(4, min(len(word), 8) + 1)]
+        features = *hashing.value_hashes(pa.array([word])).view(np.uint64), *hashing.mix(np.uint64(stems))
+        return sum(weights.get(int(feature), 0) for feature in features)
+
+    texts, expected = [*clean[:40], *toxic[:40], " ".join(toxic[:30]), ""], []
+    for doc_id, text in enumerate(texts):
+        found = [weight_of(word.encode()) for word in re.findall(r"[^\W_]+", text.lower())]
+        worst = max(sum(found[first : first + 200]) for first in range(0, len(found) + 1, 100))
+        score = worst * math.sqrt(max(1000 / (len(found) or 1), 1))
+        above = [1 / (1 + math.exp(threshold - score)) for threshold in model.regression.thresholds]
+        expected.append((doc_id, above[0], sum(above)))
+    graded = grade_toxicity(documents(spark, enumerate(texts)), model)
+    assert_same_rows(rows(graded, "doc_id", "toxic_probability", "expected_severity"), expected)
+
+
+@pytest.mark.parametrize("n_words", [20_000, 100_000])
+def test_length_neither_makes_clean_text_toxic_nor_hides_a_toxic_passage(spark, stored_examples, n_words):
+    (model, clean, toxic), generator = stored_examples, random.Random(n_words)
+    n_parts = n_words * len(clean) // sum(len(text.split()) for text in clean)
+    severe = grade_toxicity(documents(spark, enumerate(toxic)), model).where("grade = 2")
+    passages = [toxic[doc_id] for (doc_id,) in rows(severe, "doc_id") if len(toxic[doc_id].split()) > 200]
+
+    def n_flagged(insertions):
+        halves = (["\n".join(generator.choices(clean, k=n_parts // 2)) for _ in "ab"] for _ in insertions)
+        texts = documents(spark, enumerate(f"\n{middle}\n".join(pair) for middle, pair in zip(insertions, halves)))
+        return grade_toxicity(texts, model).where("is_toxic").count()
+
+    assert sum(n_flagged([""] * 20) for _ in range(5)) <= 1
+    assert n_flagged(passages[:20]) == 20
