@@ -2,8 +2,10 @@
 
 import random
 import zlib
+from collections import Counter, defaultdict
 
 import pyarrow as pa
+import pytest
 
 from guestlex.llm import queries
 from guestlex.llm.language_id import fit_language_filters, identify_languages
@@ -54,3 +56,25 @@ def test_held_out_stored_documents_get_their_language(spark, stored_folder):
     assert [row[:2] for row in found] == [(key, zlib.crc32(str(key).encode()) % 4 == 2) for key in sorted(truth)]
     is_right = [lang == truth[doc_id] for doc_id, held_out, lang, _ in found if held_out]
     assert sum(is_right) >= 0.97 * len(is_right)
+
+
+def test_the_filters_agree_with_exact_sets_of_ngrams(spark, stored_folder):
+    def ngrams(text):
+        spaced = " ".join("".join(letter if letter.isalpha() else " " for letter in text.lower()).split())
+        found = (f" {spaced} "[first : first + n] for n in range(1, 5) for first in range(len(spaced) + 3 - n))
+        return Counter(gram for gram in found if gram.strip())
+
+    stored, counts = stored_rows(stored_folder, "documents", "lang", "text"), defaultdict(Counter)
+    for lang, text in stored[:300]:
+        counts[lang].update(ngrams(text))
+    totals = {lang: own.total() for lang, own in counts.items()}
+    rates = {lang: Counter({gram: n / totals[lang] for gram, n in own.items()}) for lang, own in counts.items()}
+    members = {
+        lang: {gram for gram, rate in own.items() if rate >= max(1e-6, *(0.2 * one[gram] for one in rates.values()))}
+        for lang, own in rates.items()
+    }
+    texts = [text for _, text in stored[300:450] if ngrams(text)]
+    predicted = fit_language_filters(examples(spark, stored[:300])).predict(pa.array(texts))
+    for grams, lang, score in zip(map(ngrams, texts), *predicted):
+        shares = {name: sum(map(grams.get, own & grams.keys())) / grams.total() for name, own in members.items()}
+        assert [shares[lang], score] == pytest.approx([max(shares.values())] * 2, abs=0.01)
