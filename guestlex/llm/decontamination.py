@@ -17,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from guestlex.functions.columns import or_zero, ratio, total
+from guestlex.functions.columns import or_zero, total
 from guestlex.llm import arrays, hashing, tasks
 from guestlex.llm.alignment import MATCH, local_alignments
 from guestlex.operators.layout import broadcast_if_small, join_skewed, spread
 
-# The size of the sieves that keep most words and n-grams of the corpus out of the joins.
-_SIEVE_BYTES_PER_HASH, _MAX_SIEVE_BYTES = 64, 32 << 20
+# Rates are smoothed as if the corpus had this many other words too, so that a few uses do not make a word common.
+_PRIOR_WORDS = 10_000
+# The candidate items of a document are packed into rows of about this many words.
+_WORDS_PER_ROW = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -58,11 +60,12 @@ def find_leaks(
     Returns ``doc_id``, ``item_id``, the alignment's ``score``, its ``similarity`` as a share of a
     verbatim copy's, and the passage from ``start_word`` up to ``end_word``, counted from 0.
 
-    A seed is rare unless its words are so common in the corpus that they would meet by chance more than
-    once, and at over ``max_seed_rate`` of all positions, counting once for each item that has it. The
-    rarer half of every item's seeds always stay. How often a seed itself occurs plays no part, so a leak
-    cannot hide by being copied many times. An item that is null or shorter than a seed matches nothing,
-    repeated rows count once, and an item without an id is still searched for.
+    A seed is rare unless its words are so common in the corpus that they would meet by chance at over
+    ``max_seed_rate`` of all positions, counting once for each item that has it. Even then, every run of
+    an item that is long enough to count as a copy keeps the rarer half of its seeds, so a verbatim run
+    is found in any corpus, however common its words are. How often a seed itself occurs plays no part,
+    so a leak cannot hide by being copied many times. An item that is null or shorter than a seed matches
+    nothing, repeated rows count once, and an item without an id is still searched for.
     """
     texts = tasks.versioned_texts(spread(documents, "doc_id"))
     given = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna(subset="text")
@@ -72,8 +75,7 @@ def find_leaks(
         "item long, item_id long, words array<long>",
     )
     items = tasks.settle(items)
-    word_rates, n_positions = _word_rates(texts, items)
-    seeds = tasks.settle(_rare_seeds(items, word_rates, rule.seed_words, max(max_seed_rate, 1 / max(n_positions, 1))))
+    seeds = tasks.settle(_rare_seeds(items, _word_rates(texts, items), rule, max_seed_rate))
     hits = tasks.settle(_seed_hits(texts, seeds, rule.seed_words))
 
     candidates = (
@@ -82,9 +84,11 @@ def find_leaks(
         .agg(F.sort_array(F.collect_set(F.struct("position", "seed")))["position"].alias("positions"))
         .where(F.size("positions") >= F.col("needed"))
     )
+    words_so_far = F.sum(F.size("words")).over(Window.partitionBy(*tasks.TEXT_KEY).orderBy("item"))
     per_text = (
         join_skewed(candidates, items, ["item"], by="doc_id")
-        .groupBy(*tasks.TEXT_KEY)
+        .withColumn("portion", F.floor(words_so_far / _WORDS_PER_ROW))
+        .groupBy(*tasks.TEXT_KEY, "portion")
         .agg(F.collect_list(F.struct("item_id", "words", "needed", "positions")).alias("candidates"))
     )
     return tasks.map_texts(
@@ -150,20 +154,9 @@ def _seeds_in(
     return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
-def _sieve(hashes: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
-    """A function for tasks that finds all values of a one-column table in an array, and a few others.
-
-    It holds a bitmap of their low bits. A huge benchmark fills that, which only costs time.
-    """
-    n_bytes = min(1 << (hashes.count() * _SIEVE_BYTES_PER_HASH).bit_length(), _MAX_SIEVE_BYTES)
-    bits = hashes.select(F.pmod(hashes[0], F.lit(8 * n_bytes)).alias("bit"))
-    bitmap = hashes.sparkSession.sparkContext.broadcast(tasks.fetch_bitmap(bits, n_bytes))
-    return lambda values: np.flatnonzero((bitmap.value[(values >> 3) & (n_bytes - 1)] >> (values & 7)) & 1)
-
-
-def _word_rates(texts: DataFrame, items: DataFrame) -> tuple[DataFrame, int]:
-    """The ``rate`` of each ``word`` of the items among all words of the corpus, and how many those are."""
-    sift = _sieve(items.select(F.explode("words")))
+def _word_rates(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """The ``rate`` of each ``word`` of the items among all words of the corpus."""
+    sift = tasks.sieve(items.select(F.explode("words")))
 
     def count(batch: pa.RecordBatch) -> tuple:
         """The words that the sieve holds back are counted together, under the hash 0."""
@@ -174,19 +167,25 @@ def _word_rates(texts: DataFrame, items: DataFrame) -> tuple[DataFrame, int]:
     counts = tasks.map_texts(texts, count, "word long, n long")
     counts = tasks.settle(counts.groupBy("word").agg(F.sum("n").alias("n")))
     n_words = counts.agg(total("n")).first()[0]
-    return counts.select("word", ratio("n", F.lit(n_words)).alias("rate")), n_words
+    return counts.select("word", (F.col("n") / (n_words + _PRIOR_WORDS)).alias("rate"))
 
 
-def _rare_seeds(items: DataFrame, word_rates: DataFrame, n_words: int, max_rate: float) -> DataFrame:
+def _rare_seeds(items: DataFrame, word_rates: DataFrame, rule: MatchRule, max_rate: float) -> DataFrame:
     """Each ``item`` with its rare seeds, and how many of them a passage needs to be aligned with it."""
+    n_words = rule.seed_words
 
     def list_seeds(batch: pa.RecordBatch) -> tuple:
+        """A run has just enough words to count as a copy, and is known by the place of its first."""
         words, lengths = arrays.flat_lists(batch["words"])
         rows, places, seeds = _seeds_in(words.to_numpy().view(np.uint64), arrays.offsets_of(lengths), n_words)
         own_words = arrays.listed(words.take(places.ravel()), n_words * np.arange(len(rows) + 1))
-        return batch["item"].take(rows), seeds, own_words
+        places -= arrays.offsets_of(lengths)[rows, None]
+        run_words = np.ceil(rule.needed_scores(lengths) / MATCH).astype(np.int64).clip(n_words)[rows]
+        first_runs = np.maximum(places[:, -1] - run_words + 1, 0)
+        last_runs = np.minimum(places[:, 0], lengths[rows] - run_words)
+        return batch["item"].take(rows), seeds, own_words, places[:, 0], np.minimum(first_runs, last_runs), last_runs
 
-    schema = "item long, seed long, words array<long>"
+    schema = "item long, seed long, words array<long>, place long, first_run long, last_run long"
     seeds = tasks.settle(tasks.map_partitions(items, partial(map, list_seeds), schema))
     uses = seeds.groupBy("seed", "words").agg(F.count_distinct("item").alias("n_items"))
     rates = (
@@ -194,18 +193,22 @@ def _rare_seeds(items: DataFrame, word_rates: DataFrame, n_words: int, max_rate:
         .groupBy("seed")
         .agg((F.product(or_zero("rate")) * F.max("n_items")).alias("rate"))
     )
-    of_item = Window.partitionBy("item")
+    of_item, of_run = Window.partitionBy("item"), Window.partitionBy("item", "run")
     return (
-        join_skewed(seeds.distinct(), tasks.settle(rates), ["seed"], by="item")
-        .withColumn("is_rare", F.col("rate") <= F.greatest(F.median("rate").over(of_item), F.lit(max_rate)))
+        join_skewed(seeds, tasks.settle(rates), ["seed"], by="item")
+        .repartition("item")
+        .withColumn("run", F.explode(F.sequence("first_run", "last_run")))
+        .withColumn("is_rare", F.col("rate") <= F.greatest(F.median("rate").over(of_run), F.lit(max_rate)))
         .where("is_rare")
-        .select("item", "seed", F.least(F.count("*").over(of_item), F.lit(2)).alias("needed"))
+        .withColumn("in_run", F.size(F.collect_set(F.struct("place", "seed")).over(of_run)))
+        .select("item", "seed", F.least(F.min("in_run").over(of_item), F.lit(2)).alias("needed"))
+        .distinct()
     )
 
 
 def _seed_hits(texts: DataFrame, seeds: DataFrame, n_words: int) -> DataFrame:
     """The n-grams of the texts that may be seeds, with the ``position`` of their first word."""
-    sift = _sieve(seeds.select("seed"))
+    sift = tasks.sieve(seeds.select("seed"))
 
     def find(batch: pa.RecordBatch) -> tuple:
         words = hashing.plain_words(batch["text"])

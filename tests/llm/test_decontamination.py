@@ -29,6 +29,29 @@ def benchmark(spark, items):
     return with_clashing_columns(small_table(spark, items, "item_id long, text string"))
 
 
+def rewritten(generator, item, odds=(6, 1, 1, 2)):
+    """Each word stays, goes, is changed or gets another after it, with these ``odds``."""
+    edits = (generator.choices([[word], [], ["changed"], [word, "added"]], odds)[0] for word in item)
+    return [word for edit in edits for word in edit]
+
+
+def aligning_all_pairs(texts, items):
+    numbers, leaks = {}, set()
+    coded_items, coded_texts = (
+        [np.uint64([numbers.setdefault(word, len(numbers) + 2) for word in text]) for text in side]
+        for side in (items, texts)
+    )
+    for item_id, item in enumerate(coded_items):
+        scores = local_alignments([item] * len(texts), coded_texts)[:, 0]
+        leaks |= {(int(key), item_id) for key in np.flatnonzero(scores >= DEFAULT_RULE.needed_scores(len(item)))}
+    return leaks
+
+
+def leaks_among(spark, texts, items):
+    given_texts, given_items = ([*enumerate(map(" ".join, side))] for side in (texts, items))
+    return set(rows(find_leaks(documents(spark, given_texts), benchmark(spark, given_items)), "doc_id", "item_id"))
+
+
 @settings(deadline=None)
 @given(st.lists(st.tuples(SEQUENCES, SEQUENCES), min_size=1, max_size=6))
 def test_batched_alignment_matches_the_textbook_recurrence(pairs):
@@ -94,23 +117,26 @@ def test_copies_without_three_intact_words_in_a_row_are_found_and_so_are_the_sho
 def test_seeding_loses_next_to_nothing_against_aligning_all_pairs(spark):
     generator = random.Random(15)
     items = [words(generator, generator.randint(12, 40)) for _ in range(10)]
+    copies = (rewritten(generator, generator.choice(items)) for _ in range(600))
+    texts = [[*words(generator, 5), *copy, *words(generator, 5)] for copy in copies]
+    expected, found = aligning_all_pairs(texts, items), leaks_among(spark, texts, items)
+    assert found <= expected and len(found) >= 0.99 * len(expected) > 300
 
-    def rewritten(item):
-        edits = (generator.choices([[word], [], ["changed"], [word, "added"]], [6, 1, 1, 2])[0] for word in item)
-        return [*words(generator, 5), *(word for edit in edits for word in edit), *words(generator, 5)]
 
-    texts, numbers = [rewritten(generator.choice(items)) for _ in range(600)], {}
-    coded_items, coded_texts = (
-        [np.uint64([numbers.setdefault(word, len(numbers) + 2) for word in text]) for text in side]
-        for side in (items, texts)
-    )
-    expected = set()
-    for item_id, item in enumerate(coded_items):
-        scores = local_alignments([item] * len(texts), coded_texts)[:, 0]
-        expected |= {(int(key), item_id) for key in np.flatnonzero(scores >= DEFAULT_RULE.needed_scores(len(item)))}
-    given_texts, given_items = ([*enumerate(map(" ".join, side))] for side in (texts, items))
-    found = set(rows(find_leaks(documents(spark, given_texts), benchmark(spark, given_items)), "doc_id", "item_id"))
-    assert found <= expected and len(found) >= 0.99 * len(expected) > 300
+def test_leaks_of_nothing_but_common_words_are_found_among_over_a_million_of_them(spark, record_property):
+    generator = random.Random(18)
+    common = words(generator, 60)
+    # The rare half of an item must not draw all the seeds away from its common half.
+    items = [generator.choices(common, k=20) + words(generator, number % 2 * 30) for number in range(10)]
+    runs = [(key, item[first : first + 13]) for key, item in enumerate(items) for first in range(len(item) - 12)]
+    edited = [rewritten(generator, generator.choice(items[::2]), [16, 1, 2, 1]) for _ in range(500)]
+    planted = [*(run for _, run in runs), *edited]
+    found = leaks_among(spark, planted + [generator.choices(common, k=30) for _ in range(40_000)], items)
+
+    assert {(key, item_id) for key, (item_id, _) in enumerate(runs)} <= found
+    expected = {(len(runs) + key, item_id) for key, item_id in aligning_all_pairs(edited, items)}
+    record_property("recall", recall := len(found & expected) / len(expected))
+    assert len(expected) > 400 and recall >= 0.9
 
 
 def test_empty_tables_have_no_leaks(spark):
