@@ -1,40 +1,63 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of stored
-tables, from which it reads what else it needs. All but the last return the columns they were given.
+tables, from which it reads what else it needs. All but the last return the columns they were given,
+whatever those are called. Every stage reads texts whole, and makes an empty table of an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from guestlex import storage
 from guestlex.llm import decontamination, jaccard_join, line_dedup, packing, toxicity
 from guestlex.llm.queries import read_table, stored_toxicity_model
-from guestlex.llm.tasks import settle
+from guestlex.llm.tasks import scratch, settle
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model fitted to the labelled stored documents finds toxic."""
+    """Drop what a model fitted to the labelled stored documents finds toxic.
+
+    A text is judged by its worst passage, so a very long one is neither condemned nor excused by its
+    length. Null and empty texts stay, repeated rows share one fate, and a row without an id goes.
+    """
     return toxicity.drop_toxic(docs, stored_toxicity_model(spark, sf_dir))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep a long line that five or more documents share only in the last of them, and recount ``n_chars``."""
-    cleaned = line_dedup.without_repeated_lines(docs, keep="last")
+    """Keep a long line that five or more documents share only in the last of them, and recount ``n_chars``.
+
+    Five or more copies of a document lose their lines this way too. What stays of them could no longer
+    be recognized by the next stage, so those remnants go here, as does any document that is emptied.
+    Texts that arrive null or empty stay, rows with one id count as one document, and a row without an
+    id is passed on as it is.
+    """
+    cleaned = line_dedup.without_repeated_lines(docs, keep="last", drop_remnants=True)
     return cleaned.withColumns({name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"})
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares four fifths of its five-word shingles."""
+    """Keep the first document of each group that shares four fifths of its five-word shingles.
+
+    A null or wordless text resembles nothing and stays. Repeated rows of the id that is kept all stay,
+    and a row without an id goes.
+    """
     return jaccard_join.drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a verbatim or edited test item."""
+    """Drop the documents that hold a verbatim or edited test item, wherever in a long text it stands.
+
+    Null and empty texts stay, repeated rows share one fate, and a row without an id goes.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize what is left and place its pieces, with their ids, in sequences of 1,024 tokens."""
+    """Tokenize what is left and place its pieces, with their ids, in sequences of 1,024 tokens.
+
+    A long text is cut into as many pieces as it needs, and a null or empty one is just the end token.
+    A repeated row is packed again, and a row without an id is not packed.
+    """
     return packing.pack_documents(docs, capacity=1024).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -48,8 +71,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the stored ``documents``. Each result is written to the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    """Apply the stages to the stored ``documents``. Each result is written to the shared folder and read back.
+
+    Once it is there, the stage's intermediate tables and the result of the stage before are removed.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        earlier_folder, folder = folder, storage.session_folder(spark, name)
+        with scratch(spark):
+            docs = settle(stage(spark, docs, sf_dir), folder)
+        if earlier_folder:
+            storage.remove_own_folder(spark, earlier_folder)
     return docs
