@@ -1,11 +1,13 @@
 """The corpus pipeline, stage by stage, on a made-up corpus with one planted case for each."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from guestlex import storage
 from guestlex.llm.tasks import settle
 from guestlex.operators.reports import small_table
 from tests.helpers import rows
@@ -52,5 +54,23 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, planted_folder
     assert rows(pack(spark, docs, planted_folder).where("start = 0"), "doc_id") == remaining
 
 
+def test_a_whole_run_packs_one_of_each_group_of_copies_and_leaves_only_its_result(spark, tmp_path):
+    generator = random.Random(17)
+    exact, near = ("\n".join(prose(generator, 20) for _ in range(10)) for _ in range(2))
+    texts = [*((key, prose(generator, 30)) for key in range(50)), (50, prose(generator, 120_000)), (51, None)]
+    texts += [(key, f"{prose(generator, 30)} vexmonger") for key in TOXIC]
+    texts += [(key, exact) for key in range(200, 206)] + [(key, edited(generator, near, 1)) for key in range(300, 310)]
+    labels = [*((key, 0) for key in range(50)), *((key, 1) for key in TOXIC)]
+    folder = write_tables(spark, tmp_path, texts, labels, [(1, prose(generator, 25))])
+
+    def stored_files():
+        return {path.name for path in Path(storage.shared_folder(spark)).rglob("*.parquet")}
+
+    before, pieces = stored_files(), corpus_pipeline.run(spark, folder)
+    assert rows(pieces.where("start = 0"), "doc_id") == [(key,) for key in (*range(52), 205, 309)]
+    assert pieces.where("doc_id = 50").count() > 120_000 / 1024
+    assert stored_files() - before == {Path(uri).name for uri in pieces.inputFiles()}
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], [])).isEmpty()
