@@ -5,10 +5,11 @@ window of ``min_bytes`` bytes has an *anchor*, the least hash of the shorter str
 windows have equal anchors, so a window whose anchor is unique cannot repeat, and all others are sent
 to a cell that depends only on their anchor. Neighbouring windows mostly share that cell and travel
 together, as one passage. Cells are dealt into shards, and the suffix array of a shard finds the repeats.
-Equal passages are merged first, so that a text in a third of all documents is not sorted that often.
+Equal passages are merged first, beginning in the task that cuts them, so that a text in a third of all
+documents is neither shipped nor sorted that often. A shard that outgrows memory is sorted through files.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -33,8 +34,13 @@ _LONGEST_STRETCH = 1024
 # In a shard, 0 ends the text, 1 ends a passage, and the bytes follow from 2.
 _SEPARATOR, _FIRST_BYTE = 1, 2
 
-_PASSAGES = "doc_id long, version long, start long, cell long, most_uses long, content binary"
+# The finer anchors that divide an enormous cell are this much shorter than a window.
+_FINE_ANCHOR_SLACK = 3
+_COUNTLESS = np.iinfo(np.int64).max
+
 _SPANS = "doc_id long, version long, start long, end long"
+# A passage stands for `n_copies` equal ones. One without content is known to repeat in full.
+_PASSAGES = f"{_SPANS}, cell long, most_uses long, n_copies long, content binary"
 
 
 class _Stretches(NamedTuple):
@@ -47,7 +53,11 @@ class _Stretches(NamedTuple):
 
 
 def remove_repeated_substrings(
-    documents: DataFrame, min_bytes: int = 50, shard_bytes: int = 3 << 20, memory_bytes: int = 128 << 20
+    documents: DataFrame,
+    min_bytes: int = 50,
+    shard_bytes: int = 3 << 20,
+    memory_bytes: int = 128 << 20,
+    max_cell_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Remove each byte that lies in a string of ``min_bytes`` bytes which a document with a smaller id has too.
 
@@ -57,15 +67,16 @@ def remove_repeated_substrings(
     rows with one id, stay. A null text is empty, and a row without an id is left out.
 
     Shards hold about ``shard_bytes`` of passages. Sorting takes up to sixty times that, and whatever
-    exceeds ``memory_bytes`` goes through files in the shared folder.
+    exceeds ``memory_bytes`` goes through files in the shared folder. So does a crowded cell, which makes
+    its shard larger; beyond ``max_cell_bytes`` it is divided among the suffix arrays of many shards.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     texts = tasks.versioned_texts(documents)
-    find, cut = partial(_stretches, min_bytes=min_bytes), partial(_passages, min_bytes=min_bytes)
-    passages = tasks.settle(with_key_counts(texts, find, cut, _PASSAGES))
-    passages = passages.withColumn("end", F.col("start") + F.length("content"))
-    passages = _thin_out(passages, min_bytes, max_cell_bytes=shard_bytes)
+    find = partial(_stretches, min_bytes=min_bytes, anchor_bytes=max(1, 2 * min_bytes // 3))
+    passages = tasks.settle(with_key_counts(texts, find, partial(_passages, min_bytes=min_bytes), _PASSAGES))
+    passages = _relieve_cells(passages, shard_bytes, _merge_across_tasks)
+    passages = _relieve_cells(passages, max_cell_bytes, partial(_divide_cells, min_bytes=min_bytes))
 
     repeats = _sort_shards(passages.where(F.col("content").isNotNull()), min_bytes, shard_bytes, memory_bytes)
     copies = passages.where(F.col("content").isNull()).select(repeats.columns)
@@ -78,9 +89,8 @@ def remove_repeated_substrings(
     )
 
 
-def _anchors(data: np.ndarray, min_bytes: int) -> np.ndarray:
-    """For each window, the least hash of its substrings of two thirds its length (winnowing)."""
-    length = max(1, 2 * min_bytes // 3)
+def _anchors(data: np.ndarray, min_bytes: int, length: int) -> np.ndarray:
+    """For each window, the least hash of its substrings of that ``length`` (winnowing)."""
     count = len(data) - length + 1
     parts = mix(octets(data) & np.uint64((1 << 8 * min(length, 8)) - 1))
     hashes = parts[max(length - 8, 0) :][:count].copy()
@@ -95,14 +105,14 @@ def _anchors(data: np.ndarray, min_bytes: int) -> np.ndarray:
     return hashes
 
 
-def _stretches(block: pa.Table, min_bytes: int) -> _Stretches:
+def _stretches(block: pa.Table, min_bytes: int, anchor_bytes: int) -> _Stretches:
     data, offsets = arrays.flat_bytes(block["text"])
     # A stretch also ends where the windows begin to reach into the next text, and where that begins.
     borders = np.concatenate([offsets, offsets - min_bytes + 1])
     n_windows = max(len(data) - min_bytes + 1, 0)
     starts, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for first in range(0, n_windows, step := 1 << 15):
-        anchors = _anchors(data[first : first + step + min_bytes - 1], min_bytes)
+        anchors = _anchors(data[first : first + step + min_bytes - 1], min_bytes, anchor_bytes)
         is_start = arrays.changes(anchors)
         is_start[borders[(borders >= first) & (borders < first + len(anchors))] - first] = True
         found = np.flatnonzero(is_start)
@@ -127,56 +137,63 @@ def _passages(block: pa.Table, stretches: _Stretches, tally: Tally, min_bytes: i
     rows = np.searchsorted(offsets, starts, "right") - 1
     firsts = np.flatnonzero(is_first | arrays.changes(rows))
     rows, starts, lengths = rows[firsts], starts[firsts], np.add.reduceat(n_windows, firsts) + min_bytes - 1
-    whole = data.tobytes()
-    yield (
-        block["doc_id"].take(rows),
-        block["version"].take(rows),
-        starts - offsets[rows],
-        cells[firsts],
-        np.maximum.reduceat(np.where(counts < MAX_COUNT, counts, np.iinfo(np.int64).max), firsts),
-        [whole[start : start + length] for start, length in zip(starts.tolist(), lengths.tolist(), strict=True)],
-    )
+    passages = {
+        **{name: block[name].take(rows) for name in tasks.TEXT_KEY},
+        "start": starts - offsets[rows],
+        "end": starts - offsets[rows] + lengths,
+        "cell": cells[firsts],
+        "most_uses": np.maximum.reduceat(np.where(counts < MAX_COUNT, counts, _COUNTLESS), firsts),
+        "n_copies": np.ones(len(rows), np.int64),
+        "content": _slices(data, starts, lengths),
+    }
+    distinct, copies = _merge_equal(pa.table(passages))
+    yield distinct.columns
+    yield *copies.columns[:-1], pa.nulls(len(copies))
+
+
+def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    whole, spans = data.tobytes(), zip(starts.tolist(), (starts + lengths).tolist(), strict=True)
+    return pa.array([whole[start:end] for start, end in spans], pa.large_binary())
+
+
+def _relieve_cells(passages: DataFrame, max_bytes: int, relieve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``relieve`` to the passages of the cells that have more than ``max_bytes`` to sort, if there are any."""
+    sizes = passages.groupBy("cell").agg(F.sum(F.length("content")).alias("cell_bytes"))
+    crowded = tasks.settle(sizes.where(F.col("cell_bytes") > max_bytes))
+    if crowded.isEmpty():
+        return passages
+    marked = join_skewed(passages, crowded, ["cell"], by="doc_id", how="left")
+    is_fine = F.col("cell_bytes").isNull() | F.col("content").isNull()
+    fine, others = (marked.where(condition).select(passages.columns) for condition in (is_fine, ~is_fine))
+    return fine.union(relieve(others))
 
 
-def _thin_out(passages: DataFrame, min_bytes: int, max_cell_bytes: int) -> DataFrame:
-    """Bring every cell down to a size that one task can take, without losing a window.
+def _divide_cells(passages: DataFrame, min_bytes: int) -> DataFrame:
+    """Cut passages anew by longer anchors, each of which is a cell.
 
-    Merging a crowded cell's equal passages across the cluster is nearly always enough. One that stays
-    too large, as where boilerplate meets millions of different neighbours, is split into single
-    windows, and merging those leaves nothing to sort.
+    Those reach beyond a piece of boilerplate into the millions of different texts beside it.
     """
-    roomy, crowded = _by_cell_size(passages, max_cell_bytes)
-    if crowded is None:
-        return passages
-    merged, crowded = _by_cell_size(_merge_across_tasks(crowded), max_cell_bytes)
-    if crowded is None:
-        return roomy.union(merged)
-    skipped, start = F.col("skipped"), F.col("start")
-    windows = (
-        crowded.withColumn("skipped", F.explode(F.sequence(F.lit(0), F.length("content") - min_bytes)))
-        .withColumns({"content": F.substring("content", skipped + 1, min_bytes), "start": start + skipped})
-        .withColumns({"end": start + min_bytes, "most_uses": F.lit(0).cast("long")})
-    )
-    return roomy.union(merged).union(_merge_across_tasks(windows.drop("skipped")))
 
+    def cut(batch: pa.RecordBatch) -> tuple:
+        stretches = _stretches(batch, min_bytes, max(1, min_bytes - _FINE_ANCHOR_SLACK))
+        data, offsets = arrays.flat_bytes(batch["text"])
+        rows, lengths = np.searchsorted(offsets, stretches.starts, "right") - 1, stretches.n_windows + min_bytes - 1
+        starts = batch["start"].to_numpy()[rows] + stretches.starts - offsets[rows]
+        spans = *(batch[name].take(rows) for name in tasks.TEXT_KEY), starts, starts + lengths
+        counts = np.full(len(rows), _COUNTLESS), batch["n_copies"].take(rows)
+        return *spans, stretches.keys.view(np.int64), *counts, _slices(data, stretches.starts, lengths)
 
-def _by_cell_size(passages: DataFrame, max_bytes: int) -> tuple[DataFrame, DataFrame | None]:
-    """The passages that are fine as they are, and if there are any, those that make a cell too large."""
-    sizes = passages.groupBy("cell").agg(F.sum(F.length("content")).alias("cell_bytes"))
-    crowded = tasks.settle(sizes.where(F.col("cell_bytes") > max_bytes))
-    if crowded.isEmpty():
-        return passages, None
-    marked = join_skewed(passages, crowded, ["cell"], by="doc_id", how="left")
-    is_fine = F.col("cell_bytes").isNull() | F.col("content").isNull()
-    return marked.where(is_fine).select(passages.columns), marked.where(~is_fine).select(passages.columns)
+    finer = tasks.map_texts(passages.withColumnRenamed("content", "text"), cut, _PASSAGES)
+    return _merge_across_tasks(tasks.settle(finer))
 
 
 def _merge_across_tasks(passages: DataFrame) -> DataFrame:
     """What :func:`_merge_equal` does, for any number of copies. Those that repeat in full lose their content."""
-    groups = passages.groupBy("content").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"))
-    marked = join_skewed(passages, tasks.settle(groups.where("n_copies > 1")), ["content"], by="doc_id", how="left")
+    first_id = F.when(F.count("*") > 1, F.min("doc_id")).alias("first_id")
+    groups = passages.groupBy("content").agg(first_id, F.sum("n_copies").alias("all_copies"))
+    marked = join_skewed(passages, tasks.settle(groups.dropna()), ["content"], by="doc_id", how="left")
     is_later = (F.col("doc_id") > F.col("first_id")).eqNullSafe(True)
-    has_other_uses = F.col("most_uses") > F.coalesce("n_copies", F.lit(1))
+    has_other_uses = F.col("most_uses") > F.coalesce("all_copies", "n_copies")
     merged = marked.where(is_later | has_other_uses).withColumn("content", F.when(~is_later, F.col("content")))
     return tasks.settle(merged.select(passages.columns))
 
@@ -187,16 +204,19 @@ def _merge_equal(passages: pa.Table) -> tuple[pa.Table, pa.Table]:
     If the copies account for every use of their anchors, nothing else can match the earliest, and it goes.
     """
     kinds = arrays.unchunked(passages["content"]).dictionary_encode().indices.to_numpy()
-    ids, n_copies = passages["doc_id"].to_numpy(), np.bincount(kinds)
-    first_ids = np.full(len(n_copies), ids.max())
-    np.minimum.at(first_ids, kinds, ids)
-    is_later = ids > first_ids[kinds]
-    return passages.filter(~is_later & (passages["most_uses"].to_numpy() > n_copies[kinds])), passages.filter(is_later)
+    ids, n_copies = passages["doc_id"].to_numpy(), passages["n_copies"].to_numpy().copy()
+    order = np.lexsort([ids, kinds])
+    earliest = order[arrays.changes(kinds[order])]
+    is_later = ids > ids[earliest[kinds]]
+    has_other_uses = passages["most_uses"].to_numpy() > np.bincount(kinds, n_copies)[kinds]
+    np.add.at(n_copies, earliest[kinds[is_later]], n_copies[is_later])
+    passages = passages.set_column(passages.column_names.index("n_copies"), "n_copies", [n_copies])
+    return passages.filter(~is_later & has_other_uses), passages.filter(is_later)
 
 
 def _sort_shards(passages: DataFrame, min_bytes: int, shard_bytes: int, memory_bytes: int) -> DataFrame:
     spark = passages.sparkSession
-    spill_uri = storage.arrow_uri(spark, storage.session_folder(spark, "spill"))
+    spill_uri = storage.arrow_uri(spark, tasks.work_folder(spark, "spill"))
     n_shards = tasks.group_count(passages, F.length("content"), shard_bytes)
     shards = passages.withColumn("shard", tasks.dealt(n_shards, "cell")).drop("cell")
 
@@ -209,7 +229,7 @@ def _sort_shards(passages: DataFrame, min_bytes: int, shard_bytes: int, memory_b
                 yield copies.select([*tasks.TEXT_KEY, "start", "end"]).columns
             yield from shard.repeated_spans(min_bytes)
 
-    return tasks.stream_groups(shards, ["shard"], search, _SPANS)
+    return tasks.stream_groups(shards, ["shard"], search, _SPANS, n_shards)
 
 
 class _Shard:
@@ -227,6 +247,8 @@ class _Shard:
         self._origins.append(np.column_stack([passages[name].to_numpy() for name in (*tasks.TEXT_KEY, "start")]))
 
     def repeated_spans(self, min_bytes: int) -> tasks.Parts:
+        if not len(self._symbols):
+            return
         self._symbols.append(np.zeros(1))
         by_position = SpillQueue(self._space, len(self._symbols), 1)
         for positions in self._repeated_windows(min_bytes):

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 import tracemalloc
+from functools import partial
 from os.path import commonprefix
 from unittest.mock import patch
 
@@ -11,8 +12,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from guestlex.llm import queries, substring_dedup
+from guestlex.llm.census import with_key_counts
 from guestlex.llm.induced_sort import sorted_suffixes
 from guestlex.llm.spill import SpillQueue, SpillSpace, Tape
 from guestlex.llm.substring_dedup import remove_repeated_substrings
@@ -102,12 +105,27 @@ def test_odd_rows_hot_passages_and_spilling_shards_match_brute_force(spark, with
     texts += [f"{prose(generator, 5)} {passage} {prose(generator, 5, 'ab')}" for _ in range(200)] + [passage[:90]] * 100
     generator.shuffle(texts)
     texts = [*enumerate(texts, -50), (None, base), (900, passage), (900, passage), (900, base[:400]), (1 << 60, base)]
+    sizes = {"shard_bytes": 8000, "memory_bytes": 1 << 18, "max_cell_bytes": 8000}
     with patch.object(substring_dedup, "_merge_across_tasks", wraps=substring_dedup._merge_across_tasks) as merge:
-        result = remove_repeated_substrings(documents(spark, texts), shard_bytes=8000, memory_bytes=1 << 18)
+        result = remove_repeated_substrings(documents(spark, texts), **sizes)
     assert merge.call_count == 2, "the hot passage should crowd a cell even after its copies are merged"
     assert rows(result) == brute_force(texts, 50)
 
 
+def test_a_crowded_cell_far_beyond_the_memory_budget_goes_through_the_external_sort(spark, monkeypatch):
+    generator, budget = random.Random(6), 1 << 17
+    boilerplate = prose(generator, 9)
+    texts = [f"{prose(generator, 3, 'abc')} {boilerplate} {prose(generator, 3, 'abc')}" for _ in range(1500)]
+    texts = list(enumerate(texts + generator.choices(texts, k=500)))
+    texts += texts[-50:]
+    monkeypatch.setattr(substring_dedup, "with_key_counts", partial(with_key_counts, block_bytes=20_000))
+    with patch.object(substring_dedup, "_sort_shards", wraps=substring_dedup._sort_shards) as sort:
+        result = remove_repeated_substrings(documents(spark, texts), shard_bytes=4000, memory_bytes=budget)
+    (largest_cell,) = max(rows(sort.call_args.args[0].groupBy("cell").agg(F.sum(F.length("content"))).drop("cell")))
+    assert 60 * largest_cell > 20 * budget
+    assert rows(result) == brute_force(texts, 50)
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_substrings(documents(spark, [])).isEmpty()
 
