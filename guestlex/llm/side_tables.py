@@ -86,7 +86,8 @@ class RowNotes:
         def look_up(parts: pa.Array, rows: pa.Array) -> pa.Array:
             return self.of(parts, rows)
 
-        return F.arrow_udf(look_up, self._type)(*address)
+        # The mark keeps Spark from calling the function once more for each filter on its result.
+        return F.arrow_udf(look_up, self._type).asNondeterministic()(*address)
 
     def _read(self, part: int) -> tuple[pa.Array, pa.Array]:
         schema = pa.schema({"row": pa.int64(), "note": to_arrow_type(self._type)})
