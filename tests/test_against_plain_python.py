@@ -1,7 +1,7 @@
 """Queries against plain Python that shares nothing with the library or its SQL, and against figures worked by hand."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, datetime
 from fractions import Fraction
 from itertools import combinations, product
 from statistics import fmean
@@ -10,12 +10,16 @@ from types import SimpleNamespace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from guestlex import STARS, score_reviews
+from guestlex import POLARITY, STARS, Tables, score_reviews
 from guestlex.learning.propagation import propagate_polarity
 from guestlex.operators.evaluation import error_shares
+from guestlex.operators.hotels import explain_score_change
 from guestlex.operators.phrases import recurring_phrases, sentence_sentiment
+from guestlex.operators.reports import small_table
 from guestlex.queries import catalogue
+from guestlex.sources import schemas
 from tests.helpers import assert_same_rows, rated_texts, rows, split_words
 from tests.samples import AWKWARD_TABLES
 
@@ -308,3 +312,37 @@ def test_phrases_count_reviews_once_and_occurrences_with_overlaps(spark, word_li
             ("not clean on", 3, 2, 2, 2 * 15**2 / (3 * 3 * 2), 0.5, 1.0),
         ],
     )
+
+
+def test_a_change_of_score_split_by_hand(spark, word_lists):
+    posts = [
+        ("clean clean dirty lovely", 1, datetime(2021, 12, 31, 23, 59)),
+        ("room", 1, datetime(2021, 1, 1)),
+        ("it was the", 1, datetime(2021, 1, 1)),
+        ("dirty cheap rude", 1, datetime(2022, 1, 1)),
+        ("clean", 1, datetime(2024, 1, 1)),
+        ("clean", 1, None),
+        *(("clean", None, datetime(year, 1, 1)) for year in (2021, 2022)),
+    ]
+    given = [(key, text, 3, hotel_id, posted_at) for key, (text, hotel_id, posted_at) in enumerate(posts)]
+    assert rows(explain_score_change(small_table(spark, given, schemas.ddl(schemas.REVIEWS)), word_lists)) == [
+        (1, 2022, "cheap", 2, 0, 0, 0, 0),
+        (1, 2022, "clean", 0, 2, 0, 1 / 8, -1 / 8),
+        (1, 2022, "dirty", 1, 1, -1 / 8, -1 / 16, -1 / 16),
+        (1, 2022, "lovely", 0, 1, 0, 1 / 16, -1 / 16),
+        (1, 2022, "rude", 1, 0, -1 / 8, 0, -1 / 8),
+    ]
+
+
+@pytest.mark.parametrize("method", [POLARITY, STARS], ids=lambda method: method.name)
+def test_the_shifts_of_the_words_add_up_to_the_change_of_the_mean_score(spark, stored_folder, method):
+    inputs = Tables(spark, stored_folder).inputs(method)
+    scores = score_reviews(*inputs, method, carry=["hotel_id", "posted_at"]).dropna(subset=["hotel_id", "posted_at"])
+    means = {row[:2]: row[2] for row in rows(scores.groupBy("hotel_id", F.year("posted_at")).avg("score"))}
+    shifts = explain_score_change(*inputs, method).groupBy("hotel_id", "year").sum("shift")
+    sums = {row[:2]: row[2] for row in rows(shifts)}
+    explained = {(hotel_id, year) for hotel_id, year in means if (hotel_id, year - 1) in means}
+    assert set() < sums.keys() <= explained
+    for hotel_id, year in explained:
+        change = means[hotel_id, year] - means[hotel_id, year - 1]
+        assert sums.get((hotel_id, year), 0) == pytest.approx(change, abs=1e-12)

@@ -191,6 +191,16 @@ def test_topics_recover_planted_complaints_and_ignore_praise(spark, word_lists,
     assert not any(word in words for word in ("awful", "garden") for _, words, *_ in topics)
 
 
+def test_two_words_that_go_together_make_no_topic(spark, word_lists):
+    # Made-up complaints: one theme, and the pieces of a link among words that never recur.
+    texts = [f"awful tap one{n} drain two{n} tub" for n in range(80)] + [f"awful https own{n} p" for n in range(40)]
+    topics = complaint_topics(rated_texts(spark, [(n, text, 1) for n, text in enumerate(texts)]), word_lists, reach=2)
+    assert [(words and {*words.split()}, n) for words, n in rows(topics, "top_words", "n_reviews")] == [
+        (None, 40),
+        ({"tap", "drain", "tub"}, 80),
+    ]
+
+
 def test_a_theme_in_under_one_percent_of_the_complaints_is_found_and_every_complaint_counted(spark, word_lists):
     generator, rare = random.Random(3), "bedbugs bites itching welts exterminator fumigate".split()
     themes = [[f"{theme}{number}" for number in range(15)] for theme in ("bath", "food", "street")] * 1333 + [rare] * 30

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from guestlex import Tables
 from guestlex.queries import streams_sql
 from guestlex.sources import schemas
+from guestlex.sources.headed_exports import HeaderNames
 from guestlex.streaming.csv_folder import FileScores, landing_files
 from guestlex.streaming.feed import DailyAccuracy, HotelAlerts, HotelStanding, MessageScores, read_feed
 from guestlex.streaming.replay import replay_feed
@@ -138,3 +139,11 @@ def test_each_file_is_read_once_even_after_a_crash_or_with_an_old_date(spark, wo
     assert run(FileScores(spark, word_lists, output))[1:] == [("b.csv", 1, 1, 0, 0, 0), ("old.csv", 1, 0, 0, 0, None)]
     stored = rows(spark.read.parquet(f"{output}/scored_records"), "file_name", "record_number")
     assert stored == [("a.csv", 1), ("a.csv", 2), ("b.csv", 1), ("old.csv", 1)]
+
+
+def test_landing_files_can_be_read_by_their_headers(spark, word_lists, inbox, output):
+    (inbox / "a.csv").write_text('Stars,Text\n5,"lovely\nroom"\n1,lovely\n')
+    (inbox / "b.csv").write_text("Text,Guest,Stars\nawful,x,1\n")
+    job = FileScores(spark, word_lists, output, names=HeaderNames("Text", "Stars"))
+    job.start(landing_files(spark, str(inbox))).awaitTermination()
+    assert rows(job.result()) == [("a.csv", 2, 2, 2, 1, 0.5), ("b.csv", 1, 1, 0, 1, 1)]
