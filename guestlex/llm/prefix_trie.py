@@ -7,6 +7,9 @@ builds a ternary search tree and adds up its subtrees.
 
 Sorting keeps the members of a node together. Only the *boundary* nodes, those along the first and the
 last path of a shard, can therefore have members in another, and only they are merged afterwards.
+
+Once a very long conversation has parted from all others, the rest of it is a *tail* of nodes with one
+member each. A tail is made from its length alone, and its turns are never gathered.
 """
 
 import hashlib
@@ -24,16 +27,19 @@ from pyspark.sql import functions as F
 from guestlex.functions.columns import or_zero, total
 from guestlex.llm import arrays, tasks
 from guestlex.llm.ternary_tree import ROOT, TernarySearchTree
-from guestlex.operators.layout import join_skewed
+from guestlex.operators.layout import join_skewed, shuffle_partitions
+from guestlex.operators.reports import count_by, top_per_group, union_all
 
 _DIGEST_BYTES = 16
 _WORD = r"[^\x20\x09-\x0D]+"
+# Conversations that agree in all the turns gathered so far get this many times as many.
+_DEEPENING = 16
 
 _COUNTS = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
 # `prefix` names a boundary node across shards, and `parent_prefix` the parent if that is one.
 _SHARD_NODES = (
     "shard long, conv_id long, depth long, parent_conv_id long, n_convs long, n_children long, n_leaves long, "
-    "saved_tokens long, n_words long, ending array<long>, prefix binary, parent_prefix binary"
+    "saved_tokens long, n_words long, tail long, ending array<long>, prefix binary, parent_prefix binary"
 )
 
 
@@ -52,7 +58,9 @@ class PrefixTrie(NamedTuple):
     endings: DataFrame
 
 
-def build_prefix_trie(turns: DataFrame, conv_ids: DataFrame | None = None, shard_turns: int = 1 << 16) -> PrefixTrie:
+def build_prefix_trie(
+    turns: DataFrame, conv_ids: DataFrame | None = None, shard_turns: int = 1 << 16, path_turns: int = 1000
+) -> PrefixTrie:
     """The trie of the conversations in ``turns``: ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Turns are equal if role and whole text are, with null as empty. They are ordered by ``turn``, null
@@ -61,11 +69,13 @@ def build_prefix_trie(turns: DataFrame, conv_ids: DataFrame | None = None, shard
     out. ``conv_ids`` may name conversations without any turn, which end at the root. Without
     conversations there is no node. Words are the runs of anything but ASCII white space.
 
-    A shard has about ``shard_turns`` turns. A conversation is never cut, and is a row of 20 bytes a turn.
+    The last two parameters affect only the cost. A shard has about ``shard_turns`` turns. A path takes
+    20 bytes a turn, and has more than ``path_turns`` only if another conversation shares that many.
     """
-    if shard_turns < 1:
-        raise ValueError("shard_turns must be positive")
-    ordered = tasks.settle(_paths(turns, conv_ids)).orderBy("path", "conv_id")
+    if shard_turns < 1 or path_turns < 1:
+        raise ValueError("shard_turns and path_turns must be positive")
+    paths = union_all(_distinguishing_paths(tasks.settle(_steps(turns, conv_ids)), path_turns))
+    ordered = paths.orderBy("path", "conv_id")
     grow = partial(_grow_shards, shard_bytes=shard_turns * _DIGEST_BYTES)
     parts = tasks.settle(tasks.map_partitions(ordered, grow, _SHARD_NODES))
     boundary = tasks.settle(_merge_boundary_nodes(parts.where(F.col("prefix").isNotNull())))
@@ -78,9 +88,11 @@ def build_prefix_trie(turns: DataFrame, conv_ids: DataFrame | None = None, shard
     nodes = parts.where(F.col("prefix").isNull()).unionByName(boundary, allowMissingColumns=True)
     nodes = with_smallest_member(nodes, "parent_prefix", "parent_conv_id")
     endings = with_smallest_member(parts.where(F.size("ending") > 0), "prefix", "conv_id")
+    tail = F.col("tail")
+    nodes = nodes.withColumn("n_children", F.when(tail > 0, 1).otherwise(F.col("n_children")))
     return PrefixTrie(
-        nodes.select("conv_id", "depth", "parent_conv_id", *_COUNTS),
-        endings.select("conv_id", "depth", F.col("ending").alias("conv_ids")),
+        nodes.select("conv_id", "depth", "parent_conv_id", *_COUNTS).union(_tails(parts.where(tail > 0), shard_turns)),
+        endings.select("conv_id", (F.col("depth") + tail).alias("depth"), F.col("ending").alias("conv_ids")),
     )
 
 
@@ -96,8 +108,8 @@ def with_ending_digests(trie: PrefixTrie) -> DataFrame:
     return trie.nodes.join(digests, node, "left").fillna(hashlib.sha256().hexdigest(), "ends_sha256")
 
 
-def _paths(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
-    """Each conversation's ``path``, and the number of ``words`` of each of its turns."""
+def _steps(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
+    """Each turn as a ``step`` of its number, digest and count of words, and a null step for each of ``conv_ids``."""
     conv_id = F.col("conv_id").cast("long")
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     digest = F.substring(F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)), 1, _DIGEST_BYTES)
@@ -105,12 +117,43 @@ def _paths(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
     steps = turns.select(conv_id, step.alias("step"))
     if conv_ids is not None:
         steps = steps.unionByName(conv_ids.select(conv_id), allowMissingColumns=True)
-    conversations = steps.dropna(subset="conv_id").groupBy("conv_id")
-    return conversations.agg(F.sort_array(F.collect_list("step")).alias("steps")).select(
-        "conv_id",
-        F.unhex(F.array_join(F.transform("steps.digest", lambda part: F.hex(part)), "")).alias("path"),
-        F.col("steps.n_words").alias("words"),
-    )
+    return steps.dropna(subset="conv_id")
+
+
+def _distinguishing_paths(steps: DataFrame, n_turns: int) -> Iterator[DataFrame]:
+    """Each conversation's ``path`` and ``words`` per turn, whole or so far that no other has the same.
+
+    ``tail`` counts the turns beyond. Every task offers only its first ``n_turns`` of a conversation.
+    """
+    tail = F.col("tail")
+    while True:
+        lengths = steps.groupBy("conv_id").agg(F.count("step").alias("length"))
+        firsts = top_per_group(steps, ["conv_id"], [F.asc_nulls_last("step")], n_turns).groupBy("conv_id")
+        gathered = firsts.agg(F.sort_array(F.collect_list("step")).alias("steps")).join(lengths, "conv_id")
+        path = F.unhex(F.array_join(F.transform("steps.digest", lambda digest: F.hex(digest)), ""))
+        paths = gathered.select("conv_id", path, "steps.n_words", F.col("length") - F.size("steps"))
+        paths = tasks.settle(paths.toDF("conv_id", "path", "words", "tail"))
+        if paths.where(tail > 0).isEmpty():
+            yield paths
+            return
+        paths = paths.withColumn("key", F.when(F.size("words") == n_turns, F.xxhash64("path")))
+        shared = tasks.settle(count_by(paths, "key").where("key IS NOT NULL AND n > 1"))
+        marked = join_skewed(paths, shared, ["key"], by="conv_id", how="left")
+        is_undecided = (tail > 0) & F.col("n").isNotNull()
+        yield marked.where(~is_undecided).drop("key", "n")
+        undecided = tasks.settle(marked.where(is_undecided).select("conv_id"))
+        steps, n_turns = tasks.settle(join_skewed(steps, undecided, ["conv_id"], by="step")), n_turns * _DEEPENING
+
+
+def _tails(tops: DataFrame, run_length: int) -> DataFrame:
+    """The chain of nodes below each of ``tops``, made in runs that are dealt to all tasks."""
+    first, last, depth = F.col("first"), F.col("last"), F.col("depth")
+    chains = tops.select("conv_id", depth, (depth + F.col("tail")).alias("last"))
+    runs = chains.withColumn("first", F.explode(F.sequence(depth + 1, last, F.lit(run_length))))
+    runs = runs.repartition(shuffle_partitions(tops.sparkSession), "conv_id", "first")
+    nodes = runs.withColumn("depth", F.explode(F.sequence(first, F.least(first + run_length - 1, last))))
+    counts = {"n_convs": 1, "n_children": depth < last, "n_leaves": 1, "saved_tokens": 0}
+    return nodes.select("conv_id", depth, "conv_id", *(F.lit(counts[name]).cast("long") for name in _COUNTS))
 
 
 def _grow_shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> tasks.Parts:
@@ -134,6 +177,8 @@ def _shard_nodes(conversations: pa.Table) -> tuple:
     conv_ids, n_ending = conversations["conv_id"].to_numpy(), np.bincount(tree.ends, minlength=len(tree))
     smallest = np.full(len(tree), conv_ids.max())
     np.minimum.at(smallest, tree.ends, conv_ids)
+    tails = np.zeros(len(tree), np.int64)
+    tails[tree.ends] = conversations["tail"].to_numpy()
 
     edges = list(tree.descend())
     smallest, members = smallest.tolist(), n_ending.tolist()
@@ -156,7 +201,7 @@ def _shard_nodes(conversations: pa.Table) -> tuple:
     prefixes = _boundary_prefixes(tree, parents, dictionary)
     ending = arrays.listed(conv_ids[np.argsort(tree.ends, kind="stable")], arrays.offsets_of(n_ending))
     counts = members, children, leaves, saved
-    return smallest, depths, of_parents(smallest), *counts, words, ending, prefixes, of_parents(prefixes)
+    return smallest, depths, of_parents(smallest), *counts, words, tails, ending, prefixes, of_parents(prefixes)
 
 
 def _boundary_prefixes(tree: TernarySearchTree, parents: list[int], dictionary: np.ndarray) -> list[bytes | None]:
@@ -194,7 +239,7 @@ def _merge_boundary_nodes(parts: DataFrame) -> DataFrame:
     return (
         parts.withColumns(seams)
         .withColumns(errors)
-        .groupBy("prefix", "parent_prefix", "depth")
+        .groupBy("prefix", "parent_prefix", "depth", "tail")
         .agg(
             F.min("conv_id").alias("conv_id"),
             F.sum("n_convs").alias("n_convs"),

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from guestlex.llm.prefix_trie import build_prefix_trie, with_ending_digests
 from guestlex.llm.ternary_tree import ROOT, TernarySearchTree
 from guestlex.operators.reports import small_table
-from tests.helpers import in_order, rows
+from tests.helpers import in_order, rows, shuffle_writes
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
 
 TURNS = [("user", "hi"), ("bot", "hi"), ("user", "two\twords"), ("bot", " three more\nwords ")]
@@ -62,12 +62,12 @@ def test_sorted_keys_give_a_search_tree_of_the_least_height():
     assert height == 10
 
 
-@pytest.mark.parametrize("shard_turns", [1, 9, 60, 1 << 16])
-def test_merging_boundary_nodes_undoes_any_cut_into_shards(spark, without_broadcasts, shard_turns):
+@pytest.mark.parametrize(("shard_turns", "path_turns"), [(1, 1000), (9, 4), (60, 1000), (1 << 16, 1000)])
+def test_no_cut_into_shards_and_tails_changes_a_node(spark, without_broadcasts, shard_turns, path_turns):
     generator = random.Random(shard_turns)
     keys = generator.sample(range(-1000, 1000), 300)
     conversations = {key: generator.choices(TURNS, [6, 1, 3, 2], k=generator.randint(0, 6)) for key in keys}
-    trie = trie_of(spark, conversations, shard_turns=shard_turns)
+    trie = trie_of(spark, conversations, shard_turns=shard_turns, path_turns=path_turns)
     assert rows(with_ending_digests(trie)) == brute_force(conversations)
 
 
@@ -108,6 +108,21 @@ def test_a_conversation_far_deeper_than_the_call_stack(spark):
     ]
 
 
+def test_a_conversation_with_most_of_all_turns_is_never_gathered(spark, tmp_path):
+    conversations = {1: TURNS * 25_000, 2: TURNS[:2]}
+    with shuffle_writes(spark, tmp_path / "log") as shuffled:
+        trie = trie_of(spark, conversations, shard_turns=30_000, path_turns=10)
+        assert trie.nodes.count() == 100_001
+    assert sum(shuffled) < 50_000
+    assert rows(trie.endings) == [(1, 2, [2]), (1, 100_000, [1])]
+    assert rows(trie.nodes.where("n_convs > 1 OR n_children <> 1")) == [
+        (1, 0, None, 2, 1, 1, 2),
+        (1, 1, 1, 2, 1, 1, 2),
+        (1, 2, 1, 2, 1, 1, 1),
+        (1, 100_000, 1, 1, 0, 1, 0),
+    ]
+
+
 def test_no_conversations_make_no_node_and_turnless_ones_only_the_root(spark):
     assert rows(with_ending_digests(trie_of(spark, {}))) == []
     assert rows(with_ending_digests(trie_of(spark, {10: [], 9: []}, shard_turns=1))) == brute_force({9: [], 10: []})
