@@ -6,10 +6,12 @@ to several, whose vectors are then ranked by their exact inner products.
 
 How many partitions a query needs depends on how clustered the data is, so that is measured against
 brute force and not guessed. The index is stored once, in the order of its partitions. A search does not
-move it: each task reads the queries that were routed to the partitions it holds.
+move it: each task reads the queries that were routed to the partitions it holds. A query's few likeliest
+partitions are searched first, and their k-th best score is a floor below which the others report nothing.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +32,9 @@ MAX_SAMPLE_VALUES = 1 << 22
 _GRAPH_DEGREE = 10
 _LEAST_SAMPLE_PER_PARTITION = 16
 _SCORES_AT_ONCE = 1 << 20
+# One in this many of a query's probes comes first, to set its floor.
+_PROBES_PER_FIRST = 32
+_NO_FLOOR = float(np.finfo(float).min / 2)
 
 
 class PartitionIndex(NamedTuple):
@@ -153,6 +158,21 @@ def _learn_router(sample: DataFrame, n_partitions: int) -> Router:
 def _ranked(index: PartitionIndex, queries: DataFrame, k: int, n_probes: int) -> DataFrame:
     if k < 1 or n_probes < 1:
         raise ValueError("k and n_probes must be positive")
+    best = partial(top_per_group, by=["query_id"], order=[F.desc("score"), "vec_id"], limit=k)
+    n_first = -(-n_probes // _PROBES_PER_FIRST)
+    first = tasks.settle(best(_probe(index, queries.withColumn("floor", F.lit(_NO_FLOOR)), k, range(n_first))))
+    if n_first == n_probes:
+        return first
+    # A query that has no k-th result has already seen every vector.
+    floors = first.where(F.col("place") == k).select("query_id", "score").toDF("vec_id", "floor")
+    return best(first.drop("place").union(_probe(index, queries.join(floors, "vec_id"), k, range(n_first, n_probes))))
+
+
+def _probe(index: PartitionIndex, queries: DataFrame, k: int, turns: range) -> DataFrame:
+    """Each shard's best ``k``, down to the query's ``floor``, from the partitions that it probes in those ``turns``.
+
+    Turn 0 takes in as many partitions as make ``k`` candidates.
+    """
     router, rows, sizes, shard_rows = index
     # Neighbouring small partitions share one part of the routed queries.
     parts = arrays.offsets_of(sizes)[:-1] // shard_rows
@@ -161,15 +181,16 @@ def _ranked(index: PartitionIndex, queries: DataFrame, k: int, n_probes: int) ->
         for batch in batches:
             preferences = router.preferences(arrays.matrix_of(batch["vector"]))
             seen_before = np.cumsum(sizes[preferences], axis=1) - sizes[preferences]
-            is_probed = (np.arange(len(sizes)) < n_probes) | (seen_before <= k)
+            own_turns = np.where(seen_before <= k, 0, np.arange(len(sizes)))
+            is_probed = (own_turns >= turns.start) & (own_turns < turns.stop)
             for part in np.unique(parts):
                 chosen = is_probed & (parts[preferences] == part)
                 askers = np.flatnonzero(chosen.any(axis=1))
                 probes = arrays.listed(preferences[chosen], arrays.offsets_of(chosen[askers].sum(axis=1)))
-                yield np.full(len(askers), part), batch["vec_id"].take(askers), batch["vector"].take(askers), probes
+                yield np.full(len(askers), part), *batch.take(askers).columns, probes
 
-    schema = f"part long, vec_id long, vector {dict(queries.dtypes)['vector']}, probes array<int>"
-    routed = SideTable.store(tasks.map_partitions(queries, route, schema))
+    schema = f"part long, vec_id long, vector {dict(queries.dtypes)['vector']}, floor double, probes array<int>"
+    routed = SideTable.store(tasks.map_partitions(queries.select("vec_id", "vector", "floor"), route, schema))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> tasks.Parts:
         for held in tasks.gathered(batches, shard_rows, measure=len):
@@ -178,8 +199,7 @@ def _ranked(index: PartitionIndex, queries: DataFrame, k: int, n_probes: int) ->
                 shard = _Shard(held.filter(own_parts == part), k)
                 yield from map(shard.nearest, routed.batches(part))
 
-    shard_bests = tasks.map_partitions(rows, scan, "query_id long, vec_id long, partition int, score double")
-    return top_per_group(shard_bests, ["query_id"], [F.desc("score"), "vec_id"], k)
+    return tasks.map_partitions(rows, scan, "query_id long, vec_id long, partition int, score double")
 
 
 class _Shard:
@@ -199,7 +219,7 @@ class _Shard:
         """Rerank the close candidates by sums that do not depend on where in a matrix product a vector stood."""
         query_ids = queries["vec_id"].to_numpy()
         vectors = arrays.with_width(arrays.matrix_of(queries["vector"]), self._vectors.shape[1])
-        askers, found = self._close_candidates(query_ids, vectors, queries["probes"])
+        askers, found = self._close_candidates(queries, vectors)
         scores = np.zeros(len(askers))
         for asked, stored in zip(vectors.T, self._vectors.T, strict=True):
             scores += asked[askers] * stored[found]
@@ -207,17 +227,17 @@ class _Shard:
         best = best[arrays.ranges(0, np.bincount(askers)) < self._k]
         return query_ids[askers[best]], self._ids[found[best]], self._partitions[found[best]], scores[best]
 
-    def _close_candidates(self, query_ids: np.ndarray, queries: np.ndarray, probes: pa.Array) -> tuple[np.ndarray, ...]:
+    def _close_candidates(self, queries: pa.RecordBatch, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows of queries and of probed vectors whose score is within rounding of that query's k-th best."""
-        margins = 4 * queries.shape[1] * np.finfo(float).eps * np.abs(queries) @ np.abs(self._vectors).max(axis=0)
-        probed, n_probed = arrays.flat_lists(probes)
-        probed, probers = probed.to_numpy(), arrays.owners_of(n_probed)
-        best = np.full((len(queries), self._k), np.finfo(float).min / 2)
+        margins = 4 * vectors.shape[1] * np.finfo(float).eps * np.abs(vectors) @ np.abs(self._vectors).max(axis=0)
+        probed, n_probed = arrays.flat_lists(queries["probes"])
+        query_ids, probed, probers = queries["vec_id"].to_numpy(), probed.to_numpy(), arrays.owners_of(n_probed)
+        best = np.repeat(queries["floor"].to_numpy()[:, None], self._k, axis=1)
         close = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         for first, count in zip(*arrays.runs(self._partitions), strict=True):
             members = slice(first, first + count)
             for askers in _in_steps(probers[probed == self._partitions[first]], count):
-                scores = queries[askers] @ self._vectors[members].T
+                scores = vectors[askers] @ self._vectors[members].T
                 scores[query_ids[askers, None] == self._ids[members]] = -np.inf
                 best[askers] = np.partition(np.hstack([best[askers], scores]), -self._k)[:, -self._k :]
                 rows, columns = np.nonzero(scores >= (best[askers, 0] - margins[askers])[:, None])
