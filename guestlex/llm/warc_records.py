@@ -152,17 +152,16 @@ class SalvageReader:
         if self._read(start, 3) != _GZIP_MAGIC:
             record = self._parse(self._read, start)
             return _Intact(start, record.end, [record])
-        member, records = _Member(self._read, start, self._size), []
+        member, held, n_records = _Member(self._read, start, self._size), [], 0
         try:
-            for number, record in enumerate(self._all_records(member)):
-                if number == 0 or record.end <= _HELD_MEMBER_BYTES:
-                    records.append(record)
-                else:
-                    records = self._all_records(_Member(self._read, start, self._size))
+            for n_records, record in enumerate(self._all_records(member), 1):
+                if n_records == 1 or record.end <= _HELD_MEMBER_BYTES:
+                    held.append(record)
         except _Damaged as failure:
             raise _Damaged(member.failure or str(failure)) from None
         if member.failure:
             raise _Damaged(member.failure)
+        records = held if len(held) == n_records else self._all_records(_Member(self._read, start, self._size))
         return _Intact(start, member.end, (record._replace(start=start, end=member.end) for record in records))
 
     def _all_records(self, member: "_Member") -> Iterator[Record]:
