@@ -10,7 +10,7 @@ from guestlex.methods import EMOTION, POLARITY, STARS, VALENCE
 from guestlex.plans import analyses, ingest, monthly, upkeep
 from guestlex.queries import catalogue
 from guestlex.session import build_session, few_listing_tasks
-from guestlex.sources.headed_exports import USUAL_NAMES, HeaderNames
+from guestlex.sources.headed_exports import USUAL_NAMES, USUAL_NAMES_OR_POSITION, HeaderNames
 from guestlex.sources.schemas import SchemaError
 from guestlex.sources.sinks import write_csv, write_table
 from guestlex.sources.tables import Tables
@@ -58,7 +58,7 @@ def _analyze_all(arguments: Namespace) -> DataFrame:
     """Run all four analyses and the report on CSV exports of any layout, reading them once."""
     spark, lexicons = _session(), {lexicon: getattr(arguments, lexicon) for lexicon in _LEXICONS}
     word_lists = WordLists.read(spark, stop_words=arguments.stop_words, **lexicons)
-    names = _header_names(arguments) or USUAL_NAMES
+    names = _header_names(arguments, USUAL_NAMES)
     return analyses.accuracies(analyses.all_analyses(spark, arguments.reviews, word_lists, arguments.output, names))
 
 
@@ -112,8 +112,8 @@ def _stream(arguments: Namespace) -> DataFrame:
     return job.result()
 
 
-def _header_names(arguments: Namespace) -> HeaderNames | None:
-    return HeaderNames(*arguments.columns) if arguments.columns else None
+def _header_names(arguments: Namespace, default: HeaderNames = USUAL_NAMES_OR_POSITION) -> HeaderNames:
+    return HeaderNames(*arguments.columns) if arguments.columns else default
 
 
 def _session() -> SparkSession:

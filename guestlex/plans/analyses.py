@@ -1,8 +1,8 @@
 """The complete analyses, from CSV exports to every table of results.
 
 Each job splits the text once, into a narrow table with a row per review, and computes all its
-results from that. It returns the tables that it wrote, by name. Given header ``names``, it finds the
-columns of each file by them; otherwise the review is the first field and the rating the second.
+results from that. It returns the tables that it wrote, by name. It finds the columns of each file
+by their header ``names``; if those are None, the review is the first field and the rating the second.
 """
 
 from collections.abc import Sequence
@@ -21,7 +21,7 @@ from guestlex.operators.summary import summarize_columns
 from guestlex.operators.token_values import preview_token_values
 from guestlex.plans.ingest import problem_records, read_reviews, score_exports
 from guestlex.sources.exports import ORIGIN_COLUMNS, choose_copies
-from guestlex.sources.headed_exports import USUAL_NAMES, HeaderNames
+from guestlex.sources.headed_exports import USUAL_NAMES, USUAL_NAMES_OR_POSITION, HeaderNames
 from guestlex.sources.sinks import TableSource, write_lines, write_tables
 from guestlex.sources.word_lists import WordLists
 from guestlex.storage import child, scratch_folder, stage
@@ -33,7 +33,7 @@ def label_analysis(
     word_lists: WordLists,
     output: str,
     method: Method = POLARITY,
-    names: HeaderNames | None = None,
+    names: HeaderNames | None = USUAL_NAMES_OR_POSITION,
 ) -> dict[str, DataFrame]:
     """Predict positive or negative with ``method``, and report the accuracy and where it goes wrong."""
     with scratch_folder(spark, "analysis") as staging:
@@ -42,7 +42,11 @@ def label_analysis(
 
 
 def star_analysis(
-    spark: SparkSession, locations: Sequence[str], word_lists: WordLists, output: str, names: HeaderNames | None = None
+    spark: SparkSession,
+    locations: Sequence[str],
+    word_lists: WordLists,
+    output: str,
+    names: HeaderNames | None = USUAL_NAMES_OR_POSITION,
 ) -> dict[str, DataFrame]:
     """Estimate stars from word valences, and report the mean error per rating and the common errors."""
     with scratch_folder(spark, "analysis") as staging:
@@ -51,7 +55,11 @@ def star_analysis(
 
 
 def sentiment_report(
-    spark: SparkSession, locations: Sequence[str], word_lists: WordLists, output: str, names: HeaderNames | None = None
+    spark: SparkSession,
+    locations: Sequence[str],
+    word_lists: WordLists,
+    output: str,
+    names: HeaderNames | None = USUAL_NAMES_OR_POSITION,
 ) -> dict[str, DataFrame]:
     """The polarity analysis for a reader new to the data: also previews, a column summary and a closing line."""
     with scratch_folder(spark, "analysis") as staging:

@@ -9,7 +9,7 @@ from guestlex.methods import Method
 from guestlex.operators.scoring import score_reviews, with_label
 from guestlex.sources import exports
 from guestlex.sources.archive import mark_used_copies, restore_files
-from guestlex.sources.headed_exports import HeaderNames
+from guestlex.sources.headed_exports import USUAL_NAMES_OR_POSITION, HeaderNames
 from guestlex.sources.sinks import write_tables
 from guestlex.sources.word_lists import WordLists
 from guestlex.storage import scratch_folder
@@ -21,12 +21,12 @@ def read_reviews(
     spark: SparkSession,
     locations: Sequence[str],
     single_line: bool = False,
-    names: HeaderNames | None = None,
+    names: HeaderNames | None = USUAL_NAMES_OR_POSITION,
     staging: str | None = None,
 ) -> DataFrame:
     """Read each export from the first of ``locations`` that has it, and give every record a ``review_id`` and a label.
 
-    With ``names`` the columns are found by each file's header, and otherwise by position.
+    The last three parameters are those of :func:`exports.read_records`.
     """
     paths = exports.choose_copies(spark, locations)
     records = exports.read_records(spark, paths, names, single_line=single_line, staging=staging)
@@ -38,7 +38,7 @@ def score_exports(
     paths: Sequence[str],
     word_lists: WordLists,
     method: Method,
-    names: HeaderNames | None = None,
+    names: HeaderNames | None = USUAL_NAMES_OR_POSITION,
     staging: str | None = None,
 ) -> DataFrame:
     """The scores of all records at ``paths``, unscored ones too, each with its file and its number there."""
@@ -56,7 +56,7 @@ def load_reviews(
     locations: Sequence[str],
     output: str,
     single_line: bool = False,
-    names: HeaderNames | None = None,
+    names: HeaderNames | None = USUAL_NAMES_OR_POSITION,
     numbers: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
     """Write all records as the table ``reviews``, and list the unclean ones again in ``problem_records``.
@@ -98,7 +98,7 @@ def audit_archive(archive: DataFrame, output: str) -> dict[str, DataFrame]:
     problem = F.col("problem")
     with scratch_folder(spark, "audit") as folder, scratch_folder(spark, "load") as staging:
         restore_files(archive.withColumn("file_name", F.col("file_id").cast("string")), folder)
-        records = exports.read_records(spark, [folder], staging=staging)
+        records = exports.read_records(spark, [folder], names=None, staging=staging)
         records = records.withColumn("file_id", F.col("file_name").cast("bigint"))
         files = records.groupBy("file_id").agg(
             F.count("*").alias("n_records"),

@@ -1,4 +1,7 @@
-"""From the archived CSV exports to complete analyses. The files are restored first and then read as files."""
+"""From the archived CSV exports to complete analyses. The files are restored first and then read as files.
+
+A record of the archive is a review and a rating in that order, so no header is consulted.
+"""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,7 +18,7 @@ from guestlex.storage import new_folder, scratch_folder
 def load_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Load the exports, from the mirror where the primary copy is absent, with a running id and a label."""
     with _restored(spark, folder, only_used=False) as locations:
-        return ingest.load_reviews(spark, locations, new_folder(spark, "load_reviews"))["reviews"]
+        return ingest.load_reviews(spark, locations, new_folder(spark, "load_reviews"), names=None)["reviews"]
 
 
 def csv_file_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,15 +45,16 @@ def star_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole star estimation and return its mean error per rating and its common errors."""
     word_lists = Tables(spark, folder).word_lists(STARS)
     with _restored(spark, folder) as locations:
-        tables = analyses.star_analysis(spark, locations, word_lists, new_folder(spark, "star_analysis"))
+        tables = analyses.star_analysis(spark, locations, word_lists, new_folder(spark, "star_analysis"), names=None)
     return analyses.star_measures(tables)
 
 
 def sentiment_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write all tables of the polarity report and return their figures as one long table."""
     word_lists = Tables(spark, folder).word_lists(POLARITY)
+    output = new_folder(spark, "sentiment_report")
     with _restored(spark, folder) as locations:
-        tables = analyses.sentiment_report(spark, locations, word_lists, new_folder(spark, "sentiment_report"))
+        tables = analyses.sentiment_report(spark, locations, word_lists, output, names=None)
     return analyses.report_figures(tables)
 
 
@@ -58,7 +62,7 @@ def _label_analysis(spark: SparkSession, folder: str, method: Method) -> dict[st
     word_lists = Tables(spark, folder).word_lists(method)
     output = new_folder(spark, f"{method.name}_analysis")
     with _restored(spark, folder) as locations:
-        return analyses.label_analysis(spark, locations, word_lists, output, method)
+        return analyses.label_analysis(spark, locations, word_lists, output, method, names=None)
 
 
 @contextmanager

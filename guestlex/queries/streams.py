@@ -13,7 +13,7 @@ from guestlex.streaming.replay import replay_archive, replay_feed
 def stream_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Score the exports as they land in a folder and return the accuracy of each file."""
     tables = Tables(spark, folder)
-    job = FileScores(spark, tables.word_lists(POLARITY), new_folder(spark, "FileScores"))
+    job = FileScores(spark, tables.word_lists(POLARITY), new_folder(spark, "FileScores"), names=None)
     with scratch_folder(spark, "inbox") as inbox:
         return replay_archive(job, tables.file_archive(), inbox)
 

@@ -15,7 +15,7 @@ from guestlex.functions.votes import on_rating_scale
 from guestlex.operators.layout import join_skewed
 from guestlex.sources.csv_quoting import field_text, split_fields
 from guestlex.sources.csv_records import cut_into_records
-from guestlex.sources.headed_exports import HeaderNames, locate_columns
+from guestlex.sources.headed_exports import USUAL_NAMES_OR_POSITION, HeaderNames, locate_columns, positional_layout
 
 # What can be wrong with a record. It is reported under the first of these that applies.
 PROBLEMS = ("bad_shape", "missing_rating", "unreadable_rating", "out_of_range", "missing_review")
@@ -51,7 +51,7 @@ def choose_copies(spark: SparkSession, locations: Sequence[str]) -> list[str]:
 def read_records(
     spark: SparkSession,
     paths: Sequence[str],
-    names: HeaderNames | None = None,
+    names: HeaderNames | None = USUAL_NAMES_OR_POSITION,
     numbers: Mapping[str, str] | None = None,
     single_line: bool = False,
     staging: str | None = None,
@@ -61,8 +61,8 @@ def read_records(
     Each has its running ``id``, the ``ORIGIN_COLUMNS``, ``review``, ``rating``, the ``rating_field`` as
     written, and ``problem``. Fields lose the spaces and tabs around them; empty or NA is then null.
 
-    With ``names``, each file's own header locates its columns, and ``numbers`` can map further
-    whole-number columns to their header names. Without, a record is a review and a rating, whatever
+    Each file's own header locates the columns of those ``names``, and ``numbers`` can map further
+    whole-number columns to theirs. If ``names`` is None, a record is a review and a rating, whatever
     the header says. One with another number of fields keeps its text, but none of its numbers is trusted.
     """
     numbers = numbers or {}
@@ -70,8 +70,7 @@ def read_records(
         raise ValueError(f"further columns need header names, and cannot be called {', '.join(_OWN_COLUMNS)}")
     headers, records = cut_into_records(spark, paths, single_line, staging)
     if names is None:
-        places = F.struct(F.lit(0).alias("review"), F.lit(1).alias("rating"))
-        laid_out = records.withColumns({"width": F.lit(2), "places": places})
+        laid_out = records.withColumn("layout", positional_layout())
     else:
         laid_out = join_skewed(records, locate_columns(headers, names, numbers), ["path"], by="id")
     return _interpret(laid_out, list(numbers))
@@ -86,8 +85,9 @@ def _interpret(records: DataFrame, numbers: Sequence[str]) -> DataFrame:
         """The value of an optionally signed run of ASCII digits that fits ``kind``, else null."""
         return F.when(F.col("fits_header") & value(name).rlike(r"^[+-]?[0-9]+\z"), value(name).try_cast(kind))
 
-    texts = (field_text(F.get("fields", F.col("places")[name])).alias(name) for name in ("review", "rating", *numbers))
-    picked = {"texts": F.struct(*texts), "fits_header": F.size("fields") == F.col("width")}
+    places = F.col("layout.places")
+    texts = (field_text(F.get("fields", places[name])).alias(name) for name in ("review", "rating", *numbers))
+    picked = {"texts": F.struct(*texts), "fits_header": F.size("fields") == F.col("layout.width")}
     # No filter is moved below a generator, where it would split the record again for every column that it names.
     split = records.withColumn("fields", split_fields(F.col("written"))).select("*", F.inline(rows_of([picked])))
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guestlex.sources.csv_quoting import field_text, split_fields
@@ -12,28 +12,44 @@ from guestlex.storage import checkpoint
 
 
 class HeaderNames(NamedTuple):
-    """What the exports call their two required columns."""
+    """What the exports call their two main columns, and whether a file that lacks one is refused.
+
+    If they are not ``required``, such a file is read by position, as a review and a rating.
+    """
 
     review: str = "Review"
     rating: str = "Rating"
+    required: bool = True
 
 
 USUAL_NAMES = HeaderNames()
+USUAL_NAMES_OR_POSITION = HeaderNames(required=False)
+
+
+def positional_layout(*optional: str) -> Column:
+    """The layout of a review and a rating in that order, which has none of the ``optional`` columns."""
+    places = {**dict.fromkeys(optional, -1), "review": 0, "rating": 1}
+    return _layout(F.lit(2), {name: F.lit(place) for name, place in places.items()})
 
 
 def locate_columns(headers: DataFrame, names: HeaderNames, optional: Mapping[str, str]) -> DataFrame:
-    """For each file's ``path``, the ``width`` of its header and the ``places`` of the wanted columns, from 0.
+    """For each file's ``path`` its ``layout``: the ``width`` of a record and the ``places`` of the columns, from 0.
 
     Names are compared exactly, and of two equal ones the first counts. ``optional`` maps further
-    columns to their header names; the place of one that a file lacks is -1. A file that lacks the
-    review or the rating raises :class:`SchemaError`.
+    columns to their header names; the place of one that a file lacks is -1. A file that lacks a
+    required column raises :class:`SchemaError`.
     """
-    wanted = {**optional, **names._asdict()}
-    places = ((F.array_position("titles", title) - 1).cast("int").alias(name) for name, title in wanted.items())
+    wanted = {**optional, "review": names.review, "rating": names.rating}
+    places = {name: (F.array_position("titles", title) - 1).cast("int") for name, title in wanted.items()}
+    missing = F.array_except(F.lit([names.review, names.rating]), "titles")
+    layout = F.when(F.size(missing) == 0, _layout(F.size("titles"), places)).otherwise(positional_layout(*optional))
     titled = headers.withColumn("titles", F.transform(split_fields(F.col("written")), field_text))
-    layouts = titled.select("path", "file_name", F.size("titles").alias("width"), F.struct(*places).alias("places"))
-    layouts = checkpoint(layouts)
-    if lacking := layouts.where("places.review < 0 OR places.rating < 0").orderBy("file_name").first():
-        missing = (title for name, title in names._asdict().items() if lacking.places[name] < 0)
-        raise SchemaError(f"{lacking.file_name} lacks the column {' and '.join(missing)} (at {lacking.path})")
-    return layouts.drop("file_name")
+    layouts = checkpoint(titled.select("path", "file_name", missing.alias("missing"), layout.alias("layout")))
+    if names.required and (file := layouts.where(F.size("missing") > 0).orderBy("file_name").first()):
+        raise SchemaError(f"{file.file_name} lacks the column {' and '.join(file.missing)} (at {file.path})")
+    return layouts.select("path", "layout")
+
+
+def _layout(width: Column, places: Mapping[str, Column]) -> Column:
+    named = F.struct(*(place.alias(name) for name, place in places.items()))
+    return F.struct(width.alias("width"), named.alias("places"))

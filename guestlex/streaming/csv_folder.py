@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from guestlex.methods import POLARITY, Method
 from guestlex.operators.evaluation import accuracy
 from guestlex.plans.ingest import score_exports
-from guestlex.sources.headed_exports import HeaderNames
+from guestlex.sources.headed_exports import USUAL_NAMES_OR_POSITION, HeaderNames
 from guestlex.sources.word_lists import WordLists
 from guestlex.storage import scratch_folder
 from guestlex.streaming.runner import append_batch, read_batches, start_batches
@@ -41,14 +41,14 @@ class FileScores:
     A record is known by its ``file_name`` and ``record_number``. Spark remembers which files it has
     seen and puts each in one batch only, so a file's figures are final as soon as they are written.
     The files of a batch go through the same reader as a load, so no record can stop the stream.
-    With ``names`` the columns are found by each file's header, and a file that lacks one does stop it.
+    Only a file whose header lacks one of the ``names`` does, if those are required.
     """
 
     spark: SparkSession
     word_lists: WordLists
     output: str
     method: Method = POLARITY
-    names: HeaderNames | None = None
+    names: HeaderNames | None = USUAL_NAMES_OR_POSITION
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on the stream of :func:`landing_files`, or resume where the last run on ``output`` stopped."""

@@ -260,7 +260,7 @@ def test_all_analyses_of_reordered_columns_equal_the_single_ones_of_the_usual_la
 ):
     folder, names = tmp_path / "reordered", HeaderNames("Text", "Stars")
     write_export(folder / "a.csv", [review[:0:-1] for review in TEN_REVIEWS[:4]], header=["Stars", "Text"])
-    write_export(folder / "b.csv", [("x\n,", *review[1:]) for review in TEN_REVIEWS[4:]], header=["Review", *names])
+    write_export(folder / "b.csv", [("x\n,", *review[1:]) for review in TEN_REVIEWS[4:]], header=["Id", *names[:2]])
     with default_setting(spark, "spark.sql.files.openCostInBytes", "40"):
         tables = analyses.all_analyses(spark, [str(folder)], word_lists, output, names)
 
@@ -285,3 +285,13 @@ def test_all_analyses_of_reordered_columns_equal_the_single_ones_of_the_usual_la
     with pytest.raises(schemas.SchemaError, match="c.csv lacks the column Text and Stars"):
         analyses.all_analyses(spark, [str(folder)], word_lists, output, names)
     assert tables["scored_reviews"].count() == 10
+
+
+def test_the_usual_names_are_followed_unasked_and_other_files_are_read_by_position(spark, tmp_path, word_lists, output):
+    folder = tmp_path / "mixed"
+    write_export(folder / "a.csv", [(5, 7, "lovely")], header=["Rating", "Hotel", "Review"])
+    write_export(folder / "b.csv", [("awful", 1)], header=["Text", "Stars"])
+    tables = analyses.label_analysis(spark, [str(folder)], word_lists, output)
+    assert rows(tables["scored_reviews"], "review_id", "rating", "score") == [(1, 5, 1), (2, 1, 0)]
+    by_position = ingest.read_reviews(spark, [str(folder)], names=None)
+    assert rows(by_position, "review", "problem") == [("5", "bad_shape"), ("awful", None)]
