@@ -68,6 +68,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         *map(count, BASE_KINDS),
         F.sha2(listing(base), 256).alias("base_sha256"),
         listing("spans").alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 

@@ -114,9 +114,10 @@ def test_the_stored_documents_keep_their_base_spans_and_clean_ones_get_none(spar
     texts = dict(stored_rows(stored_folder, "documents", "doc_id", "text"))
     results = rows(queries.personal_data(spark, stored_folder))
     assert [row[0] for row in results] == sorted(texts)
-    for doc_id, *counts, digest, spans in results:
+    for doc_id, *counts, digest, spans, n_spans in results:
         base = [f"{BASE_KINDS[kind]}:{start}:{end}" for start, kind, end in plain_base_spans(texts[doc_id])]
         assert counts == [sum(span.startswith(kind) for span in base) for kind in BASE_KINDS]
         assert digest == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert set(base) <= set(spans.split(","))
+        assert n_spans == spans.count(":") // 2
         assert re.search(r"@|([0-9]\S?){4}", texts[doc_id]) or not spans
