@@ -68,6 +68,12 @@ def _load(arguments: Namespace) -> DataFrame:
     return ingest.load_reviews(*inputs, arguments.single_line, _header_names(arguments))["reviews"]
 
 
+def _load_all(arguments: Namespace) -> DataFrame:
+    """Turn CSV exports into a table of all their columns, each with the type that its values have."""
+    inputs, types = (_session(), arguments.reviews, arguments.output), dict(arguments.type or ())
+    return ingest.load_all_columns(*inputs, arguments.tolerance, types, arguments.single_line)["column_types"]
+
+
 def _query(arguments: Namespace) -> DataFrame:
     """Answer one of the ready-made questions about the stored tables."""
     result = catalogue()[arguments.name](_session(), arguments.tables)
@@ -138,7 +144,9 @@ def _parser() -> ArgumentParser:
         analyze_all.add_argument(f"--{lexicon}", required=True, help=f"the {lexicon} lexicon, as CSV or Parquet")
 
     load = command("load", _load)
-    load.add_argument("--single-line", action="store_true", help="end each record with its line, even inside quotes")
+    load_all = command("load-all", _load_all)
+    load_all.add_argument("--tolerance", type=float, default=0.0, help="the share of values that need not fit a type")
+    load_all.add_argument("--type", nargs=2, action="append", metavar=("TITLE", "TYPE"), help="set a column's type")
 
     command("list", _list)
     query = command("query", _query)
@@ -155,14 +163,16 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
     stream.add_argument("--max-files", type=int, help="the most files to take into one batch")
 
+    for subparser in (load, load_all):
+        subparser.add_argument("--single-line", action="store_true", help="end each record with its line")
     for subparser in (analyze, analyze_all):
         subparser.add_argument("--stop-words", required=True, help="the stop list, as CSV or Parquet")
     for subparser in (analyze, analyze_all, load, stream):
         subparser.add_argument("--columns", nargs=2, metavar=("REVIEW", "RATING"), help="find the fields by header")
-    for subparser in (analyze, analyze_all, load):
+    for subparser in (analyze, analyze_all, load, load_all):
         subparser.add_argument("--reviews", nargs="+", required=True, help="a CSV file or folder, then its fallbacks")
     for subparser in (query, maintain, stream):
         subparser.add_argument("--tables", required=True, help="the folder of stored tables and word lists")
-    for subparser in (analyze, analyze_all, load, maintain, stream):
+    for subparser in (analyze, analyze_all, load, load_all, maintain, stream):
         subparser.add_argument("--output", required=True, help="the folder that the job keeps its tables in")
     return parser

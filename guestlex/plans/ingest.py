@@ -11,6 +11,7 @@ from guestlex.sources import exports
 from guestlex.sources.archive import mark_used_copies, restore_files
 from guestlex.sources.headed_exports import USUAL_NAMES_OR_POSITION, HeaderNames
 from guestlex.sources.sinks import write_tables
+from guestlex.sources.typed_exports import read_all_columns
 from guestlex.sources.word_lists import WordLists
 from guestlex.storage import scratch_folder
 
@@ -89,6 +90,23 @@ def load_reviews_by_header(
     return load_reviews(spark, locations, output, single_line, HeaderNames(review, rating), numbers)["reviews"]
 
 
+def load_all_columns(
+    spark: SparkSession,
+    locations: Sequence[str],
+    output: str,
+    tolerance: float = 0.0,
+    types: Mapping[str, str] | None = None,
+    single_line: bool = False,
+) -> dict[str, DataFrame]:
+    """Load exports whose columns are not known beforehand, as ``records``, ``column_types`` and ``problem_fields``.
+
+    The last three parameters are those of :func:`read_all_columns`.
+    """
+    with scratch_folder(spark, "load") as staging:
+        paths = exports.choose_copies(spark, locations)
+        return write_tables(read_all_columns(spark, paths, tolerance, types, single_line, staging)._asdict(), output)
+
+
 def audit_archive(archive: DataFrame, output: str) -> dict[str, DataFrame]:
     """Parse every stored copy, used or not, so that a bad mirror is found before it is needed.
 

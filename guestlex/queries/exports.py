@@ -1,6 +1,6 @@
 """From the archived CSV exports to complete analyses. The files are restored first and then read as files.
 
-A record of the archive is a review and a rating in that order, so no header is consulted.
+A record of the archive is a review and a rating in that order, so the analyses consult no header.
 """
 
 from collections.abc import Iterator
@@ -14,6 +14,9 @@ from guestlex.sources.archive import restore_locations
 from guestlex.sources.tables import Tables
 from guestlex.storage import new_folder, scratch_folder
 
+# A column still has a type if this share of its values does not fit it.
+_TOLERANCE = 0.05
+
 
 def load_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Load the exports, from the mirror where the primary copy is absent, with a running id and a label."""
@@ -26,6 +29,16 @@ def csv_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.audit_archive(Tables(spark, folder).file_archive(), new_folder(spark, "csv_file_audit"))["file_audit"]
 
 
+def export_column_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Find which columns the exports have, the type of each, and how many values do not fit it."""
+    return _all_columns(spark, folder)["column_types"].drop("column_name")
+
+
+def export_problem_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """List the values that do not fit the type of their column, and the records that do not fit their header."""
+    return _all_columns(spark, folder)["problem_fields"].drop("column_name")
+
+
 def polarity_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole analysis with the positive/negative lexicon and return its accuracy."""
     return _label_analysis(spark, folder, POLARITY)["accuracy"]
@@ -58,6 +71,11 @@ def sentiment_report(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.report_figures(tables)
 
 
+def _all_columns(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    with _restored(spark, folder) as locations:
+        return ingest.load_all_columns(spark, locations, new_folder(spark, "all_columns"), _TOLERANCE)
+
+
 def _label_analysis(spark: SparkSession, folder: str, method: Method) -> dict[str, DataFrame]:
     word_lists = Tables(spark, folder).word_lists(method)
     output = new_folder(spark, f"{method.name}_analysis")

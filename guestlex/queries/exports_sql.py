@@ -7,24 +7,27 @@ SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY location <> 'primar
 FROM review_files
 """
 
-_RECORDS = rf"""
+# The header of a file has the record_number 0.
+_FIELDS = rf"""
 WITH lines AS (
     SELECT file_id, file_name, used, generate_subscripts(parts, 1) AS line_number, unnest(parts) AS line
     FROM (SELECT *, regexp_extract_all(ltrim(content, chr(65279)), '(?:[^"\n]|"[^"]*")+') AS parts FROM ({_COPIES}))
 ),
 split AS (
-    SELECT *, regexp_extract_all(rtrim(line, chr(13)) || ',', '((?:[^",]|"[^"]*")*),', 1) AS quoted
+    SELECT *, regexp_extract_all(rtrim(line, chr(13)) || ',', '((?:[^",]|"[^"]*")*),', 1) AS quoted,
+           row_number() OVER (PARTITION BY file_id ORDER BY line_number) - 1 AS record_number
     FROM lines
     WHERE NOT regexp_full_match(line, '\s*')
-    QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY line_number) > 1
 ),
 unquoted AS (
     SELECT *, [replace(regexp_replace(field, '(?s)^\s*"(.*)"\s*$', '\1'), '""', '"') FOR field IN quoted] AS padded
     FROM split
 ),
-parsed AS (
-    SELECT *, [nullif(nullif(trim(field, ' ' || chr(9)), ''), 'NA') FOR field IN padded] AS fields FROM unquoted
-)
+trimmed AS (SELECT *, [trim(field, ' ' || chr(9)) FOR field IN padded] AS texts FROM unquoted)
+SELECT *, [nullif(nullif(field, ''), 'NA') FOR field IN texts] AS fields FROM trimmed
+"""
+
+_RECORDS = f"""
 SELECT file_id, file_name, used, line_number, fields[1] AS review,
        CASE WHEN len(fields) = 2 AND regexp_full_match(fields[2], '[+-]?[0-9]+')
             THEN try_cast(fields[2] AS INT) END AS rating,
@@ -34,7 +37,8 @@ SELECT file_id, file_name, used, line_number, fields[1] AS review,
             WHEN rating NOT BETWEEN 1 AND 5 THEN 'out_of_range'
             WHEN review IS NULL THEN 'missing_review'
             ELSE 'clean' END AS problem
-FROM parsed
+FROM ({_FIELDS})
+WHERE record_number > 0
 """
 
 EXPORTED_REVIEWS = f"""
@@ -57,6 +61,59 @@ FROM ({_COPIES}) AS copies LEFT JOIN ({_RECORDS}) USING (file_id)
 GROUP BY ALL
 """
 
+_TYPED_COLUMNS = rf"""
+WITH parsed AS (SELECT * FROM ({_FIELDS}) WHERE used),
+headers AS (SELECT file_id, texts AS titles FROM parsed WHERE record_number = 0),
+titles AS (
+    SELECT *, row_number() OVER (PARTITION BY file_id, title ORDER BY place) AS occurrence
+    FROM (SELECT file_id, generate_subscripts(titles, 1) AS place, unnest(titles) AS title FROM headers)
+),
+records AS (
+    SELECT *, row_number() OVER (ORDER BY file_name, record_number) AS id, len(fields) = len(titles) AS fits
+    FROM parsed JOIN headers USING (file_id)
+    WHERE record_number > 0
+),
+cells AS (
+    SELECT id, file_name, record_number, title, occurrence, fields[place] AS written
+    FROM records JOIN titles USING (file_id)
+    WHERE fits AND written IS NOT NULL
+),
+readings AS (
+    SELECT *, unnest(range(5)) AS width, unnest(['boolean', 'bigint', 'double', 'date', 'timestamp_ntz']) AS kind,
+           unnest([
+               lower(written) IN ('true', 'false'),
+               regexp_full_match(written, '[+-]?(0|[1-9]\d*)') AND try_cast(written AS BIGINT) IS NOT NULL,
+               regexp_full_match(written, '[+-]?(\d{{1,15}}(\.\d*)?|\.\d+)([eE][+-]?\d\d?)?')
+                   AND NOT regexp_matches(written, '^[+-]?0\d'),
+               regexp_full_match(written, '[1-9]\d\d\d-\d\d-\d\d') AND try_cast(written AS DATE) IS NOT NULL,
+               regexp_full_match(written[:10], '[1-9]\d\d\d-\d\d-\d\d') AND try_cast(written[:10] AS DATE) IS NOT NULL
+                   AND regexp_full_match(written[11:], '([T ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{{1,6}})?)?Z?)?')
+           ]) AS is_read
+    FROM cells
+),
+best AS (
+    SELECT title, occurrence, kind, count(*) AS n_values, count(*) FILTER (NOT is_read) AS n_failed
+    FROM readings
+    GROUP BY title, occurrence, kind, width
+    QUALIFY row_number() OVER (PARTITION BY title, occurrence ORDER BY n_failed, width) = 1
+),
+typed AS (
+    SELECT title, occurrence, if(n_failed <= 0.05 * n_values, kind, 'string') AS column_type, n_files,
+           coalesce(n_values, 0) AS n_values, if(column_type = 'string', 0, n_failed) AS n_unread
+    FROM (SELECT title, occurrence, count(*) AS n_files FROM titles GROUP BY ALL)
+    LEFT JOIN best USING (title, occurrence)
+)"""
+
+EXPORT_COLUMN_TYPES = f"{_TYPED_COLUMNS} SELECT * EXCLUDE (occurrence) FROM typed"
+
+EXPORT_PROBLEM_FIELDS = f"""{_TYPED_COLUMNS}
+SELECT id, file_name, record_number, title, column_type AS expected, written
+FROM readings JOIN typed USING (title, occurrence)
+WHERE kind = column_type AND NOT is_read
+UNION ALL
+SELECT id, file_name, record_number, NULL, 'one field per title', rtrim(line, chr(13)) FROM records WHERE NOT fits
+"""
+
 POLARITY_ANALYSIS = statement(
     """
     SELECT (SELECT count(*) FROM reviews) AS n_reviews, count(*) AS n_scored,

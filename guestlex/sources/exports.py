@@ -76,10 +76,14 @@ def read_records(
     return _interpret(laid_out, list(numbers))
 
 
+def unless_missing(text: Column) -> Column:
+    """The text of a field, or null if it stands for a missing value."""
+    return F.when(~text.isin(*_MISSING_VALUES), text)
+
+
 def _interpret(records: DataFrame, numbers: Sequence[str]) -> DataFrame:
     def value(name: str) -> Column:
-        text = F.col("texts")[name]
-        return F.when(~text.isin(*_MISSING_VALUES), text)
+        return unless_missing(F.col("texts")[name])
 
     def whole_number(name: str, kind: str) -> Column:
         """The value of an optionally signed run of ASCII digits that fits ``kind``, else null."""
