@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guestlex import storage
+from guestlex.functions.columns import total
 from guestlex.llm import arrays, tasks
 from guestlex.llm.census import MAX_COUNT, Tally, with_key_counts
 from guestlex.llm.hashing import GOLDEN, mix, octets
 from guestlex.llm.induced_sort import sorted_suffixes
 from guestlex.llm.spill import SpillQueue, SpillSpace, Tape
-from guestlex.operators.layout import join_skewed
+from guestlex.operators.layout import join_skewed, shuffle_partitions
 
 # A cell is named by the run of this many anchors in which its anchors first occur. Copies of a text
 # are thereby all cut into passages at the same places.
@@ -36,6 +37,8 @@ _SEPARATOR, _FIRST_BYTE = 1, 2
 
 # The finer anchors that divide an enormous cell are this much shorter than a window.
 _FINE_ANCHOR_SLACK = 3
+# Whatever its bytes, a cell is hot if it has the passages of several partitions, and enough to be worth a pass.
+_HOT_PARTITIONS, _LEAST_HOT_PASSAGES = 3, 2000
 _COUNTLESS = np.iinfo(np.int64).max
 
 _SPANS = "doc_id long, version long, start long, end long"
@@ -68,7 +71,8 @@ def remove_repeated_substrings(
 
     Shards hold about ``shard_bytes`` of passages. Sorting takes up to sixty times that, and whatever
     exceeds ``memory_bytes`` goes through files in the shared folder. So does a crowded cell, which makes
-    its shard larger; beyond ``max_cell_bytes`` it is divided among the suffix arrays of many shards.
+    its shard larger. One beyond ``max_cell_bytes``, or with the work of several tasks, is divided among
+    the suffix arrays of many shards.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
@@ -157,9 +161,12 @@ def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Arr
 
 
 def _relieve_cells(passages: DataFrame, max_bytes: int, relieve: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``relieve`` to the passages of the cells that have more than ``max_bytes`` to sort, if there are any."""
-    sizes = passages.groupBy("cell").agg(F.sum(F.length("content")).alias("cell_bytes"))
-    crowded = tasks.settle(sizes.where(F.col("cell_bytes") > max_bytes))
+    """Apply ``relieve`` to the passages of the cells that are hot or have over ``max_bytes`` to sort, if any do."""
+    n_bytes, n_passages = F.sum(F.length("content")).alias("cell_bytes"), F.count("content").alias("n_passages")
+    sizes = tasks.settle(passages.groupBy("cell").agg(n_bytes, n_passages))
+    fair_share = sizes.agg(total("n_passages")).first()[0] / shuffle_partitions(passages.sparkSession)
+    is_hot = F.col("n_passages") > max(_HOT_PARTITIONS * fair_share, _LEAST_HOT_PASSAGES)
+    crowded = sizes.where(is_hot | (F.col("cell_bytes") > max_bytes))
     if crowded.isEmpty():
         return passages
     marked = join_skewed(passages, crowded, ["cell"], by="doc_id", how="left")

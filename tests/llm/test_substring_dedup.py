@@ -126,6 +126,17 @@ def test_a_crowded_cell_far_beyond_the_memory_budget_goes_through_the_external_s
     assert rows(result) == brute_force(texts, 50)
 
 
+def test_the_cell_of_boilerplate_that_every_document_has_is_divided_however_small_it_is(spark):
+    generator = random.Random(7)
+    boilerplate = prose(generator, 9)
+    texts = [(key, f"{boilerplate} {prose(generator, 5)}") for key in range(4000)]
+    with patch.object(substring_dedup, "_sort_shards", wraps=substring_dedup._sort_shards) as sort:
+        result = remove_repeated_substrings(documents(spark, texts))
+    (most_passages,) = max(rows(sort.call_args.args[0].groupBy("cell").count(), "count"))
+    assert most_passages < len(texts) / 4
+    assert rows(result) == brute_force(texts, 50)
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_substrings(documents(spark, [])).isEmpty()
 
