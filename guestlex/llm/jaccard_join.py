@@ -8,8 +8,8 @@ their size. Similar documents therefore always meet in a cell, and a document wh
 are all unique goes to none.
 
 Where no shingle is rare, as in text made from templates, cells are crowded with unrelated documents.
-Such a cell is first screened on small bitmaps, without its sets, and falls apart into the clusters
-whose members could be similar at all. Only those get inverted lists.
+Such a cell is broken up by :mod:`guestlex.llm.crowded_cells` into the clusters whose members could be
+similar at all. Only those get inverted lists.
 
 Words are the runs of anything but ASCII white space, with A-Z lower-cased. A text with fewer words
 than a shingle has one shingle of them all; one without words has none and is similar to nothing.
@@ -32,17 +32,14 @@ from guestlex.llm import arrays, hashing, tasks
 from guestlex.llm.bitmap_bound import Bitmaps
 from guestlex.llm.census import Tally, with_key_counts
 from guestlex.llm.components import component_roots
+from guestlex.llm.crowded_cells import below, class_width, places, remaining_searches
 from guestlex.llm.divide_skip import InvertedIndex
 from guestlex.operators.layout import broadcast_if_small, join_skewed
 
 TILE_SIZE = 512
 
-# A document counts once more towards the size of a tile for every so many shingles.
-_SHINGLES_PER_PLACE = 2048
 # Small searches are handed to Python in bundles of about this many shingles.
 _BUNDLE_SHINGLES = 1 << 19
-# A tile of bitmaps is this many times as large as one of sets.
-_SCREENING_FACTOR = 8
 
 _LINKS = "node long, root long"
 _SETS = (
@@ -80,7 +77,7 @@ def similar_pairs(
     schema = "left_id long, right_id long, overlap long, similarity double"
     pair_up = partial(_search, search=_Search.all_pairs, threshold=threshold, schema=schema)
     pairs = pair_up(entries.where(~_is_crowded()).withColumn("search", F.lit(0)))
-    if (remaining := _remaining_searches(entries.where(_is_crowded()), threshold, tile_size)) is not None:
+    if (remaining := remaining_searches(entries.where(_is_crowded()), threshold, tile_size)) is not None:
         pairs = pairs.union(pair_up(remaining))
     return SimilarPairs(members, pairs.distinct())
 
@@ -101,11 +98,11 @@ def near_duplicate_groups(
 
     # Each tile is first searched together with its cell's first tile, which unites a group of near copies.
     own_tile = tasks.dealt(F.col("n_tiles"), "doc_id")
-    searches = F.when(own_tile == 0, _below(F.col("n_tiles"))).otherwise(F.array(own_tile))
+    searches = F.when(own_tile == 0, below(F.col("n_tiles"))).otherwise(F.array(own_tile))
     roots = component_roots(connect(entries.withColumn("search", F.explode(searches))))
     crowded = entries.where(_is_crowded()).join(broadcast_if_small(roots.toDF("doc_id", "root")), "doc_id", "left")
     crowded = crowded.withColumn("label", F.coalesce("root", "doc_id"))
-    if (remaining := _remaining_searches(crowded, threshold, tile_size)) is not None:
+    if (remaining := remaining_searches(crowded, threshold, tile_size)) is not None:
         further = tasks.settle(connect(remaining))
         roots = roots if further.isEmpty() else component_roots(roots.union(further))
 
@@ -141,104 +138,15 @@ def _prepare(documents: DataFrame, n_words: int, threshold: Fraction, tile_size:
     entries = distinct.select("doc_id", F.col("doc_id").alias("label"), "n_shingles", "shingles", F.inline("cells"))
     entries = entries.withColumn("cell", F.xxhash64("leader", "size_class"))
     has_pairs = (F.count("*") > 1) & F.bool_or("indexed")
-    cells = entries.groupBy("cell").agg(F.when(has_pairs, F.ceil(_places() / tile_size)).alias("n_tiles"))
+    cells = entries.groupBy("cell").agg(F.when(has_pairs, F.ceil(places() / tile_size)).alias("n_tiles"))
     entries = join_skewed(entries, tasks.settle(cells.dropna()), ["cell"], by="doc_id")
     return sets.select("doc_id", "n_shingles", "representative"), entries
 
 
-def _places() -> Column:
-    """Aggregate: how many places in tiles the entries take."""
-    return F.sum(1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_PLACE))
-
-
-def _below(count: Column) -> Column:
-    return F.sequence(F.lit(0).cast("long"), count - 1)
-
-
 def _is_crowded() -> Column:
     return F.col("n_tiles") > 2
 
 
-def _remaining_searches(entries: DataFrame, threshold: Fraction, tile_size: int) -> DataFrame | None:
-    """Searches in which all entries of a cell meet that differ in label and may be similar. None if no two do."""
-    wide_grid = _in_grid(entries, _SCREENING_FACTOR * tile_size, partial(_with_bitmaps, threshold=threshold))
-    if wide_grid is None:
-        return None
-    links = tasks.map_groups(wide_grid, ["cell", "search"], partial(_screen, threshold=threshold), _LINKS)
-    clusters = broadcast_if_small(_with_roots_themselves(component_roots(links)).toDF("doc_id", "cluster"))
-    return _in_grid(entries.join(clusters, "doc_id").withColumn("cell", F.xxhash64("cell", "cluster")), tile_size)
-
-
-def _with_roots_themselves(roots: DataFrame) -> DataFrame:
-    return tasks.settle(roots.union(roots.select("root", "root").distinct()))
-
-
-def _in_grid(
-    entries: DataFrame, tile_size: int, prepare: Callable[[DataFrame], DataFrame] = lambda entries: entries
-) -> DataFrame | None:
-    """Let the entries outside their cell's largest component meet all others. None if there are no such entries.
-
-    Each entry, as ``prepare`` leaves it, is copied into one column of a grid of searches, and an outer
-    one into one row too. ``in_row`` and ``in_column`` say how it came into its ``search``.
-    """
-    places, rows, columns, search = (F.col(name) for name in ("places", "n_rows", "n_columns", "search"))
-    cells = (
-        entries.groupBy("cell", "label")
-        .agg(_places().alias("places"))
-        .groupBy("cell")
-        .agg(
-            F.max_by("label", places).alias("largest"),
-            F.ceil((F.sum(places) - F.max(places)) / tile_size).alias("n_rows"),
-            F.ceil(F.sum(places) / tile_size).alias("n_columns"),
-        )
-    )
-    open_cells = tasks.settle(cells.where(rows > 0))
-    if open_cells.isEmpty():
-        return None
-    own_row = F.when(F.col("label") != F.col("largest"), tasks.dealt(rows, "doc_id"))
-    own_column = tasks.dealt(columns, "doc_id")
-    down = F.transform(_below(rows), lambda row: row * columns + own_column)
-    across = F.transform(_below(columns), lambda column: own_row * columns + column)
-    return (
-        prepare(join_skewed(entries, open_cells, ["cell"], by="doc_id"))
-        .withColumn("search", F.explode(F.when(own_row.isNull(), down).otherwise(F.array_union(down, across))))
-        .withColumn("in_row", own_row.eqNullSafe(F.floor(search / columns)))
-        .withColumn("in_column", own_column == search % columns)
-    )
-
-
-def _with_bitmaps(entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """Replace each entry's set by its ``bitmap``, of a width that goes with the size class of its cell."""
-    kept = ["cell", "doc_id", "label", "n_shingles", "largest", "n_rows", "n_columns"]
-
-    def shrink(batches: Iterator[pa.RecordBatch]) -> tasks.Parts:
-        for batch in batches:
-            for size_class in np.unique(size_classes := batch["size_class"].to_numpy()):
-                rows = batch.filter(size_classes == size_class)
-                keys, offsets = arrays.flat_values(rows["shingles"], np.uint64)
-                largest_size = math.exp((size_class + 1) * _class_width(threshold))
-                words = Bitmaps.of(keys, np.diff(offsets), largest_size, threshold).words
-                yield *rows.select(kept).columns, arrays.packed(words, words.shape[1] * np.arange(len(rows) + 1))
-
-    schema = ", ".join([*(f"{name} long" for name in kept), "bitmap binary"])
-    return tasks.map_partitions(entries.select(*kept, "size_class", "shingles"), shrink, schema)
-
-
-def _screen(entries: pa.Table, threshold: Fraction) -> tasks.Parts:
-    """Tie together the documents that the bitmaps cannot tell apart, with fewer links than there are documents."""
-    ids, labels, sizes = (entries[name].to_numpy() for name in ("doc_id", "label", "n_shingles"))
-    bitmaps = Bitmaps(arrays.flat_values(entries["bitmap"], np.uint64)[0].reshape(len(entries), -1), sizes)
-    rows, columns = (np.flatnonzero(entries[name].to_numpy()) for name in ("in_row", "in_column"))
-    clusters = ids.copy()
-    for portion, is_close in bitmaps.may_link(rows, columns, threshold):
-        is_close &= labels[portion, None] != labels[columns]
-        for place in np.flatnonzero(is_close.any(axis=1)):
-            own, others = clusters[portion[place]], clusters[columns[is_close[place]]]
-            if (others != own).any():
-                clusters[np.isin(clusters, others)] = own
-    yield ids[ids != clusters], clusters[ids != clusters]
-
-
 def _shingles(block: pa.Table, n_words: int) -> _Shingles:
     keys, sizes = [], []
     for portion in tasks.text_portions(block):
@@ -277,7 +185,7 @@ def _cells(leaders: np.ndarray, n_unique: int, threshold: Fraction) -> list[tupl
     partner must share more with it, so a shorter prefix is enough for being found by that.
     """
     size = len(leaders)
-    size_class = int(math.log(size) / _class_width(threshold))
+    size_class = int(math.log(size) / class_width(threshold))
     probing, indexed = (
         set(leaders[n_unique : size - math.ceil(share * size) + 1].tolist())
         for share in (threshold, 2 * threshold / (1 + threshold))
@@ -286,11 +194,6 @@ def _cells(leaders: np.ndarray, n_unique: int, threshold: Fraction) -> list[tupl
     return own + [(leader, size_class - 1, False) for leader in probing]
 
 
-def _class_width(threshold: Fraction) -> float:
-    """The logarithms of the sizes of two similar sets differ by less than this."""
-    return 0.001 - math.log(threshold)
-
-
 def _search(entries: DataFrame, search: Callable, threshold: Fraction, schema: str) -> DataFrame:
     """Run ``search`` on the entries of each ``cell`` and ``search`` number."""
     n_bundles = tasks.group_count(entries, F.col("n_shingles"), _BUNDLE_SHINGLES)

@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from guestlex.llm import jaccard_join, queries, queries_sql
+from guestlex.llm import crowded_cells, jaccard_join, queries, queries_sql
 from guestlex.llm.bitmap_bound import Bitmaps
 from guestlex.llm.components import component_roots
 from guestlex.llm.divide_skip import InvertedIndex, merge_skip
@@ -47,6 +47,12 @@ def roots_of(nodes, links):
     return roots
 
 
+def templated_texts(generator, count):
+    """Texts of twelve slots with four phrases to choose from, so that no shingle is rare."""
+    slots = [[prose(generator, 10) for _ in range(4)] for _ in range(12)]
+    return [" ".join(map(generator.choice, slots)) for _ in range(count)]
+
+
 @pytest.fixture(scope="module")
 def crowded_texts():
     """Copies, a crowd of near copies at all distances, a chain of them, shared boilerplate and odd texts."""
@@ -105,10 +111,37 @@ def test_the_bitmaps_rule_out_no_similar_pair(sets, threshold, spacing):
     assert all(is_close[one, other] for one, other, _ in links_of(dict(enumerate(sets)), threshold))
 
 
+@settings(deadline=None)
+@given(SETS, st.fractions(Fraction(1, 10), 1, max_denominator=12))
+def test_similar_sets_are_equal_in_one_of_their_parts(sets, threshold):
+    for one, other, _ in links_of(dict(enumerate(sets)), threshold):
+        keys = np.uint64([(key + 1) << 32 for key in [*sets[one], *sets[other]]])
+        sizes = [len(sets[one]), len(sets[other])]
+        hashes = crowded_cells.part_hashes(keys, np.array(sizes), min(sizes), threshold)
+        assert (hashes[0] == hashes[1]).any()
+
+
+def test_templated_text_is_regrouped_so_that_few_bitmaps_are_compared(spark):
+    generator = random.Random(6)
+    texts = templated_texts(generator, 2000)
+    # Shortened copies lie on both sides of the threshold, and of the edge between two size classes.
+    texts += [" ".join(text.split()[: -1 - number % 15]) for number, text in enumerate(texts[:60])]
+    sets = [shingles_of(text, 3) for text in texts]
+    held = np.array([[shingle in shingles for shingles in sets] for shingle in set().union(*sets)], np.float32)
+    overlaps, sizes = held.T @ held, held.sum(axis=0)
+    expected = np.argwhere(np.triu(10 * overlaps >= 9 * (sizes + sizes[:, None] - overlaps), 1))
+    with patch.object(crowded_cells, "_in_grid", wraps=crowded_cells._in_grid) as in_grid:
+        members, pairs = similar_pairs(documents(spark, enumerate(texts)), 3, 0.9, tile_size=4)
+    firsts = dict(rows(members, "doc_id", "representative"))
+    between_firsts = {tuple(sorted([firsts[one], firsts[other]])) for one, other in expected}
+    assert rows(pairs, "left_id", "right_id") == sorted(pair for pair in between_firsts if pair[0] != pair[1])
+    n_compared = in_grid.call_args_list[0].args[0].groupBy().sum("n_outer").first()[0]
+    assert 40 <= len(expected) <= n_compared < 10 * len(texts)
+
+
 def test_templated_text_is_screened_so_that_few_sets_are_searched_again(spark):
     generator = random.Random(5)
-    slots = [[prose(generator, 10) for _ in range(4)] for _ in range(12)]
-    texts = [" ".join(map(generator.choice, slots)) for _ in range(700)]
+    texts = templated_texts(generator, 700)
     texts += [edited(generator, text, 1) for text in texts[:10]] + [text[:-20] for text in texts[10:20]]
     sets = {doc_id: shingles_of(text, 3) for doc_id, text in enumerate(texts)}
     with patch.object(jaccard_join, "_search", wraps=jaccard_join._search) as search:
