@@ -1,5 +1,6 @@
 """Scoring the whole history into a table kept by month, in a way that can be stopped and resumed."""
 
+import math
 from datetime import date
 from typing import NamedTuple
 
@@ -10,7 +11,7 @@ from guestlex import storage
 from guestlex.functions.columns import month_start
 from guestlex.methods import POLARITY, Method
 from guestlex.operators.evaluation import is_correct
-from guestlex.operators.reports import small_table, top_per_group
+from guestlex.operators.reports import small_table, top_per_group, union_all
 from guestlex.operators.scoring import score_reviews
 from guestlex.sources.schemas import ddl
 from guestlex.sources.word_lists import WordLists
@@ -58,7 +59,7 @@ def reviews_of(reviews: DataFrame, months: list[Month]) -> DataFrame:
     """
     ids = F.col("review_id").between(min(month.first_id for month in months), max(month.last_id for month in months))
     dated = reviews.where(ids).withColumn("month_start", month_start(F.col("posted_at")))
-    return dated.where(_is_in([month.start for month in months]))
+    return dated.where(_is_in(months))
 
 
 def score_months(
@@ -68,20 +69,8 @@ def score_months(
 
     Whatever a stopped run left of these months is replaced; other months are not touched.
     """
-    if not months:
-        return
-    scores = score_reviews(reviews_of(reviews, months), word_lists, method, carry=["month_start"], keep_unscored=True)
-    (
-        # Rebalancing gives a quiet month one file and a busy month as many tasks as it needs.
-        scores.select(*_SCORE_SCHEMA)
-        .hint("rebalance", "month_start")
-        .write.partitionBy("month_start")
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(storage.child(output, SCORES))
-    )
-    finished = small_table(reviews.sparkSession, months, _MONTH_SCHEMA).withColumn("finished_at", F.now())
-    finished.coalesce(1).write.mode("append").parquet(storage.child(output, FINISHED))
+    if months:
+        _finish(_scores_of(reviews, months, word_lists, method), months, output)
 
 
 def score_history(
@@ -91,11 +80,25 @@ def score_history(
     method: Method = POLARITY,
     months_per_step: int = MONTHS_PER_STEP,
 ) -> DataFrame:
-    """Score every pending month and return the whole table. A stop loses one step at most."""
-    pending = pending_months(reviews, output)
-    for start in range(0, len(pending), months_per_step):
-        score_months(reviews, word_lists, output, pending[start : start + months_per_step], method)
-    return _read(reviews.sparkSession, output, SCORES, ddl(_SCORE_SCHEMA))
+    """Score every pending month, ``months_per_step`` at a time, and return the whole table.
+
+    Late reviews make the id ranges of the months overlap, yet no text is read twice. Each step reads on
+    from the id where the one before ended, and sets aside the scores that belong to later steps. A stop
+    loses those, but no finished month.
+    """
+    spark, pending = reviews.sparkSession, pending_months(reviews, output)
+    with storage.scratch_folder(spark, "history") as staging:
+        unread, read_up_to, scored = reviews, -math.inf, []
+        for start in range(0, len(pending), months_per_step):
+            months = pending[start : start + months_per_step]
+            if (last_id := max(month.last_id for month in months)) > read_up_to:
+                is_due = F.col("review_id") <= last_id
+                scores = _scores_of(unread.where(is_due), pending[start:], word_lists, method)
+                is_last_step = start + months_per_step >= len(pending)
+                scored.append(scores if is_last_step else storage.stage(scores, staging))
+                unread, read_up_to = reviews.where(~is_due), last_id
+            _finish(union_all(scored).where(_is_in(months)), months, output)
+    return _read(spark, output, SCORES, ddl(_SCORE_SCHEMA))
 
 
 def summarize_months(monthly_scores: DataFrame) -> DataFrame:
@@ -108,9 +111,27 @@ def summarize_months(monthly_scores: DataFrame) -> DataFrame:
     )
 
 
-def _is_in(starts: list[date | None]) -> Column:
-    month = F.col("month_start")
-    return F.when(month.isNull(), None in starts).otherwise(month.isin([day for day in starts if day]))
+def _scores_of(reviews: DataFrame, months: list[Month], word_lists: WordLists, method: Method) -> DataFrame:
+    scores = score_reviews(reviews_of(reviews, months), word_lists, method, carry=["month_start"], keep_unscored=True)
+    return scores.select(*_SCORE_SCHEMA)
+
+
+def _finish(scores: DataFrame, months: list[Month], output: str) -> None:
+    (
+        # Rebalancing gives a quiet month one file and a busy month as many tasks as it needs.
+        scores.hint("rebalance", "month_start")
+        .write.partitionBy("month_start")
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .parquet(storage.child(output, SCORES))
+    )
+    finished = small_table(scores.sparkSession, months, _MONTH_SCHEMA).withColumn("finished_at", F.now())
+    finished.coalesce(1).write.mode("append").parquet(storage.child(output, FINISHED))
+
+
+def _is_in(months: list[Month]) -> Column:
+    start, starts = F.col("month_start"), [month.start for month in months]
+    return start.isin([day for day in starts if day]) | (start.isNull() & F.lit(None in starts))
 
 
 def _read(spark: SparkSession, output: str, table: str, schema: str) -> DataFrame:

@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date
 from itertools import permutations
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,6 +91,19 @@ def test_a_late_review_reopens_only_its_own_month(tables, output):
     assert replaced == {"month_start=2022-02-01", "month_start=__HIVE_DEFAULT_PARTITION__"}
 
 
+def test_the_steps_read_each_review_once_although_late_ones_make_their_ranges_overlap(spark, word_lists, output):
+    # Fifty reviews a month, of which every tenth came three months late. A few have no time.
+    month = "greatest(1 + id DIV 50 - IF(id % 10 = 3, 3, 0), 1)"
+    posted_at = f"IF(id % 97 = 0, NULL, make_timestamp_ntz(2022, {month}, 5, 0, 0, 0)) AS posted_at"
+    reviews = spark.range(450).selectExpr("id AS review_id", "'a clean room' AS review", "5 AS rating", posted_at)
+    with patch.object(monthly, "reviews_of", wraps=monthly.reviews_of) as reviews_of:
+        stored = monthly.score_history(reviews, word_lists, output, months_per_step=2)
+    read = [rows(call.args[0], "review_id") for call in reviews_of.call_args_list]
+    assert len(read) > 2 and sum(read, []) == rows(reviews, "review_id")
+    expected = reviews.selectExpr("review_id", "trunc(date(posted_at), 'month')")
+    assert rows(stored, "review_id", "month_start") == rows(expected)
+
+
 def test_a_step_pushes_the_id_range_of_its_months_into_the_scan(tables, output):
     months = [month for month in monthly.pending_months(tables.reviews(), output) if month.start == date(2022, 7, 1)]
     pushed = physical_plan(monthly.reviews_of(tables.reviews(), months)).partition("PushedFilters")[2]
