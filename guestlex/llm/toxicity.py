@@ -101,8 +101,9 @@ def fit_toxicity(
     sample = tasks.settle(graded.orderBy(F.xxhash64("doc_id"), "grade").limit(max_examples))
     examples = tasks.texts_of(documents).join(broadcast_if_small(sample), "doc_id")
     examples = tasks.settle(examples.groupBy("text").agg(F.max("grade").alias("grade")))
-    vocabulary = _choose_features(examples)
-    features, labels = _fetch_examples(examples, vocabulary)
+    with tasks.frugally(documents.sparkSession):
+        vocabulary = _choose_features(examples)
+        features, labels = _fetch_examples(examples, vocabulary)
     if toxic_grades > 1:
         labels = _refined(labels, features, toxic_grades)
     return ToxicityModel(vocabulary, fit_ordinal(features, labels, l1, l2))
@@ -148,19 +149,16 @@ def _choose_features(examples: DataFrame) -> Vocabulary:
         return Vocabulary(np.zeros(0, np.uint64))
     (clean, n_clean), n_toxic = by_grade[0], sum(count for _, count in by_grade[1:])
 
-    def count_examples(batches) -> tasks.Parts:
-        for batch in batches:
-            for portion in tasks.text_portions(batch, 8 * tasks.PORTION_BYTES):
-                words = hashing.plain_words(portion["text"])
-                hashes, places = _feature_hashes(words)
-                rows = arrays.owners_of(np.diff(words.offsets))[places]
-                uses = pa.table({"feature": hashes.view(np.int64), "row": rows})
-                uses = uses.group_by(uses.column_names, use_threads=False).aggregate([])
-                uses = uses.append_column("toxic", [portion["grade"].to_numpy()[uses["row"].to_numpy()] > clean])
-                counts = uses.group_by("feature", use_threads=False).aggregate([("toxic", "sum"), ("toxic", "count")])
-                yield counts["feature"], counts["toxic_sum"], counts["toxic_count"]
-
-    counts = tasks.map_partitions(examples, count_examples, "feature long, in_toxic long, in_all long")
+    def count_examples(batch: pa.RecordBatch) -> tuple:
+        words = hashing.plain_words(batch["text"])
+        hashes, places = _feature_hashes(words)
+        rows = arrays.owners_of(np.diff(words.offsets))[places]
+        _, first_uses = np.unique(hashing.mix(hashes.copy()) + rows.astype(np.uint64), return_index=True)
+        features, numbers, in_all = np.unique(hashes[first_uses], return_inverse=True, return_counts=True)
+        is_toxic = batch["grade"].to_numpy()[rows[first_uses]] > clean
+        return features.view(np.int64), np.bincount(numbers[is_toxic], minlength=len(features)), in_all
+
+    counts = tasks.map_texts(examples, count_examples, "feature long, in_toxic long, in_all long")
     in_toxic, in_all = F.sum("in_toxic"), F.sum("in_all")
     in_clean = in_all - in_toxic
     g = 2 * (_log_likelihood(in_toxic, n_toxic) + _log_likelihood(in_clean, n_clean))
