@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guestlex import storage
-from guestlex.operators.layout import broadcast_if_small
+from guestlex.operators.layout import broadcast_if_small, spread
 from guestlex.sources.file_names import HASHED_PREFIX, LONG_NAMES_FOLDER, stored_name
 
 PRIMARY, MIRROR = "primary", "mirror"
@@ -52,23 +52,23 @@ def restore_files(copies: DataFrame, folder: str, subfolder: Column | None = Non
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
 
-        def put(path: str, content: bytes) -> None:
-            unfinished = f"{root}/.{uuid.uuid4().hex}"
+        def put(parent: str, name: str, content: bytes) -> None:
+            unfinished = f"{parent}/.{uuid.uuid4().hex}"
             with file_system.open_output_stream(unfinished) as stream:
                 stream.write(content)
-            file_system.move(unfinished, path)
+            file_system.move(unfinished, f"{parent}/{name}")
 
         for batch in batches:
             for place, name, file_name, content in zip(*batch.columns, strict=True):
                 parent = f"{root}/{place}" if place.is_valid else root
                 if str(name).startswith(HASHED_PREFIX):
                     file_system.create_dir(f"{parent}/{LONG_NAMES_FOLDER}")
-                    put(f"{parent}/{LONG_NAMES_FOLDER}/{name}", json.dumps({"full_name": str(file_name)}).encode())
-                put(f"{parent}/{name}", content.as_buffer())
+                    put(f"{parent}/{LONG_NAMES_FOLDER}", name, json.dumps({"full_name": str(file_name)}).encode())
+                put(parent, name, content.as_buffer())
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
     place, name = F.lit(subfolder).cast("string"), stored_name(F.col("file_name"))
-    files = copies.select(place.alias("place"), name.alias("name"), "file_name", "content")
+    files = spread(copies, "file_name").select(place.alias("place"), name.alias("name"), "file_name", "content")
     files.mapInArrow(write, "n_files bigint").write.format("noop").mode("append").save()
 
 
