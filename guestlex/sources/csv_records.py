@@ -28,14 +28,19 @@ from guestlex.session import few_listing_tasks
 from guestlex.shipping import supply_package
 from guestlex.sources import file_names
 from guestlex.sources.csv_quoting import Reading, read_both_ways
+from guestlex.sources.schemas import SchemaError
+
+# One task puts a record together. Quotes that stay open for longer than this were never meant to be quotes.
+MAX_QUOTED_BYTES = 256 << 20
 
 _AS_READ = "struct<n_begun: long, is_skipped: boolean, is_whole: boolean, ends_inside: boolean>"
 # The text of a piece is `settled` if it is a whole record either way. The rest is a column of its own, and so
-# can be scanned without the bulk. Only the last piece of a stretch has its `path` and `split_start`.
+# can be scanned without the bulk. Only the last piece of a stretch has the last three columns.
 _PIECES = (
     f"stretch long, line long, settled binary, unsettled binary, if_outside {_AS_READ}, if_inside {_AS_READ}, "
-    "path string, split_start long"
+    "path string, split_start long, stretch_bytes long"
 )
+_NOTE = ("path", "split_start", "stretch_bytes")
 _RECORD_KEY = ("id", "path", "file_name", "record_number")
 
 
@@ -58,6 +63,8 @@ def cut_into_records(
     Records end in LF or CRLF. Lines of only spaces and tabs are skipped, unless they are inside quotes.
     How Spark divides the files changes nothing. A quote that is never closed takes in the following
     lines, as it would for a single reader, unless the caller declares every record a ``single_line``.
+    If it takes in whole stretches of over ``MAX_QUOTED_BYTES``, :class:`SchemaError` names the file and
+    the record. That is known from the notes alone, before any task has tried to hold those lines.
     """
     supply_package(spark)
     cut = partial(_cut_into_pieces, single_line=single_line)
@@ -67,7 +74,7 @@ def cut_into_records(
     as_read = _true_reading()
     record_number = F.col("begun_in_file") + as_read["n_begun"] - 1
     placed = (
-        join_skewed(pieces.drop("path", "split_start"), stretches, ["stretch"], by="line", n_bytes=n_bytes)
+        join_skewed(pieces.drop(*_NOTE), stretches, ["stretch"], by="line", n_bytes=n_bytes)
         .where(~as_read["is_skipped"])
         .withColumns({"record_number": record_number, "id": F.col("in_earlier_files") + record_number})
     )
@@ -110,17 +117,20 @@ def _cut_into_pieces(batches: Iterator[pa.RecordBatch], single_line: bool) -> It
         texts = pc.binary_join(pa.LargeListArray.from_arrays(edges, lines), pa.scalar(b"\n", lines.type))
         if_outside, if_inside = (_describe_pieces(reading, edges) for reading in readings)
         is_settled = pc.and_(if_outside.field("is_whole"), if_inside.field("is_whole"))
-        of_last_pieces = pa.array(firsts, mask=~np.append(is_first, True)[edges[1:]])
+        of_last_pieces = partial(pa.array, mask=~np.append(is_first, True)[edges[1:]])
+        own_stretch = np.cumsum(is_first)[firsts] - 1
+        sizes = np.add.reduceat(pc.binary_length(lines).to_numpy() + 1, np.flatnonzero(is_first), dtype=np.int64)
         yield pa.record_batch(
             {
-                "stretch": line_ids.filter(is_first).take(np.cumsum(is_first)[firsts] - 1),
+                "stretch": line_ids.filter(is_first).take(own_stretch),
                 "line": line_ids.take(firsts),
                 "settled": pc.if_else(is_settled, texts, None),
                 "unsettled": pc.if_else(is_settled, None, texts),
                 "if_outside": if_outside,
                 "if_inside": if_inside,
-                "path": paths.take(of_last_pieces),
-                "split_start": split_starts.take(of_last_pieces),
+                "path": paths.take(of_last_pieces(firsts)),
+                "split_start": split_starts.take(of_last_pieces(firsts)),
+                "stretch_bytes": of_last_pieces(sizes[own_stretch]),
             }
         )
 
@@ -154,11 +164,13 @@ def _place_stretches(pieces: DataFrame, paths: Sequence[str]) -> tuple[DataFrame
         in_order = Window.partitionBy(*group).orderBy("file_name", "path", "split_start", "stretch")
         return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
-    in_file, begun_in_file, n_records = earlier("block", "path"), F.col("begun_in_file"), F.col("n_records")
+    in_file, begun_in_file, n_records = earlier("file_name", "path"), F.col("begun_in_file"), F.col("n_records")
     flips, n_flips, n_begun = F.col("if_outside.ends_inside"), F.col("n_flips"), _true_reading()["n_begun"]
     # A stretch that ends the same way however it begins overrules the flips before it.
     n_overruled = or_zero(F.max(F.when(flips == F.col("if_inside.ends_inside"), n_flips)).over(in_file))
     in_block = or_zero(F.sum(n_records).over(earlier("block"))) - F.greatest(begun_in_file - 1, F.lit(0))
+    is_all_quoted = (n_begun == 0) & _true_reading()["ends_inside"]
+    of_record = Window.partitionBy("file_name", "path", "begun_in_file")
 
     notes = pieces.where(F.col("path").isNotNull()).drop("line", "settled", "unsettled")
     notes = notes.withColumn("file_name", file_names.given_name(F.substring_index("path", "/", -1)))
@@ -171,12 +183,25 @@ def _place_stretches(pieces: DataFrame, paths: Sequence[str]) -> tuple[DataFrame
         .withColumn("begins_inside", (n_flips - n_overruled) % 2 == 1)
         .withColumn("begun_in_file", or_zero(F.sum(n_begun).over(in_file)))
         .withColumn("n_records", F.when((begun_in_file == 0) & (n_begun > 0), n_begun - 1).otherwise(n_begun))
+        .withColumn("quoted_bytes", or_zero(F.sum(F.when(is_all_quoted, F.col("stretch_bytes"))).over(of_record)))
         .withColumn("in_earlier_files", in_block)
-        .drop("if_outside", "if_inside", "n_flips")
+        .drop("if_outside", "if_inside", "n_flips", "stretch_bytes")
     )
-    blocks = stretches.groupBy("block").agg(F.sum(n_records), total_bytes(stretches)).collect()
-    counts = {block: count for block, count, _ in blocks}
+    longest = F.max(F.struct("quoted_bytes", "begun_in_file", "file_name", "path")).alias("longest")
+    blocks = stretches.groupBy("block").agg(F.sum(n_records), longest, total_bytes(stretches)).collect()
+    for row in blocks:
+        _refuse_runaway_quote(*row.longest)
+    counts = {block: count for block, count, *_ in blocks}
     offsets = accumulate((counts.get(block, 0) for block in range(max(counts, default=0))), initial=0)
     in_earlier_blocks = F.from_json(F.lit(str(list(offsets))), "array<long>")[F.col("block")]
     stretches = stretches.withColumn("in_earlier_files", F.col("in_earlier_files") + in_earlier_blocks)
-    return stretches.drop("block", "n_records"), sum(n_bytes for *_, n_bytes in blocks)
+    return stretches.drop("block", "n_records", "quoted_bytes"), sum(n_bytes for *_, n_bytes in blocks)
+
+
+def _refuse_runaway_quote(quoted_bytes: int, n_begun: int, file_name: str, path: str) -> None:
+    if quoted_bytes > MAX_QUOTED_BYTES:
+        record = f"record {n_begun - 1}" if n_begun > 1 else "the header"
+        raise SchemaError(
+            f"{record} of {file_name} leaves a quote open for {quoted_bytes:,} bytes or more (at {path}); "
+            "close it, or declare every record a single line"
+        )

@@ -40,8 +40,9 @@ class FileScores:
 
     A record is known by its ``file_name`` and ``record_number``. Spark remembers which files it has
     seen and puts each in one batch only, so a file's figures are final as soon as they are written.
-    The files of a batch go through the same reader as a load, so no record can stop the stream.
-    Only a file whose header lacks one of the ``names`` does, if those are required.
+    The files of a batch go through the same reader as a load, so a faulty record does not stop the
+    stream. Only a file that the reader refuses does: one whose header lacks a required one of the
+    ``names``, or one that leaves a quote open for hundreds of megabytes.
     """
 
     spark: SparkSession

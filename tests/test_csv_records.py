@@ -13,10 +13,11 @@ from hypothesis import strategies as st
 
 from guestlex.plans import ingest
 from guestlex.session import default_setting
-from guestlex.sources import exports
+from guestlex.sources import csv_records, exports
 from guestlex.sources.csv_quoting import read_both_ways
 from guestlex.sources.csv_records import cut_into_records
 from guestlex.sources.headed_exports import USUAL_NAMES
+from guestlex.sources.schemas import SchemaError
 from tests.helpers import rows, shuffle_writes
 
 # Bits of text that could be taken for the end of a field, a blank line, a record or a header.
@@ -118,6 +119,22 @@ def test_declaring_single_lines_confines_an_unclosed_quote_to_its_line(spark, tm
     assert rows(single, "id", "review", "rating") == [(1, '5" screen', 4), (2, '"never closed', 1), (3, "more", 2)]
 
 
+def test_a_runaway_quote_is_named_before_its_lines_are_gathered_or_a_result_is_replaced(
+    spark, tmp_path, output, monkeypatch
+):
+    monkeypatch.setattr(csv_records, "MAX_QUOTED_BYTES", 4000)
+    # These records are each under the bound, although together they are far over it.
+    sound = "Review,Rating\n" + ('"' + "a long stay\n" * 300 + '",4\n') * 3
+    (tmp_path / "sound.csv").write_text(sound)
+    (tmp_path / "broken.csv").write_text('Review,Rating\nfine,5\n"never closed,1\n' + "a quiet room,4\n" * 500)
+    with default_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "20"), in_splits_of(spark, 3000):
+        loaded = ingest.load_reviews(spark, [str(tmp_path / "sound.csv")], output)["reviews"]
+        with pytest.raises(SchemaError, match="record 2 of broken.csv leaves a quote open"):
+            ingest.load_reviews(spark, [str(tmp_path / "broken.csv")], output)
+        assert exports.read_records(spark, [str(tmp_path / "broken.csv")], single_line=True).count() == 502
+    assert rows(loaded.selectExpr("id", "length(review)")) == [(number, 3600) for number in (1, 2, 3)]
+
+
 def test_a_compressed_file_and_bytes_that_are_no_text_are_read(spark, tmp_path):
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b'\xef\xbb\xbf"Review",Rating\n"caf\xe9\nau lait",5\n'))
     loaded = exports.read_records(spark, [str(tmp_path)], USUAL_NAMES)
