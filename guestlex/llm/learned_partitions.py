@@ -28,6 +28,7 @@ from guestlex.operators.reports import top_per_group
 
 # However wide the vectors are, a sample has no more components than this. That bounds what is fetched and broadcast.
 MAX_SAMPLE_VALUES = 1 << 22
+SHARD_VALUES = 1 << 21
 
 _GRAPH_DEGREE = 10
 _LEAST_SAMPLE_PER_PARTITION = 16
@@ -67,7 +68,7 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def build_index(
-    vectors: DataFrame, n_partitions: int = 256, sample_size: int = 10_000, shard_values: int = 1 << 21
+    vectors: DataFrame, n_partitions: int = 256, sample_size: int = 10_000, shard_values: int = SHARD_VALUES
 ) -> PartitionIndex:
     """Index all of :func:`usable_vectors`, with partitions that are learned from ``sample_size`` of them at most.
 
@@ -76,7 +77,11 @@ def build_index(
     """
     if min(n_partitions, sample_size, shard_values) < 1:
         raise ValueError("n_partitions, sample_size and shard_values must be positive")
-    router = _learn_router(_sample(vectors, sample_size), n_partitions)
+    return file_vectors(vectors, _learn_router(_sample(vectors, sample_size), n_partitions), shard_values)
+
+
+def file_vectors(vectors: DataFrame, router: Router, shard_values: int = SHARD_VALUES) -> PartitionIndex:
+    """Index all of :func:`usable_vectors` under the partitions that ``router`` has already learned."""
 
     def file(batch: pa.RecordBatch) -> tuple:
         return router.logits(arrays.matrix_of(batch["vector"])).argmax(axis=1), batch["vec_id"], batch["vector"]
