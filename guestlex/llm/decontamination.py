@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from guestlex.functions.columns import or_zero, total
-from guestlex.llm import arrays, hashing, tasks
+from guestlex.llm import arrays, hashing, selection, tasks
 from guestlex.llm.alignment import MATCH, local_alignments
-from guestlex.operators.layout import broadcast_if_small, join_skewed, spread
+from guestlex.operators.layout import fits_broadcast, join_skewed, spread
 
 # Rates are smoothed as if the corpus had this many other words too, so that a few uses do not make a word common.
 _PRIOR_WORDS = 10_000
@@ -92,7 +92,7 @@ def find_leaks(
         .agg(F.collect_list(F.struct("item_id", "words", "needed", "positions")).alias("candidates"))
     )
     return tasks.map_texts(
-        texts.join(broadcast_if_small(tasks.settle(per_text)), tasks.TEXT_KEY),
+        _with_texts(tasks.settle(per_text), documents),
         partial(_align_candidates, rule=rule),
         "doc_id long, item_id long, score long, similarity double, start_word long, end_word long",
     ).distinct()
@@ -125,7 +125,7 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, rule: MatchRul
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
     """The rows of ``documents``, with all their columns, that copy no item."""
-    return tasks.without_ids(documents, lambda: find_leaks(documents, benchmark, rule))
+    return selection.without_ids(documents, lambda: find_leaks(documents, benchmark, rule))
 
 
 def _split_items(batch: pa.RecordBatch, n_words: int) -> tuple:
@@ -218,6 +218,14 @@ def _seed_hits(texts: DataFrame, seeds: DataFrame, n_words: int) -> DataFrame:
     return tasks.map_texts(texts, find, "doc_id long, version long, position int, seed long")
 
 
+def _with_texts(candidates: DataFrame, documents: DataFrame) -> DataFrame:
+    """Give each row of ``candidates`` its text. If they are too many to broadcast, only their own texts move."""
+    if fits_broadcast(candidates):
+        return tasks.versioned_texts(spread(documents, "doc_id")).join(F.broadcast(candidates), tasks.TEXT_KEY)
+    suspects = selection.with_ids(tasks.texts_of(documents), candidates)
+    return tasks.versioned_texts(suspects).join(candidates, tasks.TEXT_KEY)
+
+
 def _passages(positions: list[int], needed: int, item_words: int) -> Iterator[tuple[int, int]]:
     """The stretches of a text around each cluster of seeds, wide enough to hold the item with insertions."""
     first, reach = 0, 2 * item_words

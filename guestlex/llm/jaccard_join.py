@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from guestlex.llm import arrays, hashing, tasks
+from guestlex.llm import arrays, hashing, selection, tasks
 from guestlex.llm.bitmap_bound import Bitmaps
 from guestlex.llm.census import Tally, with_key_counts
 from guestlex.llm.components import component_roots
@@ -113,7 +113,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows of ``documents``, with all their columns, that have the smallest id of their group."""
     groups = partial(near_duplicate_groups, documents, shingle_words, threshold)
-    return tasks.without_ids(documents, lambda: groups().where(F.col("doc_id") != F.col("component_id")))
+    return selection.without_ids(documents, lambda: groups().where(F.col("doc_id") != F.col("component_id")))
 
 
 def _exact(threshold: float) -> Fraction:

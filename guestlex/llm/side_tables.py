@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from guestlex import storage
 from guestlex.llm import arrays, tasks
+from guestlex.shipping import supply_package
 
 # A part of the notes on a stored table covers 2 to this power consecutive rows of one file.
 _PART_BITS = 16
@@ -68,8 +69,9 @@ class RowNotes:
     """A ``note`` on some rows of an :func:`addressable` table, joined back without moving that table's rows."""
 
     def __init__(self, notes: DataFrame):
+        supply_package(notes.sparkSession)
         self._table = SideTable.store(notes.select("part", "row", "note"))
-        self._type = notes.schema["note"].dataType.toNullable()
+        self._type = notes.schema.toNullable()["note"].dataType
         self._held = {}
 
     def of(self, parts: pa.Array, rows: pa.Array) -> pa.Array:

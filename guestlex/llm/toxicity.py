@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from guestlex.llm import arrays, hashing, tasks
+from guestlex.llm import arrays, hashing, selection, tasks
 from guestlex.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from guestlex.operators.layout import broadcast_if_small, spread
 
@@ -129,7 +129,7 @@ def grade_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows of ``documents``, with all their columns, that are not toxic."""
-    return tasks.without_ids(documents, lambda: grade_toxicity(documents, model, threshold).where("is_toxic"))
+    return selection.without_ids(documents, lambda: grade_toxicity(documents, model, threshold).where("is_toxic"))
 
 
 def _feature_hashes(words: hashing.Words) -> tuple[np.ndarray, np.ndarray]:
