@@ -1,12 +1,14 @@
 """Where rows go: size-checked broadcasts, salted joins, and running totals that no single task has to sort."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from guestlex.functions.columns import or_zero, total
+from guestlex.session import default_setting
 from guestlex.storage import checkpoint
 
 MAX_BROADCAST_BYTES = 16 << 20
@@ -73,6 +75,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def at_least_partitions(spark: SparkSession, count: int) -> AbstractContextManager[None]:
+    """Have adaptive execution start the block's shuffles with ``count`` partitions, if the session has fewer."""
+    count = max(count, shuffle_partitions(spark))
+    return default_setting(spark, "spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(count))
+
+
 def by_review(reviews: DataFrame) -> DataFrame:
     """Partition the text by review before it is split, for work that needs all word rows of a review together.
 

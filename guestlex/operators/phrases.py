@@ -1,5 +1,6 @@
 """Units larger than a word: the sentences of a review, and the phrases that recur across reviews."""
 
+import math
 from functools import reduce
 from operator import mul
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from guestlex.functions import text
 from guestlex.functions.columns import or_zero, ratio, total
 from guestlex.methods import POLARITY
-from guestlex.operators.layout import by_review, join_skewed, spread
+from guestlex.operators.layout import at_least_partitions, by_review, join_skewed, spread
 from guestlex.operators.scoring import listed_votes, mean_vote, with_label
 from guestlex.operators.tokens import look_up
 from guestlex.sources.word_lists import WordLists
@@ -17,6 +18,8 @@ from guestlex.storage import stage
 
 MIN_REVIEWS = 5
 MAX_WORDS = 3
+# The text whose runs one task counts. Most runs are rare, so their hash table is some thirty times as large.
+TASK_TEXT_BYTES = 8 << 20
 
 
 def sentence_sentiment(reviews: DataFrame, word_lists: WordLists) -> DataFrame:
@@ -62,7 +65,7 @@ def recurring_phrases(
     ``positive_share`` of its reviews' ratings is far from the ``lexicon_score`` of its words, as for
     "not clean", a lexicon of single words is misled.
     """
-    counts = stage(_count_runs(reviews, max_words).where((F.col("n_reviews") >= min_reviews) | (F.col("n_words") == 1)))
+    counts = _stage_counts(reviews, min_reviews, max_words)
     singles = counts.where("n_words = 1")
     n_tokens = singles.agg(total("n_occurrences")).first()[0]
     words = singles.where(F.col("n_reviews") >= min_reviews).withColumnRenamed("phrase", "word")
@@ -96,6 +99,21 @@ def _is_kept() -> Column:
     return ~F.col("is_stop").eqNullSafe(True)
 
 
+def _stage_counts(reviews: DataFrame, min_reviews: int, max_words: int) -> DataFrame:
+    """Store the counts of all single words, and of the longer runs that ``min_reviews`` reviews have.
+
+    Distinct runs grow almost as fast as the text, so its size sets the number of tasks on both sides of the
+    shuffle. Each task adds up its own runs first, so the commonest phrase sends only one row from each.
+    """
+    spark = reviews.sparkSession
+    n_tasks = math.ceil(reviews.agg(total(F.octet_length("review"))).first()[0] / TASK_TEXT_BYTES)
+    cores = spark.sparkContext.defaultParallelism
+    dealt = reviews.repartition(max(n_tasks, cores), "review_id") if n_tasks > 1 else spread(reviews)
+    is_needed = (F.col("n_reviews") >= min_reviews) | (F.col("n_words") == 1)
+    with at_least_partitions(spark, n_tasks):
+        return stage(_count_runs(dealt, max_words).where(is_needed))
+
+
 def _count_runs(reviews: DataFrame, max_words: int) -> DataFrame:
     """Count all runs of one to ``max_words`` words.
 
@@ -107,7 +125,7 @@ def _count_runs(reviews: DataFrame, max_words: int) -> DataFrame:
         steps = range(length)
         return F.transform(starts, lambda _, pos: F.concat_ws(" ", *(F.get("words", pos + step) for step in steps)))
 
-    split = spread(with_label(reviews)).select("label", text.words("review").alias("words"))
+    split = with_label(reviews).select("label", text.words("review").alias("words"))
     runs = split.select("label", F.sort_array(F.concat(*map(runs_of, range(1, max_words + 1)))).alias("runs"))
     is_first = ~F.col("phrase").eqNullSafe(F.get("runs", F.col("pos") - 1))
     return (

@@ -67,8 +67,8 @@ def physical_plan(frame: DataFrame) -> str:
 
 
 @contextmanager
-def shuffle_writes(spark, folder: Path) -> Iterator[list[int]]:
-    """Log the block's events to a new ``folder``. Afterwards the list has the bytes that each task shuffled."""
+def task_metrics(spark, folder: Path) -> Iterator[list[dict]]:
+    """Log the block's events to a new ``folder``. Afterwards the list has Spark's metrics of each task."""
     folder.mkdir()
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -78,10 +78,18 @@ def shuffle_writes(spark, folder: Path) -> Iterator[list[int]]:
     context.listenerBus().waitUntilEmpty()
     context.addSparkListener(log)
     try:
-        yield (writes := [])
+        yield (tasks := [])
     finally:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(log)
         log.stop()
     metrics = (json.loads(line).get("Task Metrics") for line in (folder / "events").read_bytes().splitlines())
-    writes += [task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in metrics if task]
+    tasks += [task for task in metrics if task]
+
+
+@contextmanager
+def shuffle_writes(spark, folder: Path) -> Iterator[list[int]]:
+    """Log the block's events to a new ``folder``. Afterwards the list has the bytes that each task shuffled."""
+    with task_metrics(spark, folder) as tasks:
+        yield (writes := [])
+    writes += [task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks]

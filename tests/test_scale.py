@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from guestlex import POLARITY, Tables, score_reviews, storage
 from guestlex.methods import ALL_METHODS
-from guestlex.operators import layout
+from guestlex.operators import layout, phrases
 from guestlex.operators.reports import top_per_group
 from guestlex.operators.scoring import score_side_by_side
 from guestlex.queries import catalogue
 from guestlex.session import default_setting
-from tests.helpers import assert_same_rows, physical_plan, rows
+from tests.helpers import assert_same_rows, physical_plan, rows, task_metrics
 
 ONE_PASS_QUERIES = [
     "accuracy",
@@ -125,6 +125,41 @@ def test_a_skewed_join_deals_a_hot_key_over_the_partitions(spark, without_broadc
     assert max(n for _, n in rows(joined.groupBy(F.spark_partition_id()).count())) < 1000
 
 
+def test_more_text_gives_no_task_more_phrases_to_count(spark, word_lists, tmp_path, monkeypatch):
+    monkeypatch.setattr(phrases, "TASK_TEXT_BYTES", 32 << 10)
+    # Made up for the test: every review has one common phrase, and then words that no other review has.
+    review = F.expr("concat_ws(' ', 'not clean', transform(sequence(1, 30), n -> concat('w', id, 'x', n)))")
+    fewest = 200 * spark.sparkContext.defaultParallelism
+
+    def most_rows_of_a_task(n_reviews: int) -> tuple[int, int]:
+        columns = {"review_id": F.col("id"), "review": review, "rating": F.expr("if(id % 4 = 0, 5, 1)")}
+        reviews = spark.range(n_reviews, numPartitions=2).withColumns(columns)
+        with (
+            default_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k"),
+            default_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"),
+            task_metrics(spark, tmp_path / str(n_reviews)) as tasks,
+        ):
+            found = rows(phrases.recurring_phrases(reviews, word_lists))
+        assert_same_rows(found, [("not clean", 2, n_reviews, n_reviews, 32.0, 0.25, 1.0)])
+        return (
+            max(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+            max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
+        )
+
+    settings = spark.conf.getAll
+    (sent, merged), (sent_of_more, merged_of_more) = most_rows_of_a_task(fewest), most_rows_of_a_task(4 * fewest)
+    assert sent_of_more < 1.5 * sent and merged_of_more < 1.5 * merged
+    assert spark.conf.getAll == settings
+
+
+def test_phrases_are_the_same_however_the_text_is_divided(spark, stored_folder, monkeypatch):
+    reviews, word_lists = Tables(spark, stored_folder).inputs(POLARITY)
+    reviews = reviews.withColumn("review_id", F.nullif(F.col("review_id") % 100, F.lit(0)))
+    expected = rows(phrases.recurring_phrases(reviews, word_lists))
+    monkeypatch.setattr(phrases, "TASK_TEXT_BYTES", 64 << 10)
+    assert expected and rows(phrases.recurring_phrases(reviews, word_lists)) == expected
+
+
 def test_running_totals_carry_across_blocks(spark):
     amounts = spark.range(1000).select("id", (F.col("id") % 7).alias("n"), (F.col("id") % 10 == 0).alias("rare"))
     with default_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
