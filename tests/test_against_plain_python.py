@@ -1,5 +1,6 @@
 """Queries against plain Python that shares nothing with the library or its SQL, and against figures worked by hand."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date, datetime
 from fractions import Fraction
@@ -314,6 +315,36 @@ def test_phrases_count_reviews_once_and_occurrences_with_overlaps(spark, word_li
     )
 
 
+@pytest.mark.parametrize("max_words", [2, 3, 4])
+def test_common_and_rare_phrases_of_odd_rows_are_counted_exactly(spark, word_lists, max_words):
+    # Made up for the test: words that begin alike, texts without words, and ids that are missing or repeated.
+    generator, vocabulary = random.Random(7), ["x", "xy", "x's", "x.y", "x_", "xé", *(f"x{n}" for n in range(20))]
+    weights = [1 / rank**1.5 for rank in range(1, len(vocabulary) + 1)]
+    texts = [" ".join(generator.choices(vocabulary, weights, k=generator.randint(0, 25))) for _ in range(300)]
+    texts += [None, "?!", "x\tx\x01x\nx", *texts[:20]]
+    records = [(generator.choice([None, 1, 2]), text, generator.choice([None, 1, 5])) for text in texts]
+
+    n_occurrences, ratings = Counter(), defaultdict(list)
+    for _, text, rating in records:
+        words = split_words(text)
+        runs = [" ".join(words[at : at + n]) for n in range(2, max_words + 1) for at in range(len(words) - n + 1)]
+        n_occurrences.update(runs)
+        for run in set(runs):
+            ratings[run].append(rating)
+    expected = [
+        (run, len(own), n_occurrences[run], own.count(5) / (own.count(1) + own.count(5)) if any(own) else None)
+        for run, own in ratings.items()
+        if len(own) >= 3
+    ]
+    found = recurring_phrases(rated_texts(spark, records).repartition(5), word_lists, 3, max_words)
+    assert_same_rows(rows(found, "phrase", "n_reviews", "n_occurrences", "positive_share"), expected)
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", "?!"], ["clean"] * 5])
+def test_texts_without_two_words_have_no_phrases(spark, word_lists, texts):
+    assert rows(recurring_phrases(rated_texts(spark, [(1, text, 5) for text in texts]), word_lists)) == []
+
+
 def test_a_change_of_score_split_by_hand(spark, word_lists):
     posts = [
         ("clean clean dirty lovely", 1, datetime(2021, 12, 31, 23, 59)),

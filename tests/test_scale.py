@@ -160,6 +160,29 @@ def test_phrases_are_the_same_however_the_text_is_divided(spark, stored_folder,
     assert expected and rows(phrases.recurring_phrases(reviews, word_lists)) == expected
 
 
+def test_counting_phrases_shuffles_about_one_row_per_word(spark, word_lists, tmp_path):
+    # Made up for the test: 100 words a review out of 1,000, so that words recur and hardly any phrase does.
+    review = F.expr("concat_ws(' ', transform(sequence(1, 100), n -> concat('w', pmod(xxhash64(id, n), 1000))))")
+    n_reviews = 200 * (cores := spark.sparkContext.defaultParallelism)
+    columns = {"review_id": F.col("id"), "review": review, "rating": F.lit(5)}
+    with task_metrics(spark, tmp_path / "log") as tasks:
+        phrases.recurring_phrases(spark.range(n_reviews, numPartitions=cores).withColumns(columns), word_lists).count()
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 1.3 * 100 * n_reviews
+
+
+def test_a_very_common_pair_of_words_is_counted_by_many_tasks(spark, word_lists, tmp_path):
+    # Made up for the test: one pair begins at a fifth of all words, and 200 other words follow it.
+    piece = "concat_ws(' ', 'not clean', transform(sequence(1, 3), k -> concat('w', pmod(xxhash64(id, n, k), 200))))"
+    review = F.expr(f"concat_ws(' ', transform(sequence(1, 20), n -> {piece}))")
+    columns = {"review_id": F.col("id"), "review": review, "rating": F.lit(1)}
+    reviews = spark.range(2000, numPartitions=8).withColumns(columns)
+    with task_metrics(spark, tmp_path / "log") as tasks:
+        found = rows(phrases.recurring_phrases(reviews, word_lists, min_reviews=1000))
+    assert_same_rows(found, [("not clean", 2, 2000, 40_000, 5.0, 0.0, 1.0)])
+    even_share = 200_000 / (phrases.BUCKETS_PER_TASK * spark.sparkContext.defaultParallelism)
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < even_share + 40_000 / 4
+
+
 def test_running_totals_carry_across_blocks(spark):
     amounts = spark.range(1000).select("id", (F.col("id") % 7).alias("n"), (F.col("id") % 10 == 0).alias("rare"))
     with default_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
